@@ -11,7 +11,9 @@ WHOLE_NUMBERS = ("outlet_age", "outlet_size")
 NUMBERS = (*MEASURED_NUMBERS, *WHOLE_NUMBERS)
 SCALED_NUMBERS = (*MEASURED_NUMBERS, "outlet_age")
 
-# An encoded record: the slot that each category sets to 1, and each number as the model sees it.
+INPUTS = (*CATEGORIES, *NUMBERS)
+
+# An encoded record has one column per input: the slot that a category sets to 1, or a number as the model sees it.
 SLOT_OF = {name: f"{name}_slot" for name in CATEGORIES}
 INPUT_OF = {name: f"{name}_input" for name in NUMBERS}
 ENCODED = (*SLOT_OF.values(), *INPUT_OF.values())

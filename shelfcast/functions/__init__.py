@@ -1,5 +1 @@
-"""Scalar and aggregate expressions made of Spark's built-in functions.
-
-They take and return Spark SQL text, for ``selectExpr`` and ``expr``. The jobs repeat them over dozens of
-columns, and text reaches the JVM in one call where a ``Column`` tree needs several for every node.
-"""
+"""Scalar and aggregate ``Column`` expressions, all made of Spark's built-in functions."""

@@ -1,9 +1,12 @@
 """CSV lines as arrays of fields.
 
-``from_csv`` needs to know the number of fields beforehand. Validation has to find that number out, and
-match fields to a header that differs from file to file.
+``from_csv`` needs to know the number of fields beforehand. Validation has to find that number out, and match
+fields to a header that differs from file to file.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # What senders write in a file for a value that they do not have.
 MISSING_MARKERS = ("", "NA", "N/A", "NaN", "null", "NULL")
 
@@ -13,27 +16,23 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
-def split_fields(line: str) -> str:
-    """The line's fields, without their quoting. Lines without any quote take a plain split."""
-    unquoted = """IF(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    quoted_fields = f"regexp_extract_all(concat({line}, ','), r'{_FIELD_AND_COMMA}', 1)"
-    return f"""IF(contains({line}, '"'), transform({quoted_fields}, field -> {unquoted}), split({line}, ','))"""
-
-
-def split_fields_once(line: str) -> str:
-    """``split_fields`` as a one-row generator, so that later filters cannot copy the split into each condition."""
-    return f"explode(array({split_fields(line)}))"
+def split_fields(line: Column) -> Column:
+    """The line's fields, without their quoting. Lines without any quote take a plain split, which is faster."""
+    fields_as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    return F.when(line.contains('"'), F.transform(fields_as_written, _unquote)).otherwise(F.split(line, ","))
 
 
-def is_filled(field: str) -> str:
-    """True for a field that holds a value, false for a missing marker, null for an absent field."""
-    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
-    return f"({field} NOT IN ({markers}))"
+def is_missing(field: Column) -> Column:
+    """Whether a field of a delivered file stands for no value."""
+    return field.isin(*MISSING_MARKERS)
 
 
-def without_byte_order_mark(line: str) -> str:
-    return f"IF(startswith({line}, '{BYTE_ORDER_MARK}'), substr({line}, 2), {line})"
+def content_of(line: Column) -> Column:
+    """The line without a leading byte-order mark, or null if only spaces and tabs remain."""
+    text = F.when(line.startswith(BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
+    return F.when(F.ltrim(text, F.lit(" \t")) != "", text)
 
 
-def is_blank(line: str) -> str:
-    return f"(trim(LEADING ' \t' FROM {line}) = '')"
+def _unquote(field: Column) -> Column:
+    inside = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.like('"%"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)

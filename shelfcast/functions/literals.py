@@ -1,16 +1,21 @@
-"""Python values as SQL constants, which the optimizer folds before any row is read."""
+"""Small Python collections as constants of a query plan."""
 
 import json
-import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def double(value: float) -> str:
-    """A double that keeps every bit of ``value``."""
-    return f"CAST('{float(value)!r}' AS DOUBLE)"
 
+def array_of(values: Iterable, element_type: str) -> Column:
+    """An array constant; dictionaries among the values become structs.
 
-def array_of(values: Iterable, element_type: str) -> str:
-    """An array constant. Text may hold any character: quotes and ``${...}`` are hidden from the SQL parser."""
-    document = re.sub("['$]", lambda found: f"\\u{ord(found[0]):04x}", json.dumps(list(values)))
-    return f"from_json(r'{document}', 'array<{element_type}>')"
+    ``F.lit`` would send each element to the JVM on its own. JSON goes in one call, keeps every bit of a double,
+    and is folded into a literal before any row is read.
+    """
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def look_up(key: Column | str, table: Mapping, key_type: str, value_type: str) -> Column:
+    """The value that ``table`` has for each row's key, or null if it has none."""
+    return F.try_element_at(F.map_from_arrays(array_of(table, key_type), array_of(table.values(), value_type)), key)

@@ -1,27 +1,39 @@
 """Aggregates that measure spread and the error of estimates. All of them combine on the map side."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def sample_std(value: str) -> str:
+
+def varies(value: Column | str) -> Column:
+    """Whether there are two different values. A variance cannot tell, because rounding may leave it above 0."""
+    return F.min(value) < F.max(value)
+
+
+def sample_std(value: Column | str) -> Column:
     """Sample standard deviation: null for fewer than two values, and exactly 0 for equal ones."""
-    return f"CASE WHEN min({value}) < max({value}) THEN stddev_samp({value}) WHEN count({value}) > 1 THEN 0D END"
+    return F.when(varies(value), F.stddev_samp(value)).when(F.count(value) > 1, 0.0)
 
 
-def mean_squared_error(actual: str, predicted: str) -> str:
-    return f"avg(pow({predicted} - {actual}, 2))"
+def mean_squared_error(actual: str, predicted: str) -> Column:
+    """Mean squared difference between two columns."""
+    return F.avg(F.pow(F.col(predicted) - F.col(actual), 2))
 
 
-def rmse(actual: str, predicted: str) -> str:
-    return f"sqrt({mean_squared_error(actual, predicted)})"
+def rmse(actual: str, predicted: str) -> Column:
+    """Root mean squared difference between two columns."""
+    return F.sqrt(mean_squared_error(actual, predicted))
 
 
-def mae(actual: str, predicted: str) -> str:
-    return f"avg(abs({predicted} - {actual}))"
+def mae(actual: str, predicted: str) -> Column:
+    """Mean absolute difference between two columns."""
+    return F.avg(F.abs(F.col(predicted) - F.col(actual)))
 
 
-def explained_share(squared_error: str, actual: str) -> str:
+def explained_share(squared_error: Column, actual: Column | str) -> Column:
     """R-squared for a given mean squared error; null without two different actual values."""
-    return f"IF(min({actual}) < max({actual}), 1 - try_divide({squared_error}, var_pop({actual})), NULL)"
+    return F.when(varies(actual), 1 - F.try_divide(squared_error, F.var_pop(actual)))
 
 
-def r_squared(actual: str, predicted: str) -> str:
+def r_squared(actual: str, predicted: str) -> Column:
+    """The share of the variance of ``actual`` that ``predicted`` explains; it can be negative."""
     return explained_share(mean_squared_error(actual, predicted), actual)

@@ -1,18 +1,33 @@
-"""Arithmetic on ``timestamp_ntz`` values that mean UTC, independent of the session's time zone."""
+"""Arithmetic on ``timestamp_ntz`` values that mean UTC.
 
-EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+``timestamp_diff`` and ``date_format`` go through the session's time zone, which shifts moments that fall into a
+daylight-saving gap. The expressions here give the same result in every session.
+"""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def whole_units_between(start: str, end: str, unit: str) -> str:
-    """Full seconds, minutes, hours or days from ``start`` to ``end``."""
-    return f"(({end} - {start}) div INTERVAL 1 {unit})"
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Full seconds from ``start`` to ``end``."""
+    return (end - start).cast("bigint")
 
-def utc_clock(instant: str) -> str:
+
+def epoch_seconds(moment: Column) -> Column:
+    """Full seconds since the beginning of 1970."""
+    return seconds_between(_epoch(), moment)
+
+
+def utc_clock(instant: Column | str) -> Column:
     """What a clock in UTC shows at a zoned timestamp."""
-    return f"({EPOCH} + unix_micros({instant}) * INTERVAL '0.000001' SECOND)"
+    return _epoch() + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
 
 
-def date_time_label(moment: str) -> str:
+def date_time_label(moment: Column) -> Column:
     """The moment written as yyyy-MM-dd_HHmmss."""
-    return f"translate(substring_index(CAST({moment} AS STRING), '.', 1), ' :', '_')"
+    whole_seconds = F.substring_index(moment.cast("string"), ".", 1)
+    return F.translate(whole_seconds, " :", "_")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")

@@ -1,35 +1,60 @@
-"""Strict reading of numbers, and tests for missing values."""
+"""Strict reading of numbers, and conditions on missing values."""
 
+import math
+import operator
 from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Casts alone would also take hexadecimal, type suffixes, "Infinity" and control characters.
 _DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _WHOLE = r"\A *+[+-]?+[0-9]++ *+\z"
 
 
-def finite(number: str) -> str:
+def is_finite(number: Column) -> Column:
+    """False for infinity, and also for NaN, which Spark orders above it."""
+    return F.abs(number) < math.inf
+
+
+def finite(number: Column) -> Column:
     """The number, or null if it is NaN or infinite."""
-    return f"IF(abs({number}) < double('inf'), {number}, NULL)"
+    return F.when(is_finite(number), number)
+
+
+def is_decimal(text: Column) -> Column:
+    """Whether text is a finite ASCII decimal, with optional sign, exponent and surrounding spaces."""
+    return text.rlike(_DECIMAL) & is_finite(text.try_cast("double"))
 
 
-def parse_decimal(text: str) -> str:
-    """A finite ASCII decimal, with optional sign, exponent and surrounding spaces; otherwise null."""
-    number = f"try_cast({text} AS DOUBLE)"
-    return f"IF({text} RLIKE r'{_DECIMAL}', {finite(number)}, NULL)"
+def parse_decimal(text: Column) -> Column:
+    """The number if the text is a decimal; otherwise null."""
+    return F.when(is_decimal(text), text.try_cast("double"))
 
 
-def parse_whole(text: str) -> str:
+def parse_whole(text: Column) -> Column:
     """A 32-bit ASCII integer, with optional sign and surrounding spaces; otherwise null."""
-    return f"IF({text} RLIKE r'{_WHOLE}', try_cast({text} AS INT), NULL)"
+    return F.when(text.rlike(_WHOLE), text.try_cast("int"))
 
 
-def parse_as(text: str, column_type: str) -> str:
+def parse_as(text: Column, column_type: str) -> Column:
     """Text read as one of the schema document's types; null where it cannot be."""
     if column_type == "string":
         return text
     return parse_whole(text) if column_type == "int" else parse_decimal(text)
 
 
-def all_present(values: Iterable[str]) -> str:
-    """True if none of the values is null."""
-    return "(" + (" AND ".join(f"{value} IS NOT NULL" for value in values) or "true") + ")"
+def all_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by AND."""
+    return reduce(operator.and_, conditions, F.lit(True))
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by OR."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
+def all_present(names: Iterable[str]) -> Column:
+    """True if none of the named columns is null."""
+    return all_of(map(F.isnotnull, names))

@@ -5,48 +5,45 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import LABEL
 from shelfcast.execution import materialize
-from shelfcast.functions.literals import double
+from shelfcast.functions.values import any_of
 from shelfcast.operators.ranking import with_rows_before
 
+# The sketch is off by at most 1/10,000 of the ranks; brackets reach three times as far to either side of a cut.
 _ACCURACY = 10_000
-_TOTALS = {"row_count": "sum", "min_predicted": "min", "max_predicted": "max", "predicted": "sum", "actual": "sum"}
+_MARGIN = 3 / _ACCURACY
 
 
 def calibration_bands(scored: DataFrame, bands: int) -> DataFrame:
     """Order labelled, scored rows by estimate and ``row_id``, cut them into equal ``bands``, and describe each.
 
-    A quantile sketch, whose error in rank is bounded, brackets each cut. The rows between two brackets surely
-    share a band and are totalled at once. Only the rows inside a bracket are put in exact order, and they are
-    spread over ranges, because one estimate can belong to a large share of all rows.
+    A quantile sketch brackets each cut. The rows between two brackets surely share a band and are totalled at once.
+    Only the rows inside a bracket are put in exact order, and they are spread over ranges, because one estimate can
+    belong to a large share of all rows.
     """
-    rows = materialize(scored.selectExpr("row_id", LABEL, "predicted_sales", "round(predicted_sales, 4) AS level"))
-    margin = 3 / _ACCURACY
-    shares = [cut / bands + side for cut in range(1, bands) for side in (-margin, margin)]
-    total, bounds = rows.agg(F.count("*"), F.percentile_approx("level", shares, _ACCURACY)).first()
-    brackets = [(double(low), double(high)) for low, high in zip(bounds[::2], bounds[1::2])] if bounds else []
+    level = F.col("level")
+    rows = materialize(scored.select("row_id", LABEL, "predicted_sales", F.round("predicted_sales", 4).alias("level")))
+    shares = [cut / bands + side for cut in range(1, bands) for side in (-_MARGIN, _MARGIN)]
+    total, bounds = rows.agg(F.count("*"), F.percentile_approx(level, shares, _ACCURACY)).first()
+    brackets = list(zip(bounds[::2], bounds[1::2])) if total else []
 
-    near_cut = " OR ".join(f"level BETWEEN {low} AND {high}" for low, high in brackets) or "false"
-    cuts_passed = " + ".join(f"int(level > {high})" for _, high in brackets) or "0"
-    runs = rows.groupBy(
-        F.expr(cuts_passed).alias("cuts_passed"), F.expr(f"IF({near_cut}, row_id, NULL)").alias("row_id")
-    ).agg(
-        F.min("level").alias("level"),
+    brackets_passed = sum(((level > high).cast("int") for _, high in brackets), F.lit(0))
+    id_if_near_cut = F.when(any_of(level.between(low, high) for low, high in brackets), F.col("row_id"))
+    runs = rows.groupBy(brackets_passed.alias("brackets_passed"), id_if_near_cut.alias("row_id")).agg(
+        F.min(level).alias("level"),
         F.count("*").alias("row_count"),
         F.min("predicted_sales").alias("min_predicted"),
         F.max("predicted_sales").alias("max_predicted"),
-        F.sum("predicted_sales").alias("predicted"),
-        F.sum(LABEL).alias("actual"),
+        F.sum("predicted_sales").alias("predicted_total"),
+        F.sum(LABEL).alias("actual_total"),
     )
     return (
-        with_rows_before(runs, ["level", "row_id"], weight="row_count")
+        with_rows_before(runs, ["level", "row_id"], weight=F.col("row_count"))
         .groupBy(F.expr(f"int({bands} * rows_before div {max(total, 1)}) + 1").alias("band"))
-        .agg(*(F.expr(f"{function}({name}) AS {name}") for name, function in _TOTALS.items()))
-        .selectExpr(
-            "band",
-            "row_count",
-            "min_predicted",
-            "max_predicted",
-            "predicted / row_count AS mean_predicted",
-            "actual / row_count AS mean_actual",
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.min("min_predicted").alias("min_predicted"),
+            F.max("max_predicted").alias("max_predicted"),
+            (F.sum("predicted_total") / F.sum("row_count")).alias("mean_predicted"),
+            (F.sum("actual_total") / F.sum("row_count")).alias("mean_actual"),
         )
     )

@@ -3,14 +3,14 @@
 from collections.abc import Mapping
 from functools import cached_property
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import CATEGORIES, SLOT_OF
 from shelfcast.execution import collect_bounded, collect_if_small
-from shelfcast.functions.literals import array_of
-from shelfcast.functions.values import all_present
+from shelfcast.functions.generators import stacked
+from shelfcast.functions.literals import look_up
+from shelfcast.functions.values import all_of, all_present
 from shelfcast.operators.ranking import with_rows_before
 
 # Up to this many values are looked up in constants of the plan; beyond it they are joined.
@@ -22,40 +22,45 @@ MAX_HELD_VALUES = 200_000
 def fit_index(train: DataFrame, max_held: int = MAX_HELD_VALUES) -> DataFrame:
     """Number each category's values from 0, the most frequent first and ties in code point order.
 
-    A row stops counting at its first missing category, because it cannot be encoded from there on.
+    A row stops counting at its first missing category, because it cannot be encoded from there on. The result has
+    ``column_name``, ``category``, ``row_count`` and ``category_index``.
     """
-    counted = ", ".join(
-        f"'{name}', IF({all_present(CATEGORIES[:place])}, {name}, NULL)" for place, name in enumerate(CATEGORIES)
+    counted = (
+        (F.lit(name), F.when(all_present(CATEGORIES[:place]), F.col(name))) for place, name in enumerate(CATEGORIES)
     )
     counts = (
-        train.selectExpr(f"stack({len(CATEGORIES)}, {counted}) AS (column_name, category)")
-        .where("category IS NOT NULL")
+        train.select(stacked(counted, "column_name", "category"))
+        .where(F.isnotnull("category"))
         .groupBy("column_name", "category")
         .agg(F.count("*").alias("row_count"))
     )
     order = [F.desc("row_count"), F.asc("category")]
+
     few = collect_if_small(counts, max_held)
     if few is not None:
         index = F.row_number().over(Window.partitionBy("column_name").orderBy(*order)) - 1
         return train.sparkSession.createDataFrame(few, counts.schema).withColumn("category_index", index)
-    ranked = with_rows_before(counts, ["column_name", *order])
-    column_starts = ranked.groupBy("column_name").agg(F.min("rows_before").alias("column_start"))
-    return ranked.join(F.broadcast(column_starts), "column_name").selectExpr(
-        *counts.columns, "CAST(rows_before - column_start AS INT) AS category_index"
-    )
+
+    ranked = with_rows_before(counts, ["column_name", *order], weight=F.lit(1))
+    five_starts = ranked.groupBy("column_name").agg(F.min("rows_before").alias("column_start"))
+    index = (F.col("rows_before") - F.col("column_start")).cast("int")
+    return ranked.join(F.broadcast(five_starts), "column_name").select(*counts.columns, index.alias("category_index"))
 
 
 class CategoryCodes:
-    """The number that stands for each known value: its index in a fitted index, or its slot in a model."""
+    """The number that stands for each known value: its index in a fitted index, or its slot in a model.
+
+    ``table`` has ``column_name``, ``category`` and the column that ``code`` names.
+    """
 
     def __init__(self, table: DataFrame, code: str = "slot", max_inline: int = MAX_INLINE_VALUES) -> None:
-        self.table = table.selectExpr("column_name", "category", f"{code} AS code")
+        self.table = table.select("column_name", "category", F.col(code).alias("code"))
         self._inline = collect_if_small(self.table, max_inline)
 
     @cached_property
     def by_column(self) -> dict[str, dict[str, int]]:
         """Every column's values with their codes, in ascending order of code."""
-        entries: pa.Table = self._inline
+        entries = self._inline
         if entries is None:
             entries = collect_bounded(self.table, MAX_HELD_VALUES, "category values")
         codes = {name: {} for name in CATEGORIES}
@@ -66,35 +71,41 @@ class CategoryCodes:
     def attach(self, edited: DataFrame, outputs: Mapping[str, str] = SLOT_OF) -> DataFrame:
         """Add each category's code under the name in ``outputs``; it is null for missing and unknown values."""
         if self._inline is not None:
-            return edited.selectExpr("*", *(f"{self._lookup(name)} AS {output}" for name, output in outputs.items()))
+            return edited.withColumns(
+                {output: look_up(name, self.by_column[name], "string", "int") for name, output in outputs.items()}
+            )
         coded = edited
         for name, output in outputs.items():
-            known = self.table.where(F.col("column_name") == name)
-            coded = coded.join(known.selectExpr(f"category AS {name}", f"code AS {output}"), name, "left")
+            known = self.table.where(F.col("column_name") == name).select("category", "code").toDF(name, output)
+            coded = coded.join(known, name, "left")
         return coded.select(*edited.columns, *outputs.values())
 
     def keep_known(self, edited: DataFrame, outputs: Mapping[str, str] = SLOT_OF) -> DataFrame:
         """Like ``attach``, but without the rows that have a missing or unknown category."""
-        return self.attach(edited, outputs).where(all_present(outputs.values()))
+        if self._inline is None:
+            return self.attach(edited, outputs).where(all_present(outputs.values()))
+        # Unlike a test of the looked-up codes, this filter can be handed to the scan.
+        is_known = all_of(F.col(name).isin(*self.by_column[name]) for name in outputs)
+        return self.attach(edited.where(is_known), outputs)
 
     def failures(self, edited: DataFrame) -> DataFrame:
         """One row for each record and category that has no code, with ``column_name``, ``category`` and ``reason``."""
-        checks = ", ".join(f"'{name}', {name}, {slot}" for name, slot in SLOT_OF.items())
+        checks = ((F.lit(name), name, slot) for name, slot in SLOT_OF.items())
         return (
             self.attach(edited)
-            .where(f"NOT {all_present(SLOT_OF.values())}")
-            .selectExpr("*", f"stack({len(SLOT_OF)}, {checks}) AS (column_name, category, code)")
-            .where("code IS NULL")
-            .selectExpr("*", "IF(category IS NULL, 'missing', 'unknown') AS reason")
-            .drop("code", *SLOT_OF.values())
+            .select(*edited.columns, stacked(checks, "column_name", "category", "code"))
+            .where(F.isnull("code"))
+            .withColumn("reason", why_not_coded("category"))
+            .drop("code")
         )
 
-    def _lookup(self, name: str) -> str:
-        codes = self.by_column[name]
-        position = f"CAST(array_position({array_of(codes, 'string')}, {name}) AS INT)"
-        return f"get({array_of(codes.values(), 'int')}, {position} - 1)"
+
+def why_not_coded(category: str) -> Column:
+    """For a category that has no code: 'missing' if it is null, else 'unknown'."""
+    return F.when(F.isnull(category), "missing").otherwise("unknown")
 
 
-def one_hot(index: str, width: int) -> str:
+def one_hot(index: Column, width: int) -> Column:
     """An array of ``width`` entries that holds 1 at ``index`` and 0 elsewhere."""
-    return f"concat(array_repeat(0, {index}), array(1), array_repeat(0, {width - 1} - {index}))"
+    zero, one = F.lit(0), F.lit(1)
+    return F.concat(F.array_repeat(zero, index), F.array(one), F.array_repeat(zero, width - 1 - index))

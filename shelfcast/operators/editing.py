@@ -1,35 +1,21 @@
 """Cleaning of raw records, shared by training and every kind of scoring."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.columns import LABEL
-from shelfcast.functions.values import finite
+from shelfcast.functions.literals import look_up
+from shelfcast.functions.values import finite, is_finite
 
-# The chain's conventions: item codes, spellings of the fat label, outlet sizes from small to large, and the
-# year from which the age of outlets is counted.
+# The chain's conventions: item codes, spellings of the fat label, the ranks of outlet sizes, and the year from
+# which the age of outlets is counted.
 PREFIX_LENGTH = 2
 NON_EDIBLE_PREFIX = "NC"
 NON_EDIBLE = "Non Edible"
 FAT_SPELLINGS = {"low fat": "Low Fat", "LF": "Low Fat", "reg": "Regular"}
-OUTLET_SIZES = ("Small", "Medium", "High")
+SIZE_RANKS = {"Small": 0, "Medium": 1, "High": 2}
 AGE_BASE_YEAR = 2013
 
-_PREFIX = f"left(item_identifier, {PREFIX_LENGTH})"
-_FAT_CASES = " ".join(f"WHEN item_fat_content = '{typed}' THEN '{meant}'" for typed, meant in FAT_SPELLINGS.items())
-_SIZE_CASES = " ".join(f"WHEN '{size}' THEN {rank}" for rank, size in enumerate(OUTLET_SIZES))
-_EDITS = {
-    "item_prefix": _PREFIX,
-    "item_fat_content": (
-        f"CASE WHEN {_PREFIX} = '{NON_EDIBLE_PREFIX}' THEN '{NON_EDIBLE}' {_FAT_CASES} ELSE item_fat_content END"
-    ),
-    "item_weight": finite("item_weight"),
-    "item_visibility": f"IF(item_visibility = 0, NULL, {finite('item_visibility')})",
-    "item_mrp": finite("item_mrp"),
-    "outlet_age": f"try_subtract({AGE_BASE_YEAR}, outlet_establishment_year)",
-    "outlet_size": f"CASE outlet_size {_SIZE_CASES} END",
-}
-_UNUSED = ("item_type", "outlet_establishment_year")
-
 
 def edit(records: DataFrame) -> DataFrame:
     """Derive the five categories and five numbers that the model reads.
@@ -37,11 +23,23 @@ def edit(records: DataFrame) -> DataFrame:
     Whatever is no usable value becomes null: NaN, infinity, zero visibility and unknown outlet sizes. The
     original identifiers stay, so no estimate ever has to be joined back to its record.
     """
-    edits = {**_EDITS, LABEL: finite(LABEL)} if LABEL in records.columns else _EDITS
-    kept = (f"`{name}`" for name in records.columns if name not in edits and name not in _UNUSED)
-    return records.selectExpr(*kept, *(f"{value} AS {name}" for name, value in edits.items()))
+    prefix = F.substring("item_identifier", 1, PREFIX_LENGTH)
+    fat_content = F.coalesce(look_up("item_fat_content", FAT_SPELLINGS, "string", "string"), "item_fat_content")
+    visibility = F.col("item_visibility")
+    edits = {
+        "item_prefix": prefix,
+        "item_fat_content": F.when(prefix == NON_EDIBLE_PREFIX, NON_EDIBLE).otherwise(fat_content),
+        "item_weight": finite(F.col("item_weight")),
+        "item_visibility": F.when((visibility != 0) & is_finite(visibility), visibility),
+        "item_mrp": finite(F.col("item_mrp")),
+        "outlet_age": F.try_subtract(F.lit(AGE_BASE_YEAR), "outlet_establishment_year"),
+        "outlet_size": look_up("outlet_size", SIZE_RANKS, "string", "int"),
+    }
+    if LABEL in records.columns:
+        edits[LABEL] = finite(F.col(LABEL))
+    return records.withColumns(edits).drop("item_type", "outlet_establishment_year")
 
 
 def labelled(records: DataFrame) -> DataFrame:
     """The records whose sales are known and finite."""
-    return records.where(f"abs({LABEL}) < double('inf')")
+    return records.where(is_finite(F.col(LABEL)))

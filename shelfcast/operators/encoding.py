@@ -11,12 +11,12 @@ from typing import NamedTuple
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import CATEGORIES, INPUT_OF, NUMBERS, SCALED_NUMBERS, SLOT_OF
+from shelfcast.columns import CATEGORIES, ENCODED, INPUT_OF, INPUTS, NUMBERS, SCALED_NUMBERS, SLOT_OF
 from shelfcast.execution import run_together, small_frame
-from shelfcast.functions.literals import array_of, double
+from shelfcast.functions.literals import array_of
 from shelfcast.operators.categories import CategoryCodes, fit_index
 from shelfcast.operators.numbers import fit_numbers
 
@@ -37,11 +37,16 @@ class NumberInput(NamedTuple):
         """Whether the mean and deviation are those of the train rows, and so a yardstick for other rows."""
         return self.std_value != 0 and (self.mean_value, self.std_value) != (0, 1)
 
-    def of(self, value: str) -> str:
+    @property
+    def if_missing(self) -> float:
+        """What the slot holds for a record that lacks the number."""
+        return (self.fill_value - self.mean_value) / self.std_value if self.std_value else 0.0
+
+    def of(self, value: Column) -> Column:
         """What the slot holds for an edited value."""
         if self.std_value == 0:
-            return double(0)
-        return f"(coalesce({value}, {double(self.fill_value)}) - {double(self.mean_value)}) / {double(self.std_value)}"
+            return F.lit(0.0)
+        return F.coalesce((value - self.mean_value) / self.std_value, F.lit(self.if_missing))
 
 
 @dataclass(frozen=True)
@@ -53,6 +58,7 @@ class Encoding:
 
     @property
     def width(self) -> int:
+        """The number of slots in a vector."""
         return len(self.numbers) + sum(map(len, self.categories.by_column.values()))
 
     @property
@@ -62,53 +68,53 @@ class Encoding:
 
     @property
     def number_slots(self) -> list[int]:
+        """The slots of the numbers, in the order of ``columns.NUMBERS``."""
         return [self.numbers[name].slot for name in NUMBERS]
 
     @property
     def assembled_slots(self) -> list[int]:
         """The slot behind each position of ``assemble``'s vectors; 0, 1, 2, ... for an encoding fitted here."""
-        return [slot for name in VECTOR_ORDER for slot in self._slots(name)]
+        return [slot for name in VECTOR_ORDER for slot in self.slots_of(name)]
+
+    def slots_of(self, name: str) -> list[int]:
+        """The slots that belong to a number or a category, ascending."""
+        return [self.numbers[name].slot] if name in self.numbers else list(self.categories.by_column[name].values())
 
     def encode(self, edited: DataFrame, keep_unknown: bool = False) -> DataFrame:
         """Add the ten encoded columns. Rows with a missing or unknown category are dropped, or get a null slot."""
         coded = self.categories.attach(edited) if keep_unknown else self.categories.keep_known(edited)
-        return coded.selectExpr("*", *(f"{self.numbers[name].of(name)} AS {INPUT_OF[name]}" for name in NUMBERS))
+        return coded.withColumns({INPUT_OF[name]: self.numbers[name].of(F.col(name)) for name in NUMBERS})
 
     def with_array(self, encoded: DataFrame) -> DataFrame:
         """Add ``features``: the whole vector as an array, slot 0 first."""
-        entries = {number.slot: INPUT_OF[name] for name, number in self.numbers.items()}
-        for name in CATEGORIES:
-            entries.update({slot: f"double({SLOT_OF[name]} = {slot})" for slot in self._slots(name)})
-        return encoded.selectExpr("*", f"array({', '.join(entries[slot] for slot in sorted(entries))}) AS features")
+        owners = {slot: place for place, name in enumerate(INPUTS) for slot in self.slots_of(name)}
+
+        def entry(owner: Column, slot: Column) -> Column:
+            value = F.get("inputs", owner)
+            return F.when(owner < len(CATEGORIES), (value == slot).cast("double")).otherwise(value)
+
+        features = F.transform(array_of(map(owners.get, range(self.width)), "int"), entry)
+        return encoded.withColumn("inputs", F.array(*ENCODED)).withColumn("features", features).drop("inputs")
 
     def assemble(self, encoded: DataFrame) -> DataFrame:
         """Add ``features``: the vector in the sparse form that MLlib learns from."""
         if not all(self.categories.by_column.values()):
             # Without a known value for every category, no record can have been encoded.
             return encoded.withColumn("features", array_to_vector(F.array(*INPUT_OF.values())))
-        places = [0] * self.width
-        for name in CATEGORIES:
-            for place, slot in enumerate(self._slots(name)):
-                places[slot] = place
-        indexes = {name: f"{name}_index" for name in CATEGORIES}
+        indexes = {f"{name}_index": self._index_in_block(name) for name in CATEGORIES}
         blocks = {name: f"{name}_block" for name in CATEGORIES}
-        # With the number of values declared, fitting the one-hot encoder reads no data.
-        indexed = encoded.select(
-            "*",
-            *(
-                F.expr(f"{array_of(places, 'int')}[{SLOT_OF[name]}]").alias(
-                    index, metadata={"ml_attr": {"type": "nominal", "num_vals": len(self._slots(name))}}
-                )
-                for name, index in indexes.items()
-            ),
-        )
-        one_hot = OneHotEncoder(inputCols=list(indexes.values()), outputCols=list(blocks.values()), dropLast=False)
-        parts = [{**blocks, **INPUT_OF}[name] for name in VECTOR_ORDER]
+        one_hot = OneHotEncoder(inputCols=list(indexes), outputCols=list(blocks.values()), dropLast=False)
+        parts = [blocks[name] if name in blocks else INPUT_OF[name] for name in VECTOR_ORDER]
         assembler = VectorAssembler(inputCols=parts, outputCol="features")
-        return assembler.transform(one_hot.fit(indexed).transform(indexed)).drop(*indexes.values(), *blocks.values())
 
-    def _slots(self, name: str) -> list[int]:
-        return [self.numbers[name].slot] if name in self.numbers else list(self.categories.by_column[name].values())
+        indexed = encoded.withColumns(indexes)
+        return assembler.transform(one_hot.fit(indexed).transform(indexed)).drop(*indexes, *blocks.values())
+
+    def _index_in_block(self, name: str) -> Column:
+        """A category's index among its column's values. With their number declared, one-hot fitting reads no data."""
+        slots = self.slots_of(name)
+        index = F.array_position(array_of(slots, "int"), F.col(SLOT_OF[name])) - 1
+        return index.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": len(slots)}})
 
 
 def fit_encoding(train: DataFrame, scaled: bool = True) -> Encoding:
@@ -122,11 +128,12 @@ def fit_encoding(train: DataFrame, scaled: bool = True) -> Encoding:
     slots = count()
     categories, numbers = [], {}
     for name in VECTOR_ORDER:
-        if name in index:
+        if name in CATEGORIES:
             categories += [(name, value, next(slots)) for value in index[name]]
-        else:
+        elif scaled and name in SCALED_NUMBERS:
             row = fitted[name]
-            scaling = (row.mean_value or 0.0, row.std_value) if scaled and name in SCALED_NUMBERS else ()
-            numbers[name] = NumberInput(next(slots), row.fill_value, *scaling)
+            numbers[name] = NumberInput(next(slots), row.fill_value, row.mean_value or 0.0, row.std_value)
+        else:
+            numbers[name] = NumberInput(next(slots), fitted[name].fill_value)
     table = small_frame(spark, categories, "column_name string, category string, slot int")
     return Encoding(CategoryCodes(table), numbers)

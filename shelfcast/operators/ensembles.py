@@ -4,10 +4,9 @@ Walking the trees is the one step of scoring that runs in Python, on Arrow batch
 even twenty shallow trees per segment outgrow the largest method that the JVM accepts.
 """
 
-from __future__ import annotations
-
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -17,20 +16,26 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import CATEGORIES, ENCODED
 from shelfcast.operators.encoding import Encoding
+from shelfcast.operators.tree_walk import LEAF, TreeWalk
 
 FOREST = "forest"
 BOOSTED = "boosted"
 FAMILIES = (FOREST, BOOSTED)
-LEAF = -1
-NODE_TYPES = {
-    "tree_no": "int32",
-    "node_no": "int32",
-    "slot": "int32",
-    "threshold": "float64",
-    "left_no": "int32",
-    "right_no": "int32",
-    "node_value": "float64",
-}
+
+
+class Node(NamedTuple):
+    """A split sends a row to ``left_no`` if its ``slot`` holds at most ``threshold``; a leaf has ``node_value``."""
+
+    tree_no: int
+    node_no: int
+    slot: int = LEAF
+    threshold: float = 0.0
+    left_no: int = LEAF
+    right_no: int = LEAF
+    node_value: float = 0.0
+
+
+_NODE_TYPES = dict.fromkeys(Node._fields, "int32") | {"threshold": "float64", "node_value": "float64"}
 
 
 @dataclass(frozen=True, eq=False)
@@ -45,72 +50,45 @@ class Ensemble:
             raise ValueError(f"unknown model family {self.family!r}")
 
     @classmethod
-    def of(cls, family: str, nodes=()) -> Ensemble:
-        """An ensemble from node tuples in the order of ``NODE_TYPES``."""
-        return cls(family, pd.DataFrame(list(nodes), columns=list(NODE_TYPES)).astype(NODE_TYPES))
+    def of(cls, family: str, nodes: Iterable[Node] = ()) -> "Ensemble":
+        """An ensemble made of these nodes."""
+        return cls(family, pd.DataFrame(list(nodes), columns=Node._fields).astype(_NODE_TYPES))
+
+    @property
+    def tree_count(self) -> int:
+        """How many trees there are."""
+        return self.nodes["tree_no"].nunique()
 
-    def first_trees(self, count: int) -> Ensemble:
+    def first_trees(self, count: int) -> "Ensemble":
         """The model that training would have given had it stopped after ``count`` trees."""
-        return Ensemble(self.family, self.nodes[self.nodes.tree_no < count])
+        return Ensemble(self.family, self.nodes[self.nodes["tree_no"] < count])
 
 
 def estimate(encoding: Encoding, ensembles: Mapping[int, Ensemble], key: Column | str) -> Column:
-    """Each encoded row's estimate by the ensemble that its ``key`` names; null if there is none."""
-    walks = {number: _lay_out(model, encoding) for number, model in ensembles.items() if len(model.nodes)}
-    number_slots, category_count = encoding.number_slots, len(CATEGORIES)
+    """Each encoded row's estimate by the ensemble that its ``key`` names; null if there is none.
+
+    Rows of all keys are served in the same pass, so nothing is filtered, shuffled or united by key.
+    """
+    models = [
+        (
+            number,
+            TreeWalk(ensemble.nodes, encoding.blank_slot + 1, encoding.number_slots),
+            ensemble.tree_count if ensemble.family == FOREST else 1,
+        )
+        for number, ensemble in ensembles.items()
+        if ensemble.tree_count
+    ]
 
-    # The function refers to nothing but arrays, so executors need not have this package installed.
     @F.arrow_udf("double")
     def walk_trees(*columns: pa.Array) -> pa.Array:
         has_key = columns[0].is_valid().to_numpy(zero_copy_only=False)
         keys, *inputs = (column.fill_null(0).to_numpy() for column in columns)
         estimates = np.full(len(keys), np.nan)
-        for number, (roots, depth, divisor, place_of_slot, tested, thresholds, children, values) in walks.items():
+        for number, walk, divisor in models:
             rows = np.flatnonzero(has_key & (keys == number))
-            if not len(rows):
-                continue
-            stride = place_of_slot.max() + 1
-            starts = np.arange(len(rows)) * stride
-            vectors = np.zeros(len(rows) * stride)
-            for slots in inputs[:category_count]:
-                vectors[starts + place_of_slot.take(slots.take(rows))] = 1
-            for slot, numbers in zip(number_slots, inputs[category_count:]):
-                vectors[place_of_slot[slot] :: stride] = numbers.take(rows)
-            totals = np.zeros(len(rows))
-            for node in roots:
-                for _ in range(depth):
-                    node = children.take(2 * node + (vectors.take(starts + tested.take(node)) > thresholds.take(node)))
-                totals += values.take(node)
-            estimates[rows] = totals / divisor
-        return pa.array(estimates, from_pandas=True)
+            if len(rows):
+                values = [column.take(rows) for column in inputs]
+                estimates[rows] = walk.leaf_sums(values[: len(CATEGORIES)], values[len(CATEGORIES) :]) / divisor
+        return pa.array(estimates, mask=np.isnan(estimates))
 
     return walk_trees(key, *ENCODED)
-
-
-def _lay_out(ensemble: Ensemble, encoding: Encoding) -> tuple:
-    """Flat arrays in which all rows descend a tree together; leaves lead to themselves.
-
-    Only the slots that some node tests get a place in the rows' vectors. The others share one spare place.
-    """
-    nodes = ensemble.nodes.sort_values(["tree_no", "node_no"])
-    position = pd.MultiIndex.from_frame(nodes[["tree_no", "node_no"]])
-    slots = nodes.slot.to_numpy()
-    inner = slots != LEAF
-    sides = (pd.MultiIndex.from_arrays([nodes.tree_no, nodes[side]]) for side in ("left_no", "right_no"))
-    children = np.column_stack([np.where(inner, position.get_indexer(side), np.arange(len(nodes))) for side in sides])
-    if (children < 0).any():
-        raise ValueError("a tree leads to a node that it does not have")
-
-    roots = np.flatnonzero(nodes.node_no == 0)
-    depth, level = 0, roots
-    while inner[level].any():
-        depth, level = depth + 1, np.unique(children[level[inner[level]]])
-        if depth > len(nodes):
-            raise ValueError("a tree has a path that never reaches a leaf")
-
-    used = np.unique(slots[inner])
-    place_of_slot = np.full(encoding.blank_slot + 1, len(used))
-    place_of_slot[used] = np.arange(len(used))
-    divisor = len(roots) if ensemble.family == FOREST else 1
-    thresholds, values = nodes.threshold.to_numpy(), nodes.node_value.to_numpy()
-    return roots, depth, divisor, place_of_slot, place_of_slot[slots], thresholds, children.ravel(), values

@@ -4,12 +4,13 @@ One file can hold a large part of all lines, and the number of files grows with
 are therefore aggregates that combine on the map side, and they return to the lines through a sharded join.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.csv_text import is_blank, is_filled, split_fields, split_fields_once, without_byte_order_mark
+from shelfcast.functions.csv_text import content_of, is_missing, split_fields
+from shelfcast.functions.generators import evaluated_once
 from shelfcast.functions.literals import array_of
-from shelfcast.functions.values import parse_as
+from shelfcast.functions.values import any_of, parse_as
 from shelfcast.schema import RECORD_SCHEMA, RecordSchema
 
 # What has to be known about a file in order to read its lines.
@@ -18,85 +19,95 @@ LAYOUT = ("file_id", "shards", "header_no", "column_count", "positions")
 # Neighbouring lines share a shard: an ordinary file has just one, and a huge file has up to MAX_SHARDS.
 LINES_PER_BLOCK = 2_048
 MAX_SHARDS = 65_536
-_SHARD = f"pmod(hash(line_no div {LINES_PER_BLOCK}), {MAX_SHARDS}) AS shard"
+
+
+def shard_of_line() -> Column:
+    """The part of its file that a line belongs to."""
+    return F.pmod(F.hash(F.floor(F.col("line_no") / LINES_PER_BLOCK)), MAX_SHARDS).cast("int")
+
+
+def join_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of ``files``, each with its file's columns. A file's row is copied to each of its ``shards``."""
+    per_shard = files.withColumn("shard", F.explode("shards")).drop("shards")
+    return lines.withColumn("shard", shard_of_line()).join(per_shard, ["file_id", "shard"]).drop("shard")
 
 
 def with_text(lines: DataFrame) -> DataFrame:
     """Replace ``line_text`` by ``text``: the line without a byte-order mark, or null if it is blank."""
-    text = without_byte_order_mark("line_text")
-    return lines.selectExpr("file_id", "line_no", f"IF({is_blank(text)}, NULL, {text}) AS text")
+    return lines.select("file_id", "line_no", content_of(F.col("line_text")).alias("text"))
 
 
-def summarise_files(texts: DataFrame, *measures: str) -> DataFrame:
-    """One row per file: its ``header`` fields, ``header_no``, number of ``data_lines``, ``shards`` and ``measures``.
+def find_headers(lines: DataFrame) -> DataFrame:
+    """One row per file that has a header, which is its first line that is not blank.
 
-    The header is the first line that is not blank.
+    The columns are ``header_no``, the ``header`` fields, the number of ``data_lines`` and the file's ``shards``.
     """
-    text_no = "IF(text IS NULL, NULL, line_no)"
-    basics = (
-        f"min({text_no}) AS header_no",
-        f"min_by(text, {text_no}) AS header",
-        "greatest(count(text) - 1, 0) AS data_lines",
-        "collect_set(shard) AS shards",
+    return (
+        with_text(lines)
+        .where(F.isnotnull("text"))
+        .groupBy("file_id")
+        .agg(
+            F.min("line_no").alias("header_no"),
+            F.min_by("text", "line_no").alias("header"),
+            (F.count("*") - 1).alias("data_lines"),
+            F.collect_set(shard_of_line()).alias("shards"),
+        )
+        .withColumn("header", split_fields(F.col("header")))
     )
-    summaries = texts.selectExpr("*", _SHARD).groupBy("file_id").agg(*map(F.expr, (*basics, *measures)))
-    return summaries.withColumn("header", F.expr(split_fields("header")))
 
 
-def join_files(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The lines of ``files``, each with its file's columns. A file's row is copied to the shards that it has."""
-    per_shard = files.withColumn("shard", F.explode("shards")).drop("shards")
-    return lines.selectExpr("*", _SHARD).join(per_shard, ["file_id", "shard"]).drop("shard")
+def with_layout(headers: DataFrame, schema: RecordSchema = RECORD_SCHEMA) -> DataFrame:
+    """Add the header's ``column_count``, and the first ``positions`` of the schema's columns in it (-1 if absent)."""
+    names = array_of(schema.headers, "string")
+    positions = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
+    return headers.withColumns({"column_count": F.array_size("header"), "positions": positions})
 
 
-def with_layout(summaries: DataFrame, schema: RecordSchema = RECORD_SCHEMA) -> DataFrame:
-    """Add the header's ``column_count``, and the first ``positions`` of the schema's columns in it (-1 if absent)."""
-    positions = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in schema.headers)
-    return summaries.selectExpr("*", "array_size(header) AS column_count", f"array({positions}) AS positions")
+def read_by_header(texts: DataFrame, schema: RecordSchema = RECORD_SCHEMA) -> DataFrame:
+    """Read each ``text`` by its file's ``column_count`` and ``positions``.
+
+    This adds the ``fields`` with null for missing ones, the typed record columns, and the ``fault`` that would stop
+    the line from being loaded: 'extra_fields', 'bad_number' or null.
+    """
+    fields = F.transform(split_fields(F.col("text")), lambda field: F.when(~is_missing(field), field))
+    field_of = {name: F.get("fields", F.get("positions", place)) for place, name in enumerate(schema.names)}
+    has_extra_fields = F.array_size("fields") > F.col("column_count")
+    has_bad_number = any_of(
+        F.isnotnull(field_of[column.name]) & F.isnull(column.name) for column in schema.number_columns
+    )
+    return (
+        texts.withColumn("fields", evaluated_once(fields))
+        .withColumns({column.name: parse_as(field_of[column.name], column.type) for column in schema.columns})
+        .withColumn("fault", F.when(has_extra_fields, "extra_fields").when(has_bad_number, "bad_number"))
+    )
 
 
 def parse_records(lines: DataFrame, layouts: DataFrame, schema: RecordSchema = RECORD_SCHEMA) -> DataFrame:
-    """Data lines as typed records, matched by header name, with the ``fault`` that would stop their loading.
+    """Data lines as typed records, matched by header name, each with its ``fault``.
 
     ``layouts`` has the ``LAYOUT`` columns of the files to read; any other column of it is passed on to the records.
     """
-    kept = ["file_id", "line_no", *(name for name in layouts.columns if name not in LAYOUT)]
-    picked = {name: f"get(fields, positions[{place}])" for place, name in enumerate(schema.names)}
-    parsed = {column.name: f"{column.name}_parsed" for column in schema.number_columns}
-    bad_number = " OR ".join(f"({text} IS NOT NULL AND {number} IS NULL)" for text, number in parsed.items())
-    return (
-        join_files(with_text(lines), layouts)
-        .where("line_no > header_no AND text IS NOT NULL")
-        .selectExpr("*", f"{split_fields_once('text')} AS fields")
-        .selectExpr(
-            *kept,
-            "size(fields) > column_count AS has_extra",
-            *(f"IF({is_filled(field)}, {field}, NULL) AS {name}" for name, field in picked.items()),
-        )
-        .selectExpr("*", *(f"{parse_as(c.name, c.type)} AS {parsed[c.name]}" for c in schema.number_columns))
-        .selectExpr(
-            *kept,
-            *(f"{parsed.get(name, name)} AS {name}" for name in schema.names),
-            f"CASE WHEN has_extra THEN 'extra_fields' WHEN {bad_number or 'false'} THEN 'bad_number' END AS fault",
-        )
-    )
+    passed_on = [name for name in layouts.columns if name not in LAYOUT]
+    is_data_line = (F.col("line_no") > F.col("header_no")) & F.isnotnull("text")
+    data_lines = join_files(with_text(lines), layouts).where(is_data_line)
+    return read_by_header(data_lines, schema).select("file_id", "line_no", *passed_on, *schema.names, "fault")
 
 
 def compare_headers(files: DataFrame, lines: DataFrame, schema: RecordSchema = RECORD_SCHEMA) -> DataFrame:
-    """For every file, how its header differs from the schema."""
+    """For every file, how its header differs from the schema. A file without a header has no fields."""
     names = array_of(schema.headers, "string")
-    unexpected = f"(field, place) -> NOT array_contains({names}, field) OR array_position(header, field) <= place"
-    return (
-        files.join(summarise_files(with_text(lines)), "file_id", "left")
-        .selectExpr("file_id", "coalesce(header, array()) AS header")
-        .selectExpr(
-            "file_id",
-            "size(header) AS column_count",
-            f"size(header) = {len(schema.columns)} AS count_ok",
-            f"array_except({names}, header) AS absent_names",
-            f"filter(header, {unexpected}) AS unexpected_names",
-            f"header = {names} AS as_schema",
-        )
+    header = F.coalesce("header", F.array())
+
+    def is_unexpected(field: Column, place: Column) -> Column:
+        return ~F.array_contains(names, field) | (F.array_position(header, field) <= place)
+
+    return files.join(find_headers(lines), "file_id", "left").select(
+        "file_id",
+        F.size(header).alias("column_count"),
+        (F.size(header) == len(schema.columns)).alias("count_ok"),
+        F.array_except(names, header).alias("absent_names"),
+        F.filter(header, is_unexpected).alias("unexpected_names"),
+        (header == names).alias("as_schema"),
     )
 
 
@@ -105,23 +116,24 @@ def count_filled(lines: DataFrame) -> DataFrame:
 
     The header is counted like any line and taken off afterwards, which saves joining it to the lines.
     """
-    texts = with_text(lines)
     filled = (
-        texts.selectExpr("file_id", f"posexplode({split_fields('text')}) AS (place, field)")
-        .where(is_filled("field"))
+        with_text(lines)
+        .select("file_id", F.posexplode(split_fields(F.col("text"))).alias("place", "field"))
+        .where(~is_missing(F.col("field")))
         .groupBy("file_id", "place")
         .agg(F.count("*").alias("filled_lines"))
     )
+    filled_in_header = (~is_missing(F.col("column_name"))).cast("int")
     return (
-        summarise_files(texts)
-        .selectExpr("file_id", "data_lines", "posexplode(header) AS (place, column_name)")
+        find_headers(lines)
+        .select("file_id", "data_lines", F.posexplode("header").alias("place", "column_name"))
         .join(filled, ["file_id", "place"], "left")
-        .selectExpr(
+        .select(
             "file_id",
-            "place + 1 AS column_no",
+            (F.col("place") + 1).alias("column_no"),
             "column_name",
-            "data_lines AS line_count",
-            f"coalesce(filled_lines, 0) - int({is_filled('column_name')}) AS filled_count",
+            F.col("data_lines").alias("line_count"),
+            (F.zeroifnull("filled_lines") - filled_in_header).alias("filled_count"),
         )
-        .withColumn("all_missing", F.expr("filled_count = 0"))
+        .withColumn("all_missing", F.col("filled_count") == 0)
     )

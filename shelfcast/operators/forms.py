@@ -1,6 +1,7 @@
 """Answering single records that were typed into a form, where every field is text."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.functions.values import all_present, parse_as
 from shelfcast.operators.model import SalesModel
@@ -15,12 +16,12 @@ def answer_requests(requests: DataFrame, model: SalesModel) -> DataFrame:
     A request is 'invalid' if a field is null or a number cannot be read, and 'skipped' if the model does not
     know one of its categories. The estimate is that of batch scoring, rounded half to even.
     """
-    fields = ", ".join(f"{parse_as(column.name, column.type)} AS {column.name}" for column in RECORD_SCHEMA.columns)
-    typed = requests.selectExpr("request_id", f"inline(array(struct({fields})))")
-    checked = typed.selectExpr("*", f"{all_present(RECORD_SCHEMA.names)} AS is_valid")
-    return model.score(checked, keep_unknown=True).selectExpr(
+    numbers = {column.name: parse_as(F.col(column.name), column.type) for column in RECORD_SCHEMA.number_columns}
+    checked = requests.withColumns(numbers).withColumn("is_valid", all_present(RECORD_SCHEMA.names))
+    is_valid, segment_id = F.col("is_valid"), F.col("segment_id")
+    return model.score(checked, keep_unknown=True).select(
         "request_id",
-        "CASE WHEN NOT is_valid THEN 'invalid' WHEN segment_id IS NULL THEN 'skipped' ELSE 'scored' END AS status",
-        "IF(is_valid, segment_id, NULL) AS segment_id",
-        f"IF(is_valid, bround(predicted_sales, {ANSWER_DECIMALS}), NULL) AS predicted_sales",
+        F.when(~is_valid, "invalid").when(segment_id.isNull(), "skipped").otherwise("scored").alias("status"),
+        F.when(is_valid, segment_id).alias("segment_id"),
+        F.when(is_valid, F.bround("predicted_sales", ANSWER_DECIMALS)).alias("predicted_sales"),
     )

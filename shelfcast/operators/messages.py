@@ -1,15 +1,13 @@
 """Topic messages: one CSV line each, with the record columns by position. Works on tables and streams."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.csv_text import split_fields_once
+from shelfcast.functions.csv_text import split_fields
+from shelfcast.functions.generators import evaluated_once
 from shelfcast.functions.values import parse_as
 from shelfcast.schema import RECORD_SCHEMA
 
-IS_HEADER = f"item_identifier <=> '{RECORD_SCHEMA.headers[0]}'"
-IS_EMPTY = "coalesce(length(msg_value), 0) = 0"
-
 # Unicode white space and the four ASCII separators; none lies beyond the ideographic space.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1))))
 
@@ -22,15 +20,23 @@ def to_messages(lines: DataFrame) -> DataFrame:
 
 def with_record_columns(messages: DataFrame) -> DataFrame:
     """Add the typed record columns to every message. An absent, empty or unreadable field gives null."""
-    values = []
-    for place, column in enumerate(RECORD_SCHEMA.columns):
-        field = f"get(fields, {place})"
-        value = f"IF({field} = '', NULL, {field})" if column.type == "string" else parse_as(field, column.type)
-        values.append(f"{value} AS {column.name}")
-    split = messages.selectExpr("*", f"{split_fields_once('CAST(msg_value AS STRING)')} AS fields")
-    return split.selectExpr(*messages.columns, *values)
+    fields = F.transform(split_fields(F.col("msg_value").cast("string")), lambda field: F.when(field != "", field))
+    values = {
+        column.name: parse_as(F.get("fields", place), column.type) for place, column in enumerate(RECORD_SCHEMA.columns)
+    }
+    return messages.withColumn("fields", evaluated_once(fields)).withColumns(values).drop("fields")
+
+
+def is_empty() -> Column:
+    """Whether a message is null or has no bytes."""
+    return F.coalesce(F.length("msg_value"), F.lit(0)) == 0
+
+
+def is_header() -> Column:
+    """Whether a message with record columns is the header line of a published file."""
+    return F.col("item_identifier").eqNullSafe(RECORD_SCHEMA.headers[0])
 
 
 def decode(messages: DataFrame) -> DataFrame:
     """The messages that are records, typed: no headers, and none without an item identifier."""
-    return with_record_columns(messages).where(f"item_identifier IS NOT NULL AND NOT {IS_HEADER}")
+    return with_record_columns(messages).where(F.isnotnull("item_identifier") & ~is_header())

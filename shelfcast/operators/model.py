@@ -30,6 +30,7 @@ class RegisteredModel:
 
     @property
     def family(self) -> str:
+        """'forest' or 'boosted'."""
         return self.ensemble.family
 
 
@@ -42,13 +43,14 @@ class SalesModel:
 
     @property
     def encoding(self) -> Encoding:
+        """The fitted transforms that the centres and trees refer to."""
         return self.segments.encoding
 
     @property
     def deployed(self) -> dict[int, RegisteredModel]:
         """The model in service for each segment."""
         serving = {}
-        for segment_id in sorted(self.segments.centres):
+        for segment_id in self.segments.ids:
             found = [model for model in self.models_of(segment_id) if model.deployed]
             if len(found) != 1:
                 raise RegistryError(f"segment {segment_id} needs one deployed model, but has {len(found)}")
@@ -56,6 +58,7 @@ class SalesModel:
         return serving
 
     def models_of(self, segment_id: int) -> list[RegisteredModel]:
+        """A segment's registry entries, deployed or not."""
         return [model for model in self.registry if model.segment_id == segment_id]
 
     def deploying(self, model_ids: Collection[int]) -> SalesModel:
@@ -78,6 +81,7 @@ class SalesModel:
         return self.score_encoded(self.encoding.encode(edit(records), keep_unknown))
 
     def score_encoded(self, encoded: DataFrame) -> DataFrame:
+        """Add ``segment_id`` and ``predicted_sales`` to rows that are encoded already."""
         ensembles = {segment_id: model.ensemble for segment_id, model in self.deployed.items()}
         predicted_sales = estimate(self.encoding, ensembles, "segment_id")
         return self.segments.assign(encoded).withColumn("predicted_sales", predicted_sales)

@@ -12,12 +12,18 @@ from shelfcast.functions.values import all_present
 
 def describe_numbers(edited: DataFrame) -> DataFrame:
     """One row per number, from a single pass: ``row_count``, and count, mean and deviation of its present values."""
-    summaries = ", ".join(
-        f"named_struct('column_name', '{name}', 'row_count', count(*), 'present_count', count({name}), "
-        f"'present_mean', avg({name}), 'present_std', {sample_std(name)})"
+    row_count = F.count("*").alias("row_count")
+    summaries = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            row_count,
+            F.count(name).alias("present_count"),
+            F.avg(name).alias("present_mean"),
+            sample_std(name).alias("present_std"),
+        )
         for name in NUMBERS
     )
-    return edited.selectExpr(f"array({summaries}) AS summaries").selectExpr("inline(summaries)")
+    return edited.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
 def fit_numbers(train: DataFrame) -> DataFrame:
@@ -26,29 +32,29 @@ def fit_numbers(train: DataFrame) -> DataFrame:
     The fill value is the mean, cut toward zero for whole numbers. All gaps get the same value, so the moments
     after filling follow from those before it and need no second pass.
     """
-    mean = F.coalesce("present_mean", F.lit(0.0))
+    rows, present, mean = F.col("row_count"), F.col("present_count"), F.col("present_mean")
+    missing = rows - present
     fill_value = F.when(F.col("column_name").isin(*WHOLE_NUMBERS), mean.cast("bigint")).otherwise(mean)
-    gap = "coalesce(fill_value - present_mean, 0)"
-    squared_deviations = (
-        f"coalesce(pow(present_std, 2) * (present_count - 1), 0) + pow({gap}, 2) * present_count * missing_share"
-    )
+    filled_mean = mean + (fill_value - mean) * F.try_divide(missing, rows)
+    # The squared deviations of two groups taken together: those within the groups, plus those between them.
+    within = F.pow("present_std", 2) * (present - 1)
+    between = F.pow(fill_value - mean, 2) * present * missing / rows
     return (
         describe_numbers(train.where(all_present(CATEGORIES)))
-        .withColumns({"fill_value": fill_value, "missing_count": F.expr("row_count - present_count")})
-        .withColumn("missing_share", F.try_divide("missing_count", "row_count"))
-        .selectExpr(
+        .fillna(0.0, ["present_mean", "present_std"])
+        .select(
             "column_name",
             "row_count",
             "present_count",
-            "missing_count",
-            "fill_value",
-            f"coalesce(present_mean, fill_value) + {gap} * missing_share AS mean_value",
-            f"IF(row_count > 1, sqrt(({squared_deviations}) / (row_count - 1)), 0D) AS std_value",
+            missing.alias("missing_count"),
+            fill_value.alias("fill_value"),
+            filled_mean.alias("mean_value"),
+            F.when(rows > 1, F.sqrt((within + between) / (rows - 1))).otherwise(0.0).alias("std_value"),
         )
     )
 
 
 def fill_numbers(edited: DataFrame, fill_values: Mapping[str, float]) -> DataFrame:
     """Put the fill values in the gaps, and add ``filled_count``: how many gaps the row had."""
-    gaps = " + ".join(f"int({name} IS NULL)" for name in fill_values)
-    return edited.withColumn("filled_count", F.expr(gaps)).fillna(dict(fill_values))
+    gaps = sum(F.isnull(name).cast("int") for name in fill_values)
+    return edited.withColumn("filled_count", gaps).fillna(dict(fill_values))

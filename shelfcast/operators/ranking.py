@@ -20,20 +20,20 @@ def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], co
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each key the row that is greatest by ``order``, reduced on the map side first."""
-    fields = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
-    return rows.groupBy(*keys).agg(F.expr(f"max(struct({', '.join(fields)})) AS last")).select(*keys, "last.*")
+    """For each key the row that is greatest by ``order``. Unlike a window, this reduces on the map side first."""
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    return rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("last")).select(*keys, "last.*")
 
 
-def with_rows_before(rows: DataFrame, order: Sequence[Column | str], weight: str = "1") -> DataFrame:
+def with_rows_before(rows: DataFrame, order: Sequence[Column | str], weight: Column) -> DataFrame:
     """Add ``rows_before``: the total ``weight`` of all the rows that come earlier in a strict, global order.
 
-    The rows are cut into ranges, each range is numbered on its own, and only the ranges' totals are gathered.
+    The rows are cut into ranges, each range is numbered on its own, and only the ranges' totals are gathered. The
+    ranges are written out, because Spark would draw their bounds anew if it had to compute them again.
     """
     ranged = materialize(rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()))
-    totals = dict(ranged.groupBy("range_no").agg(F.expr(f"sum({weight})")).collect())
+    totals = dict(ranged.groupBy("range_no").agg(F.sum(weight)).collect())
     starts = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
-    earlier = Window.partitionBy("range_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    in_range = F.coalesce(F.expr(f"sum({weight})").over(earlier), F.lit(0))
-    range_start = F.expr(f"{array_of(starts, 'bigint')}[range_no]")
-    return ranged.withColumn("rows_before", range_start + in_range).drop("range_no")
+    before_range = F.get(array_of(starts, "bigint"), "range_no")
+    up_to_row = Window.partitionBy("range_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranged.withColumn("rows_before", before_range + F.sum(weight).over(up_to_row) - weight).drop("range_no")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfcast.functions.times import EPOCH, whole_units_between
+from shelfcast.functions.times import epoch_seconds, seconds_between
 from shelfcast.operators.validation import bad_files
 
 
@@ -16,33 +16,33 @@ def with_replacement(verdicts: DataFrame) -> DataFrame:
     """
     arrivals = (
         verdicts.groupBy("file_name", "received_at")
-        .agg(F.expr("min(IF(reason IS NULL, file_id, NULL)) AS good_id"))
-        .selectExpr(
+        .agg(F.min(F.when(F.isnull("reason"), F.col("file_id"))).alias("good_id"))
+        .select(
             "file_name",
             "received_at",
-            f"{whole_units_between(EPOCH, 'received_at', 'MINUTE')} AS minute",
-            "IF(good_id IS NULL, NULL, struct(received_at, good_id)) AS good",
+            F.floor(epoch_seconds(F.col("received_at")) / 60).alias("minute"),
+            F.when(F.isnotnull("good_id"), F.struct("received_at", "good_id")).alias("good"),
         )
     )
     rest_of_minute = _later(Window.partitionBy("file_name", "minute"), "received_at")
-    later_minutes = (
+    later_minutes = _later(Window.partitionBy("file_name"), "minute")
+    by_minute = (
         arrivals.groupBy("file_name", "minute")
         .agg(F.min("good").alias("good"))
-        .withColumn("in_later_minute", F.min("good").over(_later(Window.partitionBy("file_name"), "minute")))
-        .drop("good")
+        .select("file_name", "minute", F.min("good").over(later_minutes).alias("in_later_minute"))
     )
     following = (
-        arrivals.withColumn("in_minute", F.min("good").over(rest_of_minute))
-        .join(later_minutes, ["file_name", "minute"])
-        .selectExpr("file_name", "received_at", "coalesce(in_minute, in_later_minute) AS replacement")
+        arrivals.withColumn("in_same_minute", F.min("good").over(rest_of_minute))
+        .join(by_minute, ["file_name", "minute"])
+        .select("file_name", "received_at", F.coalesce("in_same_minute", "in_later_minute").alias("replacement"))
     )
     return (
         bad_files(verdicts)
         .join(following, ["file_name", "received_at"], "left")
-        .selectExpr(
+        .select(
             *verdicts.columns,
-            "replacement.good_id AS replacement_id",
-            f"{whole_units_between('received_at', 'replacement.received_at', 'SECOND')} AS wait_seconds",
+            F.col("replacement.good_id").alias("replacement_id"),
+            seconds_between(F.col("received_at"), F.col("replacement.received_at")).alias("wait_seconds"),
         )
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -12,9 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import INPUT_OF, SLOT_OF
-from shelfcast.functions.literals import array_of, double
+from shelfcast.functions.generators import stacked
+from shelfcast.functions.literals import array_of, look_up
 from shelfcast.operators.encoding import Encoding
 
+# k-means stops after this many steps, or once no centre moves farther than the tolerance.
 MAX_STEPS = 20
 TOLERANCE = 1e-4
 
@@ -34,35 +37,47 @@ class Segments:
     encoding: Encoding
     centres: dict[int, np.ndarray]
 
+    @property
+    def ids(self) -> list[int]:
+        """The segment ids, ascending."""
+        return sorted(self.centres)
+
+    @cached_property
+    def squared_distances(self) -> Column:
+        """An encoded row's squared Euclidean distance to each centre, in the order of ``ids``.
+
+        The cost does not depend on the vector's width. Start from a vector without any category: each of the five
+        slots that turns to 1 then adds (1 - c)² - c² = 1 - 2c, where c is the centre's coordinate there.
+        """
+        hot_slots = [F.col(name) for name in SLOT_OF.values()]
+        numbers = dict(zip(self.encoding.number_slots, map(F.col, INPUT_OF.values())))
+        distances = []
+        for centre in map(self.centres.get, self.ids):
+            without_categories = float(np.square(np.delete(centre, list(numbers))).sum())
+            added_by_slot = array_of([*(1 - 2 * centre).tolist(), 0.0], "double")
+            in_categories = F.abs(sum((added_by_slot[slot] for slot in hot_slots), without_categories))
+            in_numbers = (F.pow(value - float(centre[slot]), 2) for slot, value in numbers.items())
+            distances.append(sum(in_numbers, in_categories))
+        return F.array(*distances).cast("array<double>")
+
     def assign(self, encoded: DataFrame) -> DataFrame:
         """Add the nearest centre's ``segment_id``, the lowest on a tie, and the ``squared_distance`` to it."""
-        if not self.centres:
-            return encoded.withColumns(
-                {"segment_id": F.expr("bigint(NULL)"), "squared_distance": F.expr("double(NULL)")}
-            )
-        measured, distances = self.with_distances(encoded)
-        nearest = _least(list(distances.values()))
-        cases = " ".join(f"WHEN {distance} THEN {segment_id}L" for segment_id, distance in distances.items())
-        return measured.withColumns(
-            {"segment_id": F.expr(f"CASE {nearest} {cases} END"), "squared_distance": F.expr(nearest)}
-        ).drop(*distances.values())
-
-    def with_distances(self, encoded: DataFrame) -> tuple[DataFrame, dict[int, str]]:
-        """Add a column with the squared distance to each centre; also return their names by ascending segment id."""
-        names = {segment_id: f"distance_{place}" for place, segment_id in enumerate(sorted(self.centres))}
-        distances = (f"{self._distance_to(self.centres[key])} AS {name}" for key, name in names.items())
-        return encoded.selectExpr("*", *distances), names
+        nearest = F.array_min(self.squared_distances)
+        place = F.array_position(self.squared_distances, nearest).cast("int")
+        return encoded.withColumns(
+            {"segment_id": F.element_at(array_of(self.ids, "bigint"), place), "squared_distance": nearest}
+        )
 
     def summarise(self, encoded: DataFrame) -> dict[int, SegmentSummary]:
         """Summaries of the segments that have rows. At most one total per segment and slot is gathered."""
         number_slots = self.encoding.number_slots
-        entries = [f"{slot}, 1D" for slot in SLOT_OF.values()]
-        entries += [f"{slot}, {value}" for slot, value in zip(number_slots, INPUT_OF.values())]
+        entries = [(slot, F.lit(1.0)) for slot in SLOT_OF.values()]
+        entries += zip(map(F.lit, number_slots), INPUT_OF.values())
         totals = (
             self.assign(encoded)
-            .selectExpr("segment_id", "squared_distance", f"stack({len(entries)}, {', '.join(entries)}) AS (slot, x)")
+            .select("segment_id", "squared_distance", stacked(entries, "slot", "value"))
             .groupBy("segment_id", "slot")
-            .agg(F.expr("sum(x) AS total"), F.expr("count(*) AS row_count"), F.expr("sum(squared_distance) AS cost"))
+            .agg(F.sum("value").alias("total"), F.count("*").alias("rows"), F.sum("squared_distance").alias("cost"))
             .collect()
         )
         sums = defaultdict(lambda: np.zeros(self.encoding.width))
@@ -70,12 +85,12 @@ class Segments:
             sums[row.segment_id][row.slot] = row.total
         # Every record has every number, so the totals of a number's slot cover its whole segment.
         return {
-            row.segment_id: SegmentSummary(row.row_count, sums[row.segment_id] / row.row_count, row.cost)
+            row.segment_id: SegmentSummary(row.rows, sums[row.segment_id] / row.rows, row.cost)
             for row in sorted(totals)
             if row.slot == number_slots[0]
         }
 
-    def moved_to(self, centres: dict[int, np.ndarray]) -> Segments:
+    def moved_to(self, centres: Mapping[int, np.ndarray]) -> Segments:
         """The same segments, with some of their centres somewhere else."""
         return Segments(self.encoding, {**self.centres, **centres})
 
@@ -83,30 +98,22 @@ class Segments:
         """How far each centre lies from where it was."""
         return {key: float(np.linalg.norm(centre - earlier.centres[key])) for key, centre in self.centres.items()}
 
-    def _distance_to(self, centre: np.ndarray) -> str:
-        """Start from a record without any category; a slot that turns to 1 then adds (1 - c)² - c² = 1 - 2c."""
-        number_slots = self.encoding.number_slots
-        steps = array_of([*(1 - 2 * centre).tolist(), 0.0], "double")
-        categories = " + ".join(f"{steps}[{slot}]" for slot in SLOT_OF.values())
-        without_categories = double(np.square(np.delete(centre, number_slots)).sum())
-        numbers = (f"pow({value} - {double(centre[slot])}, 2)" for slot, value in zip(number_slots, INPUT_OF.values()))
-        return f"abs({without_categories} + {categories}) + {' + '.join(numbers)}"
-
 
 def per_segment(values: Mapping[int, object], value_type: str) -> Column:
     """The value that belongs to each row's ``segment_id``."""
-    lookup = f"map_from_arrays({array_of(values, 'bigint')}, {array_of(values.values(), value_type)})"
-    return F.expr(f"{lookup}[segment_id]")
+    return look_up("segment_id", values, "bigint", value_type)
 
 
 class Refinement(NamedTuple):
+    """Where k-means ended, how many rows each centre drew in the last step, and how many steps were run."""
+
     segments: Segments
     row_counts: dict[int, int]
     steps: int
 
 
 def refine(segments: Segments, encoded: DataFrame, max_steps: int = MAX_STEPS) -> Refinement:
-    """Run k-means from the given centres, keeping their ids. A centre without rows stays where it is."""
+    """Run k-means from the given centres, which MLlib's ``KMeans`` cannot do. A centre without rows stays."""
     summaries, step = {}, 0
     for step in range(1, max_steps + 1):
         summaries = segments.summarise(encoded)
@@ -117,11 +124,13 @@ def refine(segments: Segments, encoded: DataFrame, max_steps: int = MAX_STEPS) -
 
 
 class Silhouette(NamedTuple):
+    """Mean silhouette scores, from -1 to 1."""
+
     by_segment: dict[int, float]
     overall: float | None
 
 
-def silhouette(segments: Segments, encoded: DataFrame, summaries: dict[int, SegmentSummary]) -> Silhouette:
+def silhouette(segments: Segments, encoded: DataFrame, summaries: Mapping[int, SegmentSummary]) -> Silhouette:
     """The exact mean silhouette by squared Euclidean distance; undefined unless two segments have rows.
 
     No pairs of rows are needed: a row's mean squared distance to the rows of a segment is its squared distance
@@ -130,22 +139,27 @@ def silhouette(segments: Segments, encoded: DataFrame, summaries: dict[int, Segm
     if len(summaries) < 2:
         return Silhouette({}, None)
     means = Segments(segments.encoding, {key: summary.mean for key, summary in summaries.items()})
-    offsets = means.shifts_from(segments)
-    rows, to_mean = means.with_distances(segments.assign(encoded))
-    to_rows = {
-        key: f"({to_mean[key]} + {double(max(summary.cost / summary.row_count - offsets[key] ** 2, 0))})"
-        for key, summary in summaries.items()
-    }
-    cases = []
-    for key, (row_count, _, _) in summaries.items():
-        own = f"{to_rows[key]} * try_divide({row_count}D, {row_count - 1}D)"
-        other = _least([distance for segment_id, distance in to_rows.items() if segment_id != key])
-        cases.append(f"WHEN {key}L THEN try_divide({other} - {own}, greatest({other}, {own}))")
-    score = f"coalesce(CASE segment_id {' '.join(cases)} END, 0D)"
-    scores = dict(rows.groupBy("segment_id").agg(F.expr(f"avg({score})")).collect())
+    off_centre = means.shifts_from(segments)
+
+    to_own, to_others = [], []
+    for place, key in enumerate(means.ids):
+        size = summaries[key].row_count
+        variance = max(summaries[key].cost / size - off_centre[key] ** 2, 0.0)
+        to_rows = F.get("to_means", place) + variance
+        is_own = F.col("segment_id") == key
+        # A row is not counted among the rows of its own segment.
+        to_own.append(F.when(is_own, F.try_divide(to_rows * size, F.lit(size - 1))))
+        to_others.append(F.when(~is_own, to_rows))
+
+    own, other = F.col("own"), F.col("other")
+    score = F.coalesce(F.try_divide(other - own, F.greatest(other, own)), F.lit(0.0))
+    scores = dict(
+        segments.assign(encoded)
+        .select("segment_id", means.squared_distances.alias("to_means"))
+        .withColumns({"own": F.coalesce(*to_own), "other": F.least(*to_others)})
+        .groupBy("segment_id")
+        .agg(F.avg(score))
+        .collect()
+    )
     overall = np.average(list(scores.values()), weights=[summaries[key].row_count for key in scores])
     return Silhouette(scores, float(overall))
-
-
-def _least(values: list[str]) -> str:
-    return values[0] if len(values) == 1 else f"least({', '.join(values)})"

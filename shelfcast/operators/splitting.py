@@ -9,20 +9,21 @@ FOLDS = 3
 
 def with_subset(history: DataFrame, train_percent: int = TRAIN_PERCENT) -> DataFrame:
     """Add ``bucket`` (0 to 99, from the MD5 of the id, so that any tool can repeat it) and ``subset``."""
-    bucket = "CAST(CAST(conv(left(md5(CAST(row_id AS STRING)), 8), 16, 10) AS BIGINT) % 100 AS INT)"
-    return history.selectExpr(
-        "*", f"{bucket} AS bucket", f"IF({bucket} < {train_percent:d}, 'train', 'test') AS subset"
-    )
+    leading_digits = F.substring(F.md5(F.col("row_id").cast("string")), 1, 8)
+    bucket = (F.conv(leading_digits, 16, 10).cast("bigint") % 100).cast("int")
+    return history.withColumns({"bucket": bucket, "subset": F.when(bucket < train_percent, "train").otherwise("test")})
 
 
 def train_rows(split: DataFrame) -> DataFrame:
-    return split.where("subset = 'train'")
+    """The rows that everything is fitted on."""
+    return split.where(F.col("subset") == "train")
 
 
 def held_out_rows(split: DataFrame) -> DataFrame:
-    return split.where("subset = 'test'")
+    """The test rows, which only ever measure what was fitted."""
+    return split.where(F.col("subset") == "test")
 
 
 def with_fold(rows: DataFrame) -> DataFrame:
     """Add the cross-validation ``fold``, which is independent of the train/test split."""
-    return rows.withColumn("fold", F.pmod(F.xxhash64("row_id"), F.lit(FOLDS)).cast("int"))
+    return rows.withColumn("fold", F.pmod(F.xxhash64("row_id"), FOLDS).cast("int"))

@@ -1,29 +1,23 @@
 """Judging delivered files, and parting the records of the good ones from the lines of the bad ones."""
 
-from enum import IntEnum
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.csv_text import is_filled, split_fields_once
-from shelfcast.functions.values import parse_decimal, parse_whole
-from shelfcast.operators.file_content import LAYOUT, join_files, parse_records, summarise_files, with_layout, with_text
+from shelfcast.functions.csv_text import MISSING_MARKERS, split_fields
+from shelfcast.functions.values import any_of, is_decimal, parse_whole
+from shelfcast.operators.file_content import (
+    LAYOUT,
+    join_files,
+    parse_records,
+    read_by_header,
+    shard_of_line,
+    with_layout,
+    with_text,
+)
 from shelfcast.operators.file_names import follows_naming_rule
 from shelfcast.schema import RECORD_SCHEMA, RecordSchema
 
 
-class _Kind(IntEnum):
-    """What a field holds. A column that takes one kind also takes the lower ones."""
-
-    MISSING = 0
-    WHOLE = 1
-    DECIMAL = 2
-    TEXT = 3
-
-
-_LAST_UNFIT = {"int": "last_not_whole", "double": "last_text"}
-
-
 def judge_files(files: DataFrame, lines: DataFrame, schema: RecordSchema = RECORD_SCHEMA) -> DataFrame:
     """Give each of ``files`` a ``status``, 'good' or 'bad', and the first ``reason`` that makes it bad.
 
@@ -32,68 +26,92 @@ def judge_files(files: DataFrame, lines: DataFrame, schema: RecordSchema = RECOR
     * 'empty_column': a column has no value in any data line.
     * 'unloadable': a data line has too many fields, or something else where a number belongs.
 
-    The lines are read once and never shuffled. For each position, the aggregate keeps the last line on which
-    each kind of content occurs; that content is among the data exactly if this line comes after the header.
+    The verdicts also have the number of ``data_lines`` and the ``LAYOUT`` columns, with which the files are loaded.
     """
-    width = len(schema.columns)
-    kinds = (
-        with_text(lines)
-        .selectExpr("*", f"{split_fields_once('text')} AS fields")
-        .selectExpr("*", "array_size(fields) AS field_count", *(f"{_kind(p)} AS kind_{p}" for p in range(width)))
-    )
-    summaries = summarise_files(
-        kinds,
-        "max(field_count) AS most_fields",
-        f"{_last_lines(_Kind.WHOLE, width)} AS last_filled",
-        f"{_last_lines(_Kind.DECIMAL, width)} AS last_not_whole",
-        f"{_last_lines(_Kind.TEXT, width)} AS last_text",
-    )
-    faults = [f"most_fields > {width}"] + [
-        f"get({_LAST_UNFIT[column.type]}, positions[{schema.columns.index(column)}]) > header_no"
-        for column in schema.number_columns
-    ]
     reason = (
         F.when(~follows_naming_rule(schema), "name")
-        .when(F.expr(f"column_count IS DISTINCT FROM {width}"), "column_count")
-        .when(F.expr("exists(last_filled, line_no -> line_no IS NULL OR line_no = header_no)"), "empty_column")
-        .when(F.expr(" OR ".join(faults)), "unloadable")
+        .when(~F.col("column_count").eqNullSafe(len(schema.columns)), "column_count")
+        .when(F.col("has_empty_column"), "empty_column")
+        .when(F.col("has_fault"), "unloadable")
     )
-    return (
-        files.join(with_layout(summaries, schema), "file_id", "left")
-        .withColumn("reason", reason)
-        .selectExpr(
-            *files.columns,
-            "IF(reason IS NULL, 'good', 'bad') AS status",
-            "reason",
-            "coalesce(data_lines, 0) AS data_lines",
-            *(name for name in LAYOUT if name not in files.columns),
-        )
+    return files.join(_inspect_contents(lines, schema), "file_id", "left").select(
+        *files.columns,
+        F.when(reason.isNull(), "good").otherwise("bad").alias("status"),
+        reason.alias("reason"),
+        F.zeroifnull("data_lines").alias("data_lines"),
+        *(name for name in LAYOUT if name not in files.columns),
     )
 
 
-def good_records(verdicts: DataFrame, lines: DataFrame, schema: RecordSchema, *file_columns: str) -> DataFrame:
-    """The typed records of the good files, united by column name, with the wanted columns of their file."""
-    return parse_records(lines, verdicts.where("reason IS NULL").select(*LAYOUT, *file_columns), schema).drop("fault")
+def good_files(verdicts: DataFrame) -> DataFrame:
+    """The files that can be loaded."""
+    return verdicts.where(F.isnull("reason"))
 
 
 def bad_files(verdicts: DataFrame) -> DataFrame:
-    return verdicts.where("reason IS NOT NULL")
+    """The files that go back to their senders."""
+    return verdicts.where(F.isnotnull("reason"))
+
+
+def good_records(verdicts: DataFrame, lines: DataFrame, schema: RecordSchema, *file_columns: str) -> DataFrame:
+    """The typed records of the good files, united by column name, with the wanted columns of their file."""
+    return parse_records(lines, good_files(verdicts).select(*LAYOUT, *file_columns), schema).drop("fault")
 
 
 def whole_files(verdicts: DataFrame, lines: DataFrame) -> DataFrame:
     """Every line of the judged files, untouched. A file without lines appears as line 0 without text."""
-    empty = verdicts.where("shards IS NULL").drop("shards").selectExpr("*", "0L AS line_no", "NULL AS line_text")
-    return join_files(lines, verdicts).unionByName(empty)
+    without_lines = verdicts.where(F.isnull("shards")).drop("shards").withColumn("line_no", F.lit(0))
+    return join_files(lines, verdicts).unionByName(without_lines, allowMissingColumns=True)
 
 
-def _kind(place: int) -> str:
-    field = f"get(fields, {place})"
+def _inspect_contents(lines: DataFrame, schema: RecordSchema) -> DataFrame:
+    """One row per file that has lines: its layout, ``data_lines``, ``has_empty_column`` and ``has_fault``.
+
+    The lines are read once and never shuffled. Each task reduces them to their shapes, of which a file of any
+    length has only a few, and only the shapes are brought together with their file's header.
+    """
+    text_no = F.when(F.isnotnull("text"), F.col("line_no"))
+    shapes = (
+        with_text(lines)
+        .withColumns({"shard": shard_of_line(), "text": _shape_of(F.col("text"), schema)})
+        .groupBy("file_id", "shard", "text")
+        .agg(F.min(text_no).alias("first_no"), F.max(text_no).alias("last_no"), F.count("text").alias("line_count"))
+    )
+    in_file = Window.partitionBy("file_id")
+    headed = shapes.withColumns(
+        {
+            "header_no": F.min("first_no").over(in_file),
+            "header": F.split(F.min_by("text", "first_no").over(in_file), ","),
+        }
+    )
+    # The header's shape is also that of a data line if it occurs again further down.
+    data_shapes = headed.withColumn("text", F.when(F.col("last_no") > F.col("header_no"), F.col("text")))
+    is_never_filled = (F.count(F.get("fields", place)) == 0 for place in range(len(schema.columns)))
     return (
-        f"CASE WHEN {is_filled(field)} IS NOT TRUE THEN {_Kind.MISSING:d} "
-        f"WHEN {parse_decimal(field)} IS NULL THEN {_Kind.TEXT:d} "
-        f"WHEN {parse_whole(field)} IS NULL THEN {_Kind.DECIMAL:d} ELSE {_Kind.WHOLE:d} END"
+        read_by_header(with_layout(data_shapes, schema), schema)
+        .groupBy("file_id", "header_no", "column_count", "positions")
+        .agg(
+            F.collect_set("shard").alias("shards"),
+            F.greatest(F.sum("line_count") - 1, F.lit(0)).alias("data_lines"),
+            any_of(is_never_filled).alias("has_empty_column"),
+            (F.count("fault") > 0).alias("has_fault"),
+        )
     )
 
 
-def _last_lines(at_least: _Kind, width: int) -> str:
-    return "array(" + ", ".join(f"max(IF(kind_{p} >= {at_least:d}, line_no, NULL))" for p in range(width)) + ")"
+def _shape_of(text: Column, schema: RecordSchema) -> Column:
+    """A line that every check judges like ``text``, with a stand-in for each value, such as ``?,0.5,,0``."""
+
+    def stand_in(field: Column) -> Column:
+        # Most text begins with a letter, which is quicker to see than that it is no number.
+        is_text = (F.ascii(field) > ord("9")) | ~is_decimal(field)
+        return (
+            F.when(field.isin(*MISSING_MARKERS, *schema.headers), field)
+            .when(is_text, "?")
+            .when(parse_whole(field).isNull(), "0.5")
+            .otherwise("0")
+        )
+
+    # One field too many is as bad as any number of them.
+    fields = F.slice(split_fields(text), 1, len(schema.columns) + 1)
+    return F.array_join(F.transform(fields, stand_in), ",")

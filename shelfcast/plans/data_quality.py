@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.columns import CATEGORIES, IDENTIFIERS, LABEL, MEASURED_NUMBERS, NUMBERS
+from shelfcast.columns import CATEGORIES, IDENTIFIERS, INPUTS, LABEL, MEASURED_NUMBERS
 from shelfcast.execution import small_frame
+from shelfcast.functions.generators import stacked
 from shelfcast.functions.literals import array_of
 from shelfcast.functions.values import all_present, finite
 from shelfcast.operators.editing import edit, labelled
@@ -15,6 +16,14 @@ from shelfcast.schema import RECORD_SCHEMA
 from shelfcast.sources.tables import read_table
 
 SIDES = {"history": "sales_history", "staged": "staged_rows"}
+GAPS = {
+    "no_weight": "item_weight",
+    "no_visibility": "item_visibility",
+    "no_mrp": "item_mrp",
+    "no_age": "outlet_age",
+    "no_size": "outlet_size",
+    "no_label": LABEL,
+}
 # The columns that should be the same in all records of one item or outlet, and whose they are.
 CONSTANT_ATTRIBUTES = {
     "item_weight": "item_identifier",
@@ -39,60 +48,54 @@ def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     Text is measured by its length. Equal values are counted together first, so a frequent one burdens no task.
     """
     columns = RECORD_SCHEMA.labelled().columns
-    cells = ", ".join(f"'{c.name}', {_text_and_number(c.name, is_text=c.type == 'string')}" for c in columns)
+    cells = ((F.lit(column.name), *_text_and_number(column.name, column.type == "string")) for column in columns)
     values = (
         read_table(spark, data_dir, "sales_history")
-        .selectExpr(f"stack({len(columns)}, {cells}) AS (column_name, text, number)")
+        .select(stacked(cells, "column_name", "text", "number"))
         .groupBy("column_name", "text", "number")
         .agg(F.count("*").alias("times"))
-        .withColumns(
-            {
-                "is_null": F.expr("text IS NULL AND number IS NULL"),
-                "usable": F.expr(f"coalesce(nullif(length(text), 0), {finite('number')})"),
-            }
-        )
     )
-    counts = {
-        "row_count": "sum(times)",
-        "null_count": "sum(IF(is_null, times, 0))",
-        "unusable_count": "sum(IF(usable IS NULL AND NOT is_null, times, 0))",
-        "distinct_count": "count(usable)",
-    }
+    times = F.col("times")
+    measure = F.when(F.col("text") != "", F.length("text")).otherwise(finite(F.col("number")))
+    null_count = F.sum(F.when(F.isnull("text") & F.isnull("number"), times).otherwise(0))
+    usable_count = F.sum(F.when(measure.isNotNull(), times).otherwise(0))
     profile = values.groupBy("column_name").agg(
-        *(F.expr(count).alias(name) for name, count in counts.items()),
-        F.min("usable").alias("min_value"),
-        F.max("usable").alias("max_value"),
-        F.expr("sum(usable * times) / sum(times) FILTER (WHERE usable IS NOT NULL)").alias("mean_value"),
+        F.sum(times).alias("row_count"),
+        null_count.alias("null_count"),
+        (F.sum(times) - null_count - usable_count).alias("unusable_count"),
+        F.count(measure).alias("distinct_count"),
+        F.min(measure).alias("min_value"),
+        F.max(measure).alias("max_value"),
+        F.try_divide(F.sum(measure * times), usable_count).alias("mean_value"),
     )
-    names = small_frame(spark, [(column.name,) for column in columns], "column_name string")
-    return names.join(profile, "column_name", "left").fillna(0, list(counts))
+    every_column = small_frame(spark, [(column.name,) for column in columns], "column_name string")
+    counts = [name for name in profile.columns if name.endswith("_count")]
+    return every_column.join(profile, "column_name", "left").fillna(0, counts)
 
 
 def gaps_by_outlet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for each outlet the gaps that training has to fill or drop."""
-    checked = dict(zip(("no_weight", "no_visibility", "no_mrp", "no_age", "no_size", "no_label"), (*NUMBERS, LABEL)))
     return (
         edit(read_table(spark, data_dir, "sales_history"))
         .groupBy("outlet_identifier")
         .agg(
             F.count("*").alias("row_count"),
-            *(F.expr(f"count_if({name} IS NULL)").alias(gap) for gap, name in checked.items()),
-            F.expr(f"count_if(NOT {all_present(CATEGORIES)})").alias("no_category"),
-            F.expr(f"count_if({all_present([*CATEGORIES, *checked.values()])})").alias("complete_count"),
+            *(F.count_if(F.isnull(name)).alias(gap) for gap, name in GAPS.items()),
+            F.count_if(~all_present(CATEGORIES)).alias("no_category"),
+            F.count_if(all_present([*INPUTS, LABEL])).alias("complete_count"),
         )
     )
 
 
 def conflicting_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the items and outlets whose records disagree on an attribute that should be constant."""
-    cells = ", ".join(
-        f"'{name}', {owner}, {_text_and_number(name, is_text=name in CATEGORIES)}"
-        for name, owner in CONSTANT_ATTRIBUTES.items()
+    cells = (
+        (F.lit(name), owner, *_text_and_number(name, name in CATEGORIES)) for name, owner in CONSTANT_ATTRIBUTES.items()
     )
     return (
         _both_sides(spark, data_dir)
-        .selectExpr(f"stack({len(CONSTANT_ATTRIBUTES)}, {cells}) AS (column_name, identifier, text, number)")
-        .where("identifier IS NOT NULL AND (text IS NOT NULL OR number IS NOT NULL)")
+        .select(stacked(cells, "column_name", "identifier", "text", "number"))
+        .where(F.isnotnull("identifier") & (F.isnotnull("text") | F.isnotnull("number")))
         .groupBy("column_name", "identifier", "text", "number")
         .agg(F.count("*").alias("times"))
         .groupBy("column_name", "identifier")
@@ -101,40 +104,44 @@ def conflicting_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("times").alias("row_count"),
             (F.sum("times") - F.max("times")).alias("dissent_count"),
         )
-        .where("value_count > 1")
+        .where(F.col("value_count") > 1)
     )
 
 
 def numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each number's gaps, mean and spread; ``shift`` is the mean's move in the history's standard deviations."""
+    """Compare each number's gaps, mean and spread between the history and the staged records.
+
+    ``shift`` is how far the mean has moved, in standard deviations of the history.
+    """
     history, staged = (
-        describe_numbers(edit(read_table(spark, data_dir, table))).selectExpr(
+        describe_numbers(edit(read_table(spark, data_dir, table))).select(
             "column_name",
-            f"try_divide(row_count - present_count, row_count) AS {side}_missing",
-            f"present_mean AS {side}_mean",
-            f"present_std AS {side}_std",
+            F.try_divide(F.col("row_count") - F.col("present_count"), "row_count").alias(f"{side}_missing"),
+            F.col("present_mean").alias(f"{side}_mean"),
+            F.col("present_std").alias(f"{side}_std"),
         )
         for side, table in SIDES.items()
     )
-    return history.join(staged, "column_name").selectExpr(
+    return history.join(staged, "column_name").select(
         "column_name",
         *(f"{side}_{measure}" for measure in ("missing", "mean", "std") for side in SIDES),
-        "try_divide(staged_mean - history_mean, history_std) AS shift",
+        F.try_divide(F.col("staged_mean") - F.col("history_mean"), "history_std").alias("shift"),
     )
 
 
 def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the share of every category value, and mark those that are 'new' or 'gone' in the staged rows."""
+    """Compare the share of every category value, and mark those that are 'new' or 'gone' in the staged records."""
     counts = (
         _long_form(_both_sides(spark, data_dir), ["side"], CATEGORIES, "category")
         .groupBy("column_name", "category")
-        .agg(*(F.expr(f"count_if(side = '{side}')").alias(f"{side}_count") for side in SIDES))
+        .agg(*(F.count_if(_is_from(side)).alias(f"{side}_count") for side in SIDES))
     )
-    column_totals = counts.groupBy("column_name").agg(*(F.sum(f"{side}_count").alias(f"{side}_total") for side in SIDES))
-    return counts.join(F.broadcast(column_totals), "column_name").selectExpr(
+    five_totals = counts.groupBy("column_name").agg(*(F.sum(f"{side}_count").alias(f"{side}_total") for side in SIDES))
+    presence = F.when(F.col("history_count") == 0, "new").when(F.col("staged_count") == 0, "gone").otherwise("both")
+    return counts.join(F.broadcast(five_totals), "column_name").select(
         *counts.columns,
-        *(f"try_divide({side}_count, {side}_total) AS {side}_share" for side in SIDES),
-        "CASE WHEN history_count = 0 THEN 'new' WHEN staged_count = 0 THEN 'gone' ELSE 'both' END AS presence",
+        *(F.try_divide(f"{side}_count", f"{side}_total").alias(f"{side}_share") for side in SIDES),
+        presence.alias("presence"),
     )
 
 
@@ -145,25 +152,23 @@ def approx_drift_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     group = ["outlet_type", "column_name"]
     shares = array_of((point / _GRID_POINTS for point in range(1, _GRID_POINTS + 1)), "double")
-    records = _both_sides(spark, data_dir).where("outlet_type IS NOT NULL")
+    records = _both_sides(spark, data_dir).where(F.isnotnull("outlet_type"))
     grid_points = (
         _long_form(records, ["side", "outlet_type"], MEASURED_NUMBERS, "value")
         .groupBy(*group, "side")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.expr(f"percentile_approx(value, {shares}, {_QUANTILE_ACCURACY})").alias("grid"),
-        )
+        .agg(F.count("*").alias("value_count"), F.percentile_approx("value", shares, _QUANTILE_ACCURACY).alias("grid"))
         .select(*group, "side", "value_count", F.explode("grid").alias("value"))
     )
-    lead = F.expr("sum(IF(side = 'history', 1, -1))").over(Window.partitionBy(*group).orderBy("value"))
+    up_to_value = Window.partitionBy(*group).orderBy("value")
+    history_lead = F.sum(F.when(_is_from("history"), 1).otherwise(-1)).over(up_to_value)
     return (
-        grid_points.withColumn("lead", lead)
+        grid_points.withColumn("history_lead", history_lead)
         .groupBy(*group)
         .agg(
-            *(F.expr(f"max(IF(side = '{side}', value_count, NULL))").alias(f"{side}_count") for side in SIDES),
-            (F.max(F.abs("lead")) / _GRID_POINTS).alias("distance"),
+            *(F.max(F.when(_is_from(side), F.col("value_count"))).alias(f"{side}_count") for side in SIDES),
+            (F.max(F.abs("history_lead")) / _GRID_POINTS).alias("distance"),
         )
-        .dropna()
+        .where(all_present(["history_count", "staged_count"]))
     )
 
 
@@ -180,22 +185,20 @@ def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_item_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different items each outlet has in the history, in the staged rows, and in both together."""
+    """Estimate how many different items each outlet has in the history, in the staged records, and in both."""
     # Items are hashed first because the sketch passes over empty text.
-    sketches = (
-        F.expr(f"hll_sketch_agg(IF(side = '{side}', xxhash64(item_identifier), NULL), {_SKETCH_BITS})").alias(side)
-        for side in SIDES
-    )
+    item = F.xxhash64("item_identifier")
+    sketches = (F.hll_sketch_agg(F.when(_is_from(side), item), _SKETCH_BITS).alias(side) for side in SIDES)
     return (
         _both_sides(spark, data_dir)
         .where(all_present(IDENTIFIERS))
         .groupBy("outlet_identifier")
         .agg(F.count("*").alias("row_count"), *sketches)
-        .selectExpr(
+        .select(
             "outlet_identifier",
             "row_count",
-            *(f"hll_sketch_estimate({side}) AS {side}_items" for side in SIDES),
-            "hll_sketch_estimate(hll_union(history, staged)) AS all_items",
+            *(F.hll_sketch_estimate(side).alias(f"{side}_items") for side in SIDES),
+            F.hll_sketch_estimate(F.hll_union("history", "staged")).alias("all_items"),
         )
     )
 
@@ -203,16 +206,21 @@ def approx_item_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def _both_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edited records of both tables, with the ``side`` that they come from."""
     history, staged = (
-        read_table(spark, data_dir, table).selectExpr(f"'{side}' AS side", *RECORD_SCHEMA.names)
+        read_table(spark, data_dir, table).select(F.lit(side).alias("side"), *RECORD_SCHEMA.names)
         for side, table in SIDES.items()
     )
     return edit(history.unionByName(staged))
 
 
+def _is_from(side: str) -> Column:
+    return F.col("side") == side
+
+
 def _long_form(records: DataFrame, keys: list[str], columns: Sequence[str], value: str) -> DataFrame:
-    return records.unpivot(keys, list(columns), "column_name", value).where(f"{value} IS NOT NULL")
+    return records.unpivot(keys, list(columns), "column_name", value).where(F.isnotnull(value))
 
 
-def _text_and_number(name: str, is_text: bool) -> str:
+def _text_and_number(name: str, is_text: bool) -> tuple[Column, Column]:
     """A value in one of two columns, so that columns of both types can be stacked without conversion."""
-    return f"{name}, double(NULL)" if is_text else f"string(NULL), double({name})"
+    text, number = (F.col(name), F.lit(None)) if is_text else (F.lit(None), F.col(name))
+    return text.cast("string"), number.cast("double")

@@ -1,11 +1,13 @@
 """Feature jobs: each step from raw history to model input, fitted on the train rows only."""
 
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import CATEGORIES, ENCODED, INPUT_OF, LABEL, NUMBERS, SCALED_NUMBERS, SLOT_OF
+from shelfcast.columns import CATEGORIES, ENCODED, INPUT_OF, INPUTS, LABEL, NUMBERS, SCALED_NUMBERS, SLOT_OF
+from shelfcast.execution import cached
 from shelfcast.operators.categories import CategoryCodes, fit_index, one_hot
 from shelfcast.operators.editing import edit
 from shelfcast.operators.encoding import Encoding, fit_encoding
@@ -20,6 +22,7 @@ from shelfcast.sources.versions import VersionedFolder
 _SHORT_NAMES = dict(zip(CATEGORIES, ("prefix", "fat", "outlet", "type", "location")))
 _INDEX_OF = {name: f"{short}_index" for name, short in _SHORT_NAMES.items()}
 _Z_SCORE_OF = dict(zip(SCALED_NUMBERS, ("weight_z", "visibility_z", "mrp_z", "age_z")))
+# A filled-in mean scales to 0, but for an error of rounding below this.
 _ROUNDING_NOISE = 1e-9
 
 
@@ -31,12 +34,18 @@ class PreparedHistory(NamedTuple):
 
     @property
     def train(self) -> DataFrame:
+        """The encoded train rows, labelled or not."""
         return train_rows(self.rows).drop("subset")
 
     @property
     def held_out(self) -> DataFrame:
+        """The encoded test rows, labelled or not."""
         return held_out_rows(self.rows).drop("subset")
 
+    def cached_train_vectors(self) -> AbstractContextManager[DataFrame]:
+        """The train rows with their assembled ``features``, kept on the executors for the passes of k-means."""
+        return cached(self.encoding.assemble(self.train))
+
 
 def prepare_history(history: DataFrame, model_dir: str, scaled: bool = True) -> PreparedHistory:
     """Fit the encoding on the train rows, save it in ``model_dir``, and encode all rows with what was saved."""
@@ -44,12 +53,12 @@ def prepare_history(history: DataFrame, model_dir: str, scaled: bool = True) ->
     split = with_subset(edit(history))
     save_encoding(spark, fit_encoding(train_rows(split), scaled), model_dir)
     encoding = load_encoding(spark, model_dir)
-    return PreparedHistory(encoding, encoding.encode(split).selectExpr("row_id", "subset", LABEL, *ENCODED))
+    return PreparedHistory(encoding, encoding.encode(split).select("row_id", "subset", LABEL, *ENCODED))
 
 
 def edit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the history: unify fat labels, derive item prefix and outlet age, rank sizes, and null unusable numbers."""
-    return edit(read_table(spark, data_dir, "sales_history")).select("row_id", *CATEGORIES, *NUMBERS, LABEL)
+    """Clean the history: unify fat labels, derive item prefix and outlet age, rank sizes, null unusable numbers."""
+    return edit(read_table(spark, data_dir, "sales_history")).select("row_id", *INPUTS, LABEL)
 
 
 def split_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,10 +80,13 @@ def index_categories(spark: SparkSession, data_dir: str, output_dir: str | None
 def one_hot_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode each category of the staged records as a 0/1 list with one entry per learned value."""
     index = fit_category_index(spark, data_dir, output_dir)
-    saved_widths = _store(index.groupBy("column_name").agg(F.count("*").alias("width")), output_dir, "one_hot_widths")
-    widths = dict(saved_widths.collect())
-    lists = (f"{one_hot(_INDEX_OF[name], widths.get(name, 1))} AS {short}_hot" for name, short in _SHORT_NAMES.items())
-    return _index_staged_rows(spark, data_dir, index).selectExpr("staged_id", *lists)
+    five_widths = _store(index.groupBy("column_name").agg(F.count("*").alias("width")), output_dir, "one_hot_widths")
+    widths = dict(five_widths.collect())
+    lists = (
+        one_hot(F.col(_INDEX_OF[name]), widths.get(name, 1)).alias(f"{short}_hot")
+        for name, short in _SHORT_NAMES.items()
+    )
+    return _index_staged_rows(spark, data_dir, index).select("staged_id", *lists)
 
 
 def fit_fill_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -100,21 +112,23 @@ def fit_scaling(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def training_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the fitted transforms together with every row's id, label and assembled vector.
 
-    The result shows each vector by its entries that are not zero.
+    The result shows each vector by its numbers and the slots that its categories set to 1.
     """
     features = VersionedFolder(spark, f"{output_dir or work_folder(spark, 'features')}/training_features")
     with features.new_version() as folder:
         encoding, rows = prepare_history(read_table(spark, data_dir, "sales_history"), folder)
-        z_scores = [INPUT_OF[name] for name in SCALED_NUMBERS]
-        rows = rows.withColumns({z: F.expr(f"IF(abs({z}) <= {_ROUNDING_NOISE}, 0D, {z})") for z in z_scores})
-        vectors = encoding.assemble(rows).selectExpr(
+        without_noise = {
+            name: F.when(F.abs(name) <= _ROUNDING_NOISE, 0.0).otherwise(F.col(name))
+            for name in map(INPUT_OF.get, SCALED_NUMBERS)
+        }
+        vectors = encoding.assemble(rows.withColumns(without_noise)).select(
             "row_id",
             "subset",
-            f"{encoding.width} AS width",
-            f"int({INPUT_OF['outlet_size']}) AS outlet_size",
-            f"array({', '.join(SLOT_OF.values())}) AS hot_slots",
-            *(f"{INPUT_OF[name]} AS {z_score}" for name, z_score in _Z_SCORE_OF.items()),
-            f"{LABEL} AS actual_sales",
+            F.lit(encoding.width).alias("width"),
+            F.col(INPUT_OF["outlet_size"]).cast("int").alias("outlet_size"),
+            F.array(*SLOT_OF.values()).alias("hot_slots"),
+            *(F.col(INPUT_OF[name]).alias(z_score) for name, z_score in _Z_SCORE_OF.items()),
+            F.col(LABEL).alias("actual_sales"),
             "features",
         )
         vectors.write.parquet(f"{folder}/vectors")

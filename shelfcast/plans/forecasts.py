@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import ENCODED, IDENTIFIERS, INPUT_OF, LABEL, SLOT_OF
 from shelfcast.execution import collect_bounded
+from shelfcast.functions.generators import stacked
 from shelfcast.functions.literals import array_of
 from shelfcast.functions.values import all_present, finite
 from shelfcast.operators.editing import edit, labelled
 from shelfcast.operators.ranking import last_per_key, top_per_group
+from shelfcast.operators.segments import per_segment
 from shelfcast.sources.models import load_model
 from shelfcast.sources.tables import read_table
 
@@ -17,14 +19,16 @@ TOP_ITEMS = 10
 PROPOSALS_PER_OUTLET = 5
 PRICE_PERCENTS = (90, 100, 110)
 RANGE_QUANTILES = (0.05, 0.95)
+# Estimates are ranked by this many decimals, so that the order of summing cannot decide a place.
+RANKING_DECIMALS = 4
 
 
 def forecast_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the estimates by outlet, outlet type, location tier and item group, and for the whole chain."""
-    members = ", ".join(f"'{level}', {level}" for level in TOTAL_LEVELS)
+    members = [*((F.lit(level), level) for level in TOTAL_LEVELS), (F.lit("all"), F.lit("all"))]
     totals = (
         _scored(spark, data_dir)
-        .selectExpr("*", f"stack({len(TOTAL_LEVELS) + 1}, {members}, 'all', 'all') AS (level, member)")
+        .select("item_identifier", "predicted_sales", stacked(members, "level", "member"))
         .groupBy("level", "member")
         .agg(
             F.count("*").alias("row_count"),
@@ -39,13 +43,16 @@ def forecast_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_items_per_outlet(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten items with the highest mean estimate in each outlet, for stock planning."""
-    order = [F.round("mean_predicted", 4).desc(), "item_identifier"]
+    order = [F.round("mean_predicted", RANKING_DECIMALS).desc(), "item_identifier"]
     best = top_per_group(_mean_estimates(spark, data_dir), "outlet_identifier", order, TOP_ITEMS)
     return best.select("outlet_identifier", "place", "item_identifier", "row_count", "mean_predicted")
 
 
 def forecast_against_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the mean estimate of each item in each outlet beside its mean past sales there."""
+    """Set the mean estimate of each item in each outlet beside its mean past sales there.
+
+    Both sides are reduced to one row per pair before they meet, so a staple's many rows never multiply.
+    """
     past = (
         labelled(read_table(spark, data_dir, "sales_history"))
         .groupBy(*IDENTIFIERS)
@@ -56,7 +63,7 @@ def forecast_against_history(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumnRenamed("row_count", "staged_count")
         .join(past, list(IDENTIFIERS), "left")
         .fillna({"history_count": 0})
-        .withColumn("ratio", F.expr("IF(mean_actual > 0, mean_predicted / mean_actual, NULL)"))
+        .withColumn("ratio", F.when(F.col("mean_actual") > 0, F.col("mean_predicted") / F.col("mean_actual")))
     )
 
 
@@ -64,12 +71,12 @@ def price_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each outlet's sales with all list prices ten percent lower, unchanged and ten percent higher."""
     model = load_model(spark, data_dir)
     encoded = model.encoding.encode(edit(read_table(spark, data_dir, "staged_rows")))
-    new_price = finite("(item_mrp * (price_percent / 100))")
+    new_price = finite(F.col("item_mrp") * (F.col("price_percent") / 100))
     repriced = (
         model.segments.assign(encoded)
-        .selectExpr("outlet_identifier", "item_mrp", *ENCODED, "segment_id AS base_segment")
-        .selectExpr("*", f"explode({array_of(PRICE_PERCENTS, 'int')}) AS price_percent")
-        .withColumn(INPUT_OF["item_mrp"], F.expr(model.encoding.numbers["item_mrp"].of(new_price)))
+        .withColumnRenamed("segment_id", "base_segment")
+        .withColumn("price_percent", F.explode(array_of(PRICE_PERCENTS, "int")))
+        .withColumn(INPUT_OF["item_mrp"], model.encoding.numbers["item_mrp"].of(new_price))
     )
     return (
         model.score_encoded(repriced)
@@ -77,7 +84,7 @@ def price_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count("*").alias("row_count"),
             F.sum("predicted_sales").alias("predicted_total"),
-            F.expr("count_if(segment_id != base_segment)").alias("moved_rows"),
+            F.count_if(F.col("segment_id") != F.col("base_segment")).alias("moved_rows"),
         )
     )
 
@@ -93,25 +100,25 @@ def assortment_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     outlet_slot, visibility = SLOT_OF["outlet_identifier"], INPUT_OF["item_visibility"]
     item_inputs = [name for name in ENCODED if name.startswith("item_") and name != visibility]
     outlet_inputs = [name for name in ENCODED if name.startswith("outlet_")]
-    scorable = all_present(SLOT_OF.values())
+    is_scorable = all_present(SLOT_OF.values())
     rows = model.encoding.encode(edit(read_table(spark, data_dir, "staged_rows")), keep_unknown=True)
 
-    outlet_records = rows.where(scorable).select("outlet_identifier", "staged_id", *outlet_inputs)
+    outlet_records = rows.where(is_scorable).select("outlet_identifier", "staged_id", *outlet_inputs)
     latest = last_per_key(outlet_records, ["outlet_identifier"], ["staged_id"]).drop("staged_id")
-    known_outlets = len(model.encoding.categories.by_column["outlet_identifier"])
+    known_outlets = len(model.encoding.slots_of("outlet_identifier"))
     outlets = array_of(collect_bounded(latest, known_outlets, "outlets").to_pylist(), latest.schema.simpleString())
 
     items = rows.groupBy("item_identifier").agg(
-        F.expr(f"max_by(struct({', '.join(item_inputs)}), IF({scorable}, staged_id, NULL))").alias("item"),
+        F.max_by(F.struct(*item_inputs), F.when(is_scorable, F.col("staged_id"))).alias("item"),
         F.collect_set(outlet_slot).alias("listed_in"),
     )
     candidates = (
-        items.where("item IS NOT NULL")
-        .selectExpr("item_identifier", "item.*", "listed_in", f"inline({outlets})")
-        .where(f"NOT array_contains(listed_in, {outlet_slot})")
-        .withColumn(visibility, F.expr(model.encoding.numbers["item_visibility"].of("NULL")))
+        items.where(F.isnotnull("item"))
+        .select("item_identifier", "item.*", "listed_in", F.inline(outlets))
+        .where(~F.array_contains("listed_in", F.col(outlet_slot)))
+        .withColumn(visibility, F.lit(model.encoding.numbers["item_visibility"].if_missing))
     )
-    order = [F.round("predicted_sales", 4).desc(), "item_identifier"]
+    order = [F.round("predicted_sales", RANKING_DECIMALS).desc(), "item_identifier"]
     best = top_per_group(model.score_encoded(candidates), "outlet_identifier", order, PROPOSALS_PER_OUTLET)
     return best.select("outlet_identifier", "place", "item_identifier", "segment_id", "predicted_sales")
 
@@ -119,23 +126,19 @@ def assortment_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a range around each estimate that would have held nine in ten of its segment's past sales."""
     model = load_model(spark, data_dir)
-    residual = F.col(LABEL) - F.col("predicted_sales")
+    predicted = F.col("predicted_sales")
     spreads = (
         model.score(labelled(read_table(spark, data_dir, "sales_history")))
         .groupBy("segment_id")
-        .agg(F.percentile_approx(residual, RANGE_QUANTILES, 2_000).alias("spread"))
+        .agg(F.percentile_approx(F.col(LABEL) - predicted, RANGE_QUANTILES, accuracy=2_000))
     )
-    # There is one row per segment, and the number of segments is checked when the model is loaded.
-    return (
-        model.score(read_table(spark, data_dir, "staged_rows"))
-        .join(F.broadcast(spreads), "segment_id", "left")
-        .selectExpr(
-            "staged_id",
-            "segment_id",
-            "predicted_sales",
-            "predicted_sales + spread[0] AS low_sales",
-            "predicted_sales + spread[1] AS high_sales",
-        )
+    spread = per_segment(dict(spreads.collect()), "array<double>")
+    return model.score(read_table(spark, data_dir, "staged_rows")).select(
+        "staged_id",
+        "segment_id",
+        "predicted_sales",
+        (predicted + spread[0]).alias("low_sales"),
+        (predicted + spread[1]).alias("high_sales"),
     )
 
 

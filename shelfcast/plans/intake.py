@@ -1,5 +1,8 @@
 """Intake of delivered CSV files: checks, staging, quarantine and export."""
 
+from __future__ import annotations
+
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,24 +28,33 @@ def staging_table(spark: SparkSession, output_dir: str, schema: RecordSchema = R
     return StoredTable(spark, f"{output_dir}/staging", f"file_id bigint, line_no bigint, {schema.ddl}")
 
 
+@dataclass(frozen=True)
 class IntakeRun:
     """One run over a delivery. The files are judged once, and every later step works from those verdicts."""
 
-    def __init__(
-        self, delivery: Delivery, schema: RecordSchema = RECORD_SCHEMA, started_at: datetime | None = None
-    ) -> None:
-        self.spark = delivery.files.sparkSession
-        self.lines = delivery.lines
-        self.schema = schema
-        self.started_at = started_at or datetime.now(timezone.utc)
-        self.verdicts = materialize(judge_files(delivery.files, delivery.lines, schema))
+    verdicts: DataFrame
+    lines: DataFrame
+    schema: RecordSchema = RECORD_SCHEMA
+    started_at: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
+
+    @classmethod
+    def judge(cls, delivery: Delivery, schema: RecordSchema = RECORD_SCHEMA) -> IntakeRun:
+        """Start a run by judging every file of a delivery."""
+        return cls(materialize(judge_files(delivery.files, delivery.lines, schema)), delivery.lines, schema)
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the run works in."""
+        return self.lines.sparkSession
 
     def records(self, *file_columns: str) -> DataFrame:
+        """The typed records of the good files, with the wanted columns of their file."""
         return good_records(self.verdicts, self.lines, self.schema, *file_columns)
 
     def rejected(self) -> DataFrame:
         """The bad files, named for the archive of this run."""
-        return with_archive(bad_files(self.verdicts), f"TIMESTAMP_NTZ '{self.started_at:%Y-%m-%d %H:%M:%S}'")
+        started_at = F.lit(f"{self.started_at:%Y-%m-%d %H:%M:%S}").cast("timestamp_ntz")
+        return with_archive(bad_files(self.verdicts), started_at)
 
     def stage(self, output_dir: str) -> DataFrame:
         """Replace the staging table with the records of the good files, and return it as read back."""
@@ -51,28 +63,31 @@ class IntakeRun:
         return staging.read()
 
     def load(self, output_dir: str) -> DataFrame:
-        """Fill ``staging``, ``export`` and ``quarantine`` under ``output_dir``, and report on every file."""
+        """Fill ``staging``, ``export`` and ``quarantine`` under ``output_dir``, and report on every file.
+
+        A bad file that an earlier run has archived is not archived again.
+        """
         quarantine = Quarantine(self.spark, f"{output_dir}/quarantine")
         run_together(
             self.spark,
             lambda: export_records(self.stage(output_dir), f"{output_dir}/export", self.schema),
             lambda: quarantine.add(quarantine.not_yet_held(self.rejected(), ["file_id", "file_name"]), self.lines),
         )
-        return self.verdicts.selectExpr(
-            "file_id", "file_name", "status", "reason", "IF(reason IS NULL, data_lines, 0) AS rows_loaded"
-        )
+        rows_loaded = F.when(F.isnull("reason"), F.col("data_lines")).otherwise(0)
+        return self.verdicts.select("file_id", "file_name", "status", "reason", rows_loaded.alias("rows_loaded"))
 
 
 def validate_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Judge every delivered file, stage and export the good ones, and archive the bad ones."""
-    return IntakeRun(read_delivery_tables(spark, data_dir)).load(output_dir or work_folder(spark, "intake"))
+    return IntakeRun.judge(read_delivery_tables(spark, data_dir)).load(output_dir or work_folder(spark, "intake"))
 
 
-def parse_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_upload_lines(spark: SparkSession, data_dir: str, schema: RecordSchema = RECORD_SCHEMA) -> DataFrame:
     """Read the data lines of all files as typed records, and mark those that cannot be loaded."""
     lines = read_table(spark, data_dir, "upload_lines")
-    layouts = file_content.with_layout(file_content.summarise_files(file_content.with_text(lines)))
-    return file_content.parse_records(lines, layouts.select(*file_content.LAYOUT))
+    layouts = file_content.with_layout(file_content.find_headers(lines), schema).select(*file_content.LAYOUT)
+    # Once their size is known, the layouts are broadcast if they are few, and the lines then need no shuffle.
+    return file_content.parse_records(lines, materialize(layouts), schema)
 
 
 def check_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,13 +119,14 @@ def replace_staging_table(spark: SparkSession, data_dir: str, output_dir: str |
     """
     output_dir = output_dir or work_folder(spark, "staging")
     staging = staging_table(spark, output_dir)
+    delivery = read_delivery_tables(spark, data_dir)
 
     def take_over_earlier_load() -> None:
-        if not staging.folder.versions():
-            earlier = read_table(spark, data_dir, "staged_rows")
-            staging.replace(earlier.selectExpr("bigint(NULL) AS file_id", "bigint(NULL) AS line_no", "*"))
+        if not staging.exists():
+            unknown_origin = dict.fromkeys(["file_id", "line_no"], F.lit(None).cast("bigint"))
+            staging.replace(read_table(spark, data_dir, "staged_rows").withColumns(unknown_origin))
 
-    _, run = run_together(spark, take_over_earlier_load, lambda: IntakeRun(read_delivery_tables(spark, data_dir)))
+    _, run = run_together(spark, take_over_earlier_load, lambda: IntakeRun.judge(delivery))
     return run.stage(output_dir)
 
 
@@ -120,11 +136,11 @@ def archive_bad_files(spark: SparkSession, data_dir: str, output_dir: str | None
     An archive holds a name once: the file that is there already stays, and otherwise the lowest id goes in.
     """
     quarantine = Quarantine(spark, f"{output_dir or work_folder(spark, 'archive')}/quarantine")
-    run = IntakeRun(read_delivery_tables(spark, data_dir))
+    run = IntakeRun.judge(read_delivery_tables(spark, data_dir))
     identity = ["archive_name", "file_name"]
-    rejected = with_archive(bad_files(run.verdicts))
+    rejected = with_archive(bad_files(run.verdicts), F.col("received_at"))
     firsts = quarantine.not_yet_held(rejected.groupBy(*identity).agg(F.min("file_id").alias("file_id")), identity)
-    quarantine.add(rejected.join(firsts, "file_id", "left_semi"), run.lines)
+    quarantine.add(materialize(rejected.join(firsts, "file_id", "left_semi")), run.lines)
     return quarantine.read()
 
 
@@ -137,26 +153,28 @@ def export_staged_csv(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def reconcile_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every data line of every upload as quarantined, skipped or scored."""
-    run, categories = run_together(
-        spark, lambda: IntakeRun(read_delivery_tables(spark, data_dir)), lambda: load_categories(spark, data_dir)
-    )
-    scorable = categories.keep_known(edit(run.records())).groupBy("file_id").agg(F.count("*").alias("scored_lines"))
+    delivery = read_delivery_tables(spark, data_dir)
+    run, categories = run_together(spark, lambda: IntakeRun.judge(delivery), lambda: load_categories(spark, data_dir))
+    scorable = categories.keep_known(edit(run.records())).groupBy("file_id").agg(F.count("*").alias("scorable_lines"))
+
+    data_lines = F.sum("data_lines")
+    quarantined = F.sum(F.when(F.isnotnull("reason"), F.col("data_lines")).otherwise(0))
+    scored = F.sum(F.zeroifnull("scorable_lines"))
     return (
         run.verdicts.join(scorable, "file_id", "left")
-        .fillna({"scored_lines": 0})
         .groupBy("upload_id")
         .agg(
             F.count("*").alias("file_count"),
             F.count("reason").alias("bad_files"),
-            F.sum("data_lines").alias("data_lines"),
-            F.expr("sum(IF(reason IS NULL, 0, data_lines))").alias("quarantined_lines"),
-            F.expr("sum(IF(reason IS NULL, data_lines - scored_lines, 0))").alias("skipped_lines"),
-            F.sum("scored_lines").alias("scored_lines"),
+            data_lines.alias("data_lines"),
+            quarantined.alias("quarantined_lines"),
+            (data_lines - quarantined - scored).alias("skipped_lines"),
+            scored.alias("scored_lines"),
         )
     )
 
 
 def track_rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each bad file whether, and after how long, a good file of the same name arrived."""
-    verdicts = IntakeRun(read_delivery_tables(spark, data_dir)).verdicts
+    verdicts = IntakeRun.judge(read_delivery_tables(spark, data_dir)).verdicts
     return with_replacement(verdicts).select("file_id", "file_name", "reason", "replacement_id", "wait_seconds")

@@ -2,12 +2,13 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import CATEGORIES, ENCODED, IDENTIFIERS, INPUT_OF, LABEL, NUMBERS, SLOT_OF
+from shelfcast.columns import ENCODED, IDENTIFIERS, INPUT_OF, INPUTS, LABEL, SLOT_OF
 from shelfcast.execution import materialize, small_frame, use_all_cores
-from shelfcast.functions.statistics import explained_share, mae, r_squared, rmse, sample_std
+from shelfcast.functions.literals import array_of
+from shelfcast.functions.statistics import explained_share, mae, r_squared, rmse, sample_std, varies
 from shelfcast.functions.values import all_present
 from shelfcast.operators.calibration import calibration_bands
 from shelfcast.operators.editing import edit, labelled
@@ -16,23 +17,24 @@ from shelfcast.operators.model import SalesModel, better_family
 from shelfcast.operators.regression import STANDARD_FOREST, TreeTrainer, segments_won, with_estimates
 from shelfcast.operators.segments import per_segment
 from shelfcast.operators.splitting import held_out_rows, train_rows, with_subset
-from shelfcast.sources.folders import work_folder
-from shelfcast.sources.models import ModelStore, load_model, load_registry
+from shelfcast.plans.training import model_store
+from shelfcast.sources.models import load_model, load_registry
 from shelfcast.sources.tables import read_table
 
 UNUSUAL_Z_SCORE = 3
+_NOTHING_BLANKED = -1
 
 
 def measure_models(model: SalesModel, history: DataFrame) -> DataFrame:
     """The errors of every model in the registry, deployed or not, on the labelled rows of its segment, in one pass."""
-    models_by_segment = {key: [entry.model_id for entry in model.models_of(key)] for key in model.segments.centres}
+    models_by_segment = {key: [entry.model_id for entry in model.models_of(key)] for key in model.segments.ids}
     ensembles = {entry.model_id: entry.ensemble for entry in model.registry}
     errors = (
         model.segments.assign(model.encoding.encode(edit(labelled(history))))
         .withColumn("model_id", F.explode(per_segment(models_by_segment, "array<bigint>")))
         .withColumn("predicted_sales", estimate(model.encoding, ensembles, "model_id"))
         .groupBy("model_id")
-        .agg(F.count("*").alias("row_count"), *_error_measures())
+        .agg(F.count("*").alias("row_count"), *_errors("rmse", "mae", "r2"))
     )
     entries = [(entry.model_id, entry.segment_id, entry.family, entry.deployed) for entry in model.registry]
     ddl = "model_id bigint, segment_id bigint, family string, deployed boolean"
@@ -55,7 +57,7 @@ def promote_best_models(spark: SparkSession, data_dir: str, output_dir: str | No
         forest_r2, boosted_r2 = scores.get(FOREST), scores.get(BOOSTED)
         winner = by_family.get(better_family(forest_r2, boosted_r2), serving)
         kept.append(replace(winner, deployed=True, forest_r2=forest_r2, boosted_r2=boosted_r2))
-    folder = _model_store(spark, output_dir).publish(SalesModel(model.segments, tuple(kept)))
+    folder = model_store(spark, output_dir).publish(SalesModel(model.segments, tuple(kept)))
 
     before = {entry.model_id for entry in model.deployed.values()}
     rows = [
@@ -69,15 +71,17 @@ def promote_best_models(spark: SparkSession, data_dir: str, output_dir: str | No
 def refit_saved_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a new forest inside each saved segment, and deploy those that beat the model in service on test rows."""
     model = load_model(spark, data_dir)
-    history = with_subset(labelled(read_table(spark, data_dir, "sales_history")))
-    trainer = TreeTrainer(model.segments.assign(model.encoding.encode(edit(train_rows(history)))), model.encoding)
-    forests = trainer.fit_segments({key: [STANDARD_FOREST] for key in model.segments.centres})[FOREST]
-    compared = with_estimates(model.score(held_out_rows(history)), model.encoding, new_sales=forests)
+    history = model.encoding.encode(edit(with_subset(_labelled_history(spark, data_dir))))
+    trainer = TreeTrainer(model.segments.assign(train_rows(history)), model.encoding)
+    forests = trainer.fit_segments(STANDARD_FOREST, model.segments.ids)
+
+    estimates = with_estimates(model.score_encoded(held_out_rows(history)), model.encoding, new_sales=forests)
+    compared = materialize(estimates.select("row_id", "segment_id", LABEL, "predicted_sales", "new_sales"))
     winners = segments_won(compared, "new_sales", against="predicted_sales")
-    _model_store(spark, output_dir).publish(model.with_new_models({key: forests[key] for key in winners}))
-    return compared.withColumn("use_new", F.col("segment_id").isin(winners)).selectExpr(
-        "row_id", "segment_id", f"{LABEL} AS actual_sales", "predicted_sales AS deployed_sales", "new_sales", "use_new"
-    )
+    model_store(spark, output_dir).publish(model.with_new_models({key: forests[key] for key in winners}))
+
+    renamed = compared.withColumnsRenamed({LABEL: "actual_sales", "predicted_sales": "deployed_sales"})
+    return renamed.withColumn("use_new", F.col("segment_id").isin(winners))
 
 
 def outlet_price_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,61 +89,73 @@ def outlet_price_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The line's error on the test rows follows from their means and covariances, so one aggregation does both.
     """
-    split = with_subset(edit(read_table(spark, data_dir, "sales_history")))
-    sides = split.where(all_present(["outlet_identifier", "item_mrp", LABEL])).selectExpr(
-        "outlet_identifier",
-        *(f"IF(subset = '{side}', item_mrp, NULL) AS {side}_price" for side in ("train", "test")),
-        *(f"IF(subset = '{side}', {LABEL}, NULL) AS {side}_sales" for side in ("train", "test")),
+    is_train = F.col("subset") == "train"
+    points = (
+        with_subset(edit(read_table(spark, data_dir, "sales_history")))
+        .where(all_present(["outlet_identifier", "item_mrp", LABEL]))
+        .select(
+            "outlet_identifier",
+            F.when(is_train, F.col("item_mrp")).alias("train_price"),
+            F.when(is_train, F.col(LABEL)).alias("train_sales"),
+            F.when(~is_train, F.col("item_mrp")).alias("test_price"),
+            F.when(~is_train, F.col(LABEL)).alias("test_sales"),
+        )
     )
-    slope = "IF(min(train_price) < max(train_price), regr_slope(train_sales, train_price), 0D)"
-    intercept = f"(avg(train_sales) - {slope} * avg(train_price))"
-    squared_error = (
-        f"var_pop(test_sales) - 2 * {slope} * covar_pop(test_sales, test_price) + pow({slope}, 2) * var_pop(test_price)"
-        f" + pow(avg(test_sales) - {intercept} - {slope} * avg(test_price), 2)"
+    slope = F.when(varies("train_price"), F.regr_slope("train_sales", "train_price")).otherwise(0.0)
+    intercept = F.avg("train_sales") - slope * F.avg("train_price")
+    mean_error = F.avg("test_sales") - intercept - slope * F.avg("test_price")
+    error_variance = (
+        F.var_pop("test_sales") - 2 * slope * F.covar_pop("test_sales", "test_price") + slope**2 * F.var_pop("test_price")
     )
     return (
-        sides.groupBy("outlet_identifier")
+        points.groupBy("outlet_identifier")
         .agg(
             F.count("train_sales").alias("train_count"),
             F.count("test_sales").alias("test_count"),
-            F.expr(slope).alias("slope"),
-            F.expr(intercept).alias("intercept"),
-            F.expr(explained_share(squared_error, "test_sales")).alias("test_r2"),
+            slope.alias("slope"),
+            intercept.alias("intercept"),
+            explained_share(error_variance + mean_error**2, "test_sales").alias("test_r2"),
         )
-        .where("train_count > 0")
+        .where(F.col("train_count") > 0)
     )
 
 
 def input_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Blank each input in turn, and show how the error changes and how many rows land in another segment."""
+    """Blank each input in turn, and show how the error changes and how many rows land in another segment.
+
+    A blanked number takes its fill value, and a blanked category sets no slot. All variants of a row are made,
+    scored and totalled within one task.
+    """
     model = load_model(spark, data_dir)
-    history = use_all_cores(labelled(read_table(spark, data_dir, "sales_history")), "row_id")
-    inputs = (*CATEGORIES, *NUMBERS)
-    blanks = {slot: model.encoding.blank_slot for slot in SLOT_OF.values()}
-    blanks.update({INPUT_OF[name]: model.encoding.numbers[name].of("NULL") for name in NUMBERS})
-    kept = (LABEL, "base_segment", "base_sales", "input_no")
-    blanked = (
-        model.score(history)
-        .selectExpr(LABEL, *ENCODED, "segment_id AS base_segment", "predicted_sales AS base_sales")
-        .selectExpr("*", f"explode(sequence(0, {len(inputs) - 1})) AS input_no")
-        .selectExpr(*kept, *(f"IF(input_no = {no}, {blanks[name]}, {name}) AS {name}" for no, name in enumerate(blanks)))
+    history = model.encoding.encode(edit(_labelled_history(spark, data_dir))).select("row_id", LABEL, *ENCODED)
+    blanks = dict.fromkeys(SLOT_OF.values(), model.encoding.blank_slot)
+    blanks.update({INPUT_OF[name]: number.if_missing for name, number in model.encoding.numbers.items()})
+    variants = (
+        model.segments.assign(use_all_cores(history, "row_id"))
+        .withColumnRenamed("segment_id", "base_segment")
+        .withColumn("blanked", F.explode(array_of([_NOTHING_BLANKED, *range(len(ENCODED))], "int")))
+        .withColumns(
+            {
+                name: F.when(F.col("blanked") == place, blanks[name]).otherwise(F.col(name))
+                for place, name in enumerate(ENCODED)
+            }
+        )
     )
     effects = (
-        model.score_encoded(blanked)
-        .groupBy("input_no")
-        .agg(
-            F.expr(rmse(LABEL, "base_sales")).alias("base_rmse"),
-            F.expr(rmse(LABEL, "predicted_sales")).alias("blanked_rmse"),
-            F.expr("count_if(segment_id != base_segment)").alias("moved_rows"),
-        )
+        model.score_encoded(variants)
+        .groupBy("blanked")
+        .agg(*_errors("rmse"), F.count_if(F.col("segment_id") != F.col("base_segment")).alias("moved_rows"))
+        .collect()
     )
-    names = small_frame(spark, enumerate(inputs), "input_no int, column_name string")
-    return names.join(effects, "input_no", "left").drop("input_no").fillna({"moved_rows": 0})
+    errors = {row.blanked: row.rmse for row in effects}
+    moved = {row.blanked: row.moved_rows for row in effects}
+    base_error = errors.get(_NOTHING_BLANKED)
+    rows = [(name, base_error, errors.get(place), moved.get(place, 0)) for place, name in enumerate(INPUTS)]
+    return small_frame(spark, rows, "column_name string, base_rmse double, blanked_rmse double, moved_rows bigint")
 
 
 def errors_by_outlet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest the deployed model for each outlet and item group, to find where it runs high or low."""
-    root_mean_square, mean_absolute, r2 = _error_measures()
     return (
         _backtest(spark, data_dir)
         .groupBy("outlet_identifier", "item_prefix")
@@ -147,41 +163,40 @@ def errors_by_outlet(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("row_count"),
             F.avg(LABEL).alias("mean_actual"),
             F.avg("predicted_sales").alias("mean_predicted"),
-            *(mean_absolute, root_mean_square, r2),
+            *_errors("mae", "rmse", "r2"),
         )
     )
 
 
 def calibration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare estimates with sales in ten equally filled bands, from the lowest estimates to the highest."""
-    return calibration_bands(_backtest(spark, data_dir), 10).withColumnRenamed("band", "decile")
+    return calibration_bands(_backtest(spark, data_dir), bands=10).withColumnRenamed("band", "decile")
 
 
 def unusual_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the history rows whose sales miss the estimate by far more than is usual in their outlet."""
-    scored = materialize(
-        _backtest(spark, data_dir).selectExpr("row_id", *IDENTIFIERS, f"{LABEL} AS actual_sales", "predicted_sales")
-    )
-    residual = "(actual_sales - predicted_sales)"
+    backtest = _backtest(spark, data_dir).withColumnRenamed(LABEL, "actual_sales")
+    scored = materialize(backtest.select("row_id", *IDENTIFIERS, "actual_sales", "predicted_sales"))
+    residual = F.col("actual_sales") - F.col("predicted_sales")
     usual = scored.groupBy("outlet_identifier").agg(
-        F.expr(f"avg({residual})").alias("mean_residual"), F.expr(sample_std(residual)).alias("std_residual")
+        F.avg(residual).alias("mean_residual"), sample_std(residual).alias("std_residual")
     )
     # Only outlets that the model knows are scored, and their number is checked when it is loaded.
     return (
         scored.join(F.broadcast(usual), "outlet_identifier")
-        .selectExpr(*scored.columns, f"try_divide({residual} - mean_residual, std_residual) AS z_score")
-        .where(f"abs(z_score) > {UNUSUAL_Z_SCORE}")
+        .select(*scored.columns, F.try_divide(residual - F.col("mean_residual"), "std_residual").alias("z_score"))
+        .where(F.abs("z_score") > UNUSUAL_Z_SCORE)
     )
 
 
-def _backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_model(spark, data_dir).score(labelled(read_table(spark, data_dir, "sales_history")))
+def _labelled_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labelled(read_table(spark, data_dir, "sales_history"))
 
 
-def _error_measures() -> list:
-    measures = {"rmse": rmse, "mae": mae, "r2": r_squared}
-    return [F.expr(measure(LABEL, "predicted_sales")).alias(name) for name, measure in measures.items()]
+def _backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_model(spark, data_dir).score(_labelled_history(spark, data_dir))
 
 
-def _model_store(spark: SparkSession, output_dir: str | None) -> ModelStore:
-    return ModelStore(spark, f"{output_dir or work_folder(spark, 'review')}/models")
+def _errors(*names: str) -> list[Column]:
+    measures = {"rmse": rmse, "mae": mae, "r2": r_squared}
+    return [measures[name](LABEL, "predicted_sales").alias(name) for name in names]

@@ -38,7 +38,7 @@ def score_records(records: DataFrame, model: SalesModel, output_dir: str, keys:
 
 
 def score_delivery(run: IntakeRun, model: SalesModel, output_dir: str) -> DataFrame:
-    """Stage, export and score a judged delivery.
+    """Stage, export and score a judged delivery, and return the estimates as read back.
 
     ``result`` under ``output_dir`` is replaced in one step by the estimates and the archive of the bad files.
     """
@@ -72,7 +72,8 @@ def score_staged_rows(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def score_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take delivered files through validation and staging to an estimate per line, and hand back the bad ones."""
-    run, model = _judge_and_load(spark, data_dir)
+    delivery = read_delivery_tables(spark, data_dir)
+    run, model = run_together(spark, lambda: IntakeRun.judge(delivery), lambda: load_model(spark, data_dir))
     return score_delivery(run, model, output_dir or work_folder(spark, "bulk"))
 
 
@@ -108,16 +109,20 @@ def merge_upload_estimates(spark: SparkSession, data_dir: str, output_dir: str |
     """
     path = f"{output_dir or work_folder(spark, 'merge')}/current_estimates"
     table = KeyedTable(spark, path, _CURRENT_ESTIMATES, _newest_estimates)
-    run, model = _judge_and_load(spark, data_dir)
-    if not table.folder.versions():
-        staged = model.score(read_table(spark, data_dir, "staged_rows")).select(*ESTIMATE, "staged_id")
-        start = last_per_key(staged, IDENTIFIERS, ["staged_id"]).withColumn("was_staged", F.lit(True))
-        table.replace(table.read().unionByName(start, allowMissingColumns=True))
+    model = load_model(spark, data_dir)
 
+    def start_table() -> None:
+        if not table.exists():
+            staged = model.score(read_table(spark, data_dir, "staged_rows")).select(*ESTIMATE, "staged_id")
+            start = last_per_key(staged, IDENTIFIERS, ["staged_id"]).withColumn("was_staged", F.lit(True))
+            table.replace(table.read().unionByName(start, allowMissingColumns=True))
+
+    _, run = run_together(spark, start_table, lambda: IntakeRun.judge(read_delivery_tables(spark, data_dir)))
     delivered = model.score(run.records("file_name", "received_at")).select(*ESTIMATE, *_LINE_RECENCY)
     table.upsert(last_per_key(delivered, IDENTIFIERS, _LINE_RECENCY).withColumn("was_staged", F.lit(False)))
-    origin = "CASE WHEN file_id IS NULL THEN 'kept' WHEN was_staged THEN 'updated' ELSE 'inserted' END AS origin"
-    return table.read().selectExpr(*ESTIMATE, "file_id", "line_no", origin)
+
+    origin = F.when(F.isnull("file_id"), "kept").when(F.col("was_staged"), "updated").otherwise("inserted")
+    return table.read().select(*ESTIMATE, "file_id", "line_no", origin.alias("origin"))
 
 
 def _newest_estimates(rows: DataFrame) -> DataFrame:
@@ -125,9 +130,3 @@ def _newest_estimates(rows: DataFrame) -> DataFrame:
     newest = F.max(F.struct(*_LINE_RECENCY, "version", "segment_id", "predicted_sales"))
     merged = rows.groupBy(*IDENTIFIERS).agg(newest.alias("newest"), F.max("was_staged").alias("was_staged"))
     return merged.select(*IDENTIFIERS, "newest.*", "was_staged")
-
-
-def _judge_and_load(spark: SparkSession, data_dir: str) -> list:
-    return run_together(
-        spark, lambda: IntakeRun(read_delivery_tables(spark, data_dir)), lambda: load_model(spark, data_dir)
-    )

@@ -1,6 +1,6 @@
 """Segment jobs: learning segments from the history, and using and reviewing the saved ones."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import ENCODED, IDENTIFIERS, LABEL
@@ -17,14 +17,15 @@ from shelfcast.sources.tables import read_table
 from shelfcast.sources.versions import VersionedFolder
 
 OUTLIERS_PER_SEGMENT = 20
+_PROFILE_MEANS = {"mean_mrp": "item_mrp", "mean_age": "outlet_age", "mean_sales": LABEL}
 
 
 def fit_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 2) -> DataFrame:
     """Learn ``k`` segments from the train rows, and save their centres with the encoding that they belong to."""
     with _saved_segments(spark, output_dir).new_version() as folder:
         history = prepare_history(read_table(spark, data_dir, "sales_history"), folder)
-        with cached(history.train) as train:
-            segments, summaries, _ = fit_kmeans(train, history.encoding, k)
+        with history.cached_train_vectors() as vectors:
+            segments, summaries, _ = fit_kmeans(vectors, history.encoding, k)
         save_centres(spark, segments, folder)
     rows = [(key, segments.centres[key].tolist(), found.row_count, found.cost) for key, found in summaries.items()]
     return small_frame(spark, rows, "segment int, centre array<double>, row_count bigint, cost double")
@@ -34,8 +35,8 @@ def choose_segment_count(spark: SparkSession, data_dir: str, output_dir: str | N
     """Learn two, three and four segments, and save those with the best silhouette."""
     with _saved_segments(spark, output_dir).new_version() as folder:
         history = prepare_history(read_table(spark, data_dir, "sales_history"), folder)
-        with cached(history.train) as train:
-            attempts = try_segment_counts(train, history.encoding)
+        with history.cached_train_vectors() as vectors:
+            attempts = try_segment_counts(vectors, history.encoding)
         chosen = best_segment_count(attempts)
         save_centres(spark, attempts[chosen].segments, folder)
     rows = [
@@ -43,9 +44,8 @@ def choose_segment_count(spark: SparkSession, data_dir: str, output_dir: str | N
         for k, attempt in attempts.items()
         for key, summary in attempt.summaries.items()
     ]
-    return small_frame(
-        spark, rows, "k int, segment int, centre array<double>, row_count bigint, silhouette double, chosen boolean"
-    )
+    ddl = "k int, segment int, centre array<double>, row_count bigint, silhouette double, chosen boolean"
+    return small_frame(spark, rows, ddl)
 
 
 def assign_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,29 +67,31 @@ def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     One pass totals the rows by item, by outlet and by outlet type; the segments' figures come from those totals.
     """
     segments, encoded = _encode(spark, data_dir, "sales_history")
-    means = {"mean_mrp": "item_mrp", "mean_age": "outlet_age", "mean_sales": LABEL}
     members = [*IDENTIFIERS, "outlet_type"]
     totals = (
         segments.assign(encoded)
         .groupingSets([["segment_id", member] for member in members], "segment_id", *members)
         .agg(
             F.count("*").alias("member_rows"),
-            *(F.sum(name).alias(f"{name}_sum") for name in means.values()),
-            *(F.count(name).alias(f"{name}_count") for name in means.values()),
+            *(F.sum(name).alias(f"{name}_sum") for name in _PROFILE_MEANS.values()),
+            *(F.count(name).alias(f"{name}_count") for name in _PROFILE_MEANS.values()),
         )
     )
-    of_types = "FILTER (WHERE outlet_type IS NOT NULL)"
+    # An encoded row has all three members, so the totals by outlet type cover every row exactly once.
+    is_type_total = F.isnotnull("outlet_type")
+
+    def total(name: str) -> Column:
+        return F.sum(F.when(is_type_total, F.col(name)))
+
+    most_frequent_first = F.when(is_type_total, F.struct(-F.col("member_rows"), "outlet_type"))
     profiles = totals.groupBy("segment_id").agg(
-        F.expr(f"sum(member_rows) {of_types}").alias("row_count"),
+        total("member_rows").alias("row_count"),
         F.count("item_identifier").alias("item_count"),
         F.count("outlet_identifier").alias("outlet_count"),
-        *(
-            F.expr(f"try_divide(sum({name}_sum) {of_types}, sum({name}_count) {of_types})").alias(mean)
-            for mean, name in means.items()
-        ),
-        F.expr(f"min_by(outlet_type, struct(-member_rows, outlet_type)) {of_types}").alias("main_outlet_type"),
+        *(F.try_divide(total(f"{of}_sum"), total(f"{of}_count")).alias(mean) for mean, of in _PROFILE_MEANS.items()),
+        F.min_by("outlet_type", most_frequent_first).alias("main_outlet_type"),
     )
-    every_segment = small_frame(spark, [(key,) for key in segments.centres], "segment_id bigint")
+    every_segment = small_frame(spark, [(key,) for key in segments.ids], "segment_id bigint")
     return every_segment.join(profiles, "segment_id", "left").fillna(0, ["row_count", "item_count", "outlet_count"])
 
 
@@ -105,7 +107,7 @@ def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 def refine_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continue k-means from the saved centres on the current history, and show where they end up, slot by slot."""
     saved, encoded = _encode(spark, data_dir, "sales_history")
-    with cached(encoded.selectExpr(*ENCODED)) as vectors:
+    with cached(encoded.select(*ENCODED)) as vectors:
         refined, row_counts, steps = refine(saved, vectors)
     shifts = refined.shifts_from(saved)
     rows = [
@@ -113,9 +115,8 @@ def refine_centres(spark: SparkSession, data_dir: str) -> DataFrame:
         for key, centre in refined.centres.items()
         for slot, coordinate in enumerate(centre.tolist())
     ]
-    return small_frame(
-        spark, rows, "segment_id bigint, slot int, coordinate double, row_count bigint, shift double, rounds int"
-    )
+    ddl = "segment_id bigint, slot int, coordinate double, row_count bigint, shift double, rounds int"
+    return small_frame(spark, rows, ddl)
 
 
 def _encode(spark: SparkSession, data_dir: str, table: str) -> tuple[Segments, DataFrame]:

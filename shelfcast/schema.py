@@ -26,6 +26,7 @@ class RecordColumn:
 
     @property
     def name(self) -> str:
+        """The column's name in tables."""
         return self.header.lower()
 
 
@@ -44,24 +45,29 @@ class RecordSchema:
 
     @classmethod
     def from_json(cls, text: str) -> RecordSchema:
+        """Read a schema document; ``record_schema.json`` beside this module shows the form."""
         document = json.loads(text)
         columns = tuple(RecordColumn(**column) for column in document.pop("columns"))
         return cls(columns=columns, **document)
 
     @property
     def names(self) -> list[str]:
+        """The columns as tables name them."""
         return [column.name for column in self.columns]
 
     @property
     def headers(self) -> list[str]:
+        """The columns as CSV headers name them."""
         return [column.header for column in self.columns]
 
     @property
     def number_columns(self) -> list[RecordColumn]:
+        """The columns whose text has to be read as a number."""
         return [column for column in self.columns if column.type != "string"]
 
     @property
     def ddl(self) -> str:
+        """The columns as a Spark schema."""
         return ", ".join(f"{column.name} {column.type}" for column in self.columns)
 
     def labelled(self) -> RecordSchema:

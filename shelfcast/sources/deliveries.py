@@ -25,6 +25,7 @@ class Delivery(NamedTuple):
 
 
 def read_delivery_tables(spark: SparkSession, data_dir: str) -> Delivery:
+    """The delivery that is stored as ``upload_files`` and ``upload_lines``."""
     return Delivery(read_table(spark, data_dir, "upload_files"), read_table(spark, data_dir, "upload_lines"))
 
 
@@ -36,51 +37,59 @@ def read_delivery_folder(spark: SparkSession, folder: str, block_bytes: int = HI
     """
     listed = [(*file, is_hidden(file.name)) for file in list_files(spark, folder)]
     listing = small_frame(spark, listed, "uri string, file_name string, size bigint, modified bigint, hidden boolean")
-    files = listing.selectExpr(
+    files = listing.select(
         "uri",
-        "xxhash64(uri, modified) AS file_id",
-        "xxhash64(regexp_replace(uri, '/[^/]*$', '')) AS upload_id",
+        F.xxhash64("uri", "modified").alias("file_id"),
+        F.xxhash64(F.regexp_replace("uri", "/[^/]*$", "")).alias("upload_id"),
         "file_name",
-        f"{utc_clock('timestamp_millis(modified)')} AS received_at",
+        utc_clock(F.timestamp_millis("modified")).alias("received_at"),
     )
-    visible = spark.read.text(folder, recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS uri", "_metadata.file_block_start AS block_start", "value AS line_text"
+    visible = spark.read.text(folder, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("line_text"),
     )
-    hidden = _read_hidden(listing.where("hidden AND size > 0"), block_bytes)
-    # A task reads a block's lines in order, so these ids are consecutive within it. Writing them fixes them.
-    landed = materialize(visible.unionByName(hidden).withColumn("read_no", F.monotonically_increasing_id()))
+    hidden = _read_hidden(listing.where(F.col("hidden") & (F.col("size") > 0)), block_bytes)
+    return Delivery(files.drop("uri"), _number_lines(visible.unionByName(hidden), files))
+
 
+def _number_lines(read: DataFrame, files: DataFrame) -> DataFrame:
+    """Number lines within each block of a file, and shift the numbers by the lines of the earlier blocks."""
+    # A task reads a block's lines in order, so these ids are consecutive within it. Writing them fixes them.
+    landed = materialize(read.withColumn("read_no", F.monotonically_increasing_id()))
     up_to_block = Window.partitionBy("uri").orderBy("block_start")
     blocks = (
         landed.groupBy("uri", "block_start")
         .agg(F.count("*").alias("line_count"), F.max("read_no").alias("last_read_no"))
-        .withColumn("last_line_no", F.sum("line_count").over(up_to_block))
+        .withColumn("offset", F.sum("line_count").over(up_to_block) - F.col("last_read_no"))
         .join(files.select("uri", "file_id"), "uri")
     )
-    lines = landed.join(blocks, ["uri", "block_start"]).selectExpr(
-        "file_id", "last_line_no - (last_read_no - read_no) AS line_no", "line_text"
-    )
-    return Delivery(files.drop("uri"), lines)
+    line_no = F.col("read_no") + F.col("offset")
+    return landed.join(blocks, ["uri", "block_start"]).select("file_id", line_no.alias("line_no"), "line_text")
 
 
 def _read_hidden(listing: DataFrame, block_bytes: int) -> DataFrame:
     """The lines of files such as ``_sales.csv``, which Spark refuses to read but which must be handed back whole."""
 
+    def read_block(uri: str, start: int) -> bytes:
+        """The lines that begin in the block, the last of them to its end."""
+        file_system, path = pyarrow.fs.FileSystem.from_uri(uri)
+        with io.BufferedReader(file_system.open_input_file(path)) as file:
+            if start:
+                file.seek(start - 1)
+                file.readline()
+            content = file.read(max(start + block_bytes - file.tell(), 0))
+            return content + file.readline() if content and not content.endswith(b"\n") else content
+
     def read_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for uri, start in batch.itertuples(index=False):
-                file_system, path = pyarrow.fs.FileSystem.from_uri(uri)
-                with io.BufferedReader(file_system.open_input_file(path)) as file:
-                    # A line belongs to the block in which it begins.
-                    if start:
-                        file.seek(start - 1)
-                        file.readline()
-                    content = file.read(max(start + block_bytes - file.tell(), 0))
-                    if content and not content.endswith(b"\n"):
-                        content += file.readline()
-                texts = pd.Series([line.decode(errors="replace") for line in content.splitlines()], dtype=object)
-                yield pd.DataFrame({"uri": uri, "block_start": start, "line_text": texts})
-
-    blocks = listing.selectExpr("uri", f"explode(sequence(0, size - 1, {block_bytes})) AS block_start")
-    spread = blocks.repartition(listing.sparkSession.sparkContext.defaultParallelism, "uri", "block_start")
-    return spread.mapInPandas(read_blocks, "uri string, block_start bigint, line_text string")
+                texts = [line.decode(errors="replace") for line in read_block(uri, start).splitlines()]
+                yield pd.DataFrame({"uri": uri, "block_start": start, "line_text": pd.Series(texts, dtype=object)})
+
+    starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(block_bytes))
+    return (
+        listing.select("uri", F.explode(starts).alias("block_start"))
+        .repartition(listing.sparkSession.sparkContext.defaultParallelism, "uri", "block_start")
+        .mapInPandas(read_blocks, "uri string, block_start bigint, line_text string")
+    )

@@ -1,14 +1,17 @@
-"""Folders on whatever file system Spark is configured for."""
+"""Folders on whatever file system Spark is configured for: local, HDFS or an object store."""
 
 import tempfile
 import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class ListedFile(NamedTuple):
+    """What a folder listing tells about a file."""
+
     uri: str
     name: str
     size: int
@@ -26,6 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="shelfcast-")
+    # MLlib cuts the lineage of boosting only if the context knows where to put checkpoints.
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -63,16 +67,18 @@ def is_hidden(name: str) -> bool:
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder unless it exists."""
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
 
 
 def touch(spark: SparkSession, file: str) -> None:
-    """Create an empty file, and its folder if need be."""
+    """Create a new, empty file, and its folder if need be."""
     file_system, path = _locate(spark, file)
     file_system.create(path, False).close()
 
 
-def _locate(spark: SparkSession, location: str):
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for a location. PySpark has no file API of its own."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -7,7 +7,6 @@ from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +14,7 @@ from shelfcast.columns import NUMBERS
 from shelfcast.execution import collect_bounded, run_together, small_frame
 from shelfcast.operators.categories import CategoryCodes
 from shelfcast.operators.encoding import Encoding, NumberInput
-from shelfcast.operators.ensembles import FOREST, NODE_TYPES, Ensemble
+from shelfcast.operators.ensembles import Ensemble, Node
 from shelfcast.operators.model import RegisteredModel, SalesModel
 from shelfcast.operators.segments import Segments
 from shelfcast.sources.tables import TABLE_SCHEMAS, read_table, table_path
@@ -25,18 +24,22 @@ MAX_ROWS = {"saved_numbers": len(NUMBERS), "saved_centres": 256, "saved_models":
 
 
 def load_categories(spark: SparkSession, folder: str) -> CategoryCodes:
+    """The category values that the model in a folder knows, with their slots."""
     return CategoryCodes(read_table(spark, folder, "saved_categories"))
 
 
 def load_numbers(spark: SparkSession, folder: str) -> dict[str, NumberInput]:
+    """How the model in a folder fills and scales each number."""
     return {row.pop("column_name"): NumberInput(**row) for row in _load(spark, folder, "saved_numbers").to_pylist()}
 
 
 def load_encoding(spark: SparkSession, folder: str) -> Encoding:
+    """All fitted transforms of the model in a folder."""
     return Encoding(*run_together(spark, lambda: load_categories(spark, folder), lambda: load_numbers(spark, folder)))
 
 
 def load_segments(spark: SparkSession, folder: str) -> Segments:
+    """The centres of the model in a folder, with the encoding that they belong to."""
     encoding, centres = run_together(
         spark, lambda: load_encoding(spark, folder), lambda: _load(spark, folder, "saved_centres")
     )
@@ -44,6 +47,7 @@ def load_segments(spark: SparkSession, folder: str) -> Segments:
 
 
 def load_registry(spark: SparkSession, folder: str) -> tuple[RegisteredModel, ...]:
+    """The registry of the model in a folder, each entry with its trees."""
     entries, nodes = run_together(
         spark, lambda: _load(spark, folder, "saved_models"), lambda: _load(spark, folder, "saved_trees").to_pandas()
     )
@@ -51,7 +55,7 @@ def load_registry(spark: SparkSession, folder: str) -> tuple[RegisteredModel, ..
         RegisteredModel(
             model_id=entry["model_id"],
             segment_id=entry["segment_id"],
-            ensemble=Ensemble(entry["family"], nodes.loc[nodes.model_id == entry["model_id"], list(NODE_TYPES)]),
+            ensemble=Ensemble(entry["family"], nodes.loc[nodes.model_id == entry["model_id"], list(Node._fields)]),
             deployed=entry["deployed"],
             forest_r2=entry["forest_r2"],
             boosted_r2=entry["boosted_r2"],
@@ -67,6 +71,7 @@ def load_model(spark: SparkSession, folder: str) -> SalesModel:
 
 
 def save_encoding(spark: SparkSession, encoding: Encoding, folder: str) -> None:
+    """Write the category slots, fill values and scaling to a new model folder."""
     categories = encoding.categories.table.withColumnRenamed("code", "slot")
     numbers = [(name, *number) for name, number in encoding.numbers.items()]
     run_together(
@@ -77,23 +82,20 @@ def save_encoding(spark: SparkSession, encoding: Encoding, folder: str) -> None:
 
 
 def save_centres(spark: SparkSession, segments: Segments, folder: str) -> None:
+    """Write the segments' centres to a new model folder."""
     _save(spark, [(key, centre.tolist()) for key, centre in segments.centres.items()], folder, "saved_centres")
 
 
 def save_registry(spark: SparkSession, registry: Sequence[RegisteredModel], folder: str) -> None:
     """Write the registry, and each model's trees in a folder named for its family and segment."""
-    entries = [
-        (
-            *(model.model_id, model.segment_id, model.family, model.deployed, model.forest_r2, model.boosted_r2),
-            f"saved_trees.parquet/family={model.family}/segment_id={model.segment_id}",
-        )
-        for model in registry
-    ]
-    nodes = pd.concat(
-        model.ensemble.nodes.assign(model_id=model.model_id, family=model.family, segment_id=model.segment_id)
-        for model in registry or [RegisteredModel(0, 0, Ensemble.of(FOREST))]
-    )
-    trees = spark.createDataFrame(pa.Table.from_pandas(nodes.astype({"family": "string"}), preserve_index=False))
+    entries, nodes = [], []
+    for model in registry:
+        identity = (model.model_id, model.segment_id, model.family)
+        location = f"saved_trees.parquet/family={model.family}/segment_id={model.segment_id}"
+        entries.append((*identity, model.deployed, model.forest_r2, model.boosted_r2, location))
+        for node in model.ensemble.nodes.itertuples(index=False):
+            nodes.append((model.model_id, *node, model.family, model.segment_id))
+    trees = small_frame(spark, nodes, f"{TABLE_SCHEMAS['saved_trees']}, family string, segment_id bigint")
     run_together(
         spark,
         lambda: _save(spark, entries, folder, "saved_models"),

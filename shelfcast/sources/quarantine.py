@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.times import date_time_label
@@ -16,22 +16,25 @@ _LINES = (
 )
 
 
-def with_archive(rejected: DataFrame, moment: str = "received_at") -> DataFrame:
+def with_archive(rejected: DataFrame, moment: Column) -> DataFrame:
     """Add the name and day of the archive for a moment, such as BadData_2024-03-04_091500."""
-    return rejected.selectExpr(
-        "*",
-        f"concat('{ARCHIVE_PREFIX}', {date_time_label(moment)}) AS archive_name",
-        f"CAST({moment} AS DATE) AS archive_day",
+    return rejected.withColumns(
+        {"archive_name": F.concat(F.lit(ARCHIVE_PREFIX), date_time_label(moment)), "archive_day": moment.cast("date")}
     )
 
 
 class Quarantine:
-    """Archives of rejected files. There is one folder per day, and archives are sorted by name within it."""
+    """Archives of rejected files.
+
+    A folder per archive would mean one for every second. There is one per day instead, and its files are sorted by
+    archive, so that a search by name skips the others.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = StoredTable(spark, path, _LINES, partition_by=["archive_day"])
 
     def read(self) -> DataFrame:
+        """The lines of all archives, each with its file's name and ``reason``."""
         return self.table.read().drop("archive_day")
 
     def archive(self, archive_name: str) -> DataFrame:
@@ -47,16 +50,14 @@ class Quarantine:
     def add(self, rejected: DataFrame, lines: DataFrame, batch_no: int | None = None) -> None:
         """Store judged files, named by ``with_archive``, with all their lines. Earlier archives stay."""
         rows = whole_files(rejected, lines).select(*self.table.columns)
-        # Rebalancing gives quiet days one file each, and splits a day that is too large for one task.
-        ordered = rows.hint("rebalance", "archive_day").sortWithinPartitions("archive_day", "archive_name", "file_id")
-        self.table.append(ordered, batch_no)
+        self.table.append(rows.sortWithinPartitions("archive_day", "archive_name", "file_id"), batch_no)
 
     def send_back(self, archive_name: str, new_folder: str) -> None:
         """Write an archive's files as text: one folder per file, whose parts in name order give its lines."""
         order = ["file_name", "file_id", "line_no"]
         (
             self.archive(archive_name)
-            .where("line_text IS NOT NULL")
+            .where(F.isnotnull("line_text"))
             .repartitionByRange(*order)
             .sortWithinPartitions(*order)
             .select("file_name", "file_id", "line_text")

@@ -1,10 +1,10 @@
 """Records and estimates as CSV files that read back exactly as they were written."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import IDENTIFIERS
-from shelfcast.schema import RECORD_SCHEMA, RecordSchema
+from shelfcast.schema import RECORD_SCHEMA, RecordColumn, RecordSchema
 from shelfcast.sources.versions import VersionedFolder
 
 # Spark's defaults escape quotes with a backslash and trim values on writing.
@@ -15,8 +15,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 # One task reads a whole file if its fields may hold line breaks, so files are kept to a moderate size.
-_ROWS_PER_FILE = 2_000_000
-_AS_EMPTY_FIELD = {"string": "nullif({}, '')", "double": "nanvl({}, NULL)", "int": "{}"}
+_ROWS_PER_FILE = 1_000_000
+# The headers under which recipients expect their estimates.
 _ESTIMATE_HEADERS = {
     "item_identifier": "Item_Identifier",
     "outlet_identifier": "Outlet_Identifier",
@@ -31,12 +31,11 @@ def read_records(
 
     Pass ``line_breaks=False`` if no field holds one; Spark can then split a large file among tasks.
     """
-    exports = VersionedFolder(spark, path).versions()
     ddl = ", ".join(f"{column.header} {column.type}" for column in schema.columns)
     reader = spark.read.schema(ddl).options(**_DIALECT, enforceSchema=False, multiLine=line_breaks)
-    if exports:
-        return reader.csv(exports[-1].path, lineSep="\n").toDF(*schema.names)
-    return reader.csv(path).toDF(*schema.names)
+    exports = VersionedFolder(spark, path).versions()
+    records = reader.csv(exports[-1].path, lineSep="\n") if exports else reader.csv(path)
+    return records.toDF(*schema.names)
 
 
 def read_labelled_records(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
@@ -51,9 +50,8 @@ def read_labelled_records(spark: SparkSession, path: str, line_breaks: bool = Tr
 
 def export_records(records: DataFrame, path: str, schema: RecordSchema = RECORD_SCHEMA) -> None:
     """Replace the export at ``path`` with the record columns; null, NaN and empty text become empty fields."""
-    fields = (f"{_AS_EMPTY_FIELD[column.type].format(column.name)} AS {column.header}" for column in schema.columns)
     with VersionedFolder(records.sparkSession, path).new_version() as version:
-        _write(records.selectExpr(*fields), version)
+        _write(records.select(*map(_as_field, schema.columns)), version)
 
 
 def write_estimates(estimates: DataFrame, new_folder: str) -> DataFrame:
@@ -67,5 +65,11 @@ def write_estimates(estimates: DataFrame, new_folder: str) -> DataFrame:
     return written.toDF(*ordered.columns).fillna("", IDENTIFIERS).select(*estimates.columns)
 
 
+def _as_field(column: RecordColumn) -> Column:
+    value = F.col(column.name)
+    has_value = value != "" if column.type == "string" else ~F.isnan(value)
+    return F.when(has_value, value).alias(column.header)
+
+
 def _write(rows: DataFrame, new_folder: str) -> None:
     rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(new_folder, lineSep="\n")

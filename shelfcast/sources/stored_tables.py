@@ -3,11 +3,15 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.execution import small_frame
 from shelfcast.sources.versions import Version, VersionedFolder
 
+# Sorts after the name of every stored version, which begins with its number.
+_NEWEST_VERSION = "pending"
+
 
 class StoredTable:
     """A table with a declared schema.
@@ -23,24 +27,31 @@ class StoredTable:
         self.columns = StructType.fromDDL(ddl).names
         self.partition_by = list(partition_by)
 
+    def exists(self) -> bool:
+        """Whether any write to the table has been completed."""
+        return bool(self.folder.versions())
+
     def read(self) -> DataFrame:
-        return self._scan(self.folder.live()).selectExpr(*self.columns)
+        """The table's present rows; none if it does not exist yet."""
+        return self._scan(self.folder.live()).select(*self.columns)
 
     def read_last_write(self) -> DataFrame:
         """Only the rows of the most recent write."""
-        return self._scan(self.folder.versions()[-1:]).selectExpr(*self.columns)
+        return self._scan(self.folder.versions()[-1:]).select(*self.columns)
 
     def replace(self, rows: DataFrame, batch_no: int | None = None) -> None:
+        """Make ``rows`` the table's whole content. Readers see the earlier content until the write is complete."""
         self._write(rows, batch_no, replaces=True)
 
     def append(self, rows: DataFrame, batch_no: int | None = None) -> None:
+        """Add all of ``rows``, or none if the write is stopped."""
         self._write(rows, batch_no, replaces=False)
 
     def _write(self, rows: DataFrame, batch_no: int | None, replaces: bool) -> None:
         if batch_no is not None and self.folder.holds(batch_no):
             return
         with self.folder.new_version(batch_no, replaces) as path:
-            rows.selectExpr(*self.columns).write.parquet(path, partitionBy=self.partition_by)
+            rows.select(*self.columns).write.parquet(path, partitionBy=self.partition_by)
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         """The rows of some versions, with a ``version`` column that sorts in the order of writing."""
@@ -66,9 +77,10 @@ class KeyedTable(StoredTable):
         self.max_parts = max_parts
 
     def read(self) -> DataFrame:
+        """The table's present rows, one per key."""
         live = self.folder.live()
         rows = self._scan(live)
-        return (self.merge(rows) if len(live) > 1 else rows).selectExpr(*self.columns)
+        return (self.merge(rows) if len(live) > 1 else rows).select(*self.columns)
 
     def upsert(self, changes: DataFrame, batch_no: int | None = None) -> None:
         """Merge in ``changes``, which hold at most one row per key."""
@@ -76,7 +88,7 @@ class KeyedTable(StoredTable):
         if len(live) < self.max_parts:
             self.append(changes, batch_no)
         else:
-            pending = changes.selectExpr(*self.columns, "'pending' AS version")
+            pending = changes.select(*self.columns, F.lit(_NEWEST_VERSION).alias("version"))
             self.replace(self.merge(self._scan(live).unionByName(pending)), batch_no)
 
 

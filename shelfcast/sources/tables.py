@@ -28,6 +28,7 @@ TABLE_SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies in a data folder."""
     return f"{data_dir}/{name}.parquet"
 
 

@@ -16,6 +16,8 @@ from shelfcast.sources.folders import list_names, touch
 
 
 class Version(NamedTuple):
+    """One completed write."""
+
     number: int
     replaces: bool
     path: str
@@ -48,12 +50,14 @@ class VersionedFolder:
         return [version for version in self.versions() if live and version < live[0]]
 
     def latest(self) -> Version:
+        """The most recent version; it is an error if there is none."""
         versions = self.versions()
         if not versions:
             raise FileNotFoundError(f"nothing has been completely written to {self.path}")
         return versions[-1]
 
     def holds(self, number: int) -> bool:
+        """Whether a version of this number has been committed."""
         return any(version.number == number for version in self.versions())
 
     @contextmanager

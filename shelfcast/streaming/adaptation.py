@@ -1,17 +1,15 @@
 """Streams that change the model as they go: moving its segments, and retraining it when the inputs drift."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import SCALED_NUMBERS, SLOT_OF
 from shelfcast.execution import run_together, small_frame
+from shelfcast.operators.drift import DriftLimits, Evidence
 from shelfcast.operators.editing import edit, labelled
-from shelfcast.operators.encoding import Encoding
 from shelfcast.operators.messages import decode
 from shelfcast.operators.segments import Segments
 from shelfcast.plans.training import train_model
@@ -33,6 +31,12 @@ class MovingSegments(TableJob):
     after every batch, and its last batch is the job's whole state.
     """
 
+    name = "centres"
+    ddl = (
+        "batch_no bigint, segment_id bigint, centre array<double>, weight double, row_count bigint, "
+        "step double, shift double"
+    )
+
     def __init__(
         self,
         spark: SparkSession,
@@ -45,16 +49,12 @@ class MovingSegments(TableJob):
         self.saved = saved
         self.memory = memory
         self.starting_weight = starting_weight
-        ddl = (
-            "batch_no bigint, segment_id bigint, centre array<double>, weight double, row_count bigint, "
-            "step double, shift double"
-        )
-        self.table = StoredTable(spark, f"{self.output_dir}/centres", ddl)
+        self.table = StoredTable(spark, self.path, self.ddl)
 
     def current(self) -> tuple[Segments, dict[int, float]]:
         """The segments as they are now, and the weight behind each centre."""
         rows = self.table.read_last_write().collect()
-        weights = dict.fromkeys(self.saved.centres, self.starting_weight) | {row.segment_id: row.weight for row in rows}
+        weights = dict.fromkeys(self.saved.ids, self.starting_weight) | {row.segment_id: row.weight for row in rows}
         return self.saved.moved_to({row.segment_id: np.array(row.centre) for row in rows}), weights
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
@@ -63,32 +63,18 @@ class MovingSegments(TableJob):
         if summaries:
             weights = {key: weight * self.memory for key, weight in weights.items()}
         moved, row_counts = {}, dict.fromkeys(weights, 0)
-        for key, (row_count, mean, _) in summaries.items():
-            row_counts[key] = row_count
-            weights[key] += row_count
-            moved[key] = before.centres[key] + (mean - before.centres[key]) * row_count / weights[key]
+        for key, summary in summaries.items():
+            row_counts[key] = summary.row_count
+            weights[key] += summary.row_count
+            moved[key] = before.centres[key] + (summary.mean - before.centres[key]) * summary.row_count / weights[key]
+
         after = before.moved_to(moved)
         steps, shifts = after.shifts_from(before), after.shifts_from(self.saved)
         rows = [
             (batch_no, key, centre.tolist(), weights[key], row_counts[key], steps[key], shifts[key])
             for key, centre in after.centres.items()
         ]
-        self.table.append(small_frame(self.spark, rows, self.table.ddl).coalesce(1), batch_no)
-
-
-@dataclass(frozen=True)
-class DriftLimits:
-    """When a model counts as outdated.
-
-    That takes ``min_records`` of evidence, and either more than ``unknown_share`` of records with a value that
-    the model does not know, or a number whose mean has moved by more than ``shift`` standard deviations. Each
-    batch multiplies the weight of the earlier evidence by ``memory``.
-    """
-
-    unknown_share: float = 0.02
-    shift: float = 0.25
-    min_records: int = 100
-    memory: float = 0.8
+        self.table.append(small_frame(self.spark, rows, self.ddl).coalesce(1), batch_no)
 
 
 class DriftCheck(NamedTuple):
@@ -112,38 +98,57 @@ class DriftRetraining(TableJob):
     has not changed since the last retraining, which would only give the same model again.
     """
 
+    name = "drift_checks"
+    ddl = (
+        "batch_no bigint, model_version bigint, record_count bigint, unknown_share double, drifted_input string, "
+        "shift double, action string, trained_on_rows bigint, evidence map<string, double>"
+    )
+
     def __init__(
         self,
         spark: SparkSession,
         models: ModelStore,
         read_history: Callable[[], DataFrame],
         output_dir: str | None = None,
-        limits: DriftLimits = DriftLimits(),
+        limits: DriftLimits | None = None,
     ) -> None:
         super().__init__(spark, output_dir)
         self.models = models
         self.read_history = read_history
-        self.limits = limits
+        self.limits = limits or DriftLimits()
         self.scoring = LiveModelScoring(spark, models, self.output_dir)
-        ddl = (
-            "batch_no bigint, model_version bigint, record_count bigint, unknown_share double, drifted_input string, "
-            "shift double, action string, trained_on_rows bigint, evidence map<string, double>"
-        )
-        self.table = StoredTable(spark, f"{self.output_dir}/drift_checks", ddl)
+        self.table = StoredTable(spark, self.path, self.ddl)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return self.scoring.transform(stream)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        previous = next((DriftCheck(*row) for row in self.table.read_last_write().collect()), None)
+        previous = self._last_check()
         # A stop may have come between logging a decision and carrying it out.
         self._carry_out(previous)
+
         version, model = self.models.in_service()
-        _, counts = run_together(
-            self.spark, lambda: self.scoring.store(batch, batch_no), lambda: _count_evidence(batch, model.encoding)
+        _, fresh = run_together(
+            self.spark, lambda: self.scoring.store(batch, batch_no), lambda: Evidence.gather(edit(batch), model.encoding)
         )
-        check = self._check(batch_no, version, model.encoding, counts, previous)
-        self.table.append(small_frame(self.spark, [check], self.table.ddl).coalesce(1), batch_no)
+        evidence = fresh
+        if previous and previous.model_version == version:
+            evidence = fresh.following(Evidence(previous.evidence), self.limits.memory)
+        drift = evidence.weigh(model.encoding, self.limits)
+        action, trained_on_rows = self._decide(drift.exceeds_limits, previous.trained_on_rows if previous else 0)
+
+        check = DriftCheck(
+            batch_no=batch_no,
+            model_version=version,
+            record_count=int(fresh.records),
+            unknown_share=drift.unknown_share,
+            drifted_input=drift.drifted_input,
+            shift=drift.shift,
+            action=action,
+            trained_on_rows=trained_on_rows,
+            evidence=evidence.sums,
+        )
+        self.table.append(small_frame(self.spark, [check], self.ddl).coalesce(1), batch_no)
         self._carry_out(check)
 
     def result(self) -> DataFrame:
@@ -155,31 +160,18 @@ class DriftRetraining(TableJob):
         )
         return self.table.read().drop("evidence").join(written, "batch_no", "left").fillna({"scored_count": 0})
 
-    def _check(
-        self, batch_no: int, version: int, encoding: Encoding, counts: dict[str, float], previous: DriftCheck | None
-    ) -> DriftCheck:
-        earlier = previous.evidence if previous and previous.model_version == version else {}
-        evidence = {name: count + self.limits.memory * earlier.get(name, 0.0) for name, count in counts.items()}
-        unknown_share = evidence["unknown"] / (evidence["records"] or 1)
-        shifts = {
-            name: (evidence[f"{name}_sum"] / evidence[f"{name}_count"] - saved.mean_value) / saved.std_value
-            for name, saved in encoding.numbers.items()
-            if saved.is_scaled and evidence.get(f"{name}_count", 0) >= self.limits.min_records
-        }
-        drifted = max(shifts, key=lambda name: abs(shifts[name]), default=None)
-        too_many_unknown = evidence["records"] >= self.limits.min_records and unknown_share > self.limits.unknown_share
-
-        action, trained_on_rows = "keep", previous.trained_on_rows if previous else 0
-        if too_many_unknown or abs(shifts.get(drifted, 0)) > self.limits.shift:
-            history_rows = labelled(self.read_history()).count()
-            if history_rows in (0, trained_on_rows):
-                action = "await_history"
-            else:
-                action, trained_on_rows = "retrain", history_rows
-        record_count = int(counts["records"])
-        return DriftCheck(
-            batch_no, version, record_count, unknown_share, drifted, shifts.get(drifted), action, trained_on_rows, evidence
-        )
+    def _last_check(self) -> DriftCheck | None:
+        row = self.table.read_last_write().first()
+        return DriftCheck(*row) if row else None
+
+    def _decide(self, is_outdated: bool, trained_on_rows: int) -> tuple[str, int]:
+        """The action, and how many labelled rows the newest retraining will then have seen."""
+        if not is_outdated:
+            return "keep", trained_on_rows
+        history_rows = labelled(self.read_history()).count()
+        if history_rows in (0, trained_on_rows):
+            return "await_history", trained_on_rows
+        return "retrain", history_rows
 
     def _carry_out(self, check: DriftCheck | None) -> None:
         if check and check.action == "retrain" and self.models.folder.latest().number == check.model_version:
@@ -205,14 +197,3 @@ def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     models.publish(load_model(spark, data_dir))
     job = DriftRetraining(spark, models, lambda: read_table(spark, data_dir, "sales_history"))
     return replay(job, read_table(spark, data_dir, "topic_messages"), REPLAY_BATCHES)
-
-
-def _count_evidence(records: DataFrame, encoding: Encoding) -> dict[str, float]:
-    """A batch's sums. A category that is missing altogether is no evidence, since no retraining would help it."""
-    unknown = " OR ".join(f"({name} IS NOT NULL AND {slot} IS NULL)" for name, slot in SLOT_OF.items())
-    sums = encoding.categories.attach(edit(records)).selectExpr(
-        "count(*) AS records",
-        f"count_if({unknown}) AS unknown",
-        *(f"{total}({name}) AS {name}_{total}" for name in SCALED_NUMBERS for total in ("count", "sum")),
-    )
-    return {name: float(value or 0) for name, value in sums.first().asDict().items()}

@@ -4,46 +4,64 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.execution import run_together
+from shelfcast.operators.validation import judge_files
 from shelfcast.plans.intake import IntakeRun, staging_table
-from shelfcast.sources.deliveries import Delivery
 from shelfcast.sources.quarantine import Quarantine
 from shelfcast.sources.stored_tables import StoredTable
 from shelfcast.sources.tables import read_table, stream_table
-from shelfcast.streaming.jobs import TableJob
+from shelfcast.streaming.jobs import StreamJob
 
 
-class ArrivingFiles(TableJob):
+class ArrivingFiles(StreamJob):
     """Adds good files to the staging table and bad ones to the quarantine, each exactly once.
 
-    ``read_lines`` is called for every batch, because the table of lines grows while the stream runs.
+    The verdicts, the staging table and the quarantine each take a batch only once, so a batch that was stopped
+    half-way just completes the missing writes. ``read_lines`` is called for every batch, because the table of lines
+    grows while the stream runs.
     """
 
+    name = "verdicts"
+    ddl = (
+        "file_id bigint, file_name string, status string, reason string, "
+        "shards array<int>, header_no bigint, column_count int, positions array<int>"
+    )
+
     def __init__(self, spark: SparkSession, read_lines: Callable[[], DataFrame], output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
         self.read_lines = read_lines
-        self.table = StoredTable(spark, f"{self.output_dir}/verdicts", "file_id bigint, status string, reason string")
+        self.verdicts = StoredTable(spark, self.path, self.ddl)
         self.staging = staging_table(spark, self.output_dir)
         self.quarantine = Quarantine(spark, f"{self.output_dir}/quarantine")
 
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        # The range of ids reaches the scan, which can then pass over the lines of earlier batches.
-        lowest, highest = batch.agg(F.min("file_id"), F.max("file_id")).first()
-        run = IntakeRun(Delivery(batch, self.read_lines().where(F.col("file_id").between(lowest, highest))))
-        run_together(
-            self.spark,
-            lambda: self.staging.append(run.records(), batch_no),
-            lambda: self.quarantine.add(run.rejected(), run.lines, batch_no),
-        )
-        self.table.append(run.verdicts, batch_no)
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.foreachBatch(self._load)
 
     def result(self) -> DataFrame:
         """Every file's verdict, with the rows that the staging table and the quarantine really hold for it."""
         staged = self.staging.read().groupBy("file_id").agg(F.count("*").alias("staged_count"))
         held = self.quarantine.read().groupBy("file_id").agg(F.count("line_text").alias("quarantined_count"))
-        counted = self.table.read().join(staged, "file_id", "left").join(held, "file_id", "left")
-        return counted.fillna(0, ["staged_count", "quarantined_count"])
+        return (
+            self.verdicts.read()
+            .select("file_id", "status", "reason")
+            .join(staged, "file_id", "left")
+            .join(held, "file_id", "left")
+            .fillna(0, ["staged_count", "quarantined_count"])
+        )
+
+    def _load(self, files: DataFrame, batch_no: int) -> None:
+        # The range of ids reaches the scan, which can then pass over the lines of earlier batches.
+        lowest, highest = files.agg(F.min("file_id"), F.max("file_id")).first()
+        lines = self.read_lines().where(F.col("file_id").between(lowest, highest))
+        self.verdicts.append(judge_files(files, lines), batch_no)
+        run = IntakeRun(self.verdicts.read_last_write(), lines)
+        run_together(
+            self.spark,
+            lambda: self.staging.append(run.records(), batch_no),
+            lambda: self.quarantine.add(run.rejected(), lines, batch_no),
+        )
 
 
 def stream_arriving_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """What all streaming jobs share: starting, resuming, and writing each batch exactly once."""
 
+import math
 from abc import ABC, abstractmethod
 from itertools import pairwise
 
@@ -7,22 +8,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shelfcast.functions.times import EPOCH, whole_units_between
+from shelfcast.functions.times import epoch_seconds
 from shelfcast.sources.folders import work_folder
 from shelfcast.sources.stored_tables import StoredTable
 from shelfcast.streaming.topics import FolderTopic
 
 
 class StreamJob(ABC):
-    """A stream whose checkpoint and tables lie in ``output_dir``; without one it gets a new work folder."""
+    """A stream whose checkpoint and tables lie in ``output_dir``; without one it gets a new work folder.
+
+    ``name`` is that of its output and its checkpoint, so different jobs can share a folder. ``ddl`` is the schema
+    of the output.
+    """
+
+    name: str
+    ddl: str
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         self.spark = spark
         self.output_dir = output_dir or work_folder(spark, "stream")
+        self.path = f"{self.output_dir}/{self.name}"
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """What to compute from the stream."""
+        return stream
 
     @abstractmethod
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """What to compute from the stream and where to put it."""
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """Where to put it."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -31,7 +44,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` interval, such as '1 minute', or else stop after what is available now."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self.writer(stream).trigger(**trigger).start(checkpointLocation=f"{self.output_dir}/checkpoint")
+        writer = self.sink(self.transform(stream).writeStream).trigger(**trigger)
+        return writer.start(checkpointLocation=f"{self.output_dir}/checkpoints/{self.name}")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last stop, and return the output."""
@@ -42,35 +56,25 @@ class StreamJob(ABC):
 class AppendingJob(StreamJob):
     """A row-by-row job. Spark's Parquet sink keeps a log of its files, so no batch is lost or doubled."""
 
-    name: str
-    ddl: str
-
-    @abstractmethod
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """The rows to append."""
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.transform(stream).writeStream.format("parquet").option("path", f"{self.output_dir}/{self.name}")
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.format("parquet").option("path", self.path)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self.ddl).parquet(f"{self.output_dir}/{self.name}")
+        return self.spark.read.schema(self.ddl).parquet(self.path)
 
 
 class TableJob(StreamJob):
-    """A job that commits each batch to ``table`` under the batch's number."""
+    """A job that commits each batch to ``table`` under the batch's number, and skips a batch that is there already."""
 
     table: StoredTable
     output_mode = "append"
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream
-
     @abstractmethod
     def store(self, batch: DataFrame, batch_no: int) -> None:
         """Write one batch, ending with the commit to ``table``."""
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._store_once)
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.outputMode(self.output_mode).foreachBatch(self._store_once)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -88,10 +92,10 @@ def replay(job: StreamJob, messages: DataFrame, batches: int) -> DataFrame:
 
     Jobs that adapt from batch to batch would learn nothing from a backlog that reached them all at once.
     """
-    timed = messages.withColumn("second", F.expr(whole_units_between(EPOCH, "sent_at", "SECOND")))
-    cuts = timed.approxQuantile("second", [cut / batches for cut in range(1, batches)], 0.001)
+    timed = messages.withColumn("second", epoch_seconds(F.col("sent_at")))
+    cuts = timed.approxQuantile("second", [cut / batches for cut in range(1, batches)], relativeError=0.001)
     topic = FolderTopic(work_folder(job.spark, "replay"))
-    for after, until in pairwise([float("-inf"), *sorted(set(cuts)), float("inf")]):
+    for after, until in pairwise([-math.inf, *sorted(set(cuts)), math.inf]):
         topic.append(timed.where((F.col("second") > after) & (F.col("second") <= until)))
         job.start(topic.stream(job.spark)).awaitTermination()
     return job.result()

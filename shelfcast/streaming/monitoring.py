@@ -8,18 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import SLOT_OF
-from shelfcast.functions.literals import double
+from shelfcast.functions.generators import stacked
+from shelfcast.functions.literals import look_up
 from shelfcast.functions.values import all_present
 from shelfcast.operators.categories import CategoryCodes
 from shelfcast.operators.editing import edit
 from shelfcast.operators.encoding import NumberInput
-from shelfcast.operators.messages import IS_EMPTY, IS_HEADER, decode, with_record_columns
+from shelfcast.operators.messages import decode, is_empty, is_header, with_record_columns
 from shelfcast.operators.ranking import last_per_key
 from shelfcast.sources.models import load_categories, load_numbers
 from shelfcast.sources.stored_tables import KeyedTable, StoredTable
 from shelfcast.sources.tables import stream_table
 from shelfcast.streaming.jobs import TableJob
 
+OUTCOMES = ("empty", "header", "scorable", "skipped")
 DRIFT_WINDOW_DAYS = 7
 
 
@@ -27,16 +29,12 @@ class _CategoryWatch(TableJob):
     """A running aggregation that depends on the known categories. Each batch upserts the rows that it changed."""
 
     output_mode = "update"
-    name: str
-    ddl: str
     keys: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, categories: CategoryCodes, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
         self.categories = categories
-        self.table = KeyedTable(
-            spark, f"{self.output_dir}/{self.name}", self.ddl, lambda rows: last_per_key(rows, self.keys, ["version"])
-        )
+        self.table = KeyedTable(spark, self.path, self.ddl, lambda rows: last_per_key(rows, self.keys, ["version"]))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self.table.upsert(batch, batch_no)
@@ -47,21 +45,22 @@ class HourlyOutcomes(_CategoryWatch):
 
     name = "hourly_outcomes"
     keys = ("hour_start",)
-    outcomes = ("empty", "header", "scorable", "skipped")
-    ddl = "hour_start timestamp_ntz, message_count bigint, " + ", ".join(f"{name}_count bigint" for name in outcomes)
+    ddl = "hour_start timestamp_ntz, message_count bigint, " + ", ".join(f"{name}_count bigint" for name in OUTCOMES)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         outcome = (
-            f"CASE WHEN {IS_EMPTY} THEN 'empty' WHEN {IS_HEADER} THEN 'header' "
-            f"WHEN {all_present(SLOT_OF.values())} THEN 'scorable' ELSE 'skipped' END"
+            F.when(is_empty(), "empty")
+            .when(is_header(), "header")
+            .when(all_present(SLOT_OF.values()), "scorable")
+            .otherwise("skipped")
         )
         return (
             self.categories.attach(edit(with_record_columns(stream)))
-            .selectExpr("sent_at", f"{outcome} AS outcome")
+            .select("sent_at", outcome.alias("outcome"))
             .groupBy(F.window("sent_at", "1 hour").start.alias("hour_start"))
             .agg(
                 F.count("*").alias("message_count"),
-                *(F.expr(f"count_if(outcome = '{name}')").alias(f"{name}_count") for name in self.outcomes),
+                *(F.count_if(F.col("outcome") == name).alias(f"{name}_count") for name in OUTCOMES),
             )
         )
 
@@ -79,7 +78,7 @@ class UnknownCategories(_CategoryWatch):
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
             self.categories.failures(edit(decode(stream)))
-            .where("reason = 'unknown'")
+            .where(F.col("reason") == "unknown")
             .groupBy(*self.keys)
             .agg(
                 F.count("*").alias("message_count"),
@@ -95,16 +94,17 @@ class InputDrift(TableJob):
     The state holds one row of sums per day. Weeks are added up from days, so a message is counted only once.
     """
 
+    name = "input_drift"
     output_mode = "complete"
+    ddl = (
+        "window_start date, column_name string, present_count bigint, missing_count bigint, "
+        "window_mean double, shift double"
+    )
 
     def __init__(self, spark: SparkSession, numbers: dict[str, NumberInput], output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
         self.numbers = numbers
-        ddl = (
-            "window_start date, column_name string, present_count bigint, missing_count bigint, "
-            "window_mean double, shift double"
-        )
-        self.table = StoredTable(spark, f"{self.output_dir}/input_drift", ddl)
+        self.table = StoredTable(spark, self.path, self.ddl)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
@@ -113,25 +113,29 @@ class InputDrift(TableJob):
             .agg(
                 F.count("*").alias("record_count"),
                 *(F.count(name).alias(f"{name}_count") for name in self.numbers),
-                *(F.sum(name).alias(f"{name}_sum") for name in self.numbers),
+                *(F.sum(F.col(name).cast("double")).alias(f"{name}_sum") for name in self.numbers),
             )
         )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        cells = ", ".join(
-            f"'{name}', {name}_count, double({name}_sum), {double(saved.mean_value)}, {double(saved.std_value)}"
-            for name, saved in self.numbers.items()
+        sums = ((F.lit(name), f"{name}_count", f"{name}_sum") for name in self.numbers)
+        window_starts = F.sequence(F.date_sub("day", DRIFT_WINDOW_DAYS - 1), "day")
+        saved = look_up(
+            "column_name",
+            {name: number._asdict() for name, number in self.numbers.items()},
+            "string",
+            "struct<mean_value: double, std_value: double>",
         )
         weeks = (
-            batch.selectExpr("*", f"stack({len(self.numbers)}, {cells}) AS (column_name, present, total, mean, std)")
-            .selectExpr("*", f"explode(sequence(day - {DRIFT_WINDOW_DAYS - 1}, day)) AS window_start")
-            .groupBy("window_start", "column_name", "mean", "std")
+            batch.select("day", "record_count", stacked(sums, "column_name", "present", "total"))
+            .withColumn("window_start", F.explode(window_starts))
+            .groupBy("window_start", "column_name")
             .agg(
                 F.sum("present").alias("present_count"),
-                F.expr("sum(record_count - present)").alias("missing_count"),
-                F.expr("try_divide(sum(total), sum(present))").alias("window_mean"),
+                (F.sum("record_count") - F.sum("present")).alias("missing_count"),
+                F.try_divide(F.sum("total"), F.sum("present")).alias("window_mean"),
             )
-            .withColumn("shift", F.expr("try_divide(window_mean - mean, std)"))
+            .withColumn("shift", F.try_divide(F.col("window_mean") - saved["mean_value"], saved["std_value"]))
         )
         self.table.replace(weeks, batch_no)
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from shelfcast.columns import ESTIMATE, SLOT_OF
 from shelfcast.execution import run_together
 from shelfcast.functions.values import all_present
-from shelfcast.operators.categories import CategoryCodes
+from shelfcast.operators.categories import CategoryCodes, why_not_coded
 from shelfcast.operators.editing import edit
-from shelfcast.operators.messages import IS_EMPTY, IS_HEADER, decode, to_messages, with_record_columns
+from shelfcast.operators.messages import decode, is_empty, is_header, to_messages, with_record_columns
 from shelfcast.operators.model import SalesModel
 from shelfcast.operators.segments import per_segment
 from shelfcast.sources.folders import work_folder
@@ -18,17 +18,15 @@ from shelfcast.sources.tables import read_table, stream_table
 from shelfcast.streaming.jobs import AppendingJob, TableJob
 from shelfcast.streaming.topics import FolderTopic, Topic
 
-_ESTIMATES = (
-    "msg_partition int, msg_offset bigint, item_identifier string, outlet_identifier string, "
-    "segment_id bigint, predicted_sales double"
-)
-
 
 class MessageScoring(AppendingJob):
     """Appends an estimate for every record on the topic, by one model."""
 
     name = "estimates"
-    ddl = _ESTIMATES
+    ddl = (
+        "msg_partition int, msg_offset bigint, item_identifier string, outlet_identifier string, "
+        "segment_id bigint, predicted_sales double"
+    )
 
     def __init__(self, spark: SparkSession, model: SalesModel, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
@@ -41,11 +39,13 @@ class MessageScoring(AppendingJob):
 class LiveModelScoring(TableJob):
     """Scores each batch with the model that is in service when it begins, and records which one that was."""
 
+    name = "live_estimates"
+    ddl = f"{MessageScoring.ddl}, batch_no bigint, model_version bigint, model_id bigint"
+
     def __init__(self, spark: SparkSession, models: ModelStore, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
         self.models = models
-        ddl = f"{_ESTIMATES}, batch_no bigint, model_version bigint, model_id bigint"
-        self.table = StoredTable(spark, f"{self.output_dir}/estimates", ddl)
+        self.table = StoredTable(spark, self.path, self.ddl)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return decode(stream).drop("msg_value", "item_type")
@@ -71,19 +71,17 @@ class DeadLetters(AppendingJob):
         self.categories = categories
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        columns = " ".join(f"WHEN {slot} IS NULL THEN '{name}'" for name, slot in SLOT_OF.items())
-        reasons = " ".join(
-            f"WHEN {name} IS NULL THEN 'missing' WHEN {slot} IS NULL THEN 'unknown'" for name, slot in SLOT_OF.items()
-        )
+        first_column = F.coalesce(*(F.when(F.isnull(slot), name) for name, slot in SLOT_OF.items()))
+        first_reason = F.coalesce(*(F.when(F.isnull(slot), why_not_coded(name)) for name, slot in SLOT_OF.items()))
         return (
             self.categories.attach(edit(with_record_columns(stream)))
-            .where(f"NOT ({IS_HEADER} OR {all_present(SLOT_OF.values())})")
-            .selectExpr(
+            .where(~is_header() & ~all_present(SLOT_OF.values()))
+            .select(
                 "msg_partition",
                 "msg_offset",
-                f"CASE WHEN {IS_EMPTY} THEN 'empty' {reasons} END AS reason",
-                f"CASE WHEN {IS_EMPTY} THEN NULL {columns} END AS column_name",
-                "CAST(msg_value AS STRING) AS message",
+                F.when(is_empty(), "empty").otherwise(first_reason).alias("reason"),
+                F.when(~is_empty(), first_column).alias("column_name"),
+                F.col("msg_value").cast("string").alias("message"),
             )
         )
 
@@ -92,7 +90,7 @@ def publish_lines(lines: DataFrame, topic: Topic) -> DataFrame:
     """Send every line to the topic without its outer white space, unchecked, and return what was sent."""
     messages = to_messages(lines)
     topic.publish(messages)
-    return messages.selectExpr("file_id", "line_no", "message", "bigint(length(msg_value)) AS byte_count")
+    return messages.select("file_id", "line_no", "message", F.length("msg_value").cast("bigint").alias("byte_count"))
 
 
 def publish_file_lines(spark: SparkSession, data_dir: str, topic: Topic | None = None) -> DataFrame:
@@ -110,7 +108,9 @@ def publish_and_score_files(spark: SparkSession, data_dir: str, output_dir: str
     """Publish the delivered lines, then consume and score everything on the topic that has not been scored yet."""
     output_dir = output_dir or work_folder(spark, "route")
     topic = FolderTopic(f"{output_dir}/topic")
-    _, model = run_together(spark, lambda: publish_file_lines(spark, data_dir, topic), lambda: load_model(spark, data_dir))
+    _, model = run_together(
+        spark, lambda: publish_file_lines(spark, data_dir, topic), lambda: load_model(spark, data_dir)
+    )
     return MessageScoring(spark, model, output_dir).catch_up(topic.stream(spark)).select(*ESTIMATE)
 
 

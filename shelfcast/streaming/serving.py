@@ -19,14 +19,16 @@ class LatestEstimates(TableJob):
     The stored table is the only state, so the executors hold nothing that grows with the number of pairs.
     """
 
+    name = "latest_estimates"
+    ddl = (
+        "item_identifier string, outlet_identifier string, sent_at timestamp_ntz, msg_partition int, "
+        "msg_offset bigint, segment_id bigint, predicted_sales double"
+    )
+
     def __init__(self, spark: SparkSession, model: SalesModel, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
         self.model = model
-        ddl = (
-            "item_identifier string, outlet_identifier string, sent_at timestamp_ntz, msg_partition int, "
-            "msg_offset bigint, segment_id bigint, predicted_sales double"
-        )
-        self.table = KeyedTable(spark, f"{self.output_dir}/latest_estimates", ddl, self._newest)
+        self.table = KeyedTable(spark, self.path, self.ddl, self._newest)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return self.model.score(decode(stream)).select(*self.table.columns)
@@ -42,30 +44,33 @@ class LatestEstimates(TableJob):
 class OutletDailyTotals(TableJob):
     """Totals the estimates per day and outlet. Messages with equal time and bytes are retries of one record.
 
-    A retry may come any time later, so the state remembers every record by its time and digest. It does so in an
-    aggregation, not with ``dropDuplicates``, because an aggregation combines copies before the shuffle and a storm
-    of retries then cannot swamp one task. The same aggregation counts all messages of a day and outlet, in a row
-    without ``record``.
+    A retry may come any time later, so the state remembers every record by its time and digest; give the session
+    the RocksDB state store, as ``session.build_session`` does. The state is that of an aggregation and not of
+    ``dropDuplicates``, because an aggregation combines copies before the shuffle, and a storm of retries then cannot
+    swamp one task. The same aggregation counts all messages of a day and outlet, in a row without ``record``.
     """
 
+    name = "daily_totals"
     output_mode = "update"
     keys = ("sent_day", "outlet_identifier")
+    ddl = "sent_day date, outlet_identifier string, record_count bigint, message_count bigint, predicted_total double"
 
     def __init__(self, spark: SparkSession, model: SalesModel, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
         self.model = model
-        ddl = "sent_day date, outlet_identifier string, record_count bigint, message_count bigint, predicted_total double"
-        self.table = KeyedTable(spark, f"{self.output_dir}/daily_totals", ddl, self._add_up)
+        self.table = KeyedTable(spark, self.path, self.ddl, self._add_up)
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        record = F.struct("sent_at", F.unhex(F.sha2("msg_value", 256)).alias("digest"))
         return (
             self.model.score(decode(stream))
-            .selectExpr(
-                "CAST(sent_at AS DATE) AS sent_day",
+            .select(
+                F.col("sent_at").cast("date").alias("sent_day"),
                 "outlet_identifier",
                 "predicted_sales",
-                "current_timestamp() AS batch_time",
-                "explode(array(struct(sent_at, unhex(sha2(msg_value, 256)) AS digest), NULL)) AS record",
+                # In a stream this is the batch's start, which the checkpoint keeps for a replay.
+                F.current_timestamp().alias("batch_time"),
+                F.explode(F.array(record, F.lit(None))).alias("record"),
             )
             .groupBy(*self.keys, "record")
             .agg(
@@ -76,17 +81,18 @@ class OutletDailyTotals(TableJob):
         )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        changes = batch.where("record IS NULL OR is_new").selectExpr(
+        is_new_record = F.isnotnull("record") & F.col("is_new")
+        changes = batch.select(
             *self.keys,
-            "bigint(record IS NOT NULL) AS record_count",
-            "message_count",
-            "IF(record IS NULL, NULL, predicted_sales) AS predicted_total",
+            is_new_record.cast("bigint").alias("record_count"),
+            F.when(F.isnull("record"), F.col("message_count")).alias("message_count"),
+            F.when(is_new_record, F.col("predicted_sales")).alias("predicted_total"),
         )
         self.table.upsert(self._add_up(changes), batch_no)
 
     def result(self) -> DataFrame:
-        retry_count = "message_count - record_count AS retry_count"
-        return self.table.read().selectExpr(*self.keys, "record_count", retry_count, "predicted_total")
+        retry_count = F.col("message_count") - F.col("record_count")
+        return self.table.read().select(*self.keys, "record_count", retry_count.alias("retry_count"), "predicted_total")
 
     def _add_up(self, rows: DataFrame) -> DataFrame:
         """Records and their estimates come as increments, whereas the count of messages is a running one."""

@@ -25,10 +25,11 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame) -> None:
         """Send each row's ``msg_value`` without a key. A retried task sends its messages again."""
-        writer = messages.selectExpr("msg_value AS value").write.format("kafka")
+        writer = messages.select(F.col("msg_value").alias("value")).write.format("kafka")
         writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        """The topic's messages as a stream."""
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
         if self.max_messages_per_batch:
             options["maxOffsetsPerTrigger"] = self.max_messages_per_batch
@@ -47,24 +48,24 @@ class FolderTopic:
         spark = messages.sparkSession
         first_offset = 0
         if list_names(spark, self.path):
-            first_offset = self.read(spark).agg(F.expr("coalesce(max(msg_offset) + 1, 0)")).first()[0]
-        self.append(
-            messages.selectExpr(
-                "spark_partition_id() AS msg_partition",
-                f"{first_offset} + monotonically_increasing_id() AS msg_offset",
-                f"{utc_clock('current_timestamp()')} AS sent_at",
-                "msg_value",
-            )
-        )
+            (first_offset,) = self.read(spark).agg(F.zeroifnull(F.max("msg_offset") + 1)).first()
+        placement = {
+            "msg_partition": F.spark_partition_id(),
+            "msg_offset": F.monotonically_increasing_id() + first_offset,
+            "sent_at": utc_clock(F.current_timestamp()),
+        }
+        self.append(messages.withColumns(placement))
 
     def append(self, messages: DataFrame) -> None:
         """Add messages that already have their partition, offset and time."""
         messages.select("msg_partition", "msg_offset", "sent_at", "msg_value").write.parquet(self.path, mode="append")
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The messages that are on the topic now, as a table."""
         return spark.read.schema(_MESSAGES).parquet(self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        """The topic's messages as a stream; a consumer may start before anything has been published."""
         make_folder(spark, self.path)
         reader = spark.readStream.schema(_MESSAGES)
         if self.max_files_per_batch:
@@ -86,9 +87,10 @@ def open_topic(address: str) -> Topic:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    return records.selectExpr(
-        "partition AS msg_partition",
-        "offset AS msg_offset",
-        f"{utc_clock('timestamp')} AS sent_at",
-        "value AS msg_value",
+    """The columns of Spark's Kafka source as those of a message."""
+    return records.select(
+        F.col("partition").alias("msg_partition"),
+        F.col("offset").alias("msg_offset"),
+        utc_clock("timestamp").alias("sent_at"),
+        F.col("value").alias("msg_value"),
     )

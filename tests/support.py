@@ -24,7 +24,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             if path.exists():
                 files = str(path / "**" / "*.parquet" if path.is_dir() else path)
                 database.read_parquet(files, hive_partitioning=False).create_view(name)
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def sql_frame(sql: str, data_dir: str) -> pd.DataFrame:
