@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.csv_text import content_of, is_missing, split_fields
-from shelfcast.functions.generators import evaluated_once
+from shelfcast.functions.generators import evaluated_once, stacked
 from shelfcast.functions.literals import array_of
 from shelfcast.functions.values import any_of, parse_as
-from shelfcast.schema import RECORD_SCHEMA, RecordSchema
+from shelfcast.schema import RECORD_SCHEMA, RecordColumn, RecordSchema
 
 # What has to be known about a file in order to read its lines.
 LAYOUT = ("file_id", "shards", "header_no", "column_count", "positions")
@@ -70,7 +70,7 @@ def read_by_header(texts: DataFrame, schema: RecordSchema = RECORD_SCHEMA) -> Da
     the line from being loaded: 'extra_fields', 'bad_number' or null.
     """
     fields = F.transform(split_fields(F.col("text")), lambda field: F.when(~is_missing(field), field))
-    field_of = {name: F.get("fields", F.get("positions", place)) for place, name in enumerate(schema.names)}
+    field_of = {column.name: _field_of(column, schema) for column in schema.columns}
     has_extra_fields = F.array_size("fields") > F.col("column_count")
     has_bad_number = any_of(
         F.isnotnull(field_of[column.name]) & F.isnull(column.name) for column in schema.number_columns
@@ -87,10 +87,24 @@ def parse_records(lines: DataFrame, layouts: DataFrame, schema: RecordSchema = R
 
     ``layouts`` has the ``LAYOUT`` columns of the files to read; any other column of it is passed on to the records.
     """
-    passed_on = [name for name in layouts.columns if name not in LAYOUT]
-    is_data_line = (F.col("line_no") > F.col("header_no")) & F.isnotnull("text")
-    data_lines = join_files(with_text(lines), layouts).where(is_data_line)
-    return read_by_header(data_lines, schema).select("file_id", "line_no", *passed_on, *schema.names, "fault")
+    return read_by_header(_data_lines(lines, layouts), schema).select(*_line_keys(layouts), *schema.names, "fault")
+
+
+def find_faults(lines: DataFrame, layouts: DataFrame, schema: RecordSchema = RECORD_SCHEMA) -> DataFrame:
+    """One row for each fault of a data line: the ``fault``, the header's ``column_name`` and the ``field`` as sent.
+
+    A line with too many fields has no single column to blame, so it is given whole and its numbers are not checked.
+    """
+    fault, no_column = F.col("fault"), F.lit(None).cast("string")
+    suspects = [(no_column, F.when(fault == "extra_fields", F.col("text")))]
+    for column in schema.number_columns:
+        is_unreadable = (fault == "bad_number") & F.isnull(column.name)
+        suspects.append((F.lit(column.header), F.when(is_unreadable, _field_of(column, schema))))
+    return (
+        read_by_header(_data_lines(lines, layouts), schema)
+        .select(*_line_keys(layouts), "fault", stacked(suspects, "column_name", "field"))
+        .where(F.isnotnull("field"))
+    )
 
 
 def compare_headers(files: DataFrame, lines: DataFrame, schema: RecordSchema = RECORD_SCHEMA) -> DataFrame:
@@ -137,3 +151,15 @@ def count_filled(lines: DataFrame) -> DataFrame:
         )
         .withColumn("all_missing", F.col("filled_count") == 0)
     )
+
+
+def _data_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    return join_files(with_text(lines), layouts).where((F.col("line_no") > F.col("header_no")) & F.isnotnull("text"))
+
+
+def _line_keys(layouts: DataFrame) -> list[str]:
+    return ["file_id", "line_no", *(name for name in layouts.columns if name not in LAYOUT)]
+
+
+def _field_of(column: RecordColumn, schema: RecordSchema) -> Column:
+    return F.get("fields", F.get("positions", schema.columns.index(column)))

@@ -111,6 +111,13 @@ def count_filled_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_content.count_filled(read_table(spark, data_dir, "upload_lines"))
 
 
+def locate_file_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the senders of unloadable files every line and field that they have to correct."""
+    run = IntakeRun.judge(read_delivery_tables(spark, data_dir))
+    unloadable = run.verdicts.where(F.col("reason") == "unloadable")
+    return file_content.find_faults(run.lines, unloadable.select(*file_content.LAYOUT, "file_name"))
+
+
 def replace_staging_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the rows of the earlier load with those of the good files, and return the staging table.
 

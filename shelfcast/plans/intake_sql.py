@@ -46,6 +46,22 @@ PARSED_LINES = f"{JUDGED_FILES} FROM parsed"
 
 FILLED_COLUMN_COUNTS = f"{JUDGED_FILES} FROM column_counts"
 
+_NUMBER_FAULTS = " UNION ALL ".join(
+    f"SELECT file_id, line_no, file_name, fault, '{header}', {name}_text FROM suspects "
+    f"WHERE fault = 'bad_number' AND {name} IS NULL AND {name}_text IS NOT NULL"
+    for header, name in zip(HEADERS, RECORD)
+    if name in (*DECIMALS, YEAR)
+)
+
+FAULTY_FIELDS = f"""{JUDGED_FILES}, suspects AS (
+  SELECT *, {_FIELDS_BY_NAME}
+  FROM parsed JOIN data USING (file_id, line_no) JOIN upload_lines USING (file_id, line_no)
+  JOIN verdicts USING (file_id) WHERE reason = 'unloadable'
+)
+SELECT file_id, line_no, file_name, fault, NULL::VARCHAR AS column_name,
+  regexp_replace(line_text, '^' || chr(65279), '') AS field
+FROM suspects WHERE fault = 'extra_fields' UNION ALL {_NUMBER_FAULTS}"""
+
 STAGED_RECORDS = f"{JUDGED_FILES} FROM loaded"
 
 FILE_NAME_CHECKS = rf"""

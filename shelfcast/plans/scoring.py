@@ -12,13 +12,14 @@ from shelfcast.operators.forms import answer_requests
 from shelfcast.operators.messages import decode
 from shelfcast.operators.model import SalesModel
 from shelfcast.operators.ranking import last_per_key
+from shelfcast.operators.spellings import suggest_spellings
 from shelfcast.plans.intake import IntakeRun
 from shelfcast.schema import RECORD_SCHEMA
 from shelfcast.sources.deliveries import read_delivery_tables
 from shelfcast.sources.folders import work_folder
 from shelfcast.sources.models import load_categories, load_encoding, load_model
 from shelfcast.sources.quarantine import Quarantine
-from shelfcast.sources.record_csv import export_records, write_estimates
+from shelfcast.sources.record_csv import export_records, read_records, write_estimates
 from shelfcast.sources.stored_tables import KeyedTable
 from shelfcast.sources.tables import read_table
 from shelfcast.sources.versions import VersionedFolder
@@ -70,6 +71,14 @@ def score_staged_rows(spark: SparkSession, data_dir: str, output_dir: str | None
     return score_records(staged, load_model(spark, data_dir), output_dir or work_folder(spark, "scores"), ["staged_id"])
 
 
+def score_staged_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the staged records as CSV and score that export, so that both files can be handed over as a pair."""
+    output_dir = output_dir or work_folder(spark, "scores")
+    staged, export = read_table(spark, data_dir, "staged_rows"), f"{output_dir}/export"
+    _, model = run_together(spark, lambda: export_records(staged, export), lambda: load_model(spark, data_dir))
+    return score_records(read_records(spark, export), model, output_dir)
+
+
 def score_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take delivered files through validation and staging to an estimate per line, and hand back the bad ones."""
     delivery = read_delivery_tables(spark, data_dir)
@@ -101,6 +110,11 @@ def skipped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return failures.select("staged_id", "column_name", "category", "reason", *IDENTIFIERS)
 
 
+def suggest_category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the staged records' misspelt categories, which a correction would make scorable, from really new ones."""
+    return suggest_spellings(edit(read_table(spark, data_dir, "staged_rows")), load_categories(spark, data_dir))
+
+
 def merge_upload_estimates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the newest delivered estimate of each item and outlet into the table of current estimates.
 

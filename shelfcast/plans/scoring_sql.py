@@ -1,7 +1,7 @@
 """The results of the scoring jobs in DuckDB SQL."""
 
 from shelfcast.plans.common_sql import CATEGORIES, RECORD, each, edited, fields, long_form, scored, typed, vectors
-from shelfcast.plans.intake_sql import JUDGED_FILES
+from shelfcast.plans.intake_sql import EXPORTED_RECORDS, JUDGED_FILES
 
 ESTIMATE = "item_identifier, outlet_identifier, segment_id, predicted_sales"
 
@@ -25,6 +25,8 @@ def unlisted_categories(source: str) -> str:
 
 STAGED_ESTIMATES = f"SELECT staged_id, {ESTIMATE} FROM {scored('staged_rows')}"
 
+EXPORT_ESTIMATES = f"SELECT {ESTIMATE} FROM {scored(f'({EXPORTED_RECORDS})')}"
+
 UPLOAD_ESTIMATES = f"{JUDGED_FILES} SELECT file_id, line_no, {ESTIMATE} FROM {scored('loaded')}"
 
 FORM_ANSWERS = f"""
@@ -51,6 +53,18 @@ SKIPPED_RECORDS = f"""
 SELECT staged_id, column_name, category, reason, item_identifier, outlet_identifier
 FROM {unlisted_categories("staged_rows")}"""
 
+_SPELLING_KEY = r"translate(regexp_replace(lower(category), '[^\pL\pN]', '', 'g'), 'oil', '011')"
+
+SUGGESTED_SPELLINGS = f"""
+WITH unknown AS (
+  SELECT column_name, category, count(*) AS row_count, {_SPELLING_KEY} AS key
+  FROM {unlisted_categories("staged_rows")} WHERE category IS NOT NULL GROUP BY column_name, category
+), known AS (
+  SELECT column_name, category AS spelling, nullif({_SPELLING_KEY}, '') AS key FROM saved_categories
+)
+SELECT column_name, category, row_count, if(count(spelling) = 1, min(spelling), NULL) AS suggestion
+FROM unknown LEFT JOIN known USING (column_name, key) GROUP BY column_name, category, row_count"""
+
 CURRENT_ESTIMATES = f"""{JUDGED_FILES}, stored AS (
   SELECT {ESTIMATE} FROM {scored("staged_rows")}
   QUALIFY row_number() OVER (PARTITION BY item_identifier, outlet_identifier ORDER BY staged_id DESC) = 1

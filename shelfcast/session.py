@@ -2,10 +2,21 @@
 
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the call site of every expression triples the time that it takes to build a scoring plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM leaves larger methods to its interpreter, which a model with very many segments could cause.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The state of the daily totals grows with the records, so it belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def build_session(master: str | None = None) -> SparkSession:
-    """Get or start a session; without ``master``, spark-submit or spark-defaults.conf decides where it runs."""
-    builder = SparkSession.builder.appName("shelfcast").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    )
-    return (builder.master(master) if master else builder).getOrCreate()
+    """The active session, or a new one. Without ``master``, spark-submit or spark-defaults.conf says where it runs."""
+    builder = SparkSession.builder.appName("shelfcast").config(map=SETTINGS)
+    return SparkSession.getActiveSession() or (builder.master(master) if master else builder).getOrCreate()

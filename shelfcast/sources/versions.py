@@ -5,6 +5,7 @@ Readers therefore never see half a write, a rerun ignores what a stopped run lef
 deleted or renamed, which also suits object stores. An output has one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,6 +15,8 @@ from pyspark.sql import SparkSession
 
 from shelfcast.sources.folders import list_names, touch
 
+log = logging.getLogger(__name__)
+
 
 class Version(NamedTuple):
     """One completed write."""
@@ -68,3 +71,4 @@ class VersionedFolder:
         name = f"version={number:012d}-{'full' if replaces else 'part'}-{uuid.uuid4().hex[:12]}"
         yield f"{self.path}/{name}"
         touch(self.spark, f"{self.path}/_commits/{name}")
+        log.info("committed %s/%s", self.path, name)

@@ -1,5 +1,7 @@
 """Comparing Spark results with DuckDB's, and with each other."""
 
+import contextlib
+import io
 import math
 import os
 from pathlib import Path
@@ -12,18 +14,20 @@ from pyspark.sql import DataFrame
 from shelfcast.sources.tables import TABLE_SCHEMAS, table_path
 
 
+class Stopped(Exception):
+    """Stands for whatever ends a job half-way."""
+
+
 def sample_dir(name: str) -> str:
     """One of the sample data folders, such as sf0.01."""
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
+    """The result of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as database:
         for name in TABLE_SCHEMAS:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                files = str(path / "**" / "*.parquet" if path.is_dir() else path)
-                database.read_parquet(files, hive_partitioning=False).create_view(name)
+            database.read_parquet(table_path(data_dir, name)).create_view(name)
         return database.sql(sql).to_arrow_table()
 
 
@@ -40,17 +44,24 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((rows.select(*columns) if columns else rows).toArrow())
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    assert_same_rows(result.toArrow(), run_sql(sql, data_dir))
+    assert_same_rows(result.toArrow(), run_sql(sql, data_dir), data_dir)
 
 
-def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
+def assert_same_rows(actual: pa.Table, expected: pa.Table, where: str = "") -> None:
     """Equal columns, types and rows in any order; doubles may differ by the order in which they were summed."""
-    assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
-    assert _types(actual) == _types(expected), (_types(actual), _types(expected))
-    assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
+    assert actual.column_names == expected.column_names, (where, actual.column_names, expected.column_names)
+    assert _types(actual) == _types(expected), (where, _types(actual), _types(expected))
+    assert actual.num_rows == expected.num_rows, (where, actual.num_rows, expected.num_rows)
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert _close(found, wanted), (found, wanted)
+        assert _close(found, wanted), (where, found, wanted)
 
 
 def _types(table: pa.Table) -> list:
