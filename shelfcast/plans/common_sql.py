@@ -4,6 +4,8 @@ They compute everything the long way, with whole vectors and a recursive walk do
 expression with the Spark jobs that they check. Each function wraps a relation and returns a subquery.
 """
 
+from collections.abc import Iterable
+
 CATEGORIES = ("item_prefix", "item_fat_content", "outlet_identifier", "outlet_type", "outlet_location_type")
 NUMBERS = ("item_weight", "item_visibility", "item_mrp", "outlet_age", "outlet_size")
 HEADERS = (
@@ -15,7 +17,8 @@ DECIMALS = ("item_weight", "item_visibility", "item_mrp")
 YEAR = "outlet_establishment_year"
 
 
-def each(template: str, names, separator: str = ", ") -> str:
+def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
+    """The template once for each name, which takes the place of every ``@``."""
     return separator.join(template.replace("@", name) for name in names)
 
 
@@ -30,12 +33,13 @@ def typed(text: str, name: str) -> str:
 
 
 def fields(line: str) -> str:
+    """A CSV line as a list of fields."""
     quoted = '"(?:[^"]|"")*"'
     return f"""list_transform(regexp_extract_all({line} || ',', '({quoted}|[^,]*),', 1),
         lambda f: CASE WHEN regexp_full_match(f, '{quoted}') THEN replace(f[2:-2], '""', '"') ELSE f END)"""
 
 
-def long_form(source: str, names, value: str, value_type: str) -> str:
+def long_form(source: str, names: Iterable[str], value: str, value_type: str) -> str:
     """One row for each row of ``source`` and each of the named columns."""
     pairs = each(f"{{'column_name': '@', '{value}': @::{value_type}}}", names)
     return f"(SELECT *, unnest([{pairs}], recursive := true) FROM {source})"
@@ -57,15 +61,17 @@ def edited(source: str) -> str:
 
 
 def is_known(index: str = "saved_categories") -> str:
+    """Whether an index lists all five categories of an edited record."""
     return each(f"coalesce(@ IN (SELECT category FROM {index} WHERE column_name = '@'), false)", CATEGORIES, " AND ")
 
 
 def vectors(source: str) -> str:
     """The edited records that the saved model can read, with their ``features``."""
+    scaled = "WHEN '@' THEN coalesce((coalesce(@, s.fill_value) - s.mean_value) / nullif(s.std_value, 0), 0)"
     return f"""(
     SELECT records.*, list_transform(slots, lambda s: CASE s.column_name
         {each("WHEN '@' THEN (@ = s.category)::DOUBLE", CATEGORIES, " ")}
-        {each("WHEN '@' THEN coalesce((coalesce(@, s.fill_value) - s.mean_value) / nullif(s.std_value, 0), 0)", NUMBERS, " ")}
+        {each(scaled, NUMBERS, " ")}
         END) AS features
     FROM {edited(source)} records,
       (SELECT list(s ORDER BY slot) AS slots FROM (FROM saved_categories UNION ALL BY NAME FROM saved_numbers) s)
@@ -73,6 +79,7 @@ def vectors(source: str) -> str:
 
 
 def squared_distance(left: str, right: str) -> str:
+    """The squared Euclidean distance between two lists."""
     return f"list_sum(list_transform(list_zip({left}, {right}), lambda p: (p[1] - p[2]) * (p[1] - p[2])))"
 
 
@@ -103,10 +110,12 @@ def estimated(source: str, models: str = "deployed") -> str:
 
 
 def scored(source: str) -> str:
+    """The raw records that the saved model can read, with their segment and estimate."""
     return estimated(assigned(vectors(source)))
 
 
 def r_squared(actual: str, predicted: str) -> str:
+    """R-squared as an aggregate."""
     return f"""CASE WHEN count(DISTINCT {actual}) > 1
         THEN 1 - sum(pow({predicted} - {actual}, 2)) / (var_pop({actual}) * count({actual})) END"""
 

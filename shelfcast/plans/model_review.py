@@ -105,7 +105,9 @@ def outlet_price_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     intercept = F.avg("train_sales") - slope * F.avg("train_price")
     mean_error = F.avg("test_sales") - intercept - slope * F.avg("test_price")
     error_variance = (
-        F.var_pop("test_sales") - 2 * slope * F.covar_pop("test_sales", "test_price") + slope**2 * F.var_pop("test_price")
+        F.var_pop("test_sales")
+        - 2 * slope * F.covar_pop("test_sales", "test_price")
+        + slope**2 * F.var_pop("test_price")
     )
     return (
         points.groupBy("outlet_identifier")

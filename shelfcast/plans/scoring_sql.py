@@ -13,6 +13,7 @@ def message_fields(source: str = "topic_messages") -> str:
 
 
 def decoded(source: str = "topic_messages") -> str:
+    """The messages that are records."""
     return f"(FROM {message_fields(source)} WHERE item_identifier <> 'Item_Identifier')"
 
 

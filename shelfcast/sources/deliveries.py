@@ -33,7 +33,8 @@ def read_delivery_folder(spark: SparkSession, folder: str, block_bytes: int = HI
     """The text files in a folder; each subfolder is an upload of its own.
 
     A file is received when it was last modified, and its id follows from that time and its path. Lines are
-    numbered from 1 without gathering any file in one task.
+    numbered from 1 without gathering any file in one task. Line endings are not kept, and Spark's text reader
+    drops the byte-order mark that a file begins with.
     """
     listed = [(*file, is_hidden(file.name)) for file in list_files(spark, folder)]
     listing = small_frame(spark, listed, "uri string, file_name string, size bigint, modified bigint, hidden boolean")

@@ -51,10 +51,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def list_files(spark: SparkSession, folder: str) -> Iterator[ListedFile]:
     """Every file in a folder and its visible subfolders, including the empty and hidden files that Spark skips."""
     file_system, root = _locate(spark, folder)
+    make_path = spark._jvm.org.apache.hadoop.fs.Path
     pending = [root]
     while pending:
         for status in file_system.listStatus(pending.pop()):
-            path = status.getPath()
+            # Rebuilt from its text, a path gives the same URI as Spark's ``_metadata.file_path``.
+            path = make_path(status.getPath().toString())
             if status.isFile():
                 yield ListedFile(path.toUri().toString(), path.getName(), status.getLen(), status.getModificationTime())
             elif not is_hidden(path.getName()):

@@ -129,7 +129,9 @@ class DriftRetraining(TableJob):
 
         version, model = self.models.in_service()
         _, fresh = run_together(
-            self.spark, lambda: self.scoring.store(batch, batch_no), lambda: Evidence.gather(edit(batch), model.encoding)
+            self.spark,
+            lambda: self.scoring.store(batch, batch_no),
+            lambda: Evidence.gather(edit(batch), model.encoding),
         )
         evidence = fresh
         if previous and previous.model_version == version:

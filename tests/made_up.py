@@ -24,7 +24,7 @@ RECORD = dict(zip(RECORD_SCHEMA.names, LINE.split(",")))
 # Files with a proper name: their lines, and why they are bad.
 FILE_CASES = {
     "plain": ([HEADER, LINE, LINE], None),
-    "blank lines and a byte-order mark": (["", " \t", f"﻿{HEADER}", "﻿", LINE, ""], None),
+    "blank lines and a byte-order mark": (["", " \t", f"\ufeff{HEADER}", "\ufeff", LINE, ""], None),
     "columns reordered": ([",".join(reversed(text.split(","))) for text in (HEADER, LINE)], None),
     "every field quoted": (['"' + text.replace(",", '","') + '"' for text in (HEADER, LINE)], None),
     "commas and quotes in a field": ([HEADER, LINE.replace("Dairy", '"Tea, ""green"" \\"')], None),
@@ -32,7 +32,7 @@ FILE_CASES = {
     "unusual numbers": ([HEADER, LINE.replace("9.5", " +1.2e+01 ").replace("1999", "+01999")], None),
     "a short line": ([HEADER, LINE, "FDA02,3"], None),
     "gaps in some lines": ([HEADER, LINE.replace("9.5", "NA"), LINE.replace("Medium", "")], None),
-    "a renamed number column holding text": ([HEADER.replace("Item_MRP", "Price"), LINE.replace("120.5", "dear")], None),
+    "text in a renamed number column": ([HEADER.replace("Item_MRP", "Price"), LINE.replace("120.5", "dear")], None),
     "a column named twice": ([HEADER.replace("Item_Type", "Item_Weight"), LINE], None),
     "no header, and data like the first line": ([LINE, LINE], None),
     "no lines": ([], "column_count"),
@@ -231,13 +231,13 @@ def _tree(chance: random.Random, width: int, depth: int, node_no: int, numbers:
     if depth == 0 or (node_no and chance.random() < 0.15):
         return [node]
     left, right = next(numbers), next(numbers)
-    node |= {"slot": chance.randrange(width), "threshold": chance.choice([0.0, 0.5]), "left_no": left, "right_no": right}
+    node.update(slot=chance.randrange(width), threshold=chance.choice([0.0, 0.5]), left_no=left, right_no=right)
     return [*_tree(chance, width, depth - 1, left, numbers), node, *_tree(chance, width, depth - 1, right, numbers)]
 
 
 def _uploads(chance: random.Random) -> dict[str, list[dict]]:
     files = [(PROPER_NAME, lines) for lines, _ in FILE_CASES.values()]
-    files += [(name, [HEADER, f" {LINE}\t\x1c"]) for name in IMPROPER_NAMES]
+    files += [(name, [HEADER, f"\xa0{LINE}\t\x1c"]) for name in IMPROPER_NAMES]
     for stamp in ("20240229_235959", "20230229_120000", "00000101_000000", "20240311_240000", "15821010_120060"):
         files.append((f"Store_Sales_{stamp}.csv", [HEADER, *map(as_line, records(chance, 12, odd_share=0.02))]))
     times = [START + timedelta(seconds=chance.choice([0, 0, 0.5, 30, 90.75, 200_000])) for _ in files]
@@ -249,7 +249,8 @@ def _uploads(chance: random.Random) -> dict[str, list[dict]]:
 
 
 def _messages(chance: random.Random) -> list[dict]:
-    odd = [HEADER, '"Item_Identifier",x', HEADER.lower(), "", " ", ",,,", f"{LINE},x", "FDA01,1", LINE.replace(",", ";")]
+    odd = [HEADER, '"Item_Identifier",x', HEADER.lower(), "", " ", ",,,"]
+    odd += [f"{LINE},x", "FDA01,1", LINE.replace(",", ";")]
     values = [text.encode() for text in (*odd, *map(as_line, records(chance, 250)))] + [None]
     sent = [(START + timedelta(minutes=chance.choice([0, 45, 600, 1_300, 15_000])), value) for value in values]
     retries = chance.sample(sent, 30) + [(START, LINE.encode())] * 100
@@ -261,7 +262,9 @@ def _messages(chance: random.Random) -> list[dict]:
 
 
 def _form_requests(chance: random.Random) -> list[dict]:
-    typed_in = [{name: str(value) for name, value in made.items() if value is not None} for made in records(chance, 120)]
+    typed_in = [
+        {name: str(value) for name, value in record.items() if value is not None} for record in records(chance, 120)
+    ]
     typed_in += [RECORD | {"item_weight": text} for text in ("", " 4. ", "4,5", ".5e1", "0x10", "4d", "\t4")]
     requests = [{"request_id": place, "submitted_at": START, **fields} for place, fields in enumerate(typed_in)]
     return requests + requests[:10] + requests[:3]

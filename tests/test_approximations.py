@@ -84,7 +84,8 @@ def test_bands_are_exact_for_any_number_of_rows_even_if_half_of_them_tie(spark):
     def compare(row_count):
         chance = random.Random(row_count)
         ids = chance.sample(range(10**9), row_count)
-        rows = sorted((chance.choice([500.0, chance.randrange(10**5) / 100]), row_id, chance.random()) for row_id in ids)
+        estimates = (chance.choice([500.0, chance.randrange(10**5) / 100]) for _ in ids)
+        rows = sorted((estimate, row_id, chance.random()) for estimate, row_id in zip(estimates, ids))
         bands = 10 * np.arange(row_count) // row_count + 1
         labels = np.array([label for _, _, label in rows])
         expected = [(band, (bands == band).sum(), labels[bands == band].mean()) for band in np.unique(bands)]

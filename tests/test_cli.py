@@ -34,7 +34,7 @@ def shelfcast(spark, tmp_path_factory):
 def delivered(tmp_path):
     folder = tmp_path / "delivered"
     folder.mkdir()
-    (folder / PROPER_NAME).write_text(f"﻿{HEADER}\n{LINE}\n{LINE.replace('OUT1', 'OUT9')}\n", "utf-8")
+    (folder / PROPER_NAME).write_text(f"\ufeff{HEADER}\n{LINE}\n{LINE.replace('OUT1', 'OUT9')}\n", "utf-8")
     (folder / "notes.csv").write_text(REJECTED_TEXT, "utf-8")
     return folder
 

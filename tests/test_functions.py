@@ -37,13 +37,14 @@ def test_a_quoted_field_of_a_million_characters_stays_whole(spark):
 
 
 def test_only_one_leading_byte_order_mark_goes_and_only_spaces_and_tabs_are_blank(spark):
-    expected = {"﻿a": "a", "﻿﻿": "﻿", "﻿ \t": None, "": None, " a ": " a ", "\xa0": "\xa0"}
+    expected = {"\ufeffa": "a", "\ufeff\ufeff": "\ufeff", "\ufeff \t": None, "": None, " a ": " a ", "\xa0": "\xa0"}
     assert applied(spark, content_of, expected) == expected
 
 
 def test_decimals_are_finite_and_ascii(spark):
     expected = {"1.5": 1.5, " -2 ": -2.0, "+.5": 0.5, "3.": 3.0, "1.2E+02": 120.0, "1e-999": 0.0}
-    expected |= dict.fromkeys(["", ".", "1e", "1,5", "NaN", "Infinity", "1e999", "0x10", "1d", "\t1", "1\n", "١", None])
+    expected |= dict.fromkeys(["", ".", "1e", "1,5", "NaN", "Infinity", "1e999"])
+    expected |= dict.fromkeys(["0x10", "1d", "\t1", "1\n", "١", None])
     assert applied(spark, parse_decimal, expected) == expected
 
 

@@ -138,10 +138,8 @@ def test_a_folder_is_read_with_every_file_and_every_line_in_its_place(spark, tmp
 
 def test_replacements_are_those_that_comparing_all_pairs_finds(spark):
     chance = random.Random(3)
-    files = [
-        (file_id, chance.choice("aaab"), START + timedelta(seconds=chance.randrange(900) / 2), chance.choice([None, "x"]))
-        for file_id in range(300)
-    ]
+    times = [START + timedelta(seconds=chance.randrange(900) / 2) for _ in range(300)]
+    files = [(no, chance.choice("aaab"), time, chance.choice([None, "unloadable"])) for no, time in enumerate(times)]
     expected = []
     for file_id, name, received_at, _ in filter(lambda file: file[3], files):
         later = [(at, good) for good, same, at, reason in files if same == name and at > received_at and not reason]

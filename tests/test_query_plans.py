@@ -55,7 +55,9 @@ def test_validation_reads_the_lines_once_and_shuffles_only_aggregates(planner, s
     assert_compiles(verdicts)
 
 
-@pytest.mark.parametrize("job", [forecasts.top_items_per_outlet, forecasts.assortment_candidates, segments.segment_outliers])
+@pytest.mark.parametrize(
+    "job", [forecasts.top_items_per_outlet, forecasts.assortment_candidates, segments.segment_outliers]
+)
 def test_rankings_are_cut_before_their_shuffle(planner, sample, job):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan_of(job(planner, sample)))
 

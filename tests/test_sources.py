@@ -6,9 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
-from shelfcast.columns import ESTIMATE
 from shelfcast.execution import TooLargeError, materialize, small_frame
 from shelfcast.operators.ranking import last_per_key
 from shelfcast.schema import RECORD_SCHEMA
@@ -22,7 +20,8 @@ from tests.made_up import HEADER, LINE
 from tests.support import Stopped, rows_of
 
 # Made-up text that CSV writers and readers tend to damage.
-HARD_TEXTS = [" a ", "a,b", '"', '""', '"a"', "\\", 'a\\"', "a\nb", "\n", "a\r\nb", "a\r", "#a", "NA", "é😀", "\t", "\0"]
+HARD_TEXTS = [" a ", "a,b", '"', '""', '"a"', "\\", 'a\\"']
+HARD_TEXTS += ["a\nb", "\n", "a\r\nb", "a\r", "#a", "NA", "é😀", "\t", "\0"]
 
 
 def test_an_export_reads_back_unchanged_in_spark_and_elsewhere(spark, output):
@@ -100,7 +99,7 @@ def test_a_published_model_scores_like_the_original(spark, awkward, model, outpu
     models.ModelStore(spark, output).publish(model)
     _, reloaded = models.ModelStore(spark, output).in_service()
     staged = read_table(spark, awkward, "staged_rows")
-    assert rows_of(reloaded.score(staged), "staged_id", *ESTIMATE) == rows_of(model.score(staged), "staged_id", *ESTIMATE)
+    assert rows_of(reloaded.score(staged)) == rows_of(model.score(staged))
 
 
 def test_a_half_written_model_never_goes_into_service(spark, model, output):
@@ -127,7 +126,7 @@ def test_intermediate_results_go_to_the_checkpoint_folder_of_the_session(spark,
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
-    assert all(str(tmp_path) in file for file in materialize(session.range(3).select(F.col("id"))).inputFiles())
+    assert all(str(tmp_path) in file for file in materialize(session.range(3)).inputFiles())
 
 
 def test_a_cluster_has_to_name_its_shared_folder():

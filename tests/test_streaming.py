@@ -117,8 +117,11 @@ def test_a_running_stream_takes_up_a_new_model_at_its_next_batch(spark, model, d
         for version, serving in enumerate([model, model.deploying({5, 8, 3, 1, 2})]):
             store.publish(serving)
             topic.append(deliveries[version])
+            # The first wait can end on a trigger that listed the topic just before the new file appeared.
             query.processAllAvailable()
-            for offset, segment_id, sales in rows_of(serving.score(decode(deliveries[version])), "msg_offset", *ESTIMATE[2:]):
+            query.processAllAvailable()
+            in_batch = serving.score(decode(deliveries[version]))
+            for offset, segment_id, sales in rows_of(in_batch, "msg_offset", "segment_id", "predicted_sales"):
                 expected.append((version, version, offset, serving.deployed[segment_id].model_id, sales))
     finally:
         query.stop()
@@ -192,7 +195,8 @@ def test_a_new_outlet_is_scored_after_retraining_even_if_that_was_stopped(spark,
 
 def test_an_address_names_a_kafka_topic_or_a_folder():
     # The hosts are made up; nothing connects to them.
-    assert open_topic("kafka://a.example:9092,b.example:9092/sales") == KafkaTopic("a.example:9092,b.example:9092", "sales")
+    servers = "a.example:9092,b.example:9092"
+    assert open_topic(f"kafka://{servers}/sales") == KafkaTopic(servers, "sales")
     assert open_topic("/data/topic") == FolderTopic("/data/topic")
     with pytest.raises(ValueError, match="kafka://host:port/topic"):
         open_topic("kafka://a.example:9092")
