@@ -27,6 +27,11 @@ def lenient_reason(schema: RecordSchema = RECORD_SCHEMA) -> Column:
     )
 
 
+def has_acceptable_name(schema: RecordSchema = RECORD_SCHEMA) -> Column:
+    """Whether ``file_name`` passes the naming rule or, where the schema allows that, the older rule."""
+    return follows_naming_rule(schema) | (lenient_reason(schema).isNull() & F.lit(schema.lenient_names))
+
+
 def stamped_at(schema: RecordSchema = RECORD_SCHEMA) -> Column:
     """The moment in a proper name's yyyyMMdd and HHmmss stamps; null if there is no such moment."""
     stamps = r"\A.*_(?!0000)(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)\.csv\z"

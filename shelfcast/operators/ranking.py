@@ -22,7 +22,9 @@ def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], co
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key the row that is greatest by ``order``. Unlike a window, this reduces on the map side first."""
     others = [name for name in rows.columns if name not in (*keys, *order)]
-    return rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("last")).select(*keys, "last.*")
+    # Spark sorts for this aggregate. Item codes begin alike, so a hash in front of them saves most comparisons.
+    by_key = rows.groupBy(F.xxhash64(*keys), *keys)
+    return by_key.agg(F.max(F.struct(*order, *others)).alias("last")).select(*keys, "last.*")
 
 
 def with_rows_before(rows: DataFrame, order: Sequence[Column | str], weight: Column) -> DataFrame:

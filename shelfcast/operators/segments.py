@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import INPUT_OF, SLOT_OF
-from shelfcast.functions.generators import stacked
+from shelfcast.functions.generators import evaluated_once, stacked
 from shelfcast.functions.literals import array_of, look_up
 from shelfcast.operators.encoding import Encoding
 
@@ -64,20 +64,32 @@ class Segments:
         """Add the nearest centre's ``segment_id``, the lowest on a tie, and the ``squared_distance`` to it."""
         nearest = F.array_min(self.squared_distances)
         place = F.array_position(self.squared_distances, nearest).cast("int")
-        return encoded.withColumns(
+        assigned = encoded.withColumns(
             {"segment_id": F.element_at(array_of(self.ids, "bigint"), place), "squared_distance": nearest}
         )
+        # A later filter or join on the segment would otherwise edit, encode and measure each row all over again.
+        return assigned.withColumn("segment_id", evaluated_once(F.col("segment_id")))
 
     def summarise(self, encoded: DataFrame) -> dict[int, SegmentSummary]:
-        """Summaries of the segments that have rows. At most one total per segment and slot is gathered."""
+        """Summaries of the segments that have rows.
+
+        Rows are totalled by their combination of categories first, and only those totals are taken apart by slot.
+        At most one total per segment and slot is gathered.
+        """
         number_slots = self.encoding.number_slots
-        entries = [(slot, F.lit(1.0)) for slot in SLOT_OF.values()]
+        entries = [(slot, F.col("rows").cast("double")) for slot in SLOT_OF.values()]
         entries += zip(map(F.lit, number_slots), INPUT_OF.values())
         totals = (
             self.assign(encoded)
-            .select("segment_id", "squared_distance", stacked(entries, "slot", "value"))
+            .groupBy("segment_id", *SLOT_OF.values())
+            .agg(
+                F.count("*").alias("rows"),
+                F.sum("squared_distance").alias("cost"),
+                *(F.sum(name).alias(name) for name in INPUT_OF.values()),
+            )
+            .select("segment_id", "rows", "cost", stacked(entries, "slot", "value"))
             .groupBy("segment_id", "slot")
-            .agg(F.sum("value").alias("total"), F.count("*").alias("rows"), F.sum("squared_distance").alias("cost"))
+            .agg(F.sum("value").alias("total"), F.sum("rows").alias("rows"), F.sum("cost").alias("cost"))
             .collect()
         )
         sums = defaultdict(lambda: np.zeros(self.encoding.width))

@@ -14,7 +14,7 @@ from shelfcast.operators.file_content import (
     with_layout,
     with_text,
 )
-from shelfcast.operators.file_names import follows_naming_rule
+from shelfcast.operators.file_names import has_acceptable_name
 from shelfcast.schema import RECORD_SCHEMA, RecordSchema
 
 
@@ -29,7 +29,7 @@ def judge_files(files: DataFrame, lines: DataFrame, schema: RecordSchema = RECOR
     The verdicts also have the number of ``data_lines`` and the ``LAYOUT`` columns, with which the files are loaded.
     """
     reason = (
-        F.when(~follows_naming_rule(schema), "name")
+        F.when(~has_acceptable_name(schema), "name")
         .when(~F.col("column_count").eqNullSafe(len(schema.columns)), "column_count")
         .when(F.col("has_empty_column"), "empty_column")
         .when(F.col("has_fault"), "unloadable")
@@ -103,12 +103,13 @@ def _shape_of(text: Column, schema: RecordSchema) -> Column:
     """A line that every check judges like ``text``, with a stand-in for each value, such as ``?,0.5,,0``."""
 
     def stand_in(field: Column) -> Column:
-        # Most text begins with a letter, which is quicker to see than that it is no number.
-        is_text = (F.ascii(field) > ord("9")) | ~is_decimal(field)
+        # The first test of each pair is a shortcut that settles most fields without reading them as a number.
+        is_text = (field >= "A") | ~is_decimal(field)
+        is_not_whole = field.contains(".") | parse_whole(field).isNull()
         return (
             F.when(field.isin(*MISSING_MARKERS, *schema.headers), field)
             .when(is_text, "?")
-            .when(parse_whole(field).isNull(), "0.5")
+            .when(is_not_whole, "0.5")
             .otherwise("0")
         )
 

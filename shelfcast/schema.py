@@ -32,12 +32,16 @@ class RecordColumn:
 
 @dataclass(frozen=True)
 class RecordSchema:
-    """The naming rule and the ordered, typed columns of a delivered file."""
+    """The naming rule and the ordered, typed columns of a delivered file.
+
+    With ``lenient_names``, the intake also takes files whose names only pass the older, looser rule.
+    """
 
     file_prefix: str
     date_stamp_length: int
     time_stamp_length: int
     columns: tuple[RecordColumn, ...]
+    lenient_names: bool = False
 
     def __post_init__(self) -> None:
         if not self.columns or len(set(self.names)) != len(self.columns):

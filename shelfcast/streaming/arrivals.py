@@ -14,6 +14,8 @@ from shelfcast.sources.stored_tables import StoredTable
 from shelfcast.sources.tables import read_table, stream_table
 from shelfcast.streaming.jobs import StreamJob
 
+MAX_BROADCAST_IDS = 1_000_000
+
 
 class ArrivingFiles(StreamJob):
     """Adds good files to the staging table and bad ones to the quarantine, each exactly once.
@@ -52,9 +54,7 @@ class ArrivingFiles(StreamJob):
         )
 
     def _load(self, files: DataFrame, batch_no: int) -> None:
-        # The range of ids reaches the scan, which can then pass over the lines of earlier batches.
-        lowest, highest = files.agg(F.min("file_id"), F.max("file_id")).first()
-        lines = self.read_lines().where(F.col("file_id").between(lowest, highest))
+        lines = _narrowed_to(files, self.read_lines())
         self.verdicts.append(judge_files(files, lines), batch_no)
         run = IntakeRun(self.verdicts.read_last_write(), lines)
         run_together(
@@ -68,3 +68,15 @@ def stream_arriving_files(spark: SparkSession, data_dir: str, output_dir: str |
     """Validate and load files as they arrive, adding to the staging table and never handling a file twice."""
     job = ArrivingFiles(spark, lambda: read_table(spark, data_dir, "upload_lines"), output_dir)
     return job.catch_up(stream_table(spark, data_dir, "upload_files"))
+
+
+def _narrowed_to(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Leave out lines of other batches where that takes no shuffle; the verdicts do not depend on it.
+
+    The range of ids reaches the scan. The ids themselves are only used if they are few enough to broadcast.
+    """
+    lowest, highest, file_count = files.agg(F.min("file_id"), F.max("file_id"), F.count("*")).first()
+    in_range = lines.where(F.col("file_id").between(lowest, highest))
+    if file_count > MAX_BROADCAST_IDS:
+        return in_range
+    return in_range.join(F.broadcast(files.select("file_id")), "file_id", "left_semi")

@@ -2,6 +2,7 @@
 
 import json
 import random
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
@@ -37,6 +38,13 @@ def test_only_a_wholly_proper_name_passes(reasons):
     assert {reasons[name] for name in IMPROPER_NAMES} == {"name"}
 
 
+def test_the_older_rule_lets_some_more_names_pass(spark, awkward):
+    verdicts = judge_files(*read_delivery_tables(spark, awkward), replace(RECORD_SCHEMA, lenient_names=True))
+    passed = verdicts.where(F.col("file_name").isin(*IMPROPER_NAMES) & (F.col("status") == "good"))
+    expected = [PROPER_NAME.lower(), f"{PROPER_NAME}.bak", f"{PROPER_NAME}\n"]
+    assert [name for (name,) in rows_of(passed, "file_name")] == sorted(expected)
+
+
 def test_a_rerun_after_a_stop_stages_exports_and_archives_everything_once(spark, awkward, output, monkeypatch):
     def stop(*_):
         raise Stopped

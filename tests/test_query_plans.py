@@ -40,6 +40,13 @@ def test_scoring_is_one_narrow_scan_and_one_trip_to_python(planner, sample, mode
     assert_compiles(scored)
 
 
+def test_a_filter_on_the_segment_does_not_repeat_the_scoring(planner, sample, model):
+    scored = model.score(read_table(planner, sample, "staged_rows")).select(*ESTIMATE)
+    one_segment = scored.where("segment_id = 11")
+    assert plan_of(one_segment).count("array_min") == plan_of(scored).count("array_min") == 1
+    assert_compiles(one_segment)
+
+
 def test_a_message_is_split_once_however_many_filters_follow(planner, sample, model):
     scored = model.score(decode(read_table(planner, sample, "topic_messages"))).select(*ESTIMATE)
     assert plan_of(scored).count("regexp_extract_all") == 1

@@ -17,7 +17,7 @@ from shelfcast.plans import scoring_sql as batch_sql
 from shelfcast.schema import RECORD_SCHEMA
 from shelfcast.sources.models import ModelStore, load_categories, load_model, load_numbers
 from shelfcast.sources.tables import read_table
-from shelfcast.streaming import adaptation, arrivals_sql, monitoring_sql, scoring_sql, serving_sql
+from shelfcast.streaming import adaptation, arrivals, arrivals_sql, monitoring_sql, scoring_sql, serving_sql
 from shelfcast.streaming.arrivals import ArrivingFiles
 from shelfcast.streaming.monitoring import HourlyOutcomes, InputDrift, UnknownCategories
 from shelfcast.streaming.scoring import DeadLetters, LiveModelScoring, MessageScoring, publish_lines
@@ -99,13 +99,14 @@ def test_a_file_is_handled_once_even_if_its_batch_stops_half_way(spark, awkward,
     files, notices = read_table(spark, awkward, "upload_files"), str(tmp_path / "notices")
     job = ArrivingFiles(spark, lambda: read_table(spark, awkward, "upload_lines"), output)
     files.where("file_id % 2 = 0").write.parquet(notices)
-    arrivals = spark.readStream.schema(files.schema).parquet(notices)
+    stream = spark.readStream.schema(files.schema).parquet(notices)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
         patch.setattr(job.quarantine, "add", stop)
-        job.catch_up(arrivals)
+        job.catch_up(stream)
 
+    monkeypatch.setattr(arrivals, "MAX_BROADCAST_IDS", 0)
     files.where("file_id % 2 = 1").write.parquet(notices, mode="append")
-    assert_matches_sql(job.catch_up(arrivals), arrivals_sql.HANDLED_FILES, awkward)
+    assert_matches_sql(job.catch_up(stream), arrivals_sql.HANDLED_FILES, awkward)
 
 
 def test_a_running_stream_takes_up_a_new_model_at_its_next_batch(spark, model, deliveries, topic, output):
