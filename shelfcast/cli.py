@@ -19,6 +19,7 @@ from shelfcast.sources.deliveries import read_delivery_folder
 from shelfcast.sources.models import ModelStore, load_categories, load_model, load_numbers, load_segments, model_folder
 from shelfcast.sources.quarantine import Quarantine
 from shelfcast.sources.record_csv import read_labelled_records, read_records
+from shelfcast.sources.tables import read_table
 from shelfcast.streaming.adaptation import DriftRetraining, MovingSegments
 from shelfcast.streaming.jobs import StreamJob
 from shelfcast.streaming.monitoring import HourlyOutcomes, InputDrift, UnknownCategories
@@ -56,7 +57,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Judge a folder of CSV files, stage and export the good ones, and archive the bad ones."""
-    return IntakeRun.judge(read_delivery_folder(spark, options.folder), options.schema).load(options.output)
+    intake = IntakeRun.judge(read_delivery_folder(spark, options.folder), options.schema)
+    return intake.load(options.output).join(intake.rejected().select("file_id", "archive_name"), "file_id", "left")
 
 
 def send_back(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -72,10 +74,16 @@ def train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return (train_tuned_model if options.tuned else train_model)(history, ModelStore(spark, options.model))
 
 
+def deploy(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Put a saved model into service, such as an earlier version or one that was trained elsewhere."""
+    folder = ModelStore(spark, options.model).publish(load_model(spark, model_folder(spark, options.saved)))
+    return read_table(spark, folder, "saved_models")
+
+
 def score_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Validate and score a folder of CSV files, and put the bad ones beside the estimates."""
-    run = IntakeRun.judge(read_delivery_folder(spark, options.folder), options.schema)
-    return score_delivery(run, _model(spark, options), options.output)
+    intake = IntakeRun.judge(read_delivery_folder(spark, options.folder), options.schema)
+    return score_delivery(intake, _model(spark, options), options.output)
 
 
 def score_csv(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -91,7 +99,7 @@ def score_inline(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Send every line of a folder of text files to a topic."""
-    return publish_lines(read_delivery_folder(spark, options.folder).lines, options.topic)
+    return publish_lines(read_delivery_folder(spark, options.folder).lines, open_topic(options.topic))
 
 
 def consume(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -131,8 +139,9 @@ def build_parser() -> argparse.ArgumentParser:
     csv.add_argument(
         "--no-line-breaks", dest="line_breaks", action="store_false", help="no field holds one, so files can be split"
     )
-    topic = _option("--topic", type=open_topic, required=True, help="kafka://host:port/name, or a folder")
-    every = _option("--every", metavar="INTERVAL", help="keep running, with a batch e.g. every '1 minute'")
+    topic = _option("--topic", required=True, help="kafka://host:port/name, or a folder")
+    pace = _option("--every", metavar="INTERVAL", help="keep running, with a batch e.g. every '1 minute'")
+    pace.add_argument("--batch-size", type=int, help="at most this many Kafka messages, or files, in one batch")
 
     def add(command: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name, summary = command.__name__.replace("_", "-"), summary_of(command)
@@ -143,13 +152,14 @@ def build_parser() -> argparse.ArgumentParser:
     add(validate, folder, output, schema, general)
     add(send_back, _option("quarantine"), _option("archive", help="such as BadData_2024-03-04_091500"), output, general)
     add(train, csv, model, _option("--tuned", action="store_true", help="choose sizes by cross-validation"), general)
+    add(deploy, _option("saved", help="the folder of the model"), model, general)
     add(score_files, folder, model, output, schema, general)
     add(score_csv, csv, model, output, general)
     add(score_inline, _option("records", type=json.loads, nargs="+", metavar="JSON"), model, general)
     add(publish, folder, topic, general)
-    add(consume, _option("table", choices=_CONSUMERS), topic, model, output, every, general)
+    add(consume, _option("table", choices=_CONSUMERS), topic, model, output, pace, general)
     retrain = _option("--retrain-from", metavar="CSV", help="labelled records to retrain from when the inputs drift")
-    add(score_live, topic, model, output, every, retrain, general)
+    add(score_live, topic, model, output, pace, retrain, general)
 
     jobs = add(run).add_subparsers(required=True, metavar="JOB")
     tables = _option("--tables", required=True, metavar="FOLDER", help="the input tables")
@@ -177,5 +187,6 @@ def _model(spark: SparkSession, options: argparse.Namespace) -> SalesModel:
 
 
 def _follow(job: StreamJob, options: argparse.Namespace) -> DataFrame:
-    job.start(options.topic.stream(job.spark), options.every).awaitTermination()
+    stream = open_topic(options.topic, options.batch_size).stream(job.spark)
+    job.start(stream, options.every).awaitTermination()
     return job.result()

@@ -4,30 +4,35 @@
 daylight-saving gap. The expressions here give the same result in every session.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = datetime(1970, 1, 1)
+
+
+def moment(clock: datetime) -> Column:
+    """A clock reading as a constant. ``F.lit`` would take it for a time in the machine's own zone."""
+    return F.lit(clock.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Full seconds from ``start`` to ``end``."""
     return (end - start).cast("bigint")
 
 
-def epoch_seconds(moment: Column) -> Column:
+def epoch_seconds(time: Column) -> Column:
     """Full seconds since the beginning of 1970."""
-    return seconds_between(_epoch(), moment)
+    return seconds_between(moment(_EPOCH), time)
 
 
 def utc_clock(instant: Column | str) -> Column:
     """What a clock in UTC shows at a zoned timestamp."""
-    return _epoch() + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+    return moment(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
 
 
-def date_time_label(moment: Column) -> Column:
-    """The moment written as yyyy-MM-dd_HHmmss."""
-    whole_seconds = F.substring_index(moment.cast("string"), ".", 1)
+def date_time_label(time: Column) -> Column:
+    """The time written as yyyy-MM-dd_HHmmss."""
+    whole_seconds = F.substring_index(time.cast("string"), ".", 1)
     return F.translate(whole_seconds, " :", "_")
-
-
-def _epoch() -> Column:
-    return F.lit("1970-01-01").cast("timestamp_ntz")

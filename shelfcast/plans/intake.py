@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.execution import materialize, run_together
+from shelfcast.functions.times import moment
 from shelfcast.operators import file_content, file_names
 from shelfcast.operators.editing import edit
 from shelfcast.operators.resubmissions import with_replacement
@@ -53,8 +54,7 @@ class IntakeRun:
 
     def rejected(self) -> DataFrame:
         """The bad files, named for the archive of this run."""
-        started_at = F.lit(f"{self.started_at:%Y-%m-%d %H:%M:%S}").cast("timestamp_ntz")
-        return with_archive(bad_files(self.verdicts), started_at)
+        return with_archive(bad_files(self.verdicts), moment(self.started_at))
 
     def stage(self, output_dir: str) -> DataFrame:
         """Replace the staging table with the records of the good files, and return it as read back."""

@@ -40,12 +40,11 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/shelfcast/{purpose}-{uuid.uuid4().hex}"
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder; none if the folder does not exist."""
-    file_system, path = _locate(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(path)]
+def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, if it exists, from last to first. Each is fetched from the JVM only when it is needed."""
+    file_system, pattern = _locate(spark, f"{folder}/*")
+    for status in reversed(file_system.globStatus(pattern) or []):
+        yield status.getPath().getName()
 
 
 def list_files(spark: SparkSession, folder: str) -> Iterator[ListedFile]:

@@ -136,8 +136,8 @@ class ModelStore:
 
 def model_folder(spark: SparkSession, path: str) -> str:
     """The folder of the model in service if ``path`` is a model store, else ``path`` itself."""
-    versions = VersionedFolder(spark, path).versions()
-    return versions[-1].path if versions else path
+    store = VersionedFolder(spark, path)
+    return store.latest().path if store.exists() else path
 
 
 def _load(spark: SparkSession, folder: str, name: str) -> pa.Table:

@@ -33,8 +33,8 @@ def read_records(
     """
     ddl = ", ".join(f"{column.header} {column.type}" for column in schema.columns)
     reader = spark.read.schema(ddl).options(**_DIALECT, enforceSchema=False, multiLine=line_breaks)
-    exports = VersionedFolder(spark, path).versions()
-    records = reader.csv(exports[-1].path, lineSep="\n") if exports else reader.csv(path)
+    exports = VersionedFolder(spark, path)
+    records = reader.csv(exports.latest().path, lineSep="\n") if exports.exists() else reader.csv(path)
     return records.toDF(*schema.names)
 
 

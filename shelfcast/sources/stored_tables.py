@@ -29,7 +29,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write to the table has been completed."""
-        return bool(self.folder.versions())
+        return self.folder.exists()
 
     def read(self) -> DataFrame:
         """The table's present rows; none if it does not exist yet."""
@@ -37,7 +37,7 @@ class StoredTable:
 
     def read_last_write(self) -> DataFrame:
         """Only the rows of the most recent write."""
-        return self._scan(self.folder.versions()[-1:]).select(*self.columns)
+        return self._scan([self.folder.latest()] if self.exists() else []).select(*self.columns)
 
     def replace(self, rows: DataFrame, batch_no: int | None = None) -> None:
         """Make ``rows`` the table's whole content. Readers see the earlier content until the write is complete."""

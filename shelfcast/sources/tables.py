@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.schema import RECORD_SCHEMA
 
+# A large backlog is worked off in batches of this size, so that a stop loses little work.
+MAX_BATCH_BYTES = 256 * 1024**3
+
 _TYPED_IN_FIELDS = ", ".join(f"{name} string" for name in RECORD_SCHEMA.names)
 
 TABLE_SCHEMAS = {
@@ -37,7 +40,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream, from its first row on."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """A table as a stream, from its first row on. A batch is at least one file, and otherwise ``batch_bytes``."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # The file source takes a single file only through a pattern; this one matches a folder just as well.
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -9,11 +9,12 @@ import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import dropwhile, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from shelfcast.sources.folders import list_names, touch
+from shelfcast.sources.folders import names_descending, touch
 
 log = logging.getLogger(__name__)
 
@@ -33,41 +34,46 @@ class VersionedFolder:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def versions(self) -> list[Version]:
-        """All committed versions, oldest first."""
-        found = []
-        for name in list_names(self.spark, f"{self.path}/_commits"):
+    def newest_first(self) -> Iterator[Version]:
+        """The committed versions. A stream leaves thousands, so callers stop as soon as they have what they need."""
+        for name in names_descending(self.spark, f"{self.path}/_commits"):
             number, kind, _ = name.removeprefix("version=").split("-")
-            found.append(Version(int(number), kind == "full", f"{self.path}/{name}"))
-        return sorted(found)
+            yield Version(int(number), kind == "full", f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        """Whether any write has been completed."""
+        return any(self.newest_first())
+
+    def latest(self) -> Version:
+        """The most recent version; it is an error if there is none."""
+        latest = next(self.newest_first(), None)
+        if latest is None:
+            raise FileNotFoundError(f"nothing has been completely written to {self.path}")
+        return latest
 
     def live(self) -> list[Version]:
         """The versions that make up the present content: the last replacement and the additions since."""
-        versions = self.versions()
-        start = max((place for place, version in enumerate(versions) if version.replaces), default=0)
-        return versions[start:]
+        live = []
+        for version in self.newest_first():
+            live.append(version)
+            if version.replaces:
+                break
+        return live
 
     def superseded(self) -> list[Version]:
         """The versions that no new reader needs, which a retention job may expire."""
-        live = self.live()
-        return [version for version in self.versions() if live and version < live[0]]
-
-    def latest(self) -> Version:
-        """The most recent version; it is an error if there is none."""
-        versions = self.versions()
-        if not versions:
-            raise FileNotFoundError(f"nothing has been completely written to {self.path}")
-        return versions[-1]
+        return list(dropwhile(lambda version: not version.replaces, self.newest_first()))[1:]
 
     def holds(self, number: int) -> bool:
         """Whether a version of this number has been committed."""
-        return any(version.number == number for version in self.versions())
+        numbers = (version.number for version in self.newest_first())
+        return number in takewhile(lambda found: found >= number, numbers)
 
     @contextmanager
     def new_version(self, number: int | None = None, replaces: bool = True) -> Iterator[str]:
         """Yield a path to write to, and commit it if the block ends without an error."""
         if number is None:
-            number = max((version.number for version in self.versions()), default=-1) + 1
+            number = self.latest().number + 1 if self.exists() else 0
         name = f"version={number:012d}-{'full' if replaces else 'part'}-{uuid.uuid4().hex[:12]}"
         yield f"{self.path}/{name}"
         touch(self.spark, f"{self.path}/_commits/{name}")

@@ -1,6 +1,5 @@
 """What all streaming jobs share: starting, resuming, and writing each batch exactly once."""
 
-import math
 from abc import ABC, abstractmethod
 from itertools import pairwise
 
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shelfcast.functions.times import epoch_seconds
+from shelfcast.functions.times import moment
 from shelfcast.sources.folders import work_folder
 from shelfcast.sources.stored_tables import StoredTable
 from shelfcast.streaming.topics import FolderTopic
@@ -92,10 +91,11 @@ def replay(job: StreamJob, messages: DataFrame, batches: int) -> DataFrame:
 
     Jobs that adapt from batch to batch would learn nothing from a backlog that reached them all at once.
     """
-    timed = messages.withColumn("second", epoch_seconds(F.col("sent_at")))
-    cuts = timed.approxQuantile("second", [cut / batches for cut in range(1, batches)], relativeError=0.001)
+    shares = [cut / batches for cut in range(1, batches)]
+    (cuts,) = messages.agg(F.percentile_approx("sent_at", shares, accuracy=1_000)).first()
+    is_sent_by = [F.col("sent_at") <= moment(cut) for cut in sorted(set(cuts or []))]
     topic = FolderTopic(work_folder(job.spark, "replay"))
-    for after, until in pairwise([-math.inf, *sorted(set(cuts)), math.inf]):
-        topic.append(timed.where((F.col("second") > after) & (F.col("second") <= until)))
+    for sent_before, sent_now in pairwise([F.lit(False), *is_sent_by, F.lit(True)]):
+        topic.append(messages.where(sent_now & ~sent_before))
         job.start(topic.stream(job.spark)).awaitTermination()
     return job.result()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.times import utc_clock
-from shelfcast.sources.folders import list_names, make_folder
+from shelfcast.sources.folders import make_folder, names_descending
 from shelfcast.sources.tables import TABLE_SCHEMAS
 
 _MESSAGES = TABLE_SCHEMAS["topic_messages"]
@@ -47,7 +47,7 @@ class FolderTopic:
         """Send each row's ``msg_value``. Every task fills one partition, above all earlier offsets."""
         spark = messages.sparkSession
         first_offset = 0
-        if list_names(spark, self.path):
+        if any(names_descending(spark, self.path)):
             (first_offset,) = self.read(spark).agg(F.zeroifnull(F.max("msg_offset") + 1)).first()
         placement = {
             "msg_partition": F.spark_partition_id(),
@@ -76,14 +76,17 @@ class FolderTopic:
 Topic = KafkaTopic | FolderTopic
 
 
-def open_topic(address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or the folder at any other address."""
+def open_topic(address: str, batch_size: int | None = None) -> Topic:
+    """The topic at ``kafka://host:port[,host:port]/name``, or the folder at any other address.
+
+    ``batch_size`` limits what a consumer takes in one batch: messages from Kafka, files from a folder.
+    """
     if not address.startswith("kafka://"):
-        return FolderTopic(address)
+        return FolderTopic(address, batch_size)
     servers, _, name = address.removeprefix("kafka://").partition("/")
     if not (servers and name):
         raise ValueError(f"expected kafka://host:port/topic, not {address}")
-    return KafkaTopic(servers, name)
+    return KafkaTopic(servers, name, batch_size)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from shelfcast.catalogue import table_jobs
 from shelfcast.cli import build_parser, main
 from shelfcast.plans import forecasts_sql
 from shelfcast.sources.models import ModelStore
-from shelfcast.sources.quarantine import Quarantine
 from tests import made_up
 from tests.made_up import HEADER, LINE, PROPER_NAME, RECORD
 from tests.support import assert_matches_sql, rows_of
@@ -57,11 +56,11 @@ def test_a_model_trained_from_csv_serves_files_records_and_streams_alike(shelfca
         assert rows_of(streamed, "predicted_sales") == [(estimate,)] * 2
 
 
-def test_a_rejected_file_goes_back_as_it_came(spark, shelfcast, delivered, tmp_path, output):
+def test_a_rejected_file_goes_back_as_it_came(shelfcast, delivered, tmp_path, output):
     report = shelfcast("validate", delivered, "--output", output)
     assert rows_of(report, "file_name", "reason", "rows_loaded") == [(PROPER_NAME, None, 2), ("notes.csv", "name", 0)]
 
-    archive = Quarantine(spark, f"{output}/quarantine").read().first().archive_name
+    archive = report.where("status = 'bad'").first().archive_name
     shelfcast("send-back", f"{output}/quarantine", archive, "--output", tmp_path / "back")
     parts = sorted(Path(tmp_path, "back", "file_name=notes.csv").glob("*/part-*"))
     assert "".join(part.read_text("utf-8") for part in parts) == REJECTED_TEXT
@@ -75,6 +74,16 @@ def test_table_jobs_run_by_name(spark, shelfcast, awkward, output):
     assert [(entry.model_id,) for entry in promoted.registry] == rows_of(registry, "model_id")
 
 
+def test_an_earlier_model_can_be_put_back_into_service(spark, shelfcast, model, output):
+    store = ModelStore(spark, output)
+    earlier = store.publish(model)
+    store.publish(model.deploying({5, 8, 3, 1, 2}))
+
+    registry = shelfcast("deploy", earlier, "--model", output)
+    assert rows_of(registry.where("deployed"), "model_id") == [(1,), (4,), (6,), (7,), (8,), (99,)]
+    assert store.in_service()[0] == 2
+
+
 def test_the_help_describes_every_job(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["run", "--help"])

@@ -15,7 +15,6 @@ from shelfcast.sources.folders import shared_folder
 from shelfcast.sources.record_csv import export_records, read_labelled_records, read_records
 from shelfcast.sources.stored_tables import KeyedTable, StoredTable
 from shelfcast.sources.tables import read_table
-from shelfcast.sources.versions import VersionedFolder
 from tests.made_up import HEADER, LINE
 from tests.support import Stopped, rows_of
 
@@ -70,6 +69,7 @@ def test_a_table_holds_its_last_replacement_and_what_was_added_since(spark, outp
     assert rows_of(table.read_last_write()) == [(2,)]
     assert rows_of(earlier) == [(0,)]
     assert [version.number for version in table.folder.superseded()] == [0]
+    assert [table.folder.holds(number) for number in (0, 2, 3)] == [True, True, False]
 
 
 def test_a_stopped_write_is_never_seen_and_a_replayed_batch_changes_nothing(spark, output):
@@ -112,7 +112,7 @@ def test_a_half_written_model_never_goes_into_service(spark, model, output):
         raise Stopped
 
     assert models.model_folder(spark, output) == complete
-    assert len(VersionedFolder(spark, output).versions()) == 1
+    assert store.in_service()[0] == 0
 
 
 def test_a_model_beyond_its_bound_is_refused_and_not_cut_short(spark, awkward, monkeypatch):

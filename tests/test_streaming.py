@@ -16,7 +16,7 @@ from shelfcast.operators.messages import decode, to_messages
 from shelfcast.plans import scoring_sql as batch_sql
 from shelfcast.schema import RECORD_SCHEMA
 from shelfcast.sources.models import ModelStore, load_categories, load_model, load_numbers
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.tables import read_table, stream_table, table_path
 from shelfcast.streaming import adaptation, arrivals, arrivals_sql, monitoring_sql, scoring_sql, serving_sql
 from shelfcast.streaming.arrivals import ArrivingFiles
 from shelfcast.streaming.monitoring import HourlyOutcomes, InputDrift, UnknownCategories
@@ -79,6 +79,18 @@ def test_batches_restarts_and_a_replay_change_nothing(spark, awkward, deliveries
     assert_matches_sql(result, statement, awkward)
 
 
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, awkward, deliveries, tmp_path):
+    topic = open_topic(table_path(tmp_path, "topic_messages"), batch_size=1)
+    for messages in deliveries:
+        topic.append(messages)
+    for stream in (topic.stream(spark), stream_table(spark, tmp_path, "topic_messages", batch_bytes=1)):
+        job = DeadLetters(spark, load_categories(spark, awkward))
+        query = job.start(stream)
+        query.awaitTermination()
+        assert query.lastProgress.batchId == len(deliveries) - 1
+        assert_matches_sql(job.result(), scoring_sql.DEAD_LETTERS, awkward)
+
+
 def test_a_consumer_picks_up_what_was_published_while_it_was_stopped(spark, awkward, model, topic, output):
     job = MessageScoring(spark, model, output)
     assert job.catch_up(topic.stream(spark)).isEmpty()
