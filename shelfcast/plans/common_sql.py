@@ -46,6 +46,7 @@ def long_form(source: str, names: Iterable[str], value: str, value_type: str) ->
 
 
 def edited(source: str) -> str:
+    """Raw records, cleaned for the model."""
     return f"""(
     SELECT * REPLACE (
         CASE WHEN item_identifier[1:2] = 'NC' THEN 'Non Edible'

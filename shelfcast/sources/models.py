@@ -3,8 +3,8 @@
 A model travels to every executor, so each table is checked against a bound while it is loaded.
 """
 
-from collections.abc import Iterable, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -111,9 +111,16 @@ class ModelStore:
         self.folder = VersionedFolder(spark, path)
         self._loaded: tuple[int, SalesModel] | None = None
 
-    def new_model(self) -> AbstractContextManager[str]:
-        """Yield a folder to save a model in, and put that model into service when the block ends."""
-        return self.folder.new_version()
+    @contextmanager
+    def new_model(self) -> Iterator[str]:
+        """Yield a folder to save a model in, and put that model into service when the block ends.
+
+        A model without any trees, as a history without labels gives, is not allowed to displace another.
+        """
+        with self.folder.new_version() as folder:
+            yield folder
+            if self.folder.exists() and read_table(self.spark, folder, "saved_trees").isEmpty():
+                raise ValueError(f"the model in {folder} has no trees, so the earlier one stays in service")
 
     def publish(self, model: SalesModel) -> str:
         """Save a whole model and put it into service; returns its folder."""

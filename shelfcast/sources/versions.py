@@ -9,7 +9,7 @@ import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import dropwhile, takewhile
+from itertools import dropwhile
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -20,10 +20,11 @@ log = logging.getLogger(__name__)
 
 
 class Version(NamedTuple):
-    """One completed write."""
+    """One completed write; ``batch_no`` is set if a stream made it."""
 
     number: int
     replaces: bool
+    batch_no: int | None
     path: str
 
 
@@ -37,8 +38,9 @@ class VersionedFolder:
     def newest_first(self) -> Iterator[Version]:
         """The committed versions. A stream leaves thousands, so callers stop as soon as they have what they need."""
         for name in names_descending(self.spark, f"{self.path}/_commits"):
-            number, kind, _ = name.removeprefix("version=").split("-")
-            yield Version(int(number), kind == "full", f"{self.path}/{name}")
+            number, kind, *_ = name.removeprefix("version=").split("-")
+            _, _, batch_no = name.partition("-batch")
+            yield Version(int(number), kind == "full", int(batch_no) if batch_no else None, f"{self.path}/{name}")
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -64,17 +66,20 @@ class VersionedFolder:
         """The versions that no new reader needs, which a retention job may expire."""
         return list(dropwhile(lambda version: not version.replaces, self.newest_first()))[1:]
 
-    def holds(self, number: int) -> bool:
-        """Whether a version of this number has been committed."""
-        numbers = (version.number for version in self.newest_first())
-        return number in takewhile(lambda found: found >= number, numbers)
+    def holds(self, batch_no: int) -> bool:
+        """Whether a stream's batch has been committed. Spark only ever replays the last one."""
+        last = next((version.batch_no for version in self.newest_first() if version.batch_no is not None), -1)
+        if last > batch_no:
+            raise RuntimeError(f"{self.path} is at batch {last}, the stream at {batch_no}: wrong or lost checkpoint")
+        return last == batch_no
 
     @contextmanager
-    def new_version(self, number: int | None = None, replaces: bool = True) -> Iterator[str]:
+    def new_version(self, batch_no: int | None = None, replaces: bool = True) -> Iterator[str]:
         """Yield a path to write to, and commit it if the block ends without an error."""
-        if number is None:
-            number = self.latest().number + 1 if self.exists() else 0
+        number = self.latest().number + 1 if self.exists() else 0
         name = f"version={number:012d}-{'full' if replaces else 'part'}-{uuid.uuid4().hex[:12]}"
+        if batch_no is not None:
+            name += f"-batch{batch_no}"
         yield f"{self.path}/{name}"
         touch(self.spark, f"{self.path}/_commits/{name}")
         log.info("committed %s/%s", self.path, name)

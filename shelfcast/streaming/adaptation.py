@@ -116,7 +116,7 @@ class DriftRetraining(TableJob):
         self.models = models
         self.read_history = read_history
         self.limits = limits or DriftLimits()
-        self.scoring = LiveModelScoring(spark, models, self.output_dir)
+        self.scoring = LiveModelScoring(spark, models, f"{self.output_dir}/with_retraining")
         self.table = StoredTable(spark, self.path, self.ddl)
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from shelfcast.columns import LABEL
 from shelfcast.execution import map_together, small_frame
 from shelfcast.operators.calibration import calibration_bands
-from shelfcast.plans import common_sql, data_quality, forecasts, model_review_sql, scoring_sql
+from shelfcast.plans import data_quality, data_quality_sql, forecasts, model_review_sql, scoring_sql
 from tests.support import assert_matches_sql, frame, rows_of, sql_frame
 
 
@@ -23,47 +23,33 @@ def assert_is_quantile(found, values, share, tolerance):
     assert (np.abs(positions - share * len(values)) <= tolerance * len(values) + 1).any()
 
 
+def beside_exact(result, statement, data_dir, keys):
+    """A result and the exact figures, after checking that both have the same keys."""
+    found, exact = (rows.set_index(keys).sort_index() for rows in (frame(result), sql_frame(statement, data_dir)))
+    assert found.index.tolist() == exact.index.tolist()
+    return found, exact
+
+
 def test_sales_quantiles_are_within_two_thousandths_of_the_ranks(spark, data_dir):
-    exact = sql_frame(f"FROM {common_sql.edited(common_sql.LABELLED_HISTORY)}", data_dir)
-    groups = dict(list(exact.groupby(["outlet_identifier", "item_prefix"]).actual_sales))
-    found = data_quality.approx_sales_quantiles(spark, data_dir).collect()
-    assert len(found) == len(groups)
-    for row in found:
-        sales = groups[row.outlet_identifier, row.item_prefix]
-        assert row.row_count == len(sales)
+    result = data_quality.approx_sales_quantiles(spark, data_dir)
+    found, exact = beside_exact(result, data_quality_sql.SORTED_SALES, data_dir, ["outlet_identifier", "item_prefix"])
+    for group, sales in exact.sales.items():
+        assert found.row_count[group] == len(sales)
         for name, share in data_quality.SALES_QUANTILES.items():
-            assert_is_quantile(row[name], sales, share, 0.002)
+            assert_is_quantile(found[name][group], sales, share, 0.002)
 
 
 def test_drift_distances_are_within_half_a_percent(spark, data_dir):
-    sides = []
-    for table in data_quality.SIDES.values():
-        values = common_sql.long_form(common_sql.edited(table), common_sql.DECIMALS, "x", "DOUBLE")
-        ordered = sql_frame(f"FROM {values} WHERE x IS NOT NULL ORDER BY x", data_dir)
-        sides.append(dict(list(ordered.groupby(["outlet_type", "column_name"]).x)))
-
-    found = data_quality.approx_drift_distance(spark, data_dir).collect()
-    assert len(found) == len(sides[0].keys() & sides[1].keys())
-    for row in found:
-        history, staged = (side[row.outlet_type, row.column_name].to_numpy() for side in sides)
-        points = np.concatenate([history, staged])
-        shares = [np.searchsorted(values, points, "right") / len(values) for values in (history, staged)]
-        assert (row.history_count, row.staged_count) == (len(history), len(staged))
-        assert row.distance == pytest.approx(np.abs(shares[0] - shares[1]).max(), abs=0.005)
+    result, keys = data_quality.approx_drift_distance(spark, data_dir), ["outlet_type", "column_name"]
+    found, exact = beside_exact(result, data_quality_sql.EXACT_DRIFT_DISTANCES, data_dir, keys)
+    np.testing.assert_allclose(found, exact, rtol=0, atol=0.005)
 
 
 def test_item_counts_are_within_five_percent(spark, data_dir):
-    exact = """
-        SELECT outlet_identifier, count(*) AS row_count,
-          count(DISTINCT item_identifier) FILTER (row_id IS NOT NULL) AS history_items,
-          count(DISTINCT item_identifier) FILTER (row_id IS NULL) AS staged_items,
-          count(DISTINCT item_identifier) AS all_items
-        FROM (FROM sales_history UNION ALL BY NAME FROM staged_rows)
-        WHERE item_identifier IS NOT NULL AND outlet_identifier IS NOT NULL GROUP BY ALL"""
-    expected = sql_frame(exact, data_dir).set_index("outlet_identifier").sort_index()
-    found = frame(data_quality.approx_item_coverage(spark, data_dir)).set_index("outlet_identifier").sort_index()
-    assert found.row_count.to_dict() == expected.row_count.to_dict()
-    np.testing.assert_allclose(found, expected, rtol=0.05)
+    result = data_quality.approx_item_coverage(spark, data_dir)
+    found, exact = beside_exact(result, data_quality_sql.EXACT_ITEM_COUNTS, data_dir, ["outlet_identifier"])
+    assert found.row_count.tolist() == exact.row_count.tolist()
+    np.testing.assert_allclose(found, exact, rtol=0.05)
 
 
 def test_ranges_come_from_the_past_errors_of_the_segment(spark, data_dir):

@@ -69,12 +69,11 @@ def test_a_table_holds_its_last_replacement_and_what_was_added_since(spark, outp
     assert rows_of(table.read_last_write()) == [(2,)]
     assert rows_of(earlier) == [(0,)]
     assert [version.number for version in table.folder.superseded()] == [0]
-    assert [table.folder.holds(number) for number in (0, 2, 3)] == [True, True, False]
 
 
 def test_a_stopped_write_is_never_seen_and_a_replayed_batch_changes_nothing(spark, output):
     table = StoredTable(spark, output, "id bigint")
-    with pytest.raises(Stopped), table.folder.new_version(0) as path:
+    with pytest.raises(Stopped), table.folder.new_version(batch_no=0) as path:
         spark.range(5).write.parquet(path)
         raise Stopped
     assert not table.exists()
@@ -84,6 +83,16 @@ def test_a_stopped_write_is_never_seen_and_a_replayed_batch_changes_nothing(spar
     assert rows_of(table.read()) == [(0,)]
 
 
+def test_a_batch_is_never_mistaken_for_another_write(spark, output):
+    table = StoredTable(spark, output, "id bigint")
+    for value, batch_no in enumerate([None, 0, None, 1]):
+        table.append(spark.range(value, value + 1), batch_no)
+    assert rows_of(table.read()) == [(0,), (1,), (2,), (3,)]
+
+    with pytest.raises(RuntimeError, match="lost checkpoint"):
+        table.append(spark.range(9), batch_no=0)
+
+
 def test_upserts_give_one_row_per_key_before_and_after_they_are_merged(spark, output):
     table = KeyedTable(spark, output, "key int, value int", lambda rows: last_per_key(rows, ["key"], ["version"]), 2)
     expected = {}
