@@ -35,7 +35,11 @@ def with_rows_before(rows: DataFrame, order: Sequence[Column | str], weight: Col
     """
     ranged = materialize(rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()))
     totals = dict(ranged.groupBy("range_no").agg(F.sum(weight)).collect())
-    starts = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
+    starts = list(accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0))
     before_range = F.get(array_of(starts, "bigint"), "range_no")
     up_to_row = Window.partitionBy("range_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return ranged.withColumn("rows_before", before_range + F.sum(weight).over(up_to_row) - weight).drop("range_no")
+    return (
+        ranged.repartitionById(len(starts), "range_no")
+        .withColumn("rows_before", before_range + F.sum(weight).over(up_to_row) - weight)
+        .drop("range_no")
+    )

@@ -68,7 +68,8 @@ def _inspect_contents(lines: DataFrame, schema: RecordSchema) -> DataFrame:
     """One row per file that has lines: its layout, ``data_lines``, ``has_empty_column`` and ``has_fault``.
 
     The lines are read once and never shuffled. Each task reduces them to their shapes, of which a file of any
-    length has only a few, and only the shapes are brought together with their file's header.
+    length has only a few. The window that brings them together with their file's header therefore sees one row per
+    shape and shard, and not one per line.
     """
     text_no = F.when(F.isnotnull("text"), F.col("line_no"))
     shapes = (

@@ -129,11 +129,11 @@ def input_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     scored and totalled within one task.
     """
     model = load_model(spark, data_dir)
-    history = model.encoding.encode(edit(_labelled_history(spark, data_dir))).select("row_id", LABEL, *ENCODED)
+    history = model.encoding.encode(edit(use_all_cores(_labelled_history(spark, data_dir), "row_id")))
     blanks = dict.fromkeys(SLOT_OF.values(), model.encoding.blank_slot)
     blanks.update({INPUT_OF[name]: number.if_missing for name, number in model.encoding.numbers.items()})
     variants = (
-        model.segments.assign(use_all_cores(history, "row_id"))
+        model.segments.assign(history)
         .withColumnRenamed("segment_id", "base_segment")
         .withColumn("blanked", F.explode(array_of([_NOTHING_BLANKED, *range(len(ENCODED))], "int")))
         .withColumns(

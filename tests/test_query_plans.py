@@ -3,14 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.columns import ESTIMATE
 from shelfcast.operators.messages import decode
+from shelfcast.operators.ranking import with_rows_before
 from shelfcast.operators.validation import judge_files
 from shelfcast.plans import data_quality, forecasts, intake, model_review, scoring, segments
 from shelfcast.sources.deliveries import read_delivery_tables
 from shelfcast.sources.tables import read_table
-from tests.support import plan_of
+from tests.support import plan_of, rows_of
 
 # HotSpot interprets any method that is larger than this, which is about ten times slower.
 LARGEST_COMPILED_METHOD = 8_000
@@ -62,6 +64,13 @@ def test_validation_reads_the_lines_once_and_shuffles_only_aggregates(planner, s
     assert_compiles(verdicts)
 
 
+def test_a_global_order_gives_each_range_a_task_of_its_own(planner):
+    ranked = with_rows_before(planner.range(1_000), [F.desc("id")], weight=F.lit(2))
+    assert plan_of(ranked).count("Exchange") == 1
+    assert ranked.select(F.spark_partition_id()).distinct().count() == 8
+    assert rows_of(ranked) == [(value, 2 * (999 - value)) for value in range(1_000)]
+
+
 @pytest.mark.parametrize(
     "job", [forecasts.top_items_per_outlet, forecasts.assortment_candidates, segments.segment_outliers]
 )
