@@ -84,6 +84,11 @@ _ODD_VALUES = {
     "outlet_location_type": [None, "tier1", "Tier 3"],
     "outlet_type": [None, "Kiosk", "Grocery Store "],
 }
+_ODD_FIELDS = [
+    *("", " ", '""', "NA", '"N/A"', "NaN", "nan", "null", " NULL", "?", "é", '"a,b"', '"""1"""', "Infinity"),
+    *("0", "0.5", "-7", " +3 ", '"4"', "1e3", "1e400", "5.", ".", "-", "99999999999", "1_0", "7f", "٣"),
+    *("Item_Weight", '"Item_MRP"', "Outlet_Establishment_Year", "item_weight", "Item_Weight "),
+]
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -124,6 +129,20 @@ def delivery(files: list[tuple[str, list[str]]], times: list[datetime] | None =
     }
 
 
+def damaged_file(chance: random.Random) -> list[str]:
+    """The lines of a small file in which fields have been replaced, swapped, added or left out at random."""
+    order = chance.sample(range(11), 11) if chance.random() < 0.3 else range(11)
+    lines = []
+    for template in [HEADER, *chance.choices([LINE, HEADER], weights=[30, 1], k=chance.randrange(5))]:
+        fields = [template.split(",")[place] for place in order]
+        while chance.random() < 0.5:
+            fields[chance.randrange(11)] = chance.choice(_ODD_FIELDS)
+        width = chance.choices([11, 1, 10, 12, 14], weights=[40, 1, 1, 1, 1])[0]
+        lines += chance.choices(["", " ", "\ufeff"], k=int(chance.random() < 0.1))
+        lines.append(",".join((fields * 2)[:width]))
+    return lines
+
+
 def records(chance: random.Random, how_many: int, odd_share: float = 0.08) -> list[dict]:
     """Raw records. A third of them are of one item in one outlet."""
     made = []

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.execution import small_frame
+from shelfcast.execution import map_together, small_frame
 from shelfcast.operators.file_content import LINES_PER_BLOCK
 from shelfcast.operators.resubmissions import with_replacement
 from shelfcast.operators.validation import judge_files
@@ -18,7 +18,17 @@ from shelfcast.schema import RECORD_SCHEMA, RecordSchema
 from shelfcast.sources.deliveries import Delivery, read_delivery_folder, read_delivery_tables
 from shelfcast.sources.quarantine import Quarantine
 from shelfcast.sources.record_csv import read_records
-from tests.made_up import FILE_CASES, HEADER, IMPROPER_NAMES, LINE, PROPER_NAME, START, delivery, write_tables
+from tests.made_up import (
+    FILE_CASES,
+    HEADER,
+    IMPROPER_NAMES,
+    LINE,
+    PROPER_NAME,
+    START,
+    damaged_file,
+    delivery,
+    write_tables,
+)
 from tests.support import Stopped, assert_matches_sql, rows_of
 
 
@@ -45,6 +55,20 @@ def test_the_older_rule_lets_some_more_names_pass(spark, awkward):
     assert [name for (name,) in rows_of(passed, "file_name")] == sorted(expected)
 
 
+def test_randomly_damaged_files_are_judged_and_read_as_in_sql(spark, tmp_path):
+    chance = random.Random(9)
+    data_dir = write_tables(tmp_path, **delivery([(PROPER_NAME, damaged_file(chance)) for _ in range(3_000)]))
+    statements = {
+        intake.validate_uploads: intake_sql.FILE_VERDICTS,
+        intake.replace_staging_table: intake_sql.STAGED_RECORDS,
+        intake.parse_upload_lines: intake_sql.PARSED_LINES,
+        intake.check_file_headers: intake_sql.HEADER_CHECKS,
+        intake.count_filled_columns: intake_sql.FILLED_COLUMN_COUNTS,
+        intake.locate_file_faults: intake_sql.FAULTY_FIELDS,
+    }
+    map_together(spark, lambda job: assert_matches_sql(job(spark, data_dir), statements[job], data_dir), statements)
+
+
 def test_a_rerun_after_a_stop_stages_exports_and_archives_everything_once(spark, awkward, output, monkeypatch):
     def stop(*_):
         raise Stopped
