@@ -21,7 +21,8 @@ LEAF_CHARACTERS = 1 << 15
 # So many tokens must agree at each end of a window: more than the split pattern or a special token can look across.
 _AGREEING_TOKENS = 32
 # Larger batches have fewer distinct words for their size.
-_ENCODING_BYTES = 5 << 20
+_ENCODING_BYTES = 8 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def encode_documents(docs: DataFrame, codec: BytePairCodec, leaf_characters: int = LEAF_CHARACTERS) -> DataFrame:
@@ -29,7 +30,12 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec, leaf_characters: int
 
     Only texts of more than ``leaf_characters`` are shuffled; the tokens do not depend on that limit. A null text is
     empty and has no tokens. Ids may be null or repeated, and a long row that is repeated is encoded once.
+
+    A task that encodes and decodes holds an Arrow batch in several places at once, so the session's limit on their
+    size is lowered unless it has been set.
     """
+    if docs.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
+        docs.sparkSession.conf.set(_BATCH_LIMIT, "7m")
 
     def halve(texts: pa.Array) -> pa.Array:
         return pa.array([halves(text, leaf_characters) for text in texts.to_pylist()], pa.list_(pa.string()))

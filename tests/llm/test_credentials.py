@@ -61,7 +61,8 @@ def test_only_live_secrets_are_redacted(spark):
     docs = table(spark, rows, OWNED)
     cleaned = redact_live_secrets(docs, marker="#")
     assert cleaned.columns == docs.columns
-    expected = [(1, "\ufeff😀 #\ufeffé #")] * 2 + [(None, "#!"), (2, None), (3, "password=changeme"), (4, "é # " * 10_000)]
+    expected = [(1, "\ufeff😀 #\ufeffé #")] * 2 + [(None, "#!"), (2, None), (3, "password=changeme")]
+    expected += [(4, "é # " * 10_000)]
     assert counted(cleaned.select("doc_id", "text")) == Counter(expected)
 
 

@@ -40,7 +40,7 @@ def spans_of(text):
 
 
 def test_pattern_spans_are_those_of_the_plain_expressions(spark):
-    fragments = [*" .-+@_()😀é\n0", "a@b.example", "192.0.2.1", "256", "0007", "4111 1111 1111 1111", "+1 (202) 555-0100"]
+    fragments = [*" .-+@_()😀é\n0", "a@b.example", "192.0.2.1", "256", "007", "4111 1111 1111 1111", "+1 (202) 555-0100"]
     rows = with_odd_rows(["a@b.example_c@d.example", *jumble(random.Random(1), fragments, 1500, 12)])
     found = find_personal_data(table(spark, rows))
     base = F.filter("spans", lambda span: ~span["learned"])
