@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfcast.llm.arrays import cut_bytes, joined_bytes, offsets_of, places_in
-from shelfcast.llm.staging import store
+from shelfcast.llm.arrays import cut_bytes, joined_bytes, places_in
+from shelfcast.llm.staging import broadcast_if_small, store
 from shelfcast.llm.tables import ids_and_texts
 
 BLOCK_BYTES = 4 << 20
@@ -117,14 +117,16 @@ class Corpus:
         rows = ids_and_texts(docs).where("doc_id IS NOT NULL").withColumn("row_hash", F.xxhash64("doc_id", "text"))
         digest, size = F.unhex(F.sha2("text", 256)), F.octet_length("text") + 1
         summary = store(rows.select("doc_id", "row_hash", digest.alias("digest"), size.alias("size")))
-        total_bytes, has_repeats = summary.agg(F.sum("size"), F.count("*") > F.count_distinct("row_hash")).first()
+        totals = summary.agg(F.sum("size"), F.count("*"), F.count_distinct("row_hash"))
+        total_bytes, row_count, self.document_count = totals.first()
 
         cores = docs.sparkSession.sparkContext.defaultParallelism
         self._block_count = max(math.ceil((total_bytes or 0) / block_bytes), cores)
         block = F.pmod(F.xxhash64("doc_id"), self._block_count).alias("block")
-        self._texts = (rows.distinct() if has_repeats else rows).select(block, "*")
+        self._texts = (rows.distinct() if row_count > self.document_count else rows).select(block, "*")
         originals = summary.groupBy("digest").agg(F.min("doc_id").alias("original_id"), F.count("*").alias("copies"))
-        copied = store(originals.where("copies > 1"))
+        copied = store(originals.where("copies > 1").drop("copies"), row_count)
+        copied = broadcast_if_small(copied, 5 * copied.count())
         self._copies = summary.join(copied, "digest").select(block, "row_hash", "original_id")
 
     def map(self, columns_of: Callable[[Block], Sequence], ddl: str, *answers: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.staging import store
+from shelfcast.llm.staging import safe_from_skew, store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,30 +14,31 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = F.greatest(*links.columns).alias("larger"), F.least(*links.columns).alias("smaller")
     edges = links.select(*ends).where("larger > smaller")
-    while not _are_stars(edges):
-        edges = store(_small_star(_large_star(edges)))
+    while edge_count := _edges_unless_stars(edges):
+        edges = store(_small_star(_large_star(edges, edge_count), edge_count), edge_count)
     return edges.toDF("doc_id", "component_id")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, edge_count: int) -> DataFrame:
     """Move the larger neighbours of each node to its smallest neighbour."""
-    lowest = _smallest_neighbours(edges).withColumnRenamed("larger", "smaller")
+    lowest = _smallest_neighbours(edges, edge_count).withColumnRenamed("larger", "smaller")
     return edges.join(lowest, "smaller", "left").select("larger", F.coalesce("lowest", "smaller").alias("smaller"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, edge_count: int) -> DataFrame:
     """Move each node and its smaller neighbours to the smallest of them."""
-    lowest = _smallest_neighbours(edges)
+    lowest = _smallest_neighbours(edges, edge_count)
     moved = F.when(F.col("smaller") == F.col("lowest"), F.col("larger")).otherwise(F.col("smaller"))
     return edges.join(lowest, "larger").select(moved.alias("larger"), F.col("lowest").alias("smaller")).distinct()
 
 
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return store(edges.groupBy("larger").agg(F.min("smaller").alias("lowest")))
+def _smallest_neighbours(edges: DataFrame, edge_count: int) -> DataFrame:
+    return safe_from_skew(edges.groupBy("larger").agg(F.min("smaller").alias("lowest")), 2 * edge_count)
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other edge."""
+def _edges_unless_stars(edges: DataFrame) -> int:
+    """The number of edges, or 0 once no node with a smaller neighbour has any other edge."""
     ends = edges.select(F.posexplode(F.array("smaller", "larger")).alias("is_larger", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_larger").alias("is_larger"), F.count("*").alias("degree"))
-    return not degrees.where("is_larger = 1 AND degree > 1").count()
+    degrees = ends.groupBy("node").agg(F.sum("is_larger").alias("downward"), F.count("*").alias("degree"))
+    edge_count, unsettled = degrees.agg(F.sum("downward"), F.expr("count_if(downward > 0 AND degree > 1)")).first()
+    return edge_count if unsettled else 0

@@ -58,6 +58,7 @@ class JaccardJoin:
         counts = corpus.count(lambda block: _shingle_sets(block.texts.filter(block.is_original), shingle_words)[0])
         self._sets = store(corpus.map(partial(_ordered_sets, shingle_words, min_percent), _SETS, counts))
         self._contenders = self._sets.where("n_shared > 0")
+        self._document_count = corpus.document_count
         self._min_percent = min_percent
 
     def members(self) -> DataFrame:
@@ -91,10 +92,10 @@ class JaccardJoin:
         """
         postings = self._postings()
         own_share = 1 - F.col("n_shared") / F.col("n_shingles")
-        verified = [store(self._verify(self._pairs_with_pivots(postings, postings, own_share)))]
+        verified = [store(self._verify(self._pairs_with_pivots(postings, postings, own_share)), self._document_count)]
         labels = connected_components(_links_in(verified[0]))
 
-        affordable, before = _AFFORDABLE_COMPARISONS * self._sets.count(), float("inf")
+        affordable, before = _AFFORDABLE_COMPARISONS * self._document_count, float("inf")
         for attempt in count():
             postings = self._postings(labels)
             contested = self._contested(postings)
@@ -108,7 +109,7 @@ class JaccardJoin:
             else:
                 at_random = F.xxhash64("doc_id", F.lit(attempt))
                 pairs = self._pairs_with_pivots(postings, postings.where("is_outsider"), at_random)
-            verified.append(store(self._verify(pairs, verified)))
+            verified.append(store(self._verify(pairs, verified), self._document_count))
             if _links_in(verified[-1]).count():
                 labels = connected_components(labels.union(_links_in(verified[-1])))
             if exhaustive:
@@ -142,7 +143,7 @@ class JaccardJoin:
             F.sum("members").alias("documents"),
             F.min("shortest").alias("shortest"),
         )
-        return store(shingles.where("outsiders > 0 AND shortest IS NOT NULL"))
+        return store(shingles.where("outsiders > 0 AND shortest IS NOT NULL"), self._document_count)
 
     def _in_contest(self, postings: DataFrame, contested: DataFrame) -> DataFrame:
         """The postings of contested shingles that pass the positional filter with their easiest partner."""

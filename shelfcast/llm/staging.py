@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from shelfcast.execution import materialize
 
 MAX_BROADCAST_VALUES = 1_000_000
+_ROWS_PER_FILE = 100_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, about_rows: int | None = None) -> DataFrame:
     """Write ``rows`` to the shared work folder, and let Spark free the shuffle files that led to them.
 
-    An aggregate is also stored before it is joined back to its rows. Adaptive execution can then split a hot key of
-    that join over many tasks, which it cannot while one side is an aggregation.
+    Given ``about_rows``, a small result is not scattered over as many files as the corpus needs partitions.
     """
+    if about_rows is not None:
+        rows = rows.coalesce(max(about_rows // _ROWS_PER_FILE, rows.sparkSession.sparkContext.defaultParallelism))
     settings = rows.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
@@ -29,6 +31,14 @@ def broadcast_if_small(rows: DataFrame, values: int) -> DataFrame:
     return F.broadcast(rows) if values <= MAX_BROADCAST_VALUES else rows
 
 
+def safe_from_skew(aggregate: DataFrame, max_values: int) -> DataFrame:
+    """An aggregate of at most so many values, ready to be joined back to rows that may have a hot key.
+
+    A large one is stored, because adaptive execution splits a hot key only if neither side is an aggregation.
+    """
+    return F.broadcast(aggregate) if max_values <= MAX_BROADCAST_VALUES else store(aggregate, max_values)
+
+
 def without(rows: DataFrame, key: Column, unwanted_keys: DataFrame) -> DataFrame:
     """The rows whose small ``key`` is not in a table of one column. They are shuffled only if that table is large."""
     keys = store(unwanted_keys.toDF("unwanted"))
