@@ -113,7 +113,8 @@ class Encoding:
     def _index_in_block(self, name: str) -> Column:
         """A category's index among its column's values. With their number declared, one-hot fitting reads no data."""
         slots = self.slots_of(name)
-        index = F.array_position(array_of(slots, "int"), F.col(SLOT_OF[name])) - 1
+        places = {slot: place for place, slot in enumerate(slots)}
+        index = F.get(array_of((places.get(slot, 0) for slot in range(self.width)), "int"), F.col(SLOT_OF[name]))
         return index.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": len(slots)}})
 
 

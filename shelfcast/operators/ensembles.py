@@ -4,17 +4,17 @@ Walking the trees is the one step of scoring that runs in Python, on Arrow batch
 even twenty shallow trees per segment outgrow the largest method that the JVM accepts.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import CATEGORIES, ENCODED
+from shelfcast.columns import CATEGORIES, ENCODED, LABEL
 from shelfcast.operators.encoding import Encoding
 from shelfcast.operators.tree_walk import LEAF, TreeWalk
 
@@ -92,3 +92,22 @@ def estimate(encoding: Encoding, ensembles: Mapping[int, Ensemble], key: Column
         return pa.array(estimates, mask=np.isnan(estimates))
 
     return walk_trees(key, *ENCODED)
+
+
+def errors_tree_by_tree(rows: DataFrame, encoding: Encoding, boosted: Ensemble) -> list[float]:
+    """The mean squared error on labelled, encoded rows after each tree, from one pass; empty without rows."""
+    if not boosted.tree_count:
+        return []
+    walk = TreeWalk(boosted.nodes, encoding.blank_slot + 1, encoding.number_slots)
+
+    def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            residuals, *inputs = (column.to_numpy() for column in batch.columns)
+            sums = []
+            for trees, values in enumerate(walk.leaves(inputs[: len(CATEGORIES)], inputs[len(CATEGORIES) :]), start=1):
+                residuals = residuals - values
+                sums.append({"trees": trees, "squares": residuals @ residuals, "row_count": len(residuals)})
+            yield pa.RecordBatch.from_pylist(sums)
+
+    sums = rows.select(LABEL, *ENCODED).mapInArrow(sum_batches, "trees bigint, squares double, row_count bigint")
+    return [error for _, error in sorted(sums.groupBy("trees").agg(F.sum("squares") / F.sum("row_count")).collect())]

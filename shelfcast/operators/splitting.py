@@ -1,6 +1,6 @@
 """Division of the history by hashes of ``row_id``: the same on every run, partitioning and retried task."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TRAIN_PERCENT = 80
@@ -27,3 +27,8 @@ def held_out_rows(split: DataFrame) -> DataFrame:
 def with_fold(rows: DataFrame) -> DataFrame:
     """Add the cross-validation ``fold``, which is independent of the train/test split."""
     return rows.withColumn("fold", F.pmod(F.xxhash64("row_id"), FOLDS).cast("int"))
+
+
+def is_drawn(share: float, seed: int) -> Column:
+    """A seeded random draw that takes each row with probability ``share``, whatever the partitioning."""
+    return F.pmod(F.xxhash64("row_id", F.lit(seed)), 2**32) < share * 2**32

@@ -1,7 +1,7 @@
-"""Sending a batch of encoded rows down the trees of one model. This is the only code that runs in Python workers."""
+"""Sending a batch of encoded rows down the trees of one model. This code runs in Python workers."""
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -39,6 +39,10 @@ class TreeWalk:
 
     def leaf_sums(self, hot_slots: Sequence[np.ndarray], numbers: Sequence[np.ndarray]) -> np.ndarray:
         """For each row, the sum over all trees of the leaf that it reaches."""
+        return sum(self.leaves(hot_slots, numbers), np.zeros(len(numbers[0])))
+
+    def leaves(self, hot_slots: Sequence[np.ndarray], numbers: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+        """Tree by tree, the value of the leaf that each row reaches."""
         row_count = len(numbers[0])
         row_starts = np.arange(row_count) * self.width
         vectors = np.zeros(row_count * self.width)
@@ -47,13 +51,11 @@ class TreeWalk:
         for slot, values in zip(self.number_slots, numbers):
             vectors[self.place_of_slot[slot] :: self.width] = values
 
-        sums = np.zeros(row_count)
         for node in self.roots:
             for _ in range(self.depth):
                 goes_right = vectors.take(row_starts + self.tested_places.take(node)) > self.thresholds.take(node)
                 node = self.children.take(2 * node + goes_right)
-            sums += self.values.take(node)
-        return sums
+            yield self.values.take(node)
 
 
 def _child_positions(nodes: pd.DataFrame, is_split: np.ndarray) -> np.ndarray:
