@@ -3,18 +3,24 @@
 import io
 from collections.abc import Iterator
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import pandas as pd
-import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.execution import materialize, small_frame
 from shelfcast.functions.times import utc_clock
-from shelfcast.sources.folders import is_hidden, list_files
+from shelfcast.sources.folders import full_uri
+from shelfcast.sources.positions import with_block, with_positions
 from shelfcast.sources.tables import read_table
 
 HIDDEN_FILE_BLOCK_BYTES = 32 * 1024 * 1024
+# The names of the files and folders that Spark's readers pass over.
+_HIDDEN_NAME = r"^\.|^_[^=]*\z|\._COPYING_\z"
+_ENTRIES = "parent string, file_name string, is_file boolean, size bigint, modified bigint"
 
 
 class Delivery(NamedTuple):
@@ -36,46 +42,54 @@ def read_delivery_folder(spark: SparkSession, folder: str, block_bytes: int = HI
     numbered from 1 without gathering any file in one task. Line endings are not kept, and Spark's text reader
     drops the byte-order mark that a file begins with.
     """
-    listed = [(*file, is_hidden(file.name)) for file in list_files(spark, folder)]
-    listing = small_frame(spark, listed, "uri string, file_name string, size bigint, modified bigint, hidden boolean")
+    root = full_uri(spark, folder)
+    listing = _list_files(spark, root).withColumn("file", F.concat(F.lit(unquote(root)), "path"))
     files = listing.select(
-        "uri",
-        F.xxhash64("uri", "modified").alias("file_id"),
-        F.xxhash64(F.regexp_replace("uri", "/[^/]*$", "")).alias("upload_id"),
+        "file",
+        F.xxhash64("file", "modified").alias("file_id"),
+        F.xxhash64(F.concat(F.lit(unquote(root)), "parent")).alias("upload_id"),
         "file_name",
         utc_clock(F.timestamp_millis("modified")).alias("received_at"),
     )
-    visible = spark.read.text(folder, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line_text"),
-    )
-    hidden = _read_hidden(listing.where(F.col("hidden") & (F.col("size") > 0)), block_bytes)
-    return Delivery(files.drop("uri"), _number_lines(visible.unionByName(hidden), files))
-
-
-def _number_lines(read: DataFrame, files: DataFrame) -> DataFrame:
-    """Number lines within each block of a file, and shift the numbers by the lines of the earlier blocks."""
-    # A task reads a block's lines in order, so these ids are consecutive within it. Writing them fixes them.
-    landed = materialize(read.withColumn("read_no", F.monotonically_increasing_id()))
-    up_to_block = Window.partitionBy("uri").orderBy("block_start")
-    blocks = (
-        landed.groupBy("uri", "block_start")
-        .agg(F.count("*").alias("line_count"), F.max("read_no").alias("last_read_no"))
-        .withColumn("offset", F.sum("line_count").over(up_to_block) - F.col("last_read_no"))
-        .join(files.select("uri", "file_id"), "uri")
-    )
-    line_no = F.col("read_no") + F.col("offset")
-    return landed.join(blocks, ["uri", "block_start"]).select("file_id", line_no.alias("line_no"), "line_text")
+    visible = with_block(spark.read.text(folder, recursiveFileLookup=True)).withColumnRenamed("value", "line_text")
+    hidden = _read_hidden(listing.where(F.col("hidden") & (F.col("size") > 0)), root, block_bytes)
+    lines = with_positions(visible.unionByName(hidden), files.select("file", "file_id"))
+    return Delivery(files.drop("file"), lines.select("file_id", F.col("position").alias("line_no"), "line_text"))
+
 
+def _list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file below ``root`` and its visible subfolders, also the empty and hidden ones that Spark skips.
 
-def _read_hidden(listing: DataFrame, block_bytes: int) -> DataFrame:
+    The executors list the folders, one level at a time. ``path`` is what follows the root.
+    """
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, top = FileSystem.from_uri(root)
+        for batch in batches:
+            for parent in batch["path"].to_pylist():
+                found = file_system.get_file_info(FileSelector(top + parent))
+                rows = [(parent, at.base_name, at.is_file, at.size or 0, (at.mtime_ns or 0) // 10**6) for at in found]
+                if rows:
+                    yield pa.record_batch(list(zip(*rows)), ["parent", "file_name", "is_file", "size", "modified"])
+
+    derived = {"path": F.concat_ws("/", "parent", "file_name"), "hidden": F.col("file_name").rlike(_HIDDEN_NAME)}
+    folders, folder_count = small_frame(spark, [("",)], "path string"), 1
+    listed = small_frame(spark, [], _ENTRIES).withColumns(derived)
+    while folder_count:
+        spread = folders.repartition(min(folder_count, spark.sparkContext.defaultParallelism))
+        entries = materialize(spread.mapInArrow(list_folders, _ENTRIES).withColumns(derived))
+        listed, folders = listed.union(entries), entries.where("NOT is_file AND NOT hidden").select("path")
+        folder_count = folders.count()
+    return listed.where("is_file")
+
+
+def _read_hidden(listing: DataFrame, root: str, block_bytes: int) -> DataFrame:
     """The lines of files such as ``_sales.csv``, which Spark refuses to read but which must be handed back whole."""
 
-    def read_block(uri: str, start: int) -> bytes:
+    def read_block(path: str, start: int) -> bytes:
         """The lines that begin in the block, the last of them to its end."""
-        file_system, path = pyarrow.fs.FileSystem.from_uri(uri)
-        with io.BufferedReader(file_system.open_input_file(path)) as file:
+        file_system, top = FileSystem.from_uri(root)
+        with io.BufferedReader(file_system.open_input_file(top + path)) as file:
             if start:
                 file.seek(start - 1)
                 file.readline()
@@ -84,13 +98,13 @@ def _read_hidden(listing: DataFrame, block_bytes: int) -> DataFrame:
 
     def read_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for uri, start in batch.itertuples(index=False):
-                texts = [line.decode(errors="replace") for line in read_block(uri, start).splitlines()]
-                yield pd.DataFrame({"uri": uri, "block_start": start, "line_text": pd.Series(texts, dtype=object)})
+            for file, path, start in batch.itertuples(index=False):
+                texts = [line.decode(errors="replace") for line in read_block(path, start).splitlines()]
+                yield pd.DataFrame({"file": file, "block_start": start, "line_text": pd.Series(texts, dtype=object)})
 
     starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(block_bytes))
     return (
-        listing.select("uri", F.explode(starts).alias("block_start"))
-        .repartition(listing.sparkSession.sparkContext.defaultParallelism, "uri", "block_start")
-        .mapInPandas(read_blocks, "uri string, block_start bigint, line_text string")
+        listing.select("file", "path", F.explode(starts).alias("block_start"))
+        .repartition(listing.sparkSession.sparkContext.defaultParallelism, "file", "block_start")
+        .mapInPandas(read_blocks, "file string, block_start bigint, line_text string")
     )

@@ -2,20 +2,12 @@
 
 import tempfile
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
-from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
-
-
-class ListedFile(NamedTuple):
-    """What a folder listing tells about a file."""
-
-    uri: str
-    name: str
-    size: int
-    modified_millis: int
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,31 +32,26 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/shelfcast/{purpose}-{uuid.uuid4().hex}"
 
 
-def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+def names_descending(spark: SparkSession, folder: str, below: str | None = None) -> Iterator[str]:
     """The names in a folder, if it exists, from last to first. Each is fetched from the JVM only when it is needed."""
     file_system, pattern = _locate(spark, f"{folder}/*")
-    for status in reversed(file_system.globStatus(pattern) or []):
-        yield status.getPath().getName()
-
-
-def list_files(spark: SparkSession, folder: str) -> Iterator[ListedFile]:
-    """Every file in a folder and its visible subfolders, including the empty and hidden files that Spark skips."""
-    file_system, root = _locate(spark, folder)
-    make_path = spark._jvm.org.apache.hadoop.fs.Path
-    pending = [root]
-    while pending:
-        for status in file_system.listStatus(pending.pop()):
-            # Rebuilt from its text, a path gives the same URI as Spark's ``_metadata.file_path``.
-            path = make_path(status.getPath().toString())
-            if status.isFile():
-                yield ListedFile(path.toUri().toString(), path.getName(), status.getLen(), status.getModificationTime())
-            elif not is_hidden(path.getName()):
-                pending.append(path)
-
-
-def is_hidden(name: str) -> bool:
-    """Whether Spark's file readers pass over a file or folder of this name."""
-    return name.startswith(".") or (name.startswith("_") and "=" not in name) or name.endswith("._COPYING_")
+    statuses = file_system.globStatus(pattern) or []
+    end = bisect_left(statuses, below, key=lambda status: status.getPath().getName()) if below else len(statuses)
+    for place in reversed(range(end)):
+        yield statuses[place].getPath().getName()
+
+
+def files_version(spark: SparkSession, path: str) -> int | None:
+    """A number that changes whenever a file at ``path`` is added, removed or rewritten. No content is read."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
+def full_uri(spark: SparkSession, location: str) -> str:
+    """A location as an absolute URI, written as Spark writes the paths of the files that it reads."""
+    file_system, path = _locate(spark, location)
+    _, qualified = _locate(spark, file_system.makeQualified(path).toString())
+    return qualified.toUri().toASCIIString()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -43,6 +43,10 @@ class Quarantine:
         wanted = (F.col("archive_day") == day) & (F.col("archive_name") == archive_name)
         return self.table.read().where(wanted).drop("archive_day")
 
+    def contents(self) -> DataFrame:
+        """One row per held file, with the name of the archive that holds it."""
+        return self.read().select("file_id", "file_name", "archive_name").distinct()
+
     def not_yet_held(self, rejected: DataFrame, identity: Sequence[str]) -> DataFrame:
         """Those of the files for which no held file has the same ``identity`` columns."""
         return rejected.join(self.read().select(*identity).distinct(), list(identity), "left_anti")

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import IDENTIFIERS
+from shelfcast.execution import materialize
 from shelfcast.schema import RECORD_SCHEMA, RecordColumn, RecordSchema
+from shelfcast.sources.positions import with_block, with_positions
 from shelfcast.sources.versions import VersionedFolder
 
 # Spark's defaults escape quotes with a backslash and trim values on writing.
@@ -22,6 +24,7 @@ _ESTIMATE_HEADERS = {
     "outlet_identifier": "Outlet_Identifier",
     "predicted_sales": "Item_Outlet_Sales",
 }
+ESTIMATE_HEADER_LINE = ",".join(_ESTIMATE_HEADERS.values())
 
 
 def read_records(
@@ -39,13 +42,15 @@ def read_records(
 
 
 def read_labelled_records(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
-    """Training records from CSV files.
+    """Training records from CSV files, parsed once and stored as Parquet in at least one part per core.
 
-    Their ``row_id`` is a hash of their content, so a record falls on the same side of the train/test split on
-    every run, however the files are cut.
+    A record's ``row_id`` is its position in its file, counted from a hash of the file's path. Repeated records thus
+    get ids of their own, and the same files give the same train/test split on any cluster.
     """
-    records = read_records(spark, path, RECORD_SCHEMA.labelled(), line_breaks)
-    return records.select(F.xxhash64(*records.columns).alias("row_id"), "*")
+    records = with_positions(with_block(read_records(spark, path, RECORD_SCHEMA.labelled(), line_breaks)))
+    row_id = (F.shiftright(F.xxhash64("file"), 1) + F.col("position")).alias("row_id")
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return materialize(records.select(row_id, *RECORD_SCHEMA.labelled().names).repartition(parts, "row_id"))
 
 
 def export_records(records: DataFrame, path: str, schema: RecordSchema = RECORD_SCHEMA) -> None:
@@ -65,6 +70,12 @@ def write_estimates(estimates: DataFrame, new_folder: str) -> DataFrame:
     return written.toDF(*ordered.columns).fillna("", IDENTIFIERS).select(*estimates.columns)
 
 
+def estimate_line() -> Column:
+    """A scored record as the line of CSV that goes under ``ESTIMATE_HEADER_LINE``."""
+    options = {name: str(value).lower() for name, value in _DIALECT.items() if name != "header"}
+    return F.to_csv(F.struct(*_ESTIMATE_HEADERS), options)
+
+
 def _as_field(column: RecordColumn) -> Column:
     value = F.col(column.name)
     has_value = value != "" if column.type == "string" else ~F.isnan(value)

@@ -1,5 +1,6 @@
 """Parquet tables that jobs replace, append to and upsert into, safely across stops and replays."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 from shelfcast.execution import small_frame
 from shelfcast.sources.versions import Version, VersionedFolder
 
+MERGED_PARTS = 16
 # Sorts after the name of every stored version, which begins with its number.
 _NEWEST_VERSION = "pending"
 
@@ -17,7 +19,8 @@ class StoredTable:
     """A table with a declared schema.
 
     A stream passes its batch number with each write. A batch that is stored already is not written again, so
-    replays change nothing.
+    replays change nothing. Appended parts are merged whenever ``MERGED_PARTS`` of one generation have piled up, so
+    the parts that a reader opens, and the times that a row is rewritten, grow with the logarithm of the writes.
     """
 
     def __init__(self, spark: SparkSession, path: str, ddl: str, partition_by: Sequence[str] = ()) -> None:
@@ -37,7 +40,8 @@ class StoredTable:
 
     def read_last_write(self) -> DataFrame:
         """Only the rows of the most recent write."""
-        return self._scan([self.folder.latest()] if self.exists() else []).select(*self.columns)
+        last = next((version for version in self.folder.newest_first() if not version.is_merger), None)
+        return self._scan([last] if last else []).select(*self.columns)
 
     def replace(self, rows: DataFrame, batch_no: int | None = None) -> None:
         """Make ``rows`` the table's whole content. Readers see the earlier content until the write is complete."""
@@ -45,8 +49,19 @@ class StoredTable:
 
     def append(self, rows: DataFrame, batch_no: int | None = None) -> None:
         """Add all of ``rows``, or none if the write is stopped."""
+        self._merge_parts()
         self._write(rows, batch_no, replaces=False)
 
+    def _merge_parts(self) -> None:
+        def generation(version: Version) -> int:
+            return round(math.log(version.number - version.since + 1, MERGED_PARTS + 1))
+
+        while len(parts := self.folder.live()[:MERGED_PARTS]) == MERGED_PARTS:
+            if generation(parts[-1]) > generation(parts[0]):
+                return
+            with self.folder.new_version(since=parts[-1].since) as path:
+                self._scan(parts).select(*self.columns).write.parquet(path, partitionBy=self.partition_by)
+
     def _write(self, rows: DataFrame, batch_no: int | None, replaces: bool) -> None:
         if batch_no is not None and self.folder.holds(batch_no):
             return
@@ -86,7 +101,7 @@ class KeyedTable(StoredTable):
         """Merge in ``changes``, which hold at most one row per key."""
         live = self.folder.live()
         if len(live) < self.max_parts:
-            self.append(changes, batch_no)
+            self._write(changes, batch_no, replaces=False)
         else:
             pending = changes.select(*self.columns, F.lit(_NEWEST_VERSION).alias("version"))
             self.replace(self.merge(self._scan(live).unionByName(pending)), batch_no)

@@ -11,6 +11,10 @@ _TYPED_IN_FIELDS = ", ".join(f"{name} string" for name in RECORD_SCHEMA.names)
 
 TABLE_SCHEMAS = {
     "sales_history": f"row_id bigint, {RECORD_SCHEMA.labelled().ddl}",
+    "sales_reports": (
+        "report_id bigint, row_id bigint, known_at timestamp_ntz, sold_at timestamp_ntz, "
+        f"{RECORD_SCHEMA.labelled().ddl}"
+    ),
     "staged_rows": f"staged_id bigint, {RECORD_SCHEMA.ddl}",
     "upload_files": "file_id bigint, upload_id bigint, file_name string, received_at timestamp_ntz",
     "upload_lines": "file_id bigint, line_no bigint, line_text string",

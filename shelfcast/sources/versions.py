@@ -9,7 +9,6 @@ import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import dropwhile
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -20,27 +19,30 @@ log = logging.getLogger(__name__)
 
 
 class Version(NamedTuple):
-    """One completed write; ``batch_no`` is set if a stream made it."""
+    """One completed write, which stands for all versions from ``since`` on. ``batch_no`` is set if a stream made it."""
 
     number: int
-    replaces: bool
+    since: int
+    is_merger: bool
     batch_no: int | None
     path: str
 
 
 class VersionedFolder:
-    """Numbered versions, each of which either replaces everything before it or adds to it."""
+    """Numbered versions, each of which replaces everything before it, adds to it, or merges its last parts."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def newest_first(self) -> Iterator[Version]:
+    def newest_first(self, below: int | None = None) -> Iterator[Version]:
         """The committed versions. A stream leaves thousands, so callers stop as soon as they have what they need."""
-        for name in names_descending(self.spark, f"{self.path}/_commits"):
+        for name in names_descending(self.spark, f"{self.path}/_commits", None if below is None else _prefix(below)):
             number, kind, *_ = name.removeprefix("version=").split("-")
+            since = {"full": 0, "part": number}.get(kind, kind.removeprefix("since"))
             _, _, batch_no = name.partition("-batch")
-            yield Version(int(number), kind == "full", int(batch_no) if batch_no else None, f"{self.path}/{name}")
+            batch_no = int(batch_no) if batch_no else None
+            yield Version(int(number), int(since), kind.startswith("since"), batch_no, f"{self.path}/{name}")
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -54,17 +56,20 @@ class VersionedFolder:
         return latest
 
     def live(self) -> list[Version]:
-        """The versions that make up the present content: the last replacement and the additions since."""
-        live = []
-        for version in self.newest_first():
+        """The versions that make up the present content, newest first."""
+        live, versions = [], self.newest_first()
+        while version := next(versions, None):
             live.append(version)
-            if version.replaces:
+            if version.since == 0:
                 break
+            if version.is_merger:
+                versions = self.newest_first(below=version.since)
         return live
 
     def superseded(self) -> list[Version]:
         """The versions that no new reader needs, which a retention job may expire."""
-        return list(dropwhile(lambda version: not version.replaces, self.newest_first()))[1:]
+        live = self.live()
+        return [version for version in self.newest_first(below=live[0].number) if version not in live] if live else []
 
     def holds(self, batch_no: int) -> bool:
         """Whether a stream's batch has been committed. Spark only ever replays the last one."""
@@ -74,12 +79,22 @@ class VersionedFolder:
         return last == batch_no
 
     @contextmanager
-    def new_version(self, batch_no: int | None = None, replaces: bool = True) -> Iterator[str]:
-        """Yield a path to write to, and commit it if the block ends without an error."""
+    def new_version(
+        self, batch_no: int | None = None, replaces: bool = True, since: int | None = None
+    ) -> Iterator[str]:
+        """Yield a path to write to, and commit it if the block ends without an error.
+
+        With ``since``, it is to hold the content of the versions from that number on, and replaces only those.
+        """
         number = self.latest().number + 1 if self.exists() else 0
-        name = f"version={number:012d}-{'full' if replaces else 'part'}-{uuid.uuid4().hex[:12]}"
+        kind = f"since{since}" if since is not None else "full" if replaces else "part"
+        name = f"{_prefix(number)}-{kind}-{uuid.uuid4().hex[:12]}"
         if batch_no is not None:
             name += f"-batch{batch_no}"
         yield f"{self.path}/{name}"
         touch(self.spark, f"{self.path}/_commits/{name}")
         log.info("committed %s/%s", self.path, name)
+
+
+def _prefix(number: int) -> str:
+    return f"version={number:012d}"

@@ -10,7 +10,7 @@ import pytest
 from shelfcast.execution import TooLargeError, materialize, small_frame
 from shelfcast.operators.ranking import last_per_key
 from shelfcast.schema import RECORD_SCHEMA
-from shelfcast.sources import models
+from shelfcast.sources import models, stored_tables
 from shelfcast.sources.folders import shared_folder
 from shelfcast.sources.record_csv import export_records, read_labelled_records, read_records
 from shelfcast.sources.stored_tables import KeyedTable, StoredTable
@@ -36,18 +36,31 @@ def test_an_export_reads_back_unchanged_in_spark_and_elsewhere(spark, output):
     assert [fields[4] for fields in lines] == [*HARD_TEXTS, ""]
 
 
-@pytest.mark.parametrize("line_breaks", [True, False])
-def test_training_files_give_the_same_ids_however_they_are_cut(spark, tmp_path, line_breaks):
-    lines = [f"{LINE},{sales}" for sales in ("1.5", "2", "")]
-    header = f"{HEADER},Item_Outlet_Sales"
-    (tmp_path / "whole.csv").write_bytes("\r\n".join([header, *lines]).encode())
-    (tmp_path / "parts").mkdir()
-    for number, line in enumerate(reversed(lines)):
-        (tmp_path / "parts" / f"{number}.csv").write_text(f"{header}\n{line}\n")
+def test_training_records_get_unique_ids_however_their_file_is_split(spark, tmp_path):
+    lines = [f"{LINE},{sales}" for sales in ("1.5", "2", "")] * 100
+    for name in ("a b+c%.csv", "é.csv"):
+        (tmp_path / name).write_bytes("\r\n".join([f"{HEADER},Item_Outlet_Sales", *lines]).encode())
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", 5_000)
 
-    whole, parts = (read_labelled_records(spark, str(tmp_path / name), line_breaks) for name in ("whole.csv", "parts"))
-    assert rows_of(whole) == rows_of(parts)
-    assert rows_of(whole, "item_outlet_sales") == [(None,), (1.5,), (2.0,)]
+    whole, split = read_labelled_records(spark, str(tmp_path)), read_labelled_records(splitting, str(tmp_path), False)
+    assert rows_of(whole) == rows_of(split)
+    assert len(set(rows_of(whole, "row_id"))) == 600
+    assert rows_of(whole, "item_outlet_sales") == [(None,)] * 200 + [(1.5,)] * 200 + [(2.0,)] * 200
+    assert len(whole.inputFiles()) > 2 and all(file.endswith(".parquet") for file in whole.inputFiles())
+
+
+def test_appended_parts_are_merged_by_generation(spark, output, monkeypatch):
+    monkeypatch.setattr(stored_tables, "MERGED_PARTS", 3)
+    table = StoredTable(spark, output, "id bigint")
+    for batch_no in range(14):
+        table.append(spark.range(batch_no, batch_no + 1, numPartitions=1), batch_no)
+    table.append(spark.range(9), batch_no=13)
+
+    assert len(table.folder.live()) == 4
+    assert rows_of(table.read()) == [(number,) for number in range(14)]
+    assert rows_of(table.read_last_write()) == [(13,)]
+    assert len(table.folder.superseded()) == 15
 
 
 def test_csv_with_its_columns_in_another_order_is_refused(spark, tmp_path):
