@@ -5,19 +5,31 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from shelfcast.plans import data_quality, features, forecasts, intake, model_review, scoring, segments, training
-from shelfcast.streaming import adaptation, arrivals, monitoring, serving
+from shelfcast.plans import (
+    data_quality,
+    features,
+    forecasts,
+    hand_back,
+    history,
+    intake,
+    model_review,
+    scoring,
+    segments,
+    training,
+)
+from shelfcast.streaming import adaptation, arrivals, matching, monitoring, serving
 from shelfcast.streaming import scoring as stream_scoring
 
-_BATCH_MODULES = (intake, scoring, features, segments, training, model_review, forecasts, data_quality)
-_STREAM_MODULES = (stream_scoring, arrivals, monitoring, serving, adaptation)
+_BATCH_MODULES = (intake, scoring, hand_back, features, segments, training, history)
+_REPORT_MODULES = (model_review, forecasts, data_quality)
+_STREAM_MODULES = (stream_scoring, arrivals, monitoring, serving, matching, adaptation)
 
 
 def table_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules whose first parameters are ``spark`` and ``data_dir``, by name."""
     return {
         name: member
-        for module in (*_BATCH_MODULES, *_STREAM_MODULES)
+        for module in (*_BATCH_MODULES, *_REPORT_MODULES, *_STREAM_MODULES)
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__

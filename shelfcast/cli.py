@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.catalogue import parameters_of, summary_of, table_jobs
 from shelfcast.operators.model import SalesModel
+from shelfcast.operators.regression import STANDARD_BOOSTED
+from shelfcast.plans.hand_back import hand_back
 from shelfcast.plans.intake import IntakeRun
 from shelfcast.plans.scoring import score_delivery, score_inline_records, score_records
 from shelfcast.plans.training import train_model, train_tuned_model
@@ -58,7 +60,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Judge a folder of CSV files, stage and export the good ones, and archive the bad ones."""
     intake = IntakeRun.judge(read_delivery_folder(spark, options.folder), options.schema)
-    return intake.load(options.output).join(intake.rejected().select("file_id", "archive_name"), "file_id", "left")
+    report = intake.load(options.output)
+    return report.join(Quarantine(spark, f"{options.output}/quarantine").contents(), ["file_id", "file_name"], "left")
 
 
 def send_back(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -71,7 +74,11 @@ def send_back(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Train on labelled CSV files and put the new model into service."""
     history = read_labelled_records(spark, options.csv, options.line_breaks)
-    return (train_tuned_model if options.tuned else train_model)(history, ModelStore(spark, options.model))
+    models = ModelStore(spark, options.model)
+    if options.tuned:
+        return train_tuned_model(history, models)
+    boosted = STANDARD_BOOSTED._replace(trees=options.trees, depth=options.depth, step=options.step)
+    return train_model(history, models, boosted=boosted)
 
 
 def deploy(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -81,9 +88,15 @@ def deploy(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def score_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Validate and score a folder of CSV files, and put the bad ones beside the estimates."""
+    """Validate and score a folder of CSV files, and put the bad ones beside the estimates as text."""
+    intake = IntakeRun.judge(read_delivery_folder(spark, options.folder), options.schema)
+    return score_delivery(intake, _model(spark, options), options.output, bad_files_as_text=True)
+
+
+def answer_uploads(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Answer each subfolder of delivered files with a folder of its own estimates and rejected files."""
     intake = IntakeRun.judge(read_delivery_folder(spark, options.folder), options.schema)
-    return score_delivery(intake, _model(spark, options), options.output)
+    return hand_back(intake, _model(spark, options), options.output)
 
 
 def score_csv(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -113,7 +126,8 @@ def score_live(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     models = ModelStore(spark, options.model)
     if not options.retrain_from:
         return _follow(LiveModelScoring(spark, models, options.output), options)
-    job = DriftRetraining(spark, models, lambda: read_labelled_records(spark, options.retrain_from), options.output)
+    history = options.retrain_from
+    job = DriftRetraining(spark, models, history, lambda: read_labelled_records(spark, history), options.output)
     return _follow(job, options)
 
 
@@ -139,6 +153,10 @@ def build_parser() -> argparse.ArgumentParser:
     csv.add_argument(
         "--no-line-breaks", dest="line_breaks", action="store_false", help="no field holds one, so files can be split"
     )
+    sizes = _option("--tuned", action="store_true", help="choose the sizes by cross-validation instead")
+    sizes.add_argument("--trees", type=int, default=STANDARD_BOOSTED.trees, help="the number of boosted trees")
+    sizes.add_argument("--depth", type=int, default=STANDARD_BOOSTED.depth, help="their greatest depth")
+    sizes.add_argument("--step", type=float, default=STANDARD_BOOSTED.step, help="the share of the error each mends")
     topic = _option("--topic", required=True, help="kafka://host:port/name, or a folder")
     pace = _option("--every", metavar="INTERVAL", help="keep running, with a batch e.g. every '1 minute'")
     pace.add_argument("--batch-size", type=int, help="at most this many Kafka messages, or files, in one batch")
@@ -151,9 +169,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(validate, folder, output, schema, general)
     add(send_back, _option("quarantine"), _option("archive", help="such as BadData_2024-03-04_091500"), output, general)
-    add(train, csv, model, _option("--tuned", action="store_true", help="choose sizes by cross-validation"), general)
+    add(train, csv, model, sizes, general)
     add(deploy, _option("saved", help="the folder of the model"), model, general)
     add(score_files, folder, model, output, schema, general)
+    add(answer_uploads, folder, model, output, schema, general)
     add(score_csv, csv, model, output, general)
     add(score_inline, _option("records", type=json.loads, nargs="+", metavar="JSON"), model, general)
     add(publish, folder, topic, general)

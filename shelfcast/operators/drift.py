@@ -5,13 +5,16 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import SCALED_NUMBERS, SLOT_OF
 from shelfcast.functions.values import any_of
 from shelfcast.operators.encoding import Encoding
 
+# A value counts as at most so many standard deviations off, so that a few broken ones cannot move the mean.
+MAX_DEVIATIONS = 4.0
+
 
 @dataclass(frozen=True)
 class DriftLimits:
@@ -47,11 +50,17 @@ class Evidence:
     def gather(cls, edited: DataFrame, encoding: Encoding) -> Evidence:
         """The evidence in some records. A missing category is none, since no retraining would help it."""
         has_unknown = any_of(F.isnotnull(name) & F.isnull(slot) for name, slot in SLOT_OF.items())
+        scaled = [name for name, trained in encoding.numbers.items() if trained.is_scaled and trained.std_value]
+
+        def deviation(name: str) -> Column:
+            score = (F.col(name) - encoding.numbers[name].mean_value) / encoding.numbers[name].std_value
+            return F.signum(score) * F.least(F.abs(score), F.lit(MAX_DEVIATIONS))
+
         sums = encoding.categories.attach(edited).agg(
             F.count("*").alias("records"),
             F.count_if(has_unknown).alias("unknown"),
-            *(F.count(name).alias(f"{name}_count") for name in SCALED_NUMBERS),
-            *(F.sum(name).alias(f"{name}_sum") for name in SCALED_NUMBERS),
+            *(F.count(name).alias(f"{name}_count") for name in scaled),
+            *(F.sum(deviation(name)).alias(f"{name}_deviations") for name in scaled),
         )
         return cls({name: float(value or 0) for name, value in sums.first().asDict().items()})
 
@@ -64,14 +73,14 @@ class Evidence:
         """This evidence together with earlier one, whose weight is multiplied by ``memory``."""
         return Evidence({name: value + memory * earlier.sums.get(name, 0.0) for name, value in self.sums.items()})
 
-    def weigh(self, encoding: Encoding, limits: DriftLimits) -> Drift:
-        """Hold the evidence against what the model was trained on."""
+    def weigh(self, limits: DriftLimits) -> Drift:
+        """Hold the evidence against the limits."""
         unknown_share = self.sums["unknown"] / self.records if self.records else 0.0
         shifts = {}
         for name in SCALED_NUMBERS:
-            trained, count = encoding.numbers[name], self.sums[f"{name}_count"]
-            if trained.is_scaled and count >= max(limits.min_records, 1):
-                shifts[name] = (self.sums[f"{name}_sum"] / count - trained.mean_value) / trained.std_value
+            count = self.sums.get(f"{name}_count", 0)
+            if count >= max(limits.min_records, 1):
+                shifts[name] = self.sums[f"{name}_deviations"] / count
         drifted = max(shifts, key=lambda name: abs(shifts[name]), default=None)
 
         too_many_unknown = self.records >= limits.min_records and unknown_share > limits.unknown_share

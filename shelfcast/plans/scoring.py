@@ -13,6 +13,7 @@ from shelfcast.operators.messages import decode
 from shelfcast.operators.model import SalesModel
 from shelfcast.operators.ranking import last_per_key
 from shelfcast.operators.spellings import suggest_spellings
+from shelfcast.plans.hand_back import returned_lines
 from shelfcast.plans.intake import IntakeRun
 from shelfcast.schema import RECORD_SCHEMA
 from shelfcast.sources.deliveries import read_delivery_tables
@@ -22,6 +23,7 @@ from shelfcast.sources.quarantine import Quarantine
 from shelfcast.sources.record_csv import export_records, read_records, write_estimates
 from shelfcast.sources.stored_tables import KeyedTable
 from shelfcast.sources.tables import read_table
+from shelfcast.sources.text_files import write_text_files
 from shelfcast.sources.versions import VersionedFolder
 
 # A file's stamp is part of its name, so a file that arrives late never displaces a newer one.
@@ -38,10 +40,11 @@ def score_records(records: DataFrame, model: SalesModel, output_dir: str, keys:
         return write_estimates(model.score(records).select(*keys, *ESTIMATE), f"{result}/estimates")
 
 
-def score_delivery(run: IntakeRun, model: SalesModel, output_dir: str) -> DataFrame:
+def score_delivery(run: IntakeRun, model: SalesModel, output_dir: str, bad_files_as_text: bool = False) -> DataFrame:
     """Stage, export and score a judged delivery, and return the estimates as read back.
 
     ``result`` under ``output_dir`` is replaced in one step by the estimates and the archive of the bad files.
+    With ``bad_files_as_text`` its folder ``returned`` also has those files under their own names, upload by upload.
     """
     spark = run.spark
     with VersionedFolder(spark, f"{output_dir}/result").new_version() as result:
@@ -52,6 +55,8 @@ def score_delivery(run: IntakeRun, model: SalesModel, output_dir: str) -> DataFr
             lambda: write_estimates(model.score(staged).select("file_id", "line_no", *ESTIMATE), f"{result}/estimates"),
             lambda: export_records(staged, f"{output_dir}/export", run.schema),
         )
+        if bad_files_as_text:
+            write_text_files(returned_lines(run), f"{result}/returned")
     return estimates
 
 

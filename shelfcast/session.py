@@ -9,10 +9,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM leaves larger methods to its interpreter, which a model with very many segments could cause.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # The state of the daily totals grows with the records, so it belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

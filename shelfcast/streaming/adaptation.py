@@ -12,16 +12,14 @@ from shelfcast.operators.drift import DriftLimits, Evidence
 from shelfcast.operators.editing import edit, labelled
 from shelfcast.operators.messages import decode
 from shelfcast.operators.segments import Segments
-from shelfcast.plans.training import train_model
-from shelfcast.sources.folders import work_folder
+from shelfcast.plans.training import model_store, train_model
+from shelfcast.sources.folders import files_version, work_folder
 from shelfcast.sources.models import ModelStore, load_model, load_segments
 from shelfcast.sources.stored_tables import StoredTable
-from shelfcast.sources.tables import read_table
-from shelfcast.streaming.jobs import TableJob, replay
+from shelfcast.sources.tables import MAX_BATCH_BYTES, read_table, stream_table, table_path
+from shelfcast.streaming.jobs import TableJob
 from shelfcast.streaming.scoring import LiveModelScoring
 
-REPLAY_BATCHES = 4
-
 
 class MovingSegments(TableJob):
     """Streaming k-means: each centre is a weighted mean of the records that were assigned to it.
@@ -87,7 +85,7 @@ class DriftCheck(NamedTuple):
     drifted_input: str | None
     shift: float | None
     action: str
-    trained_on_rows: int
+    history_version: int | None
     evidence: dict[str, float]
 
 
@@ -95,25 +93,28 @@ class DriftRetraining(TableJob):
     """Scores the stream, and retrains from the history when the model in service has become outdated.
 
     The table logs a ``DriftCheck`` per batch. Its action is 'keep', 'retrain', or 'await_history' if the history
-    has not changed since the last retraining, which would only give the same model again.
+    has not changed since the last retraining, which would only give the same model again. A change is told from the
+    listing of the files at ``history_path``, which ``read_history`` reads, so corrected labels count as one too.
     """
 
     name = "drift_checks"
     ddl = (
         "batch_no bigint, model_version bigint, record_count bigint, unknown_share double, drifted_input string, "
-        "shift double, action string, trained_on_rows bigint, evidence map<string, double>"
+        "shift double, action string, history_version bigint, evidence map<string, double>"
     )
 
     def __init__(
         self,
         spark: SparkSession,
         models: ModelStore,
+        history_path: str,
         read_history: Callable[[], DataFrame],
         output_dir: str | None = None,
         limits: DriftLimits | None = None,
     ) -> None:
         super().__init__(spark, output_dir)
         self.models = models
+        self.history_path = history_path
         self.read_history = read_history
         self.limits = limits or DriftLimits()
         self.scoring = LiveModelScoring(spark, models, f"{self.output_dir}/with_retraining")
@@ -136,8 +137,8 @@ class DriftRetraining(TableJob):
         evidence = fresh
         if previous and previous.model_version == version:
             evidence = fresh.following(Evidence(previous.evidence), self.limits.memory)
-        drift = evidence.weigh(model.encoding, self.limits)
-        action, trained_on_rows = self._decide(drift.exceeds_limits, previous.trained_on_rows if previous else 0)
+        drift = evidence.weigh(self.limits)
+        action, history_version = self._decide(drift.exceeds_limits, previous.history_version if previous else None)
 
         check = DriftCheck(
             batch_no=batch_no,
@@ -147,7 +148,7 @@ class DriftRetraining(TableJob):
             drifted_input=drift.drifted_input,
             shift=drift.shift,
             action=action,
-            trained_on_rows=trained_on_rows,
+            history_version=history_version,
             evidence=evidence.sums,
         )
         self.table.append(small_frame(self.spark, [check], self.ddl).coalesce(1), batch_no)
@@ -160,42 +161,49 @@ class DriftRetraining(TableJob):
             .groupBy("batch_no")
             .agg(F.count("*").alias("scored_count"), F.sum("predicted_sales").alias("predicted_total"))
         )
-        return self.table.read().drop("evidence").join(written, "batch_no", "left").fillna({"scored_count": 0})
+        checks = self.table.read().drop("history_version", "evidence")
+        return checks.join(written, "batch_no", "left").fillna({"scored_count": 0})
 
     def _last_check(self) -> DriftCheck | None:
         row = self.table.read_last_write().first()
         return DriftCheck(*row) if row else None
 
-    def _decide(self, is_outdated: bool, trained_on_rows: int) -> tuple[str, int]:
-        """The action, and how many labelled rows the newest retraining will then have seen."""
+    def _decide(self, is_outdated: bool, used_version: int | None) -> tuple[str, int | None]:
+        """The action, and the version of the history from which nothing more can be learnt after it."""
         if not is_outdated:
-            return "keep", trained_on_rows
-        history_rows = labelled(self.read_history()).count()
-        if history_rows in (0, trained_on_rows):
-            return "await_history", trained_on_rows
-        return "retrain", history_rows
+            return "keep", used_version
+        version = files_version(self.spark, self.history_path)
+        has_news = version != used_version and not labelled(self.read_history()).isEmpty()
+        return "retrain" if has_news else "await_history", version
 
     def _carry_out(self, check: DriftCheck | None) -> None:
         if check and check.action == "retrain" and self.models.folder.latest().number == check.model_version:
             train_model(self.read_history(), self.models)
 
 
-def stream_update_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_update_segments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """Let the saved centres follow the topic's messages, and return their path.
 
     For each batch and segment: the ``centre`` and its ``weight``, the ``row_count`` that it drew, the ``step`` that
     it took, and its ``shift`` from the saved centre.
     """
-    job = MovingSegments(spark, load_segments(spark, data_dir))
-    return replay(job, read_table(spark, data_dir, "topic_messages"), REPLAY_BATCHES)
+    job = MovingSegments(spark, load_segments(spark, data_dir), output_dir)
+    return job.catch_up(stream_table(spark, data_dir, "topic_messages", batch_bytes))
 
 
-def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_on_drift(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """Score the topic's messages, starting with the saved model and retraining it when it is outdated.
 
     For each batch: the ``model_version`` that scored it, the signs of drift, the ``action`` and its estimates' total.
     """
-    models = ModelStore(spark, work_folder(spark, "models"))
-    models.publish(load_model(spark, data_dir))
-    job = DriftRetraining(spark, models, lambda: read_table(spark, data_dir, "sales_history"))
-    return replay(job, read_table(spark, data_dir, "topic_messages"), REPLAY_BATCHES)
+    output_dir = output_dir or work_folder(spark, "retraining")
+    models = model_store(spark, output_dir)
+    if not models.folder.exists():
+        models.publish(load_model(spark, data_dir))
+    history_path = table_path(data_dir, "sales_history")
+    job = DriftRetraining(spark, models, history_path, lambda: read_table(spark, data_dir, "sales_history"), output_dir)
+    return job.catch_up(stream_table(spark, data_dir, "topic_messages", batch_bytes))

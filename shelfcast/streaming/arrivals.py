@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfcast.execution import run_together
+from shelfcast.execution import materialize, run_together
 from shelfcast.operators.validation import judge_files
 from shelfcast.plans.intake import IntakeRun, staging_table
 from shelfcast.sources.quarantine import Quarantine
@@ -54,7 +54,7 @@ class ArrivingFiles(StreamJob):
         )
 
     def _load(self, files: DataFrame, batch_no: int) -> None:
-        lines = _narrowed_to(files, self.read_lines())
+        lines = materialize(_narrowed_to(files, self.read_lines()))
         self.verdicts.append(judge_files(files, lines), batch_no)
         run = IntakeRun(self.verdicts.read_last_write(), lines)
         run_together(
@@ -71,12 +71,8 @@ def stream_arriving_files(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def _narrowed_to(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Leave out lines of other batches where that takes no shuffle; the verdicts do not depend on it.
-
-    The range of ids reaches the scan. The ids themselves are only used if they are few enough to broadcast.
-    """
+    """The lines of some files. The range of their ids reaches the scan, and few ids are broadcast."""
     lowest, highest, file_count = files.agg(F.min("file_id"), F.max("file_id"), F.count("*")).first()
     in_range = lines.where(F.col("file_id").between(lowest, highest))
-    if file_count > MAX_BROADCAST_IDS:
-        return in_range
-    return in_range.join(F.broadcast(files.select("file_id")), "file_id", "left_semi")
+    ids = files.select("file_id")
+    return in_range.join(F.broadcast(ids) if file_count <= MAX_BROADCAST_IDS else ids, "file_id", "left_semi")

@@ -1,27 +1,29 @@
 """What all streaming jobs share: starting, resuming, and writing each batch exactly once."""
 
 from abc import ABC, abstractmethod
-from itertools import pairwise
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shelfcast.functions.times import moment
 from shelfcast.sources.folders import work_folder
 from shelfcast.sources.stored_tables import StoredTable
-from shelfcast.streaming.topics import FolderTopic
+
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STARTING = Lock()
 
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables lie in ``output_dir``; without one it gets a new work folder.
 
     ``name`` is that of its output and its checkpoint, so different jobs can share a folder. ``ddl`` is the schema
-    of the output.
+    of the output. A job whose state outgrows the heap names a ``state_store`` in place of the session's.
     """
 
     name: str
     ddl: str
+    state_store: str | None = None
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         self.spark = spark
@@ -44,7 +46,15 @@ class StreamJob(ABC):
         """Run a batch ``every`` interval, such as '1 minute', or else stop after what is available now."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.sink(self.transform(stream).writeStream).trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self.output_dir}/checkpoints/{self.name}")
+        settings = stream.sparkSession.conf
+        # A query copies the session's settings as it starts, so they need to be changed for that moment only.
+        with _STARTING:
+            usual_store = settings.get(_STATE_STORE)
+            settings.set(_STATE_STORE, self.state_store or usual_store)
+            try:
+                return writer.start(checkpointLocation=f"{self.output_dir}/checkpoints/{self.name}")
+            finally:
+                settings.set(_STATE_STORE, usual_store)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last stop, and return the output."""
@@ -84,18 +94,3 @@ class TableJob(StreamJob):
             batch.write.save(format="noop", mode="append")
         else:
             self.store(batch, batch_no)
-
-
-def replay(job: StreamJob, messages: DataFrame, batches: int) -> DataFrame:
-    """Feed a stored log of messages to a new job in the order of time, as about equally large batches.
-
-    Jobs that adapt from batch to batch would learn nothing from a backlog that reached them all at once.
-    """
-    shares = [cut / batches for cut in range(1, batches)]
-    (cuts,) = messages.agg(F.percentile_approx("sent_at", shares, accuracy=1_000)).first()
-    is_sent_by = [F.col("sent_at") <= moment(cut) for cut in sorted(set(cuts or []))]
-    topic = FolderTopic(work_folder(job.spark, "replay"))
-    for sent_before, sent_now in pairwise([F.lit(False), *is_sent_by, F.lit(True)]):
-        topic.append(messages.where(sent_now & ~sent_before))
-        job.start(topic.stream(job.spark)).awaitTermination()
-    return job.result()

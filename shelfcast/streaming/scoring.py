@@ -105,12 +105,11 @@ def score_message_stream(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def publish_and_score_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the delivered lines, then consume and score everything on the topic that has not been scored yet."""
+    """Publish the delivered lines that are not on the topic yet, then score all that has not been scored yet."""
     output_dir = output_dir or work_folder(spark, "route")
     topic = FolderTopic(f"{output_dir}/topic")
-    _, model = run_together(
-        spark, lambda: publish_file_lines(spark, data_dir, topic), lambda: load_model(spark, data_dir)
-    )
+    lines = topic.unpublished(read_table(spark, data_dir, "upload_lines"))
+    _, model = run_together(spark, lambda: publish_lines(lines, topic), lambda: load_model(spark, data_dir))
     return MessageScoring(spark, model, output_dir).catch_up(topic.stream(spark)).select(*ESTIMATE)
 
 

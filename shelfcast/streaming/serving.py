@@ -10,7 +10,7 @@ from shelfcast.operators.ranking import last_per_key
 from shelfcast.sources.models import load_model
 from shelfcast.sources.stored_tables import KeyedTable
 from shelfcast.sources.tables import stream_table
-from shelfcast.streaming.jobs import TableJob
+from shelfcast.streaming.jobs import ROCKS_DB, TableJob
 
 
 class LatestEstimates(TableJob):
@@ -44,14 +44,15 @@ class LatestEstimates(TableJob):
 class OutletDailyTotals(TableJob):
     """Totals the estimates per day and outlet. Messages with equal time and bytes are retries of one record.
 
-    A retry may come any time later, so the state remembers every record by its time and digest; give the session
-    the RocksDB state store, as ``session.build_session`` does. The state is that of an aggregation and not of
+    A retry may come any time later, so the state remembers every record by its time and digest, and is kept on
+    disk by RocksDB whatever store the session would use. The state is that of an aggregation and not of
     ``dropDuplicates``, because an aggregation combines copies before the shuffle, and a storm of retries then cannot
     swamp one task. The same aggregation counts all messages of a day and outlet, in a row without ``record``.
     """
 
     name = "daily_totals"
     output_mode = "update"
+    state_store = ROCKS_DB
     keys = ("sent_day", "outlet_identifier")
     ddl = "sent_day date, outlet_identifier string, record_count bigint, message_count bigint, predicted_total double"
 

@@ -13,6 +13,7 @@ from shelfcast.sources.folders import make_folder, names_descending
 from shelfcast.sources.tables import TABLE_SCHEMAS
 
 _MESSAGES = TABLE_SCHEMAS["topic_messages"]
+_ORIGIN = ["file_id", "line_no"]
 
 
 @dataclass(frozen=True)
@@ -57,8 +58,17 @@ class FolderTopic:
         self.append(messages.withColumns(placement))
 
     def append(self, messages: DataFrame) -> None:
-        """Add messages that already have their partition, offset and time."""
-        messages.select("msg_partition", "msg_offset", "sent_at", "msg_value").write.parquet(self.path, mode="append")
+        """Add messages that already have their partition, offset and time, with the file line that each is, if any."""
+        origin = [name for name in _ORIGIN if name in messages.columns]
+        stored = messages.select("msg_partition", "msg_offset", "sent_at", "msg_value", *origin)
+        stored.write.parquet(self.path, mode="append")
+
+    def unpublished(self, lines: DataFrame) -> DataFrame:
+        """Those of the lines that are not on the topic. The messages are their own record, so no stop can part them."""
+        spark = lines.sparkSession
+        if not any(names_descending(spark, self.path)):
+            return lines
+        return lines.join(spark.read.schema("file_id bigint, line_no bigint").parquet(self.path), _ORIGIN, "left_anti")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that are on the topic now, as a table."""

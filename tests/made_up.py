@@ -234,6 +234,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         "topic_messages": _messages(chance),
         "form_requests": _form_requests(chance),
         **_uploads(chance),
+        "sales_reports": _reports(chance),
     }
 
 
@@ -280,6 +281,21 @@ def _messages(chance: random.Random) -> list[dict]:
     ]
 
 
+def _reports(chance: random.Random) -> list[dict]:
+    """Reports of two weeks with many ties. A third correct one record, and some sales lie at the edge of a match."""
+    sold_after = [timedelta(minutes=minutes) for minutes in (-1, 0, 10, 45, 700, 10_080, 11_380, 11_381, 15_000)]
+    return [
+        row
+        | {
+            "report_id": report_id,
+            "row_id": chance.choice([3, chance.randrange(650, 900), 1_000 + report_id]),
+            "known_at": START + timedelta(minutes=20 * chance.randrange(130)),
+            "sold_at": chance.choice([None, *(START + after for after in sold_after)]),
+        }
+        for report_id, row in enumerate(history(chance, 400))
+    ]
+
+
 def _form_requests(chance: random.Random) -> list[dict]:
     typed_in = [
         {name: str(value) for name, value in record.items() if value is not None} for record in records(chance, 120)

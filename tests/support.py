@@ -20,6 +20,8 @@ class Stopped(Exception):
 
 def sample_dir(name: str) -> str:
     """One of the sample data folders, such as sf0.01."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds {name}")
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
@@ -78,5 +80,5 @@ def _close(left, right) -> bool:
     if isinstance(left, (list, tuple)) and isinstance(right, (list, tuple)):
         return len(left) == len(right) and all(map(_close, left, right))
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
     return left == right

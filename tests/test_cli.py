@@ -38,14 +38,18 @@ def delivered(tmp_path):
     return folder
 
 
-def test_a_model_trained_from_csv_serves_files_records_and_streams_alike(shelfcast, delivered, tmp_path):
+def test_a_model_trained_from_csv_serves_files_records_and_streams_alike(spark, shelfcast, delivered, tmp_path):
     labelled = [made_up.as_line(row).partition(",")[2] for row in made_up.history(random.Random(8), 200, odd_share=0)]
     (tmp_path / "train.csv").write_text("\n".join([f"{HEADER},Item_Outlet_Sales", *labelled]), "utf-8")
     model, topic = ("--model", tmp_path / "models"), ("--topic", tmp_path / "topic")
-    shelfcast("train", tmp_path / "train.csv", *model)
+    shelfcast("train", tmp_path / "train.csv", *model, "--trees", 3, "--depth", 4, "--step", 0.5)
+    _, trained = ModelStore(spark, str(tmp_path / "models")).in_service()
+    assert {(entry.family, entry.ensemble.tree_count) for entry in trained.registry} <= {("forest", 20), ("boosted", 3)}
 
     from_files = shelfcast("score-files", delivered, *model, "--output", tmp_path / "bulk")
     ((estimate,),) = rows_of(from_files, "predicted_sales")
+    (returned,) = tmp_path.glob("bulk/result/*/returned/**/notes.csv")
+    assert returned.read_text("utf-8") == REJECTED_TEXT
     from_export = shelfcast("score-csv", tmp_path / "bulk" / "export", *model, "--output", tmp_path / "scores")
     assert rows_of(from_export, "predicted_sales") == [(estimate,)]
     assert shelfcast("score-inline", json.dumps(RECORD), *model).first().predicted_sales == round(estimate, 4)
@@ -56,7 +60,8 @@ def test_a_model_trained_from_csv_serves_files_records_and_streams_alike(shelfca
         assert rows_of(streamed, "predicted_sales") == [(estimate,)] * 2
 
 
-def test_a_rejected_file_goes_back_as_it_came(shelfcast, delivered, tmp_path, output):
+def test_a_rejected_file_goes_back_as_it_came_also_after_a_second_run(shelfcast, delivered, tmp_path, output):
+    shelfcast("validate", delivered, "--output", output)
     report = shelfcast("validate", delivered, "--output", output)
     assert rows_of(report, "file_name", "reason", "rows_loaded") == [(PROPER_NAME, None, 2), ("notes.csv", "name", 0)]
 

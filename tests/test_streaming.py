@@ -2,6 +2,8 @@
 
 import random
 from pathlib import Path
+from types import SimpleNamespace
+from unittest.mock import MagicMock, call
 
 import numpy as np
 import pytest
@@ -17,8 +19,10 @@ from shelfcast.plans import scoring_sql as batch_sql
 from shelfcast.schema import RECORD_SCHEMA
 from shelfcast.sources.models import ModelStore, load_categories, load_model, load_numbers
 from shelfcast.sources.tables import read_table, stream_table, table_path
-from shelfcast.streaming import adaptation, arrivals, arrivals_sql, monitoring_sql, scoring_sql, serving_sql
+from shelfcast.streaming import adaptation, arrivals, arrivals_sql, monitoring_sql, scoring, scoring_sql, serving_sql
 from shelfcast.streaming.arrivals import ArrivingFiles
+from shelfcast.streaming.matching import match_estimates_to_sales
+from shelfcast.streaming.matching_sql import MATCHED_SALES
 from shelfcast.streaming.monitoring import HourlyOutcomes, InputDrift, UnknownCategories
 from shelfcast.streaming.scoring import DeadLetters, LiveModelScoring, MessageScoring, publish_lines
 from shelfcast.streaming.serving import LatestEstimates, OutletDailyTotals
@@ -62,6 +66,12 @@ def lose_last_commit(job):
         (commits / name).unlink(missing_ok=True)
 
 
+def retraining(spark, model, data_dir, limits):
+    store, history = ModelStore(spark, f"{data_dir}/models"), table_path(data_dir, "sales_history")
+    store.publish(model)
+    return adaptation.DriftRetraining(spark, store, history, lambda: spark.read.parquet(history), limits=limits)
+
+
 def stop(*_):
     raise Stopped
 
@@ -161,12 +171,98 @@ def test_centres_move_to_the_fading_mean_of_their_records(spark, awkward, model,
     np.testing.assert_allclose([found_weights[key] for key in ids], weights)
 
 
-def test_a_replayed_log_reaches_the_job_whole_and_in_several_batches(spark, awkward):
-    path = frame(adaptation.stream_update_segments(spark, awkward))
-    assert path.batch_no.nunique() > 1
+@pytest.fixture
+def growing(spark, awkward, tmp_path):
+    """The awkward model and history, with no messages or reports yet, and a function that adds some of those."""
+    folder, streamed = tmp_path / "growing", ("topic_messages", "sales_reports")
+    folder.mkdir()
+    for file in Path(awkward).iterdir():
+        if file.stem in streamed:
+            (folder / file.name).mkdir()
+        else:
+            (folder / file.name).write_bytes(file.read_bytes())
+
+    def add(name, condition):
+        read_table(spark, awkward, name).where(condition).write.parquet(table_path(folder, name), mode="append")
+        return str(folder)
+
+    return add
+
+
+def test_the_centres_resume_where_they_stopped(spark, awkward, growing, output):
+    for condition in ("msg_partition = 0", "msg_partition > 0"):
+        path = frame(adaptation.stream_update_segments(spark, growing("topic_messages", condition), output))
+    assert set(path.batch_no) == {0, 1}
     assert path.row_count.sum() == len(brute_force.saved_vectors(batch_sql.decoded(), awkward))
 
 
+def test_drift_checks_resume_with_the_retrained_model(spark, awkward, growing, output):
+    for condition in ("msg_partition < 2", "msg_partition = 2"):
+        checks = adaptation.retrain_on_drift(spark, growing("topic_messages", condition), output)
+    assert rows_of(checks, "batch_no", "model_version") == [(0, 0), (1, 1)]
+    assert frame(checks).record_count.sum() == decode(read_table(spark, awkward, "topic_messages")).count()
+
+
+def test_sales_find_their_estimates_whichever_arrives_first(spark, awkward, growing, output):
+    deliveries = [("sales_reports", "report_id % 2 = 0"), ("topic_messages", "msg_partition = 1")]
+    deliveries += [("sales_reports", "report_id % 2 = 1"), ("topic_messages", "msg_partition != 1")]
+    for name, condition in deliveries:
+        matches = match_estimates_to_sales(spark, growing(name, condition), output)
+        if (name, condition) == deliveries[1]:
+            lose_last_commit(SimpleNamespace(output_dir=output, name="matches"))
+    assert_matches_sql(matches, MATCHED_SALES, awkward)
+
+
+def test_a_second_run_publishes_only_the_files_that_were_added(spark, awkward, tmp_path, output):
+    some_lines = [line for line in made_up.awkward_tables()["upload_lines"] if line["file_id"] < 10]
+    for data_dir in (made_up.write_tables(tmp_path, upload_lines=some_lines), awkward, awkward):
+        estimates = scoring.publish_and_score_files(spark, data_dir, output)
+    assert_matches_sql(estimates, scoring_sql.PUBLISHED_LINE_ESTIMATES, awkward)
+
+
+def test_the_daily_totals_keep_their_state_on_disk_in_any_session(spark, awkward, model):
+    query = OutletDailyTotals(spark, model).start(stream_table(spark, awkward, "topic_messages"))
+    query.awaitTermination()
+    assert any("rocksdb" in name for name in query.lastProgress.stateOperators[0].customMetrics)
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_a_batch_of_arrivals_reads_each_line_once(spark, awkward):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    lines = read_table(spark, awkward, "upload_lines")
+    job = ArrivingFiles(spark, lambda: lines.mapInArrow(counting, lines.schema))
+    job.catch_up(stream_table(spark, awkward, "upload_files"))
+    assert reads.value == lines.count()
+
+
+def test_a_few_broken_weights_are_no_drift(spark, model):
+    weights = [1999.0] * 6 + [None] * 20 + [7.0, 13.0] * 637
+    rest = ("Low Fat", 0.1, "", 150.0, "OUT1", 2000, None, None, "Grocery Store")
+    records = small_frame(spark, [("FDA01", weight, *rest) for weight in weights], RECORD_SCHEMA.ddl)
+    drift = Evidence.gather(edit(records), model.encoding).weigh(DriftLimits())
+    assert drift == (0.0, "item_weight", pytest.approx(6 * 4 / 1_280), False)
+
+
+def test_a_price_shift_retrains_once_and_again_after_labels_are_corrected(spark, model, topic, tmp_path, monkeypatch):
+    history = made_up.history(random.Random(7), 20, odd_share=0)
+    data_dir = made_up.write_tables(tmp_path, sales_history=history)
+    job = retraining(spark, model, data_dir, DriftLimits(min_records=5))
+    monkeypatch.setattr(adaptation, "train_model", lambda _, store: store.publish(model))
+    for batch_no in range(3):
+        if batch_no == 2:
+            made_up.write_tables(tmp_path, sales_history=[row | {"item_outlet_sales": 1.0} for row in history])
+        send(spark, topic, [LINE.replace("120.5", "300")] * 5)
+        checks = job.catch_up(topic.stream(spark))
+    assert rows_of(checks, "batch_no", "action") == [(0, "retrain"), (1, "await_history"), (2, "retrain")]
+    assert set(frame(checks).drifted_input) == {"item_mrp"}
+
+
 def test_drift_needs_enough_evidence_and_old_evidence_fades(spark, model):
     def evidence(price, count):
         record = ("FDA01", 10.0, "Low Fat", 0.1, "", price, "OUT1", 2000, None, None, "Grocery Store")
@@ -174,20 +270,17 @@ def test_drift_needs_enough_evidence_and_old_evidence_fades(spark, model):
 
     limits = DriftLimits(shift=0.25, min_records=10)
     few_dear, usual = evidence(210.0, 6), evidence(150.0, 12)
-    assert not few_dear.weigh(model.encoding, limits).exceeds_limits
+    assert not few_dear.weigh(limits).exceeds_limits
     many_dear = few_dear.following(few_dear, memory=1.0)
-    assert many_dear.weigh(model.encoding, limits) == (0.0, "item_mrp", 1.0, True)
-    assert usual.following(many_dear, memory=1.0).weigh(model.encoding, limits).exceeds_limits
-    assert not usual.following(many_dear, memory=0.25).weigh(model.encoding, limits).exceeds_limits
+    assert many_dear.weigh(limits) == (0.0, "item_mrp", 1.0, True)
+    assert usual.following(many_dear, memory=1.0).weigh(limits).exceeds_limits
+    assert not usual.following(many_dear, memory=0.25).weigh(limits).exceeds_limits
 
 
 def test_a_new_outlet_is_scored_after_retraining_even_if_that_was_stopped(spark, model, topic, tmp_path, monkeypatch):
     history = [row | {"outlet_identifier": "OUT9"} for row in made_up.history(random.Random(7), 150, odd_share=0)]
     data_dir = made_up.write_tables(tmp_path, sales_history=history)
-    store = ModelStore(spark, str(tmp_path / "models"))
-    store.publish(model)
-    limits = DriftLimits(shift=10.0, min_records=5)
-    job = adaptation.DriftRetraining(spark, store, lambda: read_table(spark, data_dir, "sales_history"), limits=limits)
+    job = retraining(spark, model, data_dir, DriftLimits(shift=10.0, min_records=5))
 
     def deliver(outlet):
         send(spark, topic, [LINE.replace("OUT1", outlet)] * 5)
@@ -215,6 +308,20 @@ def test_an_address_names_a_kafka_topic_or_a_folder():
         open_topic("kafka://a.example:9092")
 
 
+def test_kafka_is_read_from_the_earliest_message_and_written_without_keys(spark):
+    # The host is made up, and the reader and writer only record what they are told.
+    topic, session, messages = KafkaTopic("a.example:9092", "sales", 500), MagicMock(), MagicMock()
+    topic.stream(session)
+    topic.publish(messages)
+
+    servers = {"kafka.bootstrap.servers": "a.example:9092"}
+    wanted = servers | {"subscribe": "sales", "startingOffsets": "earliest", "maxOffsetsPerTrigger": 500}
+    session.readStream.assert_has_calls(call.format("kafka").options(**wanted).load().call_list())
+    writing = call.format("kafka").option("kafka.bootstrap.servers", "a.example:9092").option("topic", "sales").save()
+    messages.select.return_value.write.assert_has_calls(writing.call_list())
+    assert [str(column) for column in messages.select.call_args.args] == [str(F.col("msg_value").alias("value"))]
+
+
 def test_kafka_records_become_messages_with_times_in_utc(spark):
     records = small_frame(spark, [(2, 40, b"x")], "partition int, offset bigint, value binary")
     stamped = records.withColumn("timestamp", F.lit(f"{START}Z").cast("timestamp"))
