@@ -20,6 +20,8 @@ def sliced_udf(
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(transform, slices(batch, slice_bytes))
+        # The worker lives on after the task, and would keep its peak of memory while it idles.
+        pa.default_memory_pool().release_unused()
 
     return run
 

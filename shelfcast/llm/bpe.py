@@ -6,7 +6,7 @@ right if each of its neighbourhoods is. So once the fresh tokens begin like the
 they can take the window's place. Until they do, the window is doubled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,18 +21,20 @@ LEAF_CHARACTERS = 1 << 15
 # So many tokens must agree at each end of a window: more than the split pattern or a special token can look across.
 _AGREEING_TOKENS = 32
 # Larger batches have fewer distinct words for their size.
-_ENCODING_BYTES = 8 << 20
+_ENCODING_BYTES = 4 << 20
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def encode_documents(docs: DataFrame, codec: BytePairCodec, leaf_characters: int = LEAF_CHARACTERS) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, codec: BytePairCodec, leaf_characters: int = LEAF_CHARACTERS, round_trip: bool = False
+) -> DataFrame:
     """One row per input row: ``doc_id`` and the ``token_ids`` of its whole text.
 
+    ``round_trip`` adds their ``decoded_text``. Unlike ``decoded``, it needs no second Python worker beside each task.
+    The session's limit on the size of Arrow batches is lowered unless it has been set.
+
     Only texts of more than ``leaf_characters`` are shuffled; the tokens do not depend on that limit. A null text is
     empty and has no tokens. Ids may be null or repeated, and a long row that is repeated is encoded once.
-
-    A task that encodes and decodes holds an Arrow batch in several places at once, so the session's limit on their
-    size is lowered unless it has been set.
     """
     if docs.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
         docs.sparkSession.conf.set(_BATCH_LIMIT, "7m")
@@ -44,9 +46,13 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec, leaf_characters: int
         joined = [concatenate(codec, [leaf.values.to_numpy() for leaf in leaves]) for leaves in trees]
         return pa.array(joined, pa.list_(pa.int32()))
 
-    # Otherwise the optimizer would copy these calls into a UDF that reads their result, and encode twice.
-    encode = sliced_udf(codec.encode_batch, "array<int>", _ENCODING_BYTES).asNondeterministic()
-    join_leaves = sliced_udf(join, "array<int>").asNondeterministic()
+    def result(tokens_of: Callable[[pa.Array], pa.Array], source: str) -> Column:
+        def compute(values: pa.Array) -> pa.Array:
+            ids = tokens_of(values)
+            texts = codec.decode_batch(ids) if round_trip else pa.nulls(len(ids), pa.string())
+            return pa.StructArray.from_arrays([ids, texts], ["token_ids", "decoded_text"])
+
+        return sliced_udf(compute, "struct<token_ids: array<int>, decoded_text: string>", _ENCODING_BYTES)(source)
 
     rows = ids_and_texts(docs)
     is_long = (F.octet_length("text") > leaf_characters) & (F.length("text") > leaf_characters)
@@ -57,14 +63,15 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec, leaf_characters: int
         .select("row_key", leaves)
         .groupBy("row_key", "leaf_no", "leaf")
         .agg(F.count("*").alias("repeats"))
-        .withColumn("ids", encode("leaf"))
+        .withColumn("ids", sliced_udf(codec.encode_batch, "array<int>", _ENCODING_BYTES)("leaf"))
         .groupBy("row_key", "repeats")
         .agg(F.sort_array(F.collect_list(F.struct("leaf_no", "ids")))["ids"].alias("leaves"))
-        .withColumn("token_ids", join_leaves("leaves"))
+        .withColumn("result", result(join, "leaves"))
         .withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
-        .select("row_key.doc_id", "token_ids")
+        .select("row_key.doc_id", "result")
     )
-    return rows.where(~is_long).select("doc_id", encode("text").alias("token_ids")).union(long)
+    short = rows.where(~is_long).select("doc_id", result(codec.encode_batch, "text").alias("result"))
+    return short.union(long).select("doc_id", "result.*" if round_trip else "result.token_ids")
 
 
 def decoded(token_ids: Column | str, codec: BytePairCodec) -> Column:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from shelfcast.llm.arrays import as_lists, cut_bytes, joined_bytes, offsets_of
+from shelfcast.llm.arrays import as_lists, cut_bytes, joined_bytes, offsets_of, slices
 
 # The split pattern of byte-level BPE. Its ``\s+(?!\S)`` takes white space in strides here, because the regex engine
 # gives up on a million single steps.
@@ -74,6 +74,9 @@ class BytePairCodec:
 
     def decode_batch(self, id_lists: pa.ListArray) -> pa.Array:
         """The text of each list. Unknown and null ids are skipped, broken UTF-8 becomes U+FFFD, and null is empty."""
+        return pa.concat_arrays([self._decode(part) for part in slices(id_lists)])
+
+    def _decode(self, id_lists: pa.ListArray) -> pa.Array:
         ids = id_lists.flatten().fill_null(-1).to_numpy()
         data, offsets = joined_bytes(self._tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._tokens)))))
         texts = cut_bytes(data, offsets[offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())])

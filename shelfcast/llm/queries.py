@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import credentials, pii
-from shelfcast.llm.bpe import decoded, encode_documents
+from shelfcast.llm.bpe import encode_documents
 from shelfcast.llm.bpe_codec import BytePairCodec
 from shelfcast.llm.decontamination import find_contamination
 from shelfcast.llm.exact_search import quantized, top_inner_products
@@ -128,11 +128,11 @@ def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
     codec = BytePairCodec(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    return encode_documents(docs, codec).select(
+    return encode_documents(docs, codec, round_trip=True).select(
         "doc_id",
         _size("token_ids").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decoded("token_ids", codec), 256).alias("decoded_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
         "token_ids",
     )
 

@@ -54,11 +54,11 @@ def test_any_ids_are_decoded_as_by_the_library(codec, tokenizer):
 
 def test_short_long_and_odd_documents_come_back_exactly(spark, codec, tokenizer):
     rows = with_odd_rows([*UNBROKEN, *jumble(random.Random(5), FRAGMENTS, 30, 300), "many words é " * 30_000])
-    encoded = encode_documents(table(spark, rows), codec, leaf_characters=400)
-    both = encoded.withColumn("text", decoded("token_ids", codec))
-    assert plan_of(both).count("ArrowEvalPython") <= 6
-    found = Counter((doc_id, tuple(ids), text) for doc_id, ids, text in both.collect())
-    assert found == Counter((doc_id, tuple(ids_of(tokenizer, text)), text or "") for doc_id, text in rows)
+    encoded = encode_documents(table(spark, rows), codec, leaf_characters=400, round_trip=True)
+    assert plan_of(encoded).count("run(") == 4
+    both = encoded.withColumn("decoded_apart", decoded("token_ids", codec))
+    found = Counter((doc_id, tuple(ids), *texts) for doc_id, ids, *texts in both.collect())
+    assert found == Counter((doc_id, tuple(ids_of(tokenizer, text)), text or "", text or "") for doc_id, text in rows)
 
 
 def test_another_kind_of_tokenizer_is_refused(tokenizer_file):
