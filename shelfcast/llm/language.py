@@ -5,15 +5,16 @@ from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.execution import collect_bounded
+from shelfcast.functions.literals import look_up
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.01
 SAMPLE_DOCUMENTS = 1000
-MAX_SAMPLE_ROWS = 200_000
+MAX_LANGUAGES = 256
 DICTIONARY_BYTES = 96 << 10
 _EXCERPT_CHARACTERS = 1000
 # Texts are compressed piece by piece, since a long text would soon learn more from itself than from any dictionary.
@@ -26,21 +27,23 @@ _ONLY_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") fo
 def learn_dictionaries(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> dict[str, bytes]:
     """A raw-content dictionary for each ``lang``: its most widespread words, with the commonest at the end.
 
-    Each language learns from an excerpt of at most ``sample_documents`` documents, both chosen by hash. More than
-    ``MAX_SAMPLE_ROWS`` excerpts in all are an error. Rows without a language or without a letter teach nothing, and
-    repeated texts count once.
+    Each language learns from an excerpt of about ``sample_documents`` documents, both drawn by hash. More than
+    ``MAX_LANGUAGES`` are an error. Rows without a language or without a letter teach nothing, and repeated texts count
+    once.
     """
+    labelled = docs.where(F.col("lang").isNotNull())
+    counts = collect_bounded(labelled.groupBy("lang").count(), MAX_LANGUAGES, "languages").to_pylist()
+    if not counts:
+        return {}
+    # A rate for each language bounds its sample without bringing its rows together.
+    rate = look_up("lang", {row["lang"]: sample_documents / row["count"] for row in counts}, "string", "double")
+    drawn = labelled.where((F.pmod(F.xxhash64("doc_id", "text"), 2**53) < rate * 2**53) & F.col("text").rlike(r"\p{L}"))
     spare = F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(0))
     start = F.pmod(F.xxhash64("text"), spare + 1).cast("int") + 1
-    excerpts = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        "lang", F.xxhash64("doc_id").alias("draw"), F.substring("text", start, _EXCERPT_CHARACTERS).alias("excerpt")
-    )
-    # Spark cuts each language down to its sample before the shuffle.
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
-    sample = excerpts.withColumn("place", place).where(F.col("place") <= sample_documents).select("lang", "excerpt")
+    sample = drawn.select("lang", F.substring("text", start, _EXCERPT_CHARACTERS).alias("excerpt")).distinct()
 
     by_language = defaultdict(set)
-    for row in collect_bounded(sample, MAX_SAMPLE_ROWS, "excerpts to learn languages from").to_pylist():
+    for row in collect_bounded(sample, 2 * MAX_LANGUAGES * sample_documents, "excerpts to learn from").to_pylist():
         by_language[row["lang"]].add(row["excerpt"])
     return {language: _dictionary(texts) for language, texts in by_language.items()}
 
