@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from shelfcast.execution import collect_bounded
 from shelfcast.llm.arrays import as_lists, cut_bytes, joined_bytes, owners_of, places_in, sliced_udf
 from shelfcast.llm.license_templates import CLOSINGS, NEAR_MISSES, OPENINGS, TEMPLATES
 from shelfcast.llm.words import LETTERS_AND_DIGITS, Words, pair_hashes
@@ -102,7 +103,7 @@ class LicenseModel(NamedTuple):
 def train_license_model(
     docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, sample_paragraphs: int = SAMPLE_PARAGRAPHS
 ) -> LicenseModel:
-    """Learn the families of ``templates``, against one line each of at most ``sample_paragraphs`` documents.
+    """Learn the families of ``templates``, against one line each of about ``sample_paragraphs`` documents.
 
     The lines are chosen by hash, and those that resemble a template are left out. An empty corpus is fine.
     """
@@ -168,11 +169,12 @@ def _paragraph_breaks(data: bytes) -> np.ndarray:
     return line_ends[np.isin(last, list(b".!?\n"))] + 1
 
 
-def _sample_lines(docs: DataFrame, limit: int) -> list[str]:
-    drawn = docs.where(F.col("text") != "").select(F.xxhash64("doc_id", "text").alias("draw"), "text")
+def _sample_lines(docs: DataFrame, wanted: int) -> list[str]:
+    """Drawn at a rate, because with a limit every task would offer that many whole documents."""
+    drawn = docs.where(F.pmod(F.xxhash64("doc_id", "text"), max(docs.count(), 1)) < wanted).where(F.col("text") != "")
     lines = F.split("text", "\n")
-    line = F.get(lines, F.pmod("draw", F.size(lines)).cast("int"))
-    return sorted({line for (line,) in drawn.orderBy("draw").limit(limit).select(line).collect()})
+    line = F.get(lines, F.pmod(F.hash("text"), F.size(lines))).alias("line")
+    return sorted(collect_bounded(drawn.select(line).distinct(), 2 * wanted + 100, "sampled lines")["line"].to_pylist())
 
 
 def _examples(templates: Mapping[str, Sequence[str]], ordinary: Sequence[str]) -> Iterator[tuple[str, str]]:
