@@ -69,14 +69,15 @@ def _inspect_contents(lines: DataFrame, schema: RecordSchema) -> DataFrame:
 
     The lines are read once and never shuffled. Each task reduces them to their shapes, of which a file of any
     length has only a few. The window that brings them together with their file's header therefore sees one row per
-    shape and shard, and not one per line.
+    shape and one per shard. The latter have no text, so they count no more than blank lines do.
     """
-    text_no = F.when(F.isnotnull("text"), F.col("line_no"))
+    extent = {"first_no": F.min("line_no"), "last_no": F.max("line_no"), "line_count": F.count("*")}
     shapes = (
         with_text(lines)
         .withColumns({"shard": shard_of_line(), "text": _shape_of(F.col("text"), schema)})
-        .groupBy("file_id", "shard", "text")
-        .agg(F.min(text_no).alias("first_no"), F.max(text_no).alias("last_no"), F.count("text").alias("line_count"))
+        .groupingSets([["file_id", "text"], ["file_id", "shard"]], "file_id", "shard", "text")
+        .agg(*(aggregate.alias(name) for name, aggregate in extent.items()))
+        .withColumns({name: F.when(F.isnotnull("text"), F.col(name)) for name in extent})
     )
     in_file = Window.partitionBy("file_id")
     headed = shapes.withColumns(
