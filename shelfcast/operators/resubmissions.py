@@ -6,20 +6,27 @@ from pyspark.sql import functions as F
 from shelfcast.functions.times import epoch_seconds, seconds_between
 from shelfcast.operators.validation import bad_files
 
+_SALTS = 1_024
+
 
 def with_replacement(verdicts: DataFrame) -> DataFrame:
     """The bad files, each with the first good file of its name to arrive later: ``replacement_id``, ``wait_seconds``.
 
     A sender may use one name for a large share of all files, so no window runs over all files of a name. Files
     are reduced to their distinct arrival times; one window then looks ahead within a minute, and another across
-    the minutes.
+    the minutes. The answer for one name and instant returns to its bad files through a salted join.
     """
+    is_good, salt = F.isnull("reason"), F.pmod(F.hash("file_id"), _SALTS)
     arrivals = (
         verdicts.groupBy("file_name", "received_at")
-        .agg(F.min(F.when(F.isnull("reason"), F.col("file_id"))).alias("good_id"))
+        .agg(
+            F.min(F.when(is_good, F.col("file_id"))).alias("good_id"),
+            F.collect_set(F.when(~is_good, salt)).alias("salts"),
+        )
         .select(
             "file_name",
             "received_at",
+            "salts",
             F.floor(epoch_seconds(F.col("received_at")) / 60).alias("minute"),
             F.when(F.isnotnull("good_id"), F.struct("received_at", "good_id")).alias("good"),
         )
@@ -34,11 +41,13 @@ def with_replacement(verdicts: DataFrame) -> DataFrame:
     following = (
         arrivals.withColumn("in_same_minute", F.min("good").over(rest_of_minute))
         .join(by_minute, ["file_name", "minute"])
-        .select("file_name", "received_at", F.coalesce("in_same_minute", "in_later_minute").alias("replacement"))
+        .withColumn("replacement", F.coalesce("in_same_minute", "in_later_minute"))
+        .select("file_name", "received_at", F.explode("salts").alias("salt"), "replacement")
     )
     return (
         bad_files(verdicts)
-        .join(following, ["file_name", "received_at"], "left")
+        .withColumn("salt", salt)
+        .join(following, ["file_name", "received_at", "salt"], "left")
         .select(
             *verdicts.columns,
             F.col("replacement.good_id").alias("replacement_id"),

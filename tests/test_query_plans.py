@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import ESTIMATE
 from shelfcast.operators.messages import decode
 from shelfcast.operators.ranking import with_rows_before
+from shelfcast.operators.resubmissions import with_replacement
 from shelfcast.operators.validation import judge_files
 from shelfcast.plans import data_quality, forecasts, intake, model_review, scoring, segments
 from shelfcast.sources.deliveries import read_delivery_tables
@@ -64,6 +65,19 @@ def test_validation_reads_the_lines_once_and_shuffles_only_aggregates(planner, s
     assert_compiles(verdicts)
 
 
+def test_bad_files_of_one_name_and_instant_are_spread_over_all_tasks(planner):
+    verdicts = planner.range(4_001).selectExpr(
+        "id AS file_id",
+        "'same.csv' AS file_name",
+        "make_timestamp_ntz(2024, 1, 1, 0, 0, if(id = 0, 30, 0)) AS received_at",
+        "if(id > 0, 'name', NULL) AS reason",
+    )
+    tasks = with_replacement(verdicts).withColumn("task", F.spark_partition_id())
+    loads = tasks.groupBy("task", "replacement_id", "wait_seconds").count().collect()
+    assert {(load.replacement_id, load.wait_seconds) for load in loads} == {(0, 30)}
+    assert sum(load["count"] for load in loads) == 4_000 and max(load["count"] for load in loads) < 1_000
+
+
 def test_a_global_order_gives_each_range_a_task_of_its_own(planner):
     ranked = with_rows_before(planner.range(1_000), [F.desc("id")], weight=F.lit(2))
     assert plan_of(ranked).count("Exchange") == 1
