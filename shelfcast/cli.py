@@ -76,9 +76,9 @@ def train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     history = read_labelled_records(spark, options.csv, options.line_breaks)
     models = ModelStore(spark, options.model)
     if options.tuned:
-        return train_tuned_model(history, models)
+        return train_tuned_model(history, models, split_seed=options.split_seed)
     boosted = STANDARD_BOOSTED._replace(trees=options.trees, depth=options.depth, step=options.step)
-    return train_model(history, models, boosted=boosted)
+    return train_model(history, models, boosted=boosted, split_seed=options.split_seed)
 
 
 def deploy(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -169,7 +169,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(validate, folder, output, schema, general)
     add(send_back, _option("quarantine"), _option("archive", help="such as BadData_2024-03-04_091500"), output, general)
-    add(train, csv, model, sizes, general)
+    split = _option("--split-seed", type=int, metavar="SEED", help="draw other test rows than the standard split")
+    add(train, csv, model, sizes, split, general)
     add(deploy, _option("saved", help="the folder of the model"), model, general)
     add(score_files, folder, model, output, schema, general)
     add(answer_uploads, folder, model, output, schema, general)

@@ -7,9 +7,13 @@ TRAIN_PERCENT = 80
 FOLDS = 3
 
 
-def with_subset(history: DataFrame, train_percent: int = TRAIN_PERCENT) -> DataFrame:
-    """Add ``bucket`` (0 to 99, from the MD5 of the id, so that any tool can repeat it) and ``subset``."""
-    leading_digits = F.substring(F.md5(F.col("row_id").cast("string")), 1, 8)
+def with_subset(history: DataFrame, train_percent: int = TRAIN_PERCENT, seed: int | None = None) -> DataFrame:
+    """Add ``bucket`` (0 to 99, from the MD5 of the id, so that any tool can repeat it) and ``subset``.
+
+    Each ``seed`` gives another random split, by hashing ``<seed>:<id>`` in place of the id.
+    """
+    row_id = F.col("row_id").cast("string")
+    leading_digits = F.substring(F.md5(row_id if seed is None else F.concat(F.lit(f"{seed}:"), row_id)), 1, 8)
     bucket = (F.conv(leading_digits, 16, 10).cast("bigint") % 100).cast("int")
     return history.withColumns({"bucket": bucket, "subset": F.when(bucket < train_percent, "train").otherwise("test")})
 

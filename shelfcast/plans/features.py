@@ -47,10 +47,12 @@ class PreparedHistory(NamedTuple):
         return cached(self.encoding.assemble(self.train))
 
 
-def prepare_history(history: DataFrame, model_dir: str, scaled: bool = True) -> PreparedHistory:
+def prepare_history(
+    history: DataFrame, model_dir: str, scaled: bool = True, split_seed: int | None = None
+) -> PreparedHistory:
     """Fit the encoding on the train rows, save it in ``model_dir``, and encode all rows with what was saved."""
     spark = history.sparkSession
-    split = with_subset(edit(history))
+    split = with_subset(edit(history), seed=split_seed)
     save_encoding(spark, fit_encoding(train_rows(split), scaled), model_dir)
     encoding = load_encoding(spark, model_dir)
     return PreparedHistory(encoding, encoding.encode(split).select("row_id", "subset", LABEL, *ENCODED))

@@ -8,6 +8,7 @@ import pytest
 
 from shelfcast.catalogue import table_jobs
 from shelfcast.cli import build_parser, main
+from shelfcast.operators.splitting import with_subset
 from shelfcast.plans import forecasts_sql
 from shelfcast.sources.models import ModelStore
 from tests import made_up
@@ -42,7 +43,9 @@ def test_a_model_trained_from_csv_serves_files_records_and_streams_alike(spark,
     labelled = [made_up.as_line(row).partition(",")[2] for row in made_up.history(random.Random(8), 200, odd_share=0)]
     (tmp_path / "train.csv").write_text("\n".join([f"{HEADER},Item_Outlet_Sales", *labelled]), "utf-8")
     model, topic = ("--model", tmp_path / "models"), ("--topic", tmp_path / "topic")
-    shelfcast("train", tmp_path / "train.csv", *model, "--trees", 3, "--depth", 4, "--step", 0.5)
+    sizes = "--trees", 3, "--depth", 4, "--step", 0.5
+    test_rows = shelfcast("train", tmp_path / "train.csv", *model, *sizes, "--split-seed", 7)
+    assert set(rows_of(with_subset(test_rows, seed=7), "subset")) == {("test",)}
     _, trained = ModelStore(spark, str(tmp_path / "models")).in_service()
     assert {(entry.family, entry.ensemble.tree_count) for entry in trained.registry} <= {("forest", 20), ("boosted", 3)}
 

@@ -50,6 +50,16 @@ def test_the_split_follows_from_the_id_alone_and_folds_are_even(spark):
     assert len(sizes) == 3 and max(sizes) < 1.1 * min(sizes)
 
 
+def test_each_seed_gives_a_split_of_its_own_whatever_the_partitioning(spark):
+    def held_out(seed, partitions=1):
+        split = with_subset(spark.range(5_000, numPartitions=partitions).toDF("row_id"), seed=seed)
+        return set(rows_of(split.where("subset = 'test'"), "row_id"))
+
+    drawn = held_out(0)
+    assert drawn == held_out(0, partitions=7) and 900 < len(drawn) < 1_100
+    assert all(150 < len(drawn & held_out(other)) < 250 for other in (None, 1))
+
+
 def test_train_and_test_records_are_stored_apart_with_their_labels(spark, awkward, output):
     split = features.split_history(spark, awkward, output)
     folder = VersionedFolder(spark, f"{output}/split_history").latest().path
