@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 
@@ -61,6 +62,15 @@ class SalesModel:
         """A segment's registry entries, deployed or not."""
         return [model for model in self.registry if model.segment_id == segment_id]
 
+    def best_of_each_family(self, segment_id: int, r2: Mapping[int, float | None]) -> dict[str, RegisteredModel]:
+        """A segment's model with the highest ``r2`` in each family; ties go to the deployed, then to the highest id."""
+
+        def merit(model: RegisteredModel) -> tuple[float, bool, int]:
+            score = r2[model.model_id]
+            return -math.inf if score is None else score, model.deployed, model.model_id
+
+        return {model.family: model for model in sorted(self.models_of(segment_id), key=merit)}
+
     def deploying(self, model_ids: Collection[int]) -> SalesModel:
         """The same model with exactly these registry entries in service."""
         registry = tuple(replace(model, deployed=model.model_id in model_ids) for model in self.registry)

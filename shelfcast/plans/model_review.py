@@ -47,15 +47,18 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promote_best_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish a model that keeps each segment's better family on today's labels, and return its registry."""
+    """Publish a model that keeps each segment's better family on today's labels, and return its registry.
+
+    Of several models of one family, the best stands for it. A segment with a single family keeps that one.
+    """
     model = load_model(spark, data_dir)
     r2 = dict(measure_models(model, read_table(spark, data_dir, "sales_history")).select("model_id", "r2").collect())
     kept = []
-    for segment_id, serving in model.deployed.items():
-        by_family = {entry.family: entry for entry in (*model.models_of(segment_id), serving)}
+    for segment_id in model.segments.ids:
+        by_family = model.best_of_each_family(segment_id, r2)
         scores = {family: r2[entry.model_id] for family, entry in by_family.items()}
         forest_r2, boosted_r2 = scores.get(FOREST), scores.get(BOOSTED)
-        winner = by_family.get(better_family(forest_r2, boosted_r2), serving)
+        winner = by_family.get(better_family(forest_r2, boosted_r2)) or by_family[BOOSTED]
         kept.append(replace(winner, deployed=True, forest_r2=forest_r2, boosted_r2=boosted_r2))
     folder = model_store(spark, output_dir).publish(SalesModel(model.segments, tuple(kept)))
 

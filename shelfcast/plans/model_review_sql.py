@@ -15,7 +15,10 @@ FROM saved_models LEFT JOIN {estimated(assigned(vectors(LABELLED_HISTORY)), mode
 GROUP BY ALL"""
 
 PROMOTED_MODELS = f"""
-WITH errors AS MATERIALIZED ({MODEL_ERRORS}), choices AS (
+WITH errors AS MATERIALIZED (
+  FROM ({MODEL_ERRORS})
+  QUALIFY row_number() OVER (PARTITION BY segment_id, family ORDER BY r2 DESC, deployed DESC, model_id DESC) = 1
+), choices AS (
   SELECT segment_id, forest.r2 AS forest_r2, boosted.r2 AS boosted_r2,
     if(boosted.r2 > forest.r2 OR forest.model_id IS NULL, boosted.model_id, forest.model_id) AS model_id
   FROM saved_centres

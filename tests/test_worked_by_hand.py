@@ -9,9 +9,10 @@ from math import sqrt
 
 import pytest
 
-from shelfcast.plans import data_quality, forecasts, intake, model_review, scoring, segments
+from shelfcast.plans import data_quality, forecasts, intake, model_review, model_review_sql, scoring, segments
 from shelfcast.schema import RECORD_SCHEMA
 from tests.made_up import HEADER, PROPER_NAME, as_line, delivery, write_tables
+from tests.support import assert_matches_sql, rows_of
 
 KNOWN = [("item_prefix", "FD"), ("item_fat_content", "Low Fat"), ("outlet_identifier", "A"), ("outlet_identifier", "B")]
 KNOWN += [("outlet_type", "Shop"), ("outlet_type", "Mall"), ("outlet_location_type", "T")]
@@ -193,3 +194,21 @@ def test_one_spike_among_sixteen_sales_is_unusual(spark, tmp_path):
     history += [sold(row_id, 900, "FD1", "B", 20) for row_id in (20, 21)]
     found = model_review.unusual_sales(spark, write_tables(tmp_path, sales_history=history, **MODEL))
     assert_rows(found, [(0, "FD1", "A", 260, 100, (160 - 10) / 40)])
+
+
+def test_the_best_of_several_models_stands_for_its_family(spark, tmp_path):
+    """Segment 1 sells 110 on average, which models 4 and 5 both estimate. Segment 2 has one label, and no R-squared."""
+    added = {4: (1, "forest", 110), 5: (1, "forest", 110), 6: (1, "forest", 0), 7: (1, "boosted", 0)}
+    added |= {8: (2, "boosted", 160)}
+    tables = {name: list(rows) for name, rows in MODEL.items()}
+    for model_id, (key, family, value) in added.items():
+        tables["saved_models"].append({"model_id": model_id, "segment_id": key, "family": family, "deployed": False})
+        tables["saved_trees"].append({"model_id": model_id, "tree_no": 0, "node_value": value, **LEAF})
+    folder = write_tables(tmp_path, sales_history=HISTORY, **tables)
+
+    promoted = model_review.promote_best_models(spark, folder)
+    assert rows_of(promoted) == [
+        pytest.approx((1, 5, "forest", 0, -0.5, True)),
+        (2, 2, "boosted", None, None, False),
+    ]
+    assert_matches_sql(promoted, model_review_sql.PROMOTED_MODELS, folder)
