@@ -18,6 +18,7 @@ from shelfcast.plans.training import train_model, train_tuned_model
 from shelfcast.schema import RECORD_SCHEMA, RecordSchema
 from shelfcast.session import build_session
 from shelfcast.sources.deliveries import read_delivery_folder
+from shelfcast.sources.folders import scratch_space
 from shelfcast.sources.models import ModelStore, load_categories, load_model, load_numbers, load_segments, model_folder
 from shelfcast.sources.quarantine import Quarantine
 from shelfcast.sources.record_csv import read_labelled_records, read_records
@@ -45,16 +46,18 @@ _CONSUMERS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command, save its result if asked to, and show the first rows."""
+    """Run one command, save its result if asked to, show the first rows, and release its intermediate results."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    result = options.command(build_session(options.master), options)
-    if options.save:
-        result.write.parquet(options.save)
-        result = result.sparkSession.read.parquet(options.save)
-    if options.show:
-        result.show(options.show, truncate=False)
+    spark = build_session(options.master)
+    with scratch_space(spark):
+        result = options.command(spark, options)
+        if options.save:
+            result.write.parquet(options.save)
+            result = spark.read.parquet(options.save)
+        if options.show:
+            result.show(options.show, truncate=False)
 
 
 def validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

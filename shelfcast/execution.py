@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from functools import partial
 from typing import Any, TypeVar
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfcast.sources.folders import work_folder
+from shelfcast.sources.folders import scratch_folder, scratch_space
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -25,9 +26,9 @@ class TooLargeError(ValueError):
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
-    """Submit independent Spark actions side by side and return their results in order."""
+    """Submit independent Spark actions side by side, in the caller's scratch space, and return their results."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 
@@ -40,12 +41,17 @@ def map_together(spark: SparkSession, action: Callable[[Item], Result], items: I
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared work folder.
 
-    The result survives the loss of executors, and the optimizer knows its true size when it picks a join.
+    The result survives the loss of executors, and the optimizer knows its true size when it picks a join. It lasts
+    as long as the ``scratch_space`` around the call, if there is one.
     """
-    spark = rows.sparkSession
-    path = work_folder(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+def materialize_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of ``compute``, and release all the intermediate results that led to it."""
+    path = scratch_folder(spark, "rows")
+    with scratch_space(spark):
+        return _written(compute(), path)
 
 
 @contextmanager
@@ -83,3 +89,8 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

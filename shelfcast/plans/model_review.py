@@ -18,6 +18,7 @@ from shelfcast.operators.regression import STANDARD_FOREST, TreeTrainer, segment
 from shelfcast.operators.segments import per_segment
 from shelfcast.operators.splitting import held_out_rows, train_rows, with_subset
 from shelfcast.plans.training import model_store
+from shelfcast.sources.folders import scratch_space
 from shelfcast.sources.models import load_model, load_registry
 from shelfcast.sources.tables import read_table
 
@@ -75,8 +76,9 @@ def refit_saved_segments(spark: SparkSession, data_dir: str, output_dir: str | N
     """Train a new forest inside each saved segment, and deploy those that beat the model in service on test rows."""
     model = load_model(spark, data_dir)
     history = model.encoding.encode(edit(with_subset(_labelled_history(spark, data_dir))))
-    trainer = TreeTrainer(model.segments.assign(train_rows(history)), model.encoding)
-    forests = trainer.fit_segments(STANDARD_FOREST, model.segments.ids)
+    with scratch_space(spark):
+        trainer = TreeTrainer(model.segments.assign(train_rows(history)), model.encoding)
+        forests = trainer.fit_segments(STANDARD_FOREST, model.segments.ids)
 
     estimates = with_estimates(model.score_encoded(held_out_rows(history)), model.encoding, new_sales=forests)
     compared = materialize(estimates.select("row_id", "segment_id", LABEL, "predicted_sales", "new_sales"))

@@ -4,11 +4,15 @@ import tempfile
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+_SCRATCH_SPACE: ContextVar[str | None] = ContextVar("scratch_space", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -20,7 +24,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="shelfcast-")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfcast-"))
+        folder = context.getCheckpointDir()
     # MLlib cuts the lineage of boosting only if the context knows where to put checkpoints.
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
@@ -32,6 +37,29 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/shelfcast/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Gather the intermediate results of a block in a new work folder, and remove that folder when the block ends.
+
+    No DataFrame that reads them may be used afterwards. Spaces nest, and the outputs of jobs never lie in one.
+    """
+    folder = work_folder(spark, "scratch")
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    entered = _SCRATCH_SPACE.set(folder)
+    try:
+        yield
+    finally:
+        _SCRATCH_SPACE.reset(entered)
+        file_system.delete(path, True)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path for an intermediate result: in the innermost ``scratch_space``, or else a work folder that stays."""
+    space = _SCRATCH_SPACE.get()
+    return f"{space}/{purpose}-{uuid.uuid4().hex}" if space else work_folder(spark, purpose)
+
+
 def names_descending(spark: SparkSession, folder: str, below: str | None = None) -> Iterator[str]:
     """The names in a folder, if it exists, from last to first. Each is fetched from the JVM only when it is needed."""
     file_system, pattern = _locate(spark, f"{folder}/*")

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shelfcast.execution import materialize, run_together
 from shelfcast.operators.validation import judge_files
 from shelfcast.plans.intake import IntakeRun, staging_table
+from shelfcast.sources.folders import scratch_space
 from shelfcast.sources.quarantine import Quarantine
 from shelfcast.sources.stored_tables import StoredTable
 from shelfcast.sources.tables import read_table, stream_table
@@ -54,14 +55,15 @@ class ArrivingFiles(StreamJob):
         )
 
     def _load(self, files: DataFrame, batch_no: int) -> None:
-        lines = materialize(_narrowed_to(files, self.read_lines()))
-        self.verdicts.append(judge_files(files, lines), batch_no)
-        run = IntakeRun(self.verdicts.read_last_write(), lines)
-        run_together(
-            self.spark,
-            lambda: self.staging.append(run.records(), batch_no),
-            lambda: self.quarantine.add(run.rejected(), lines, batch_no),
-        )
+        with scratch_space(self.spark):
+            lines = materialize(_narrowed_to(files, self.read_lines()))
+            self.verdicts.append(judge_files(files, lines), batch_no)
+            run = IntakeRun(self.verdicts.read_last_write(), lines)
+            run_together(
+                self.spark,
+                lambda: self.staging.append(run.records(), batch_no),
+                lambda: self.quarantine.add(run.rejected(), lines, batch_no),
+            )
 
 
 def stream_arriving_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shelfcast.sources.folders import work_folder
+from shelfcast.sources.folders import scratch_space, work_folder
 from shelfcast.sources.stored_tables import StoredTable
 
 ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -80,7 +80,7 @@ class TableJob(StreamJob):
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        """Write one batch, ending with the commit to ``table``."""
+        """Write one batch, ending with the commit to ``table``. What it materializes is released afterwards."""
 
     def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.outputMode(self.output_mode).foreachBatch(self._store_once)
@@ -93,4 +93,5 @@ class TableJob(StreamJob):
             # Spark only saves an aggregation's state while its batch is being computed.
             batch.write.save(format="noop", mode="append")
         else:
-            self.store(batch, batch_no)
+            with scratch_space(self.spark):
+                self.store(batch, batch_no)

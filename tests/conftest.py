@@ -1,8 +1,11 @@
 """The Spark session and the data folders that the tests share."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import SparkSession
 
+from shelfcast.sources.folders import work_folder
 from shelfcast.sources.models import load_model
 from tests import made_up
 from tests.support import sample_dir
@@ -52,3 +55,11 @@ def model(spark, awkward):
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def left_behind(spark):
+    """Lists the purposes of the work folders that a test has made so far and that are still there."""
+    top = Path(work_folder(spark, "any").removeprefix("file:")).parent
+    earlier = set(top.glob("*"))
+    return lambda: sorted(folder.name.rpartition("-")[0] for folder in set(top.glob("*")) - earlier)
