@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from shelfcast.llm.arrays import as_lists, offsets_of, owners_of, ranges
 from shelfcast.llm.blocks import BLOCK_BYTES, Block, Corpus
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.staging import broadcast_if_small, store
+from shelfcast.llm.staging import broadcast_if_small, safe_from_skew, store
 from shelfcast.llm.words import Words
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 # The suffix filter cuts the range of hashes into so many parts, and compares the counts of two suffixes in each.
 _SUFFIX_PARTS = 8
+# A pivot holds its shingle, two ids, two sizes and the counts of its suffix.
+_PIVOT_VALUES = 5 + _SUFFIX_PARTS
 # The documents of one prefix shingle are salted into tiles of about this size.
 _TILE_DOCUMENTS = 256
 # Further pivots are not worth a pass if no more comparisons than this are left for an average document.
@@ -76,11 +78,12 @@ class JaccardJoin:
 
     def link_counts(self) -> DataFrame:
         """``doc_id`` and ``n_links``, the number of other documents that it links with, copies included."""
-        weights = self.members().groupBy("original_id").agg(F.count("*").alias("copies"))
+        weights = store(self.members().groupBy("original_id").agg(F.count("*").alias("copies")), self._document_count)
         links = store(self.links()).select("left_id", "right_id")
         partners = links.union(links.select("right_id", "left_id")).toDF("owner_id", "original_id")
         others = partners.join(weights, "original_id").select("owner_id", "copies")
         totals = weights.union(others).groupBy("original_id").agg((F.sum("copies") - 1).alias("n_links"))
+        totals = safe_from_skew(totals, len(totals.columns) * self._document_count)
         return self.members().join(totals, "original_id").select("doc_id", "n_links")
 
     def components(self) -> DataFrame:
@@ -154,9 +157,13 @@ class JaccardJoin:
         )
 
     def _pairs_with_pivots(self, postings: DataFrame, eligible: DataFrame, priority: Column) -> DataFrame:
-        """Pair each posting with the eligible one of its shingle that comes first by ``priority``."""
+        """Pair each posting with the eligible one of its shingle that comes first by ``priority``.
+
+        The pivots are stored: against an aggregation, adaptive execution could not split the postings of a hot shingle.
+        """
         first = F.min(F.struct(priority.alias("priority"), _side().alias("side")))["side"]
-        pivots = eligible.where("can_lead").groupBy("shingle").agg(first.alias("a"))
+        pivots = store(eligible.where("can_lead").groupBy("shingle").agg(first.alias("a")), self._document_count)
+        pivots = broadcast_if_small(pivots, _PIVOT_VALUES * pivots.count())
         pairs = pivots.join(postings.select("shingle", _side().alias("b")), "shingle").where(self._passes_filters())
         return pairs.select(F.col("a.doc_id").alias("left_id"), F.col("b.doc_id").alias("right_id"))
 

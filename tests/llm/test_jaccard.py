@@ -5,12 +5,22 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.execution import small_frame
-from shelfcast.llm import jaccard
+from shelfcast.llm import jaccard, staging
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.jaccard import JaccardJoin
 from tests.llm.corpora import counted, table, with_odd_rows, words
+from tests.support import plan_of
+
+# With these settings, a few thousand rows of one key stand out as they would in a corpus too large to broadcast.
+SKEW_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+}
 
 
 def shingles_of(text):
@@ -91,3 +101,21 @@ def test_a_shuffled_chain_is_one_component(spark):
     nodes = random.Random(3).sample(range(12), 12)
     links = small_frame(spark, [*zip(nodes, nodes[1:]), (50, 50), (61, 60), (60, 61)], "one long, other long")
     assert counted(connected_components(links)) == Counter([*((node, 0) for node in range(1, 12)), (61, 60)])
+
+
+def test_a_hot_shingle_and_a_hot_text_are_split_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(staging, "MAX_BROADCAST_VALUES", 0)
+    session = spark.newSession()
+    for name, value in SKEW_SETTINGS.items():
+        session.conf.set(name, value)
+    common = " ".join(words(random.Random(4), 10))
+
+    near_copies = JaccardJoin(table(session, ((doc_id, f"{common} own{doc_id}") for doc_id in range(3000))))
+    postings = near_copies._postings()
+    pairs = near_copies._pairs_with_pivots(postings, postings, F.col("doc_id"))
+    assert counted(pairs) == Counter((0, doc_id) for doc_id in range(1, 3000))
+    assert "skew=true" in plan_of(pairs)
+
+    counts = JaccardJoin(table(session, enumerate([common] * 3000))).link_counts()
+    assert counted(counts) == Counter((doc_id, 2999) for doc_id in range(3000))
+    assert "skew=true" in plan_of(counts)
