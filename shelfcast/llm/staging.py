@@ -1,9 +1,12 @@
 """Keeping intermediate results safe from the loss of executors, and joining them cheaply."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.execution import materialize
+from shelfcast.execution import materialize, materialize_only
 
 MAX_BROADCAST_VALUES = 1_000_000
 _ROWS_PER_FILE = 100_000
@@ -17,13 +20,14 @@ def store(rows: DataFrame, about_rows: int | None = None) -> DataFrame:
     """
     if about_rows is not None:
         rows = rows.coalesce(max(about_rows // _ROWS_PER_FILE, rows.sparkSession.sparkContext.defaultParallelism))
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+
+
+def store_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of ``compute``, and release every table that was stored on the way to it."""
+    with _freeing_shuffles(spark):
+        return materialize_only(spark, compute)
 
 
 def broadcast_if_small(rows: DataFrame, values: int) -> DataFrame:
@@ -43,3 +47,13 @@ def without(rows: DataFrame, key: Column, unwanted_keys: DataFrame) -> DataFrame
     """The rows whose small ``key`` is not in a table of one column. They are shuffled only if that table is large."""
     keys = store(unwanted_keys.toDF("unwanted"))
     return rows.join(broadcast_if_small(keys, keys.count()), key == keys["unwanted"], "left_anti")
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
