@@ -10,7 +10,7 @@ from shelfcast.llm.credentials import redact_live_secrets
 from shelfcast.llm.decontamination import find_contamination
 from shelfcast.llm.jaccard import JaccardJoin
 from shelfcast.llm.queries import encode_and_decode, language_verdict
-from shelfcast.llm.staging import store, without
+from shelfcast.llm.staging import store_only, without
 from shelfcast.llm.tables import read_corpus_table, row_key
 
 
@@ -57,11 +57,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the shared work folder and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's documents. Each result is written to the shared work folder and read again.
+
+    Once a stage's result is written, its working tables and the result before it are released, so the work folder
+    never holds more than two copies of the corpus.
+    """
+
+    def after(stage_count: int) -> DataFrame:
+        if stage_count == 0:
+            return read_corpus_table(spark, sf_dir, "documents")
+        _, stage = STAGES[stage_count - 1]
+        return store_only(spark, lambda: stage(spark, after(stage_count - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 def _one_row_per_id(docs: DataFrame) -> DataFrame:
