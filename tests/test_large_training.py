@@ -5,13 +5,15 @@ import random
 import numpy as np
 import pytest
 from pyspark.ml.base import Estimator
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from shelfcast import execution
 from shelfcast.columns import LABEL
-from shelfcast.operators.ensembles import BOOSTED, estimate
+from shelfcast.operators.ensembles import BOOSTED, FOREST, estimate
 from shelfcast.operators.regression import Setting, TreeTrainer
+from shelfcast.operators.splitting import FOLDS, with_fold
+from shelfcast.operators.tuning import cross_validate
 from shelfcast.plans import training
 from tests import brute_force, made_up
 from tests.support import frame
@@ -39,6 +41,25 @@ def task_rows(monkeypatch):
     return lambda wanted: [sizes for kind, sizes in fits if kind is wanted]
 
 
+@pytest.fixture
+def fits_at_once(monkeypatch):
+    """Leaves the executors next to no memory, and lists how many fits were running when each one began."""
+    running, counts, fit = [], [], Estimator.fit
+
+    def recording(learner, rows):
+        if not learner.hasParam("featuresCol"):
+            return fit(learner, rows)
+        running.append(learner)
+        counts.append(len(running))
+        model = fit(learner, rows)
+        running.remove(learner)
+        return model
+
+    monkeypatch.setattr(execution, "MAX_HELD_ROWS_PER_CORE", 0)
+    monkeypatch.setattr(Estimator, "fit", recording)
+    return counts
+
+
 def test_boosting_on_merged_rows_gives_the_trees_of_mllib_on_all_rows(spark, tmp_path, small_tasks, task_rows):
     chance = random.Random(2)
     records = made_up.history(chance, 150, odd_share=0)
@@ -67,3 +88,12 @@ def test_boosting_on_merged_rows_finds_a_narrow_step_in_visibility(spark, tmp_pa
     data_dir = made_up.write_tables(tmp_path, sales_history=history)
     found = frame(training.fit_boosted_trees(spark, data_dir, boosted=Setting(BOOSTED, trees=4, depth=1)))
     assert brute_force.r_squared(found.actual_sales, found.predicted_sales) > 0.9
+
+
+def test_one_forest_per_fold_is_fitted_in_turn_and_serves_the_smaller_sizes(spark, awkward, fits_at_once):
+    encoding, rows = encoded_history(spark, awkward)
+    rows = with_fold(rows.drop("features"))
+    trainer, small = TreeTrainer(rows, encoding), Setting(FOREST, 4, 2)
+    trial, _ = cross_validate(trainer, rows, [0], [small, small._replace(depth=5)])[0]
+    assert fits_at_once == [1] * FOLDS
+    assert trial.fold_r2 == pytest.approx(cross_validate(trainer, rows, [0], [small])[0][0].fold_r2)
