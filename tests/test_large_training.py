@@ -15,6 +15,7 @@ from shelfcast.operators.regression import Setting, TreeTrainer
 from shelfcast.operators.splitting import FOLDS, with_fold
 from shelfcast.operators.tuning import cross_validate
 from shelfcast.plans import training
+from shelfcast.sources.tables import read_table
 from tests import brute_force, made_up
 from tests.support import frame
 from tests.test_training import encoded_history
@@ -97,3 +98,20 @@ def test_one_forest_per_fold_is_fitted_in_turn_and_serves_the_smaller_sizes(spar
     trial, _ = cross_validate(trainer, rows, [0], [small, small._replace(depth=5)])[0]
     assert fits_at_once == [1] * FOLDS
     assert trial.fold_r2 == pytest.approx(cross_validate(trainer, rows, [0], [small])[0][0].fold_r2)
+
+
+def repeated_records(folder):
+    """A history in which 80 records recur with different sales."""
+    chance = random.Random(3)
+    records = chance.choices(made_up.history(chance, 80, odd_share=0), k=3_000)
+    history = [row | {"row_id": no, LABEL: row[LABEL] + chance.gauss(0, 50)} for no, row in enumerate(records)]
+    return made_up.write_tables(folder, sales_history=history)
+
+
+def test_tuned_training_boosts_on_the_merged_rows_of_each_segment(spark, tmp_path, output, small_tasks, task_rows):
+    history = read_table(spark, repeated_records(tmp_path), "sales_history")
+    grid = [Setting(FOREST, 2, 1), Setting(FOREST, 2, 2), Setting(BOOSTED, 2, 3)]
+    found = frame(training.train_tuned_model(history, training.model_store(spark, output), grid))
+    assert brute_force.r_squared(found.actual_sales, found.boosted_sales) > 0.9
+    assert len(task_rows(RandomForestRegressor)) == len(task_rows(GBTRegressor)) == 2 * (FOLDS + 1)
+    assert max(map(sum, task_rows(GBTRegressor))) < 80
