@@ -115,3 +115,11 @@ def test_tuned_training_boosts_on_the_merged_rows_of_each_segment(spark, tmp_pat
     assert brute_force.r_squared(found.actual_sales, found.boosted_sales) > 0.9
     assert len(task_rows(RandomForestRegressor)) == len(task_rows(GBTRegressor)) == 2 * (FOLDS + 1)
     assert max(map(sum, task_rows(GBTRegressor))) < 80
+
+
+def test_a_left_out_fold_has_no_share_in_the_merged_rows(spark, tmp_path, small_tasks, task_rows):
+    encoding, rows = encoded_history(spark, repeated_records(tmp_path))
+    rows = with_fold(rows).withColumn(LABEL, F.when(F.col("fold") == 1, 1e6).otherwise(100.0))
+    trained = TreeTrainer(rows, encoding).fit(Setting(BOOSTED, trees=2, depth=2), without_fold=1)
+    np.testing.assert_allclose(frame(rows.select(estimate(encoding, {0: trained}, "segment_id"))), 100)
+    assert task_rows(GBTRegressor) == [[80]]
