@@ -123,3 +123,9 @@ def test_a_left_out_fold_has_no_share_in_the_merged_rows(spark, tmp_path, small_
     trained = TreeTrainer(rows, encoding).fit(Setting(BOOSTED, trees=2, depth=2), without_fold=1)
     np.testing.assert_allclose(frame(rows.select(estimate(encoding, {0: trained}, "segment_id"))), 100)
     assert task_rows(GBTRegressor) == [[80]]
+
+
+def test_no_task_boosts_on_more_rows_than_its_bound(spark, awkward, small_tasks, task_rows):
+    training.fit_boosted_trees(spark, awkward, boosted=Setting(BOOSTED, trees=2, depth=2))
+    (sizes,) = task_rows(GBTRegressor)
+    assert max(sizes) <= ROWS_PER_TASK < sum(sizes)
