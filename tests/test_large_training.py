@@ -129,3 +129,10 @@ def test_no_task_boosts_on_more_rows_than_its_bound(spark, awkward, small_tasks,
     training.fit_boosted_trees(spark, awkward, boosted=Setting(BOOSTED, trees=2, depth=2))
     (sizes,) = task_rows(GBTRegressor)
     assert max(sizes) <= ROWS_PER_TASK < sum(sizes)
+
+
+def test_a_forest_learns_from_every_row_in_tasks_of_bounded_size(spark, awkward, small_tasks, task_rows):
+    training.fit_forest(spark, awkward)
+    (sizes,) = task_rows(RandomForestRegressor)
+    assert max(sizes) <= ROWS_PER_TASK
+    assert sum(sizes) == brute_force.training_rows(awkward).query("subset == 'train'").actual_sales.count()
