@@ -1,19 +1,20 @@
 """Feature jobs: each step from raw history to model input, fitted on the train rows only."""
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import CATEGORIES, ENCODED, INPUT_OF, INPUTS, LABEL, NUMBERS, SCALED_NUMBERS, SLOT_OF
-from shelfcast.execution import cached
+from shelfcast.execution import cached, fits_one_task, written_in_parts
 from shelfcast.operators.categories import CategoryCodes, fit_index, one_hot
 from shelfcast.operators.editing import edit
 from shelfcast.operators.encoding import Encoding, fit_encoding
 from shelfcast.operators.numbers import fill_numbers, fit_numbers
 from shelfcast.operators.splitting import held_out_rows, train_rows, with_subset
-from shelfcast.sources.folders import work_folder
+from shelfcast.sources.folders import temporary_folder, work_folder
 from shelfcast.sources.models import load_encoding, save_encoding
 from shelfcast.sources.stored_tables import store
 from shelfcast.sources.tables import read_table
@@ -42,9 +43,21 @@ class PreparedHistory(NamedTuple):
         """The encoded test rows, labelled or not."""
         return held_out_rows(self.rows).drop("subset")
 
-    def cached_train_vectors(self) -> AbstractContextManager[DataFrame]:
-        """The train rows with their assembled ``features``, kept on the executors for the passes of k-means."""
-        return cached(self.encoding.assemble(self.train))
+    @contextmanager
+    def cached_train_vectors(self) -> Iterator[DataFrame]:
+        """The train rows with their assembled ``features``, computed once for the passes of k-means.
+
+        They stay on the executors as they were read, unless a split has too many rows for one task. Then they are
+        stored in smaller parts, which also leaves the memory to the copy that MLlib makes of them.
+        """
+        vectors = self.encoding.assemble(self.train)
+        largest_split = self.train.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+        if fits_one_task(largest_split or 0):
+            with cached(vectors):
+                yield vectors
+        else:
+            with temporary_folder(vectors.sparkSession) as folder:
+                yield written_in_parts(vectors, f"{folder}/vectors")
 
 
 def prepare_history(

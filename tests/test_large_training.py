@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.ml.base import Estimator
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
@@ -136,3 +137,11 @@ def test_a_forest_learns_from_every_row_in_tasks_of_bounded_size(spark, awkward,
     (sizes,) = task_rows(RandomForestRegressor)
     assert max(sizes) <= ROWS_PER_TASK
     assert sum(sizes) == brute_force.training_rows(awkward).query("subset == 'train'").actual_sales.count()
+
+
+def test_retraining_bounds_the_tasks_of_every_learner(spark, awkward, output, small_tasks, task_rows, left_behind):
+    found = frame(training.retrain_and_score(spark, awkward, output, Setting(BOOSTED, trees=2, depth=3)))
+    assert len(found) and np.isfinite(found.predicted_sales).all()
+    for learner in (KMeans, RandomForestRegressor, GBTRegressor):
+        assert max(map(max, task_rows(learner))) <= ROWS_PER_TASK
+    assert "scratch" not in left_behind()
