@@ -1,6 +1,7 @@
 """Training on more rows than one task may hold. The bounds are lowered, so that a small history exceeds them."""
 
 import random
+from functools import partial
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ from shelfcast.operators.splitting import FOLDS, with_fold
 from shelfcast.operators.tuning import cross_validate
 from shelfcast.plans import training
 from shelfcast.sources.tables import read_table
+from shelfcast.streaming import adaptation
 from tests import brute_force, made_up
 from tests.support import frame
 from tests.test_training import encoded_history
@@ -145,3 +147,10 @@ def test_retraining_bounds_the_tasks_of_every_learner(spark, awkward, output, sm
     for learner in (KMeans, RandomForestRegressor, GBTRegressor):
         assert max(map(max, task_rows(learner))) <= ROWS_PER_TASK
     assert "scratch" not in left_behind()
+
+
+def test_retraining_within_a_stream_bounds_its_tasks(spark, awkward, output, small_tasks, task_rows, monkeypatch):
+    monkeypatch.setattr(adaptation, "train_model", partial(training.train_model, boosted=Setting(BOOSTED, 1, 2)))
+    assert frame(adaptation.retrain_on_drift(spark, awkward, output)).action.tolist() == ["retrain"]
+    for learner in (KMeans, RandomForestRegressor, GBTRegressor):
+        assert max(map(max, task_rows(learner))) <= ROWS_PER_TASK
