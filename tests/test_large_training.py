@@ -154,3 +154,8 @@ def test_retraining_within_a_stream_bounds_its_tasks(spark, awkward, output, sma
     assert frame(adaptation.retrain_on_drift(spark, awkward, output)).action.tolist() == ["retrain"]
     for learner in (KMeans, RandomForestRegressor, GBTRegressor):
         assert max(map(max, task_rows(learner))) <= ROWS_PER_TASK
+
+
+def test_the_fits_of_a_whole_training_take_turns_if_memory_is_short(spark, awkward, fits_at_once):
+    training.train_segment_models(spark, awkward, boosted=Setting(BOOSTED, trees=1, depth=2))
+    assert set(fits_at_once) == {1}
