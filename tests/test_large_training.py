@@ -159,3 +159,10 @@ def test_retraining_within_a_stream_bounds_its_tasks(spark, awkward, output, sma
 def test_the_fits_of_a_whole_training_take_turns_if_memory_is_short(spark, awkward, fits_at_once):
     training.train_segment_models(spark, awkward, boosted=Setting(BOOSTED, trees=1, depth=2))
     assert set(fits_at_once) == {1}
+
+
+def test_global_and_segment_forests_share_all_rows_among_bounded_tasks(spark, awkward, small_tasks, task_rows):
+    training.compare_segmented_with_global(spark, awkward)
+    first, second, whole = sorted(task_rows(RandomForestRegressor), key=sum)
+    assert max(first + second + whole) <= ROWS_PER_TASK
+    assert sum(first + second) == sum(whole)
