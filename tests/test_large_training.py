@@ -16,11 +16,12 @@ from shelfcast.operators.ensembles import BOOSTED, FOREST, estimate
 from shelfcast.operators.regression import Setting, TreeTrainer
 from shelfcast.operators.splitting import FOLDS, with_fold
 from shelfcast.operators.tuning import cross_validate
-from shelfcast.plans import training
+from shelfcast.plans import segments, training
 from shelfcast.sources.tables import read_table
 from shelfcast.streaming import adaptation
 from tests import brute_force, made_up
 from tests.support import frame
+from tests.test_segments import assert_is_kmeans_result
 from tests.test_training import encoded_history
 
 ROWS_PER_TASK = 200
@@ -166,3 +167,11 @@ def test_global_and_segment_forests_share_all_rows_among_bounded_tasks(spark, aw
     first, second, whole = sorted(task_rows(RandomForestRegressor), key=sum)
     assert max(first + second + whole) <= ROWS_PER_TASK
     assert sum(first + second) == sum(whole)
+
+
+def test_kmeans_learns_from_every_row_in_bounded_tasks(spark, awkward, output, small_tasks, task_rows, left_behind):
+    vectors = brute_force.train_vectors(awkward)
+    assert_is_kmeans_result(frame(segments.fit_segments(spark, awkward, output)), vectors)
+    (sizes,) = task_rows(KMeans)
+    assert max(sizes) <= ROWS_PER_TASK and sum(sizes) == len(vectors)
+    assert left_behind() == []
