@@ -175,3 +175,9 @@ def test_kmeans_learns_from_every_row_in_bounded_tasks(spark, awkward, output, s
     (sizes,) = task_rows(KMeans)
     assert max(sizes) <= ROWS_PER_TASK and sum(sizes) == len(vectors)
     assert left_behind() == []
+
+
+def test_segment_counts_are_tried_in_turn_and_in_bounded_tasks(spark, awkward, small_tasks, task_rows, fits_at_once):
+    assert segments.choose_segment_count(spark, awkward).count() == 9
+    assert fits_at_once == [1, 1, 1]
+    assert max(map(max, task_rows(KMeans))) <= ROWS_PER_TASK
