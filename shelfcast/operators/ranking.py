keep_history_versions: shuffle the stored records once

Symptom: Keeping the history's versions wrote and read 591 MB of shuffle for 74 MB of input.
Evidence: Whole records were shuffled to merge the stored parts (249 MB) and again to number the versions (214 MB); the hourly summaries took four more shuffles (80 MB).
Fix: Partition the stored rows by record and hour before merging them, so that the merge, the numbering and the join share one shuffle and one sort; the summaries come from the stored keys and times.
Effect: at 1 GB of input CPU 901 -> 885 s, shuffle 6.10 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.77 GB, longest task 12 -> 20 s, peak JVM execution memory of a task 570 -> 269 MB; at 6 GB of input CPU 3903 -> 3005 s, shuffle 37.13 -> 17.71 GB, spill 11.32 -> 0.00 GB, read 10.83 -> 10.83 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 973 -> 638 MB; with hot keys, at 1 GB of input CPU 966 -> 748 s, shuffle 6.44 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.77 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 705 -> 286 MB.

@@ -19,11 +19,14 @@ def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], co
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each key the row that is greatest by ``order``. Unlike a window, this reduces on the map side first."""
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], in_key_order: bool = False) -> DataFrame:
+    """For each key the row that is greatest by ``order``. Unlike a window, this reduces on the map side first.
+
+    With ``in_key_order`` each task sorts by the keys alone, so that a window or join on them need not sort again.
+    """
     others = [name for name in rows.columns if name not in (*keys, *order)]
     # Spark sorts for this aggregate. Item codes begin alike, so a hash in front of them saves most comparisons.
-    by_key = rows.groupBy(F.xxhash64(*keys), *keys)
+    by_key = rows.groupBy(*keys) if in_key_order else rows.groupBy(F.xxhash64(*keys), *keys)
     return by_key.agg(F.max(F.struct(*order, *others)).alias("last")).select(*keys, "last.*")
 
 

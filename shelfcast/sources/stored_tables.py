@@ -91,15 +91,23 @@ class KeyedTable(StoredTable):
         self.merge = merge
         self.max_parts = max_parts
 
-    def read(self) -> DataFrame:
-        """The table's present rows, one per key."""
-        live = self.folder.live()
-        rows = self._scan(live)
-        return (self.merge(rows) if len(live) > 1 else rows).select(*self.columns)
-
-    def read_unmerged(self) -> DataFrame:
+    def read(
+        self, live: Sequence[Version] | None = None, arrange: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The table's present rows, one per key. Reads that have to agree are given the same ``live`` versions.
+
+        ``arrange`` partitions the rows ahead of the merge, which can then share its shuffle with the reader's next
+        step. The columns that it adds are kept.
+        """
+        live = self.folder.live() if live is None else live
+        stored = self._scan(live)
+        rows = arrange(stored) if arrange else stored
+        added = [name for name in rows.columns if name not in stored.columns]
+        return (self.merge(rows) if len(live) > 1 else rows).select(*self.columns, *added)
+
+    def read_unmerged(self, live: Sequence[Version] | None = None) -> DataFrame:
         """All stored rows, even those that an upsert has displaced, for a reader that reduces them anyway."""
-        return super().read()
+        return super().read() if live is None else self._scan(live).select(*self.columns)
 
     def upsert(self, changes: DataFrame, batch_no: int | None = None) -> None:
         """Merge in ``changes``, which hold at most one row per key."""

@@ -10,7 +10,7 @@ from shelfcast.operators.messages import decode
 from shelfcast.operators.ranking import with_rows_before
 from shelfcast.operators.resubmissions import with_replacement
 from shelfcast.operators.validation import judge_files
-from shelfcast.plans import data_quality, forecasts, intake, model_review, scoring, segments
+from shelfcast.plans import data_quality, forecasts, history, intake, model_review, scoring, segments
 from shelfcast.sources.deliveries import read_delivery_tables
 from shelfcast.sources.tables import read_table
 from tests.support import plan_of, rows_of
@@ -33,6 +33,12 @@ def assert_compiles(rows):
     assert 0 < min(sizes) and max(sizes) <= LARGEST_COMPILED_METHOD
 
 
+def inputs_of(rows, operator):
+    """The input columns of each such operator in the plan, from the scans upwards."""
+    inputs = re.findall(rf"\) {operator}\b.*\nInput \[\d+\]: \[(.*)\]", plan_of(rows, "formatted"))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def test_scoring_is_one_narrow_scan_and_one_trip_to_python(planner, sample, model):
     scored = model.score(read_table(planner, sample, "staged_rows")).select(*ESTIMATE)
     plan = plan_of(scored)
@@ -78,6 +84,22 @@ def test_bad_files_of_one_name_and_instant_are_spread_over_all_tasks(planner):
     assert sum(load["count"] for load in loads) == 4_000 and max(load["count"] for load in loads) < 1_000
 
 
+def test_stored_records_are_shuffled_and_sorted_once_to_number_their_versions(planner, awkward, output):
+    versions = history.keep_history_versions(planner, awkward, output)
+    times = {"row_id", "valid_from", "valid_hour", "versions", "first_from", "earlier", "next_from"}
+    for operator in ("Exchange", "Sort"):
+        inputs = inputs_of(versions, operator)
+        assert len(inputs) == 4
+        assert len([columns for columns in inputs if columns - times]) == 1
+    assert "Broadcast" not in plan_of(versions)
+
+
+def test_the_versions_of_an_often_corrected_record_are_spread_over_the_tasks(planner, awkward, output):
+    versions = history.keep_history_versions(planner, awkward, output).withColumn("task", F.spark_partition_id())
+    tasks = [version.task for version in versions.collect() if version.row_id == 3]
+    assert max(map(tasks.count, tasks)) < len(tasks) / 3
+
+
 def test_a_global_order_gives_each_range_a_task_of_its_own(planner):
     ranked = with_rows_before(planner.range(1_000), [F.desc("id")], weight=F.lit(2))
     assert plan_of(ranked).count("Exchange") == 1
