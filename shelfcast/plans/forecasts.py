forecast_totals: shuffle less to count distinct items

Symptom: Totalling the estimates wrote and read 57 MB of shuffle for 14 MB of input.
Evidence: The distinct item count turned 600,000 records into 2.0 million shuffled rows over five levels, each with the level's and member's names, a count and a sum.
Fix: Shuffle items with only their member's slot, reduce names and estimates to one row per member in each task, and add the whole chain up from the item groups.
Effect: at 1 GB of input CPU 279 -> 274 s, shuffle 0.61 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 1189 -> 937 s, shuffle 2.71 -> 1.23 GB, spill 2.16 -> 0.76 GB, read 0.77 -> 0.77 GB, longest task 55 -> 43 s, peak JVM execution memory of a task 872 -> 772 MB; with hot keys, at 1 GB of input CPU 301 -> 231 s, shuffle 0.61 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -25,16 +25,15 @@ RANKING_DECIMALS = 4
 
 def forecast_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the estimates by outlet, outlet type, location tier and item group, and for the whole chain."""
-    members = [*((F.lit(level), level) for level in TOTAL_LEVELS), (F.lit("all"), F.lit("all"))]
+    measures = ("row_count", "item_count", "predicted_total")
+    # An item has a single prefix, so the item groups add up to the whole chain even in their distinct items.
+    chain = F.when(F.col("level") == "item_prefix", "all")
     totals = (
-        _scored(spark, data_dir)
-        .select("item_identifier", "predicted_sales", stacked(members, "level", "member"))
+        _member_totals(_scored(spark, data_dir))
+        .select(stacked([("level", "member"), (chain, chain)], "level", "member"), *measures)
+        .where(F.isnotnull("level"))
         .groupBy("level", "member")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("item_identifier").alias("item_count"),
-            F.sum("predicted_sales").alias("predicted_total"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in measures))
     )
     # Every level adds up to the chain's total, and it has no more members than the model has category values.
     chain_total = F.sum("predicted_total").over(Window.partitionBy("level"))
@@ -146,6 +145,30 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_model(spark, data_dir).score(read_table(spark, data_dir, "staged_rows"))
 
 
+def _member_totals(scored: DataFrame) -> DataFrame:
+    """The rows, distinct items and summed estimates of each member of the ``TOTAL_LEVELS``.
+
+    Counting distinct items shuffles a row per member and item, so those rows hold just the item and the member's slot.
+    Names and estimates go in rows of their own, which each task reduces to one per member.
+    """
+    # Unused keys are blank, since Spark needs more memory to group by null keys.
+    blank, is_item = F.lit(""), F.col("level") == ""
+    estimates = [(SLOT_OF[level], F.lit(level), level, blank, "predicted_sales") for level in TOTAL_LEVELS]
+    items = [(SLOT_OF[level], blank, blank, "item_identifier", F.lit(None)) for level in TOTAL_LEVELS]
+    return (
+        scored.select(stacked(estimates + items, "slot", "level", "member", "item_identifier", "predicted_sales"))
+        .groupBy("slot", "level", "member")
+        .agg(
+            F.count_if(~is_item).alias("row_count"),
+            F.count_distinct("item_identifier").alias("item_count"),
+            F.sum("predicted_sales").alias("predicted_total"),
+        )
+        .withColumn("item_count", F.sum(F.when(is_item, F.col("item_count"))).over(Window.partitionBy("slot")))
+        .where(~is_item)
+        .drop("slot")
+    )
+
+
 def _mean_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = _scored(spark, data_dir).groupBy(*IDENTIFIERS)
     return pairs.agg(F.count("*").alias("row_count"), F.avg("predicted_sales").alias("mean_predicted"))

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.columns import ESTIMATE
+from shelfcast.columns import CATEGORIES, ESTIMATE
 from shelfcast.operators.messages import decode
 from shelfcast.operators.ranking import with_rows_before
 from shelfcast.operators.resubmissions import with_replacement
@@ -13,6 +13,7 @@ from shelfcast.operators.validation import judge_files
 from shelfcast.plans import data_quality, forecasts, history, intake, model_review, scoring, segments
 from shelfcast.sources.deliveries import read_delivery_tables
 from shelfcast.sources.tables import read_table
+from tests.made_up import RECORD, write_tables
 from tests.support import plan_of, rows_of
 
 # HotSpot interprets any method that is larger than this, which is about ten times slower.
@@ -39,6 +40,17 @@ def inputs_of(rows, operator):
     return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
 
 
+def rows_in_first_shuffle(rows):
+    """Run a plan without joins, and count the rows written by the exchange nearest to its scan."""
+    rows.collect()
+    node, written = rows._jdf.queryExecution().executedPlan(), 0
+    while node.children().nonEmpty():
+        node = node.children().head()
+        if node.nodeName() == "Exchange":
+            written = node.metrics().apply("shuffleRecordsWritten").value()
+    return written
+
+
 def test_scoring_is_one_narrow_scan_and_one_trip_to_python(planner, sample, model):
     scored = model.score(read_table(planner, sample, "staged_rows")).select(*ESTIMATE)
     plan = plan_of(scored)
@@ -100,6 +112,16 @@ def test_the_versions_of_an_often_corrected_record_are_spread_over_the_tasks(pla
     assert max(map(tasks.count, tasks)) < len(tasks) / 3
 
 
+def test_forecast_totals_score_once_and_shuffle_no_items_for_the_whole_chain(planner, tmp_path):
+    known = {name: RECORD[name] for name in CATEGORIES if name in RECORD}
+    staged = [known | {"staged_id": number, "item_identifier": f"FD{number % 500}"} for number in range(2_000)]
+    totals = forecasts.forecast_totals(planner, write_tables(tmp_path, staged_rows=staged))
+    plan = plan_of(totals)
+    assert (plan.count("FileScan"), plan.count("ArrowEvalPython")) == (1, 1)
+    # Each level sends every item once, however often it is staged, and one row with the sums of its only member.
+    assert rows_in_first_shuffle(totals) == len(forecasts.TOTAL_LEVELS) * (500 + 1)
+
+
 def test_a_global_order_gives_each_range_a_task_of_its_own(planner):
     ranked = with_rows_before(planner.range(1_000), [F.desc("id")], weight=F.lit(2))
     assert plan_of(ranked).count("Exchange") == 1
@@ -123,6 +145,7 @@ def test_rankings_are_cut_before_their_shuffle(planner, sample, job):
         scoring.score_form_requests,
         segments.segment_profiles,
         model_review.evaluate_saved_models,
+        forecasts.forecast_totals,
         forecasts.forecast_against_history,
         forecasts.price_change_effect,
         forecasts.assortment_candidates,

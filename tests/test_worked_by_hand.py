@@ -9,6 +9,7 @@ from math import sqrt
 
 import pytest
 
+from shelfcast.operators.categories import MAX_INLINE_VALUES
 from shelfcast.plans import data_quality, forecasts, intake, model_review, model_review_sql, scoring, segments
 from shelfcast.schema import RECORD_SCHEMA
 from tests.made_up import HEADER, PROPER_NAME, as_line, delivery, write_tables
@@ -189,6 +190,34 @@ def test_merging_the_same_uploads_again_changes_nothing(spark, case, output):
     assert_rows(scoring.merge_upload_estimates(spark, case, output), EXPECTED[scoring.merge_upload_estimates])
 
 
+@pytest.mark.parametrize("unused_outlets", [0, MAX_INLINE_VALUES])
+def test_forecast_totals_of_repeated_missing_and_like_named_values(spark, tmp_path, unused_outlets):
+    # Made-up values: an empty item code, an outlet named like the chain and an outlet type named like an outlet.
+    added = [("item_prefix", ""), ("outlet_identifier", "all"), ("outlet_type", "A")]
+    added += [("outlet_identifier", f"U{number}") for number in range(unused_outlets)]
+    tables = {name: list(rows) for name, rows in MODEL.items()}
+    for slot, (name, value) in enumerate(added, len(KNOWN) + len(FILLS)):
+        tables["saved_categories"].append({"column_name": name, "category": value, "slot": slot})
+    tables["saved_centres"] = [row | {"centre": row["centre"] + [0] * len(added)} for row in MODEL["saved_centres"]]
+    records = [("FD1", "A", 10), ("FD1", "A", 10), ("FD1", "A", 30, "A"), ("FD1", "all", None), ("", "all", 30)]
+    records += [(None, "A", 10), ("FD2", None, 10), ("FD3", "A", 10, None), ("fd4", "B", 10)]
+    staged = [{"staged_id": number // 2, **record(*details)} for number, details in enumerate(records)]
+
+    assert_rows(
+        forecasts.forecast_totals(spark, write_tables(tmp_path, staged_rows=staged, **tables)),
+        [
+            ("all", "all", 5, 2, 700, 1),
+            ("item_prefix", "FD", 4, 1, 500, 5 / 7),
+            ("item_prefix", "", 1, 1, 200, 2 / 7),
+            ("outlet_location_type", "T", 5, 2, 700, 1),
+            ("outlet_identifier", "A", 3, 1, 400, 4 / 7),
+            ("outlet_identifier", "all", 2, 2, 300, 3 / 7),
+            ("outlet_type", "Shop", 4, 2, 500, 5 / 7),
+            ("outlet_type", "A", 1, 1, 200, 2 / 7),
+        ],
+    )
+
+
 def test_one_spike_among_sixteen_sales_is_unusual(spark, tmp_path):
     history = [sold(row_id, sales, "FD1", "A", 10) for row_id, sales in enumerate([260, None, *[100] * 15])]
     history += [sold(row_id, 900, "FD1", "B", 20) for row_id in (20, 21)]
